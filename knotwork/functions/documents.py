@@ -102,15 +102,17 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
-def join_objects(left: str, right: str) -> Column:
-    """The text of one object with the keys of two columns of compact JSON objects that share no key.
+def members_of(json_text: Column) -> Column:
+    """The text between the braces of a compact JSON object; null if the object is empty.
 
-    Splicing the texts spares large records from being parsed and printed again.
+    Records are put together from such members, which spares large ones from being parsed and printed again.
     """
-    return F.expr(
-        f"CASE WHEN {left} = '{{}}' THEN {right} WHEN {right} = '{{}}' THEN {left} "
-        f"ELSE concat(left({left}, length({left}) - 1), ',', substr({right}, 2)) END"
-    )
+    return F.regexp_substr(json_text, F.lit(r"(?s)(?<=\A\{).+(?=\}\z)"))
+
+
+def object_of(*members: Column | str) -> Column:
+    """The text of one JSON object with all the members, which must not share a key. Nulls are skipped."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
 def is_blank(text: str) -> Column:

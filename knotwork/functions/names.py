@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,14 +22,9 @@ def base_name(text: Column | str) -> Column:
 
 def plain_title(title: Column | str) -> Column:
     """A title without "#section", underscores, spare spaces, decomposed accents and upper case."""
-
-    # Spark has no Unicode normalisation. Defined here, the function is shipped by value.
-    @F.pandas_udf("string")
-    def composed(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
-
-    spaced = F.translate(F.substring_index(title, "#", 1), "_", " ")
-    return F.lower(composed(_single_spaced(spaced)))
+    spaced = _single_spaced(F.translate(F.substring_index(title, "#", 1), "_", " "))
+    # Spark has no function for Unicode's form NFC, but ships the ICU library, which does.
+    return F.lower(F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), spaced, F.lit(False)))
 
 
 def listed(names: Column) -> Column:

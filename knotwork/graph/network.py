@@ -20,14 +20,19 @@ STEPS_PER_JOB = 8
 FEW_EDGES = 25_000
 MANY_EDGES = 4_000_000
 
+# A source with more edges than this is a hub, and its list is cut into parts. In a graph so large that there
+# could be more than `MAX_HUBS` of them the limit rises, so that the table of hubs can always be broadcast.
+MAX_LIST = 200_000
+MAX_HUBS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Step:
     """How a state, with one row per `id` and lane, moves along the edges. All parts are SQL expressions.
 
-    A row always meets its own vertex again, on an edge whose `stays` is true, and it follows the edges that
-    leave the vertex if `sends` holds. The aggregates in `merge` make the new row from all that arrived.
-    `lanes` are the columns that keep independent computations apart.
+    A row always arrives at its own vertex again, with `stays` true, and it follows the edges that leave the
+    vertex if `sends` holds. The aggregates in `merge` make the new row from all that arrived. `lanes` are the
+    columns that keep independent computations apart.
     """
 
     sends: str
@@ -36,11 +41,12 @@ class Step:
 
 
 class Network:
-    """Edges (`src`, `dst` and any payload) that stay partitioned and sorted by source within a `with` block.
+    """Edges (`src`, `dst` and any payload), held as one list per source for the length of a `with` block.
 
-    The edges are shuffled once, and a step only shuffles partly aggregated messages. The cache is backed by
-    a stored table, from which a lost partition is rebuilt. `layers` name columns that both the edges and
-    the state have, and that must agree; they put several graphs into one network.
+    The edges are shuffled once. A step opens only the lists of the vertices that send, and shuffles only
+    partly aggregated messages. The cache is backed by a stored table, from which a lost partition is rebuilt.
+    `layers` name columns that both the edges and the state have, and that must agree; they put several graphs
+    into one network.
     """
 
     def __init__(self, edges: DataFrame, layers: Sequence[str] = ()):
@@ -48,66 +54,91 @@ class Network:
         self.n_edges = measured["n_edges"]
         self.vertices = self.edges.selectExpr("explode(array(src, dst)) AS id", *layers).distinct()
         self.layers = list(layers)
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        self._n_partitions = max(2, min(cores, ceil(self.n_edges / FEW_EDGES)), ceil(self.n_edges / MANY_EDGES))
+        self._source = ["id", *layers]
         self._hubs = self._find_hubs()
+        self._keys = self._source if self._hubs is None else [*self._source, "part"]
+        self._payload = [name for name in edges.columns if name not in ("src", "dst", *layers)]
         self._cleanup = ExitStack()
 
-    def _find_hubs(self) -> list:
-        """Sources with more edges than a partition should hold; there are fewer of them than partitions."""
-        limit = max(self.n_edges / self._n_partitions, MANY_EDGES / 8)
+    def _find_hubs(self) -> DataFrame | None:
+        """Each hub with its `n_hub_edges` and the `n_parts` of its list; None if there is no hub."""
+        limit = max(MAX_LIST, ceil(self.n_edges / MAX_HUBS))
         if self.n_edges <= limit:
-            return []
-        return [row.src for row in self.edges.groupBy("src").count().where(F.col("count") > limit).collect()]
+            return None
+        sizes = self.edges.groupBy(F.expr("src AS id"), *self.layers).agg(F.expr("count(*) AS n_hub_edges"))
+        wide = sizes.where(f"n_hub_edges > {limit}").selectExpr("*", f"ceil(n_hub_edges / {limit}) AS n_parts")
+        hubs, measured = store_measured(wide, n_hubs=F.count("*"))
+        return F.broadcast(hubs) if measured["n_hubs"] else None
+
+    def _gather_lists(self) -> DataFrame:
+        """Per source and part: `routes`, which begin with a null for the row that stays, and `n_leaving`."""
+        edges, n_leaving = self.edges.withColumnRenamed("src", "id"), "count(*)"
+        if self._hubs is not None:
+            # The place in the stored table splits even copies of one edge, and is the same in a retried task.
+            placed = self.edges.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS place")
+            edges = placed.withColumnRenamed("src", "id").join(self._hubs, self._source, "left")
+            edges = edges.withColumn("part", F.expr("coalesce(pmod(place, n_parts), 0)"))
+            n_leaving = "coalesce(max(n_hub_edges), count(*))"
+        route = f"struct(dst, {', '.join(self._payload)})" if self._payload else "dst"
+        return (
+            edges.repartition(*self._keys)
+            .groupBy(*self._keys)
+            .agg(F.expr(f"concat(array(NULL), collect_list({route})) AS routes"), F.expr(f"{n_leaving} AS n_leaving"))
+            .sortWithinPartitions(*self._keys)
+        )
 
     def __enter__(self) -> Network:
+        spark = self.edges.sparkSession
+        n_busy_cores = min(spark.sparkContext.defaultParallelism, ceil(self.n_edges / FEW_EDGES))
         settings = {
-            # Coalescing would undo the match between the partitions of the state and of the edges.
+            # Coalescing would undo the match between the partitions of the state and of the lists.
             "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(self._n_partitions),
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": str(max(2, n_busy_cores, ceil(self.n_edges / MANY_EDGES))),
             # Lets all steps share one compiled class.
             "spark.sql.codegen.useIdInClassName": "false",
             "spark.sql.constraintPropagation.enabled": "false",
         }
-        loops = self.vertices.selectExpr("id AS src", "id AS dst", "true AS stays", *self.layers)
-        routes = self.edges.withColumn("stays", F.lit(False)).unionByName(loops, allowMissingColumns=True)
-        routes = routes.withColumnRenamed("src", "id")
-        self._keys = ["id", *self.layers]
-        if self._hubs:
-            salt = F.when(F.col("id").isin(self._hubs), F.pmod(F.xxhash64("dst"), F.lit(self._n_partitions)))
-            routes = routes.withColumn("salt", salt.otherwise(0).cast("int"))
-            self._keys.append("salt")
         with ExitStack() as cleanup:
-            cleanup.enter_context(overridden(routes.sparkSession, settings))
-            self._routes = routes.repartition(self._n_partitions, *self._keys).sortWithinPartitions(*self._keys)
-            cleanup.callback(self._routes.persist().unpersist)
+            cleanup.enter_context(overridden(spark, settings))
+            self._lists = self._gather_lists().persist()
+            cleanup.callback(self._lists.unpersist)
             self._cleanup = cleanup.pop_all()
         return self
 
     def __exit__(self, *failure) -> None:
         self._cleanup.close()
 
+    def with_out_degree(self, state: DataFrame) -> DataFrame:
+        """Add `n_leaving`: the edges that leave each row's vertex, null if there are none."""
+        lists = self._lists if self._hubs is None else self._lists.where("part = 0")
+        return state.join(lists.select(*self._source, "n_leaving"), self._source, "left")
+
+    def messages(self, state: DataFrame, sends: str) -> DataFrame:
+        """Each row once as it `stays` and, if it sends, once per edge: with `dst`, `n_leaving` and the payload."""
+        copies = state
+        if self._hubs is not None:
+            parts = f"explode(sequence(0, if(({sends}) AND n_parts IS NOT NULL, n_parts - 1, 0))) AS part"
+            copies = state.join(self._hubs, self._source, "left").selectExpr("*", parts)
+        taken = f"if({sends}, routes, NULL)"
+        opened = f"inline_outer({taken})" if self._payload else f"explode_outer({taken}) AS dst"
+        sent = copies.join(self._lists, self._keys, "left").selectExpr("*", opened)
+        if self._hubs is not None:
+            sent = sent.where("dst IS NOT NULL OR part = 0")
+        return sent.selectExpr("* EXCEPT (routes, dst)", "coalesce(dst, id) AS dst", "dst IS NULL AS stays")
+
     def advance(self, state: DataFrame, step: Step, n_steps: int) -> DataFrame:
-        """The state after `n_steps`. Rows whose `id` is no vertex drop out."""
-        follows = F.expr(f"stays OR ({step.sends})")
+        """The state after `n_steps`."""
         arrival = [F.expr(key) for key in ("dst AS id", *self.layers, *step.lanes)]
         merge = [F.expr(aggregate) for aggregate in step.merge]
         for _ in range(n_steps):
-            state = self._salted(state).hint("merge").join(self._routes, self._keys).where(follows)
-            state = state.groupBy(*arrival).agg(*merge)
+            state = self.messages(state, step.sends).groupBy(*arrival).agg(*merge)
         return state
 
-    def _salted(self, state: DataFrame) -> DataFrame:
-        """A hub's edges lie in all partitions, so its rows are copied to each."""
-        if not self._hubs:
-            return state
-        last = F.when(F.col("id").isin(self._hubs), self._n_partitions - 1).otherwise(0)
-        return state.withColumn("salt", F.explode(F.sequence(F.lit(0), last)))
-
-    def settle(self, state: DataFrame, step: Step, steps_per_job: int = STEPS_PER_JOB) -> DataFrame:
+    def settle(self, state: DataFrame, step: Step) -> DataFrame:
         """Take steps until no row sends any more, however many that needs."""
         while True:
-            moved = self.advance(state, step, steps_per_job)
+            moved = self.advance(state, step, STEPS_PER_JOB)
             state, measured = store_measured(moved, senders=F.count_if(F.expr(step.sends)))
             if not measured["senders"]:
                 return state

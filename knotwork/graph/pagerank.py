@@ -1,8 +1,10 @@
 """PageRank by increments, run until a tolerance is met.
 
 Every vertex starts with an increment of 0.15. In each step, a vertex whose increment exceeds the tolerance
-passes 85% of it on, split equally among its links; what a vertex receives is its next increment. Smaller
+passes 85% of it on, split equally among its edges; what a vertex receives is its next increment. Smaller
 increments, and those of dead ends, go no further. A vertex's total is the sum of all its increments.
+
+Edges are rows of `src` and `dst`, and a repeated row counts each time.
 """
 
 from __future__ import annotations
@@ -11,6 +13,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from math import ceil, log
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,13 @@ DEFAULT_TOLERANCE = 0.01
 # An increment must beat the tolerance by this much, so that the order of a sum cannot decide a tie.
 MARGIN = 1e-12
 
+# The vertices that are still active are a remnant once they and their edges are no more rows than this, and
+# no more than this share of all edges. The limits shift work between two ways and never change the result.
+REMNANT_ROWS = 200_000
+REMNANT_SHARE = 0.5
+
+_SHARE = f"{DAMPING}d / n_leaving"
+
 
 def is_tolerance(value: object) -> bool:
     """Whether `value` is a positive number."""
@@ -37,11 +49,36 @@ def checked_tolerance(value: float) -> float:
     return float(value)
 
 
-def flow_network(edges: DataFrame, layers: Sequence[str] = ()) -> Network:
-    """From `n_links` per `src` and `dst`: the `share` of its source's increment that each edge carries."""
-    out_degrees = edges.groupBy("src", *layers).agg(F.expr("sum(n_links) AS out_degree"))
-    weighted = lookup(edges, out_degrees, ["src", *layers])
-    return Network(weighted.selectExpr("src", "dst", f"{DAMPING}d * n_links / out_degree AS share", *layers), layers)
+def _advance_remnant(network: Network, remnant: DataFrame, threshold: str, lanes: Sequence[str]) -> DataFrame:
+    """Take steps from a remnant's own edges, until it is quiet or a vertex outside it has something to send.
+
+    Weight circles among a few hubs and loops for many times as long as the rest of the graph needs to settle.
+    Those steps would each be a shuffle over the whole cluster, and here take one task per lane (Salihoglu and
+    Widom, "Optimizing graph algorithms on Pregel-like systems").
+    """
+    groups = [*network.layers, *lanes]
+
+    # Defined here, the function is shipped by value.
+    def take_steps(rows: pa.Table) -> pa.Table:
+        ids = pc.unique(rows["dst"])
+        src, dst = (pc.index_in(rows[end], ids).to_numpy() for end in ("id", "dst"))
+        share, tolerance = rows["share"].to_numpy(), rows["threshold"][0].as_py()
+        increment, total, last_step = np.zeros(len(ids)), np.zeros(len(ids)), np.zeros(len(ids), np.int32)
+        increment[src] = rows["increment"].to_numpy()
+        is_inside = np.bincount(src, minlength=len(ids)) > 0
+        step = pc.max(rows["last_step"]).as_py()
+        while (sends := np.abs(increment) - tolerance > MARGIN).any() and is_inside[sends].all():
+            step += 1
+            increment = np.bincount(dst, (increment * sends)[src] * share, len(ids))
+            total += increment
+            last_step[increment != 0] = step
+        constants = {name: pa.repeat(rows[name][0], len(ids)) for name in groups}
+        state = pa.table({"id": ids, "increment": increment, "total": total, "last_step": last_step} | constants)
+        return state.filter(last_step > 0)
+
+    columns = [f"{threshold} AS threshold", *groups, "id", "dst", "increment", "last_step"]
+    edges = network.messages(remnant, sends="true").selectExpr(*columns, f"if(stays, 0, {_SHARE}) AS share")
+    return edges.groupBy("threshold", *groups).applyInArrow(take_steps, remnant.schema.toNullable())
 
 
 def spread(
@@ -50,54 +87,66 @@ def spread(
     """Pass on the `increment`s of `start`, which may be negative, until those to be sent sum to `leftover`.
 
     `tolerance` is a number or the name of a lane column. The result has each vertex's `total`, and in
-    `last_step` the last step that brought it anything. Each job begins with the sending vertices alone, so
-    that the state shrinks as the weights settle.
+    `last_step` the last step that brought it anything. Each job begins with the active vertices alone, those
+    above half the tolerance, so that the state shrinks as the weights settle.
     """
     threshold = tolerance if isinstance(tolerance, str) else f"double('{tolerance}')"
+    is_active = f"abs(increment) > {threshold} / 2"
     step = Step(
         sends=f"abs(increment) - {threshold} > {MARGIN}",
         merge=(
-            "sum(if(stays, 0, increment * share)) AS increment",
-            "sum(if(stays, total, increment * share)) AS total",
+            f"sum(if(stays, 0, increment * ({_SHARE}))) AS increment",
+            f"sum(if(stays, total, increment * ({_SHARE}))) AS total",
             "max(if(stays, last_step, last_step + 1)) AS last_step",
         ),
         lanes=lanes,
     )
-    unsent = F.expr(f"coalesce(sum(if({step.sends}, abs(increment), 0)), 0)")
-    floor = F.expr(f"min({threshold})")
-    state = start.selectExpr("*", "increment AS total", "0 AS last_step")
-    parts, n_steps = [], STEPS_PER_JOB
+    measures = {
+        "unsent": F.expr(f"coalesce(sum(if({step.sends} AND n_leaving > 0, abs(increment), 0)), 0)"),
+        "floor": F.expr(f"min({threshold})"),
+        "active_rows": F.expr(f"sum(if({is_active}, 1 + coalesce(n_leaving, 0), 0))"),
+    }
+    parts = []
+    moved = network.advance(start.selectExpr("*", "increment AS total", "0 AS last_step"), step, STEPS_PER_JOB)
     while True:
-        part, measured = store_measured(network.advance(state, step, n_steps), unsent=unsent, floor=floor)
+        part, measured = store_measured(network.with_out_degree(moved), **measures)
         parts.append(part)
         if measured["unsent"] <= leftover:
             break
-        state = part.where(step.sends).withColumn("total", F.lit(0.0))
-        most_needed = log(max(measured["floor"], leftover, MARGIN) / measured["unsent"], DAMPING)
-        n_steps = min(STEPS_PER_JOB, max(1, ceil(most_needed)))
+        active = part.where(is_active).selectExpr("* EXCEPT (total, n_leaving)", "0d AS total")
+        if measured["active_rows"] <= min(REMNANT_ROWS, REMNANT_SHARE * network.n_edges):
+            moved = _advance_remnant(network, active, threshold, lanes)
+        else:
+            most_needed = log(max(measured["floor"], leftover, MARGIN) / measured["unsent"], DAMPING)
+            moved = network.advance(active, step, min(STEPS_PER_JOB, max(1, ceil(most_needed))))
     sums = F.expr("sum(total) AS total"), F.expr("max(last_step) AS last_step")
-    return reduce(DataFrame.union, parts).groupBy("id", *network.layers, *lanes).agg(*sums)
+    return reduce(DataFrame.unionByName, parts).groupBy("id", *network.layers, *lanes).agg(*sums)
 
 
-def with_mean_one(totals: DataFrame) -> DataFrame:
+def _with_mean_one(totals: DataFrame) -> DataFrame:
     """Store `id` and `total`, and add `weight`: the total, scaled so that the weights average 1."""
     table, measured = store_measured(totals.select("id", "total"), mean=F.avg("total"))
     return table.withColumn("weight", F.col("total") / F.lit(measured["mean"]).cast("double"))
 
 
-def first_increments(network: Network) -> DataFrame:
-    return network.vertices.withColumn("increment", F.lit(FIRST_INCREMENT))
+def _with_mean_one_per(totals: DataFrame, group: str) -> DataFrame:
+    summary = totals.groupBy(group).agg(F.expr("avg(total) AS mean"), F.expr("max(last_step) AS n_steps"))
+    return lookup(totals, summary, group).selectExpr(group, "id", "total / mean AS weight", "n_steps")
+
+
+def _started(vertices: DataFrame) -> DataFrame:
+    return vertices.withColumn("increment", F.lit(FIRST_INCREMENT))
 
 
 def first_totals(edges: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """`pagerank` with the unscaled `total`, from which `refined_totals` can go on."""
     tolerance = checked_tolerance(tolerance)
-    with flow_network(edges) as network:
-        return with_mean_one(spread(network, first_increments(network), tolerance))
+    with Network(edges) as network:
+        return _with_mean_one(spread(network, _started(network.vertices), tolerance))
 
 
 def pagerank(edges: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """`id` and `weight` of every end of the edges (`src`, `dst`, `n_links`). The weights average 1."""
+    """`id` and `weight` of every end of the edges. The weights average 1."""
     return first_totals(edges, tolerance).drop("total")
 
 
@@ -108,9 +157,9 @@ def refined_totals(edges: DataFrame, earlier: DataFrame, max_error: float) -> Da
     never add up. Unsent increments of size u in all would still move the totals by at most u * 0.85 / 0.15,
     and scaling the totals at most doubles their relative error.
     """
-    gap = f"{FIRST_INCREMENT}d + sum(if(stays, -total, total * share)) AS increment"
+    gap = f"{FIRST_INCREMENT}d + sum(if(stays, -total, total * {_SHARE})) AS increment"
     check = Step(sends="total != 0", merge=(gap, "sum(if(stays, total, 0)) AS total"))
-    with flow_network(edges) as network:
+    with Network(edges) as network:
         guess = network.vertices.join(earlier.select("id", "total"), "id", "left").fillna({"total": 0.0})
         least_mass = F.expr(f"sum(total + if(increment < 0, increment / {1 - DAMPING}, increment))")
         checked, measured = store_measured(network.advance(guess, check, 1), n=F.count("*"), mass=least_mass)
@@ -118,37 +167,33 @@ def refined_totals(edges: DataFrame, earlier: DataFrame, max_error: float) -> Da
         leftover = max_error / 2 * mass * (1 - DAMPING) / DAMPING
         corrections = spread(network, checked.drop("total"), tolerance=0.0, leftover=leftover)
         parts = checked.select("id", "total").union(corrections.select("id", "total"))
-        return with_mean_one(parts.groupBy("id").agg(F.expr(f"greatest(sum(total), {FIRST_INCREMENT}d) AS total")))
-
-
-def _with_mean_one_per(totals: DataFrame, group: str) -> DataFrame:
-    summary = totals.groupBy(group).agg(F.expr("avg(total) AS mean"), F.expr("max(last_step) AS n_steps"))
-    return lookup(totals, summary, group).selectExpr(group, "id", "total / mean AS weight", "n_steps")
+        return _with_mean_one(parts.groupBy("id").agg(F.expr(f"greatest(sum(total), {FIRST_INCREMENT}d) AS total")))
 
 
 def pagerank_by_tolerance(edges: DataFrame, tolerances: Iterable[float]) -> DataFrame:
     """`pagerank` at several tolerances in one loop: `tolerance`, `id`, `weight` and the `n_steps` taken."""
     lanes = F.lit(sorted({checked_tolerance(value) for value in tolerances}))
-    with flow_network(edges) as network:
-        start = first_increments(network).withColumn("tolerance", F.explode(lanes))
+    with Network(edges) as network:
+        start = _started(network.vertices).withColumn("tolerance", F.explode(lanes))
         return _with_mean_one_per(store(spread(network, start, "tolerance", ["tolerance"])), "tolerance")
 
 
 def pagerank_by_graph(edges: DataFrame, graph: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """`pagerank` in one loop for several graphs, which the column `graph` of the edges tells apart."""
     tolerance = checked_tolerance(tolerance)
-    with flow_network(edges, [graph]) as network:
-        return _with_mean_one_per(store(spread(network, first_increments(network), tolerance)), graph)
+    with Network(edges, [graph]) as network:
+        return _with_mean_one_per(store(spread(network, _started(network.vertices), tolerance)), graph)
 
 
 def personalised_pagerank(edges: DataFrame, homes: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """For each `topic` of `homes`, start only its distinct `id`s. A topic's weights add up to 1.
+    """For each `topic` of `homes`, start only those of its distinct `id`s that are vertices.
 
-    Only the vertices that a topic reaches have a row, so the state grows with the homes, not with the
-    product of topics and vertices.
+    A topic's weights add up to 1. Only the vertices that a topic reaches have a row, so the state grows with
+    the homes, not with the product of topics and vertices.
     """
     tolerance = checked_tolerance(tolerance)
-    with flow_network(edges) as network:
-        totals = store(spread(network, homes.withColumn("increment", F.lit(FIRST_INCREMENT)), tolerance, ["topic"]))
+    with Network(edges) as network:
+        start = _started(homes.join(network.vertices, "id", "semi"))
+        totals = store(spread(network, start, tolerance, ["topic"]))
     masses = totals.groupBy("topic").agg(F.expr("sum(total) AS mass"))
     return lookup(totals, masses, "topic").selectExpr("topic", "id", "total / mass AS weight")

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.functions.documents import evaluated_once, join_objects, keys_at, object_type, value_at
+from knotwork.functions.documents import is_object_at, keys_at, members_of, object_of, object_type, value_at
 from knotwork.functions.names import listed
 from knotwork.operators.entities import read_entities
 
@@ -34,24 +34,32 @@ def wanted_keys(section: str, languages: Languages) -> list[str]:
 
 
 def trimmed_sections(languages: Languages) -> Column:
-    """JSON text of the entity's four sections with the wanted keys alone; a missing section becomes {}."""
+    """JSON members: the entity's four sections with the wanted keys alone. A missing section becomes {}."""
     parts = []
     for section in SECTIONS:
         kept = value_at(section, object_type(wanted_keys(section, languages)))
         text = F.coalesce(F.to_json(kept, {"ignoreNullFields": "true"}), F.lit("{}"))
         parts.append(F.concat(F.lit(f'"{section}":'), text))
-    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+    return F.concat_ws(",", *parts)
 
 
 def other_fields(*left_out: str) -> Column:
-    """JSON text of all of the entity but its four sections and the keys `left_out`."""
-    return F.to_json(F.map_filter(value_at("", "map<string,variant>"), lambda key, _: ~key.isin(*SECTIONS, *left_out)))
+    """JSON members: all of the entity but its four sections and the keys `left_out`; null if that is nothing.
 
+    The claims are the bulk of an entity. They are copied from its text, which is far cheaper than printing them.
+    """
+    fields = value_at("", "map<string,variant>")
 
-def with_trimmed_record(entities: DataFrame, languages: Languages = DEFAULT_LANGUAGES) -> DataFrame:
-    """Add `record`: the entity as JSON text, with trimmed sections and all else as it was."""
-    parts = entities.withColumns({"sections": trimmed_sections(languages), "others": other_fields()})
-    return parts.withColumn("record", evaluated_once(join_objects("sections", "others"))).drop("sections", "others")
+    def printed(*skipped: str) -> Column:
+        return members_of(F.to_json(F.map_filter(fields, lambda key, _: ~key.isin(*SECTIONS, *left_out, *skipped))))
+
+    claims = F.concat(F.lit('"claims":'), F.from_json("element", "claims string")["claims"])
+    return F.when(is_object_at("claims"), F.concat_ws(",", printed("claims"), claims)).otherwise(printed())
+
+
+def trimmed_record(languages: Languages = DEFAULT_LANGUAGES) -> Column:
+    """`record`: the entity as JSON text, with trimmed sections and all else as it was."""
+    return object_of(trimmed_sections(languages), other_fields()).alias("record")
 
 
 def describe_trim(entities: DataFrame, languages: Languages = DEFAULT_LANGUAGES) -> DataFrame:
@@ -62,7 +70,7 @@ def describe_trim(entities: DataFrame, languages: Languages = DEFAULT_LANGUAGES)
         for section, name in zip(SECTIONS, names, strict=True)
     ]
     top_keys = listed(F.array_union(keys_at(""), F.lit(list(SECTIONS)))).alias("top_keys")
-    return with_trimmed_record(entities, languages).select("line_no", "id", top_keys, *kept, "record")
+    return entities.select("line_no", "id", top_keys, *kept, trimmed_record(languages))
 
 
 def entity_language_trim(spark: SparkSession, data_dir: str) -> DataFrame:

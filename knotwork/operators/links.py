@@ -50,14 +50,23 @@ class PageGraph:
 
     @cached_property
     def edges(self) -> DataFrame:
-        """`n_links` per `src` and `dst`. Links to unknown titles lead to vertex 0."""
+        """`src` and `dst` of each link, repeats included. Links to unknown titles lead to vertex 0."""
         resolved = lookup(self.links, self.titles.withColumnRenamed("title", "target"), "target")
-        return resolved.groupBy("src", F.expr(f"coalesce(wid, {NO_WID}) AS dst")).agg(F.expr("count(*) AS n_links"))
+        return resolved.selectExpr("src", f"coalesce(wid, {NO_WID}) AS dst")
+
+    @cached_property
+    def counted_edges(self) -> DataFrame:
+        """`n_links` per distinct `src` and `dst`."""
+        return self.edges.groupBy("src", "dst").agg(F.expr("count(*) AS n_links"))
+
+    @cached_property
+    def _numbered_edges(self) -> DataFrame:
+        return self.edges.where(f"src != {NO_WID} AND dst != {NO_WID}")
 
     @cached_property
     def page_edges(self) -> DataFrame:
         """Distinct `src` and `dst` between numbered pages, so without vertex 0. Self-links stay."""
-        return self.edges.where(f"src != {NO_WID} AND dst != {NO_WID}").select("src", "dst")
+        return self._numbered_edges.distinct()
 
     @cached_property
     def simple_edges(self) -> DataFrame:
@@ -67,7 +76,7 @@ class PageGraph:
     @cached_property
     def neighbour_pairs(self) -> DataFrame:
         """`simple_edges` without direction: each pair once, the lower wid as `src`."""
-        return undirected(self.simple_edges)
+        return undirected(self._numbered_edges.where("src != dst"))
 
     @cached_property
     def numbered_pages(self) -> DataFrame:
@@ -105,7 +114,7 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the page graph, with the number of links behind each."""
-    return PageGraph.read(spark, data_dir).edges
+    return PageGraph.read(spark, data_dir).counted_edges
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def compare_tolerances(edges: DataFrame, tolerances: Sequence[float] = COMPARED_
 
 def weigh_by_relationships(items: ItemGraph, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """A weight for every item and every end of a relationship, with each relationship as one link."""
-    edges = items.relationships.groupBy("src", F.expr("dest AS dst")).agg(F.expr("count(*) AS n_links"))
+    edges = items.relationships.selectExpr("src", "dest AS dst")
     known = items.latest_items().withColumn("is_item", F.lit(True))
     return (
         pagerank(edges, tolerance)

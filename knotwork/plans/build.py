@@ -40,8 +40,9 @@ def build(
     run = 1 + max(number or 0 for number in finished.values())
 
     edition = Edition(parse_languages(settings.languages), settings.tolerance)
-    records = None if all(finished.values()) else _open_dumps(spark, settings, edition)
     with scratch_scope(spark):
+        missing = [name for name in names if not finished[name]]
+        records = _parse_dumps(spark, settings, edition, missing) if missing else None
         if not finished["rejected"]:
             rejected = records.rejected_lines()
             if settings.strict:
@@ -59,6 +60,6 @@ def build(
     return {name: finished[name] or run for name in names[1:]}
 
 
-def _open_dumps(spark: SparkSession, settings: BuildSettings, edition: Edition) -> GraphRecords:
+def _parse_dumps(spark: SparkSession, settings: BuildSettings, edition: Edition, outputs: list[str]) -> GraphRecords:
     page_lines = read_dump(spark, settings.paths("page_dump")) if settings.page_dump else None
-    return GraphRecords(page_lines, read_dump(spark, settings.paths("entity_dump")), [edition])
+    return GraphRecords(page_lines, read_dump(spark, settings.paths("entity_dump")), [edition], outputs)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.plans.build import build
-from knotwork.plans.outputs import record_fields, stack_outputs
+from knotwork.plans.outputs import record_fields
 from knotwork.plans.records import Edition, GraphRecords
 from knotwork.plans.settings import OUTPUTS, BuildSettings
 from knotwork.scratch import new_folder
-from knotwork.session import small_table
+from knotwork.session import side_by_side, small_table
 from knotwork.sinks.folders import read_records
 from knotwork.sinks.topics import NO_BROKERS, Topics
 from knotwork.sources.tables import read_lines, read_table
@@ -25,18 +25,23 @@ def unpack_dumps(spark: SparkSession, data_dir: str, outputs: Sequence[str] = OU
     The outputs go to fresh folders. `options` are further fields of `BuildSettings`.
     """
     root = new_folder(spark, "build")
-    dumps = ["page_dump", "entity_dump"] if "items" in outputs else ["entity_dump"]
-    for dump in dumps:
-        write_dump(read_table(spark, data_dir, dump), f"{root}/{dump}")
+    # Only the order of the pages, which settles who owns a shared title, has any bearing on a build.
+    entity_lines = read_lines(spark, data_dir, "entity_dump").select("line")
+    dumps = {"entity_dump": lambda: entity_lines.write.text(f"{root}/entity_dump")}
+    if "items" in outputs:
+        dumps["page_dump"] = lambda: write_dump(read_table(spark, data_dir, "page_dump"), f"{root}/page_dump")
+    side_by_side(spark, *dumps.values())
     return BuildSettings(**{name: f"{root}/{name}" for name in (*dumps, *outputs)} | options)
 
 
-def written_records(spark: SparkSession, settings: BuildSettings, outputs: Sequence[str] = OUTPUTS) -> DataFrame:
-    """`record` and `output` of every line in a build's folders."""
-    return stack_outputs({name: read_records(spark, settings.folder(name)) for name in outputs})
+def written_records(
+    spark: SparkSession, settings: BuildSettings, outputs: Sequence[str] = OUTPUTS
+) -> dict[str, DataFrame]:
+    """The lines in each of a build's folders, as `record`."""
+    return {name: read_records(spark, settings.folder(name)) for name in outputs}
 
 
-def _export(spark: SparkSession, data_dir: str, outputs: Sequence[str], options: dict) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, outputs: Sequence[str], options: dict) -> dict[str, DataFrame]:
     settings = unpack_dumps(spark, data_dir, outputs, **options)
     build(spark, settings, outputs)
     return written_records(spark, settings, outputs)
@@ -94,5 +99,5 @@ def topic_publish(spark: SparkSession, data_dir: str, topics: Topics = NO_BROKER
         records = graph.of(output, edition)
         topics.publish(output, records)
         sent[output] = topics.messages(output, records).withColumnRenamed("value", "record")
-    fields = record_fields(stack_outputs(sent), "topic", "key", "record", "id", "dest", "property")
+    fields = record_fields(sent, "topic", "key", "record", "id", "dest", "property")
     return fields.toDF("topic", "message_key", "message_value", "subject", "dest", "property")

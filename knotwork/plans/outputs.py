@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.documents import integer_at, keys_at, number_at, text_at, with_document
+from knotwork.functions.documents import evaluated_once, integer_at, keys_at, number_at, text_at, with_document
 from knotwork.functions.names import listed
 
-
-def _only_in(output: str, read, path: str):
-    return lambda: F.when(F.col("output") == output, read(path))
-
-
-# How each column is read from a record. The `id` of a relationship is its source.
-_FIELDS = {
-    "id": lambda: F.when(F.col("output") == "relationships", text_at("src")).otherwise(text_at("id")),
-    "dest": _only_in("relationships", text_at, "dest"),
-    "property": _only_in("relationships", text_at, "property"),
-    "wid": _only_in("items", integer_at, "wid"),
-    "title": _only_in("items", text_at, "title"),
-    "weight": _only_in("items", number_at, "weight"),
+_ENTITY_FIELDS = {
+    "id": partial(text_at, "id"),
     "label_en": partial(text_at, "labels.en.value"),
     "label_zh": partial(text_at, "labels.zh.value"),
     "description_en": partial(text_at, "descriptions.en.value"),
@@ -32,15 +21,34 @@ _FIELDS = {
     "n_labels": lambda: F.size(keys_at("labels")),
     "n_sitelinks": lambda: F.size(keys_at("sitelinks")),
 }
+_PAGE_FIELDS = {
+    "wid": partial(integer_at, "wid"),
+    "title": partial(text_at, "title"),
+    "weight": partial(number_at, "weight"),
+}
+_RELATIONSHIP_FIELDS = {
+    "id": partial(F.col, "triple.src"),
+    "dest": partial(F.col, "triple.dest"),
+    "property": partial(F.col, "triple.property"),
+}
+_FIELDS = {"properties": _ENTITY_FIELDS, "relationships": _RELATIONSHIP_FIELDS, "items": _ENTITY_FIELDS | _PAGE_FIELDS}
+
 
+def _typed(output: str, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if output == "relationships":
+        triple = F.from_json("record", "src string, dest string, property string")
+        parsed = records.withColumn("triple", evaluated_once(triple))
+    else:
+        parsed = with_document(records, "record")
+    fields = {name: _FIELDS[output][name]() for name in columns if name in _FIELDS[output]}
+    known = {name: F.col(name) for name in records.columns} | fields | {"output": F.lit(output)}
+    return (parsed if fields else records).select(*(known.get(name, F.lit(None)).alias(name) for name in columns))
 
-def stack_outputs(records: Mapping[str, DataFrame]) -> DataFrame:
-    """The records of several outputs in one table, with the name of each as `output`."""
-    return reduce(DataFrame.union, (rows.withColumn("output", F.lit(name)) for name, rows in records.items()))
 
+def record_fields(records: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """One table with `columns`, from the rows with a `record` that each named output holds.
 
-def record_fields(records: DataFrame, *columns: str) -> DataFrame:
-    """Select `columns` from rows with `output` and `record`; those the rows lack are read from the record."""
-    present = set(records.columns)
-    fields = [name if name in present else _FIELDS[name]().alias(name) for name in columns]
-    return with_document(records, "record").select(*fields)
+    A column is `output`, one that the rows have, or a field of the record; it is null in outputs that have no
+    such field. The `id` of a relationship is its source.
+    """
+    return reduce(DataFrame.union, (_typed(output, rows, columns) for output, rows in records.items()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from knotwork.graph.pagerank import DEFAULT_TOLERANCE, is_tolerance
 from knotwork.operators.languages import DEFAULT_LANGUAGES, parse_languages
-from knotwork.plans.outputs import record_fields, stack_outputs
+from knotwork.plans.outputs import record_fields
 from knotwork.plans.records import Edition, GraphRecords
 from knotwork.plans.settings import OUTPUTS
 from knotwork.scratch import new_folder
@@ -53,19 +53,17 @@ def build_editions(page_lines: DataFrame, entity_lines: DataFrame, editions: Map
 
 def summarise_editions(spark: SparkSession, profiles: list[str], root: str) -> DataFrame:
     """Per profile and output: the records written, their labels and sitelinks, and the items' weight."""
-    written = [
-        stack_outputs({output: read_records(spark, profile_folder(root, profile, output)) for output in OUTPUTS})
-        .withColumn("profile", F.lit(profile))
-        for profile in profiles
-    ]
-    records = reduce(DataFrame.union, written, small_table(spark, [], "record string, output string, profile string"))
+    records = dict.fromkeys(OUTPUTS, small_table(spark, [], "record string, profile string"))
+    folders = [(profile, output) for profile in profiles for output in OUTPUTS]
+    for profile, output in folders:
+        written = read_records(spark, profile_folder(root, profile, output))
+        records[output] = records[output].union(written.withColumn("profile", F.lit(profile)))
     sums = [F.sum(name).alias(name) for name in ("n_labels", "n_sitelinks", "weight")]
     contents = (
         record_fields(records, "profile", "output", "n_labels", "n_sitelinks", "weight")
         .groupBy("profile", "output")
         .agg(F.expr("count(*) AS n_records"), *sums)
     )
-    folders = [(profile, output) for profile in profiles for output in OUTPUTS]
     return (
         small_table(spark, folders, "profile string, output string")
         .join(contents, ["profile", "output"], "left")

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.documents import join_objects, json_object, keys_at
+from knotwork.functions.documents import json_object, keys_at, members_of, object_of
 from knotwork.graph.pagerank import DEFAULT_TOLERANCE, pagerank_by_tolerance
 from knotwork.operators.claims import facts, relationships
 from knotwork.operators.entities import has_link, parse_entity_lines, title_key
@@ -18,12 +18,16 @@ from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, other_fie
 from knotwork.operators.links import PageGraph
 from knotwork.operators.pages import parse_page_lines
 from knotwork.operators.weights import attach_weights, vertex_weights
+from knotwork.plans.settings import OUTPUTS
 from knotwork.scratch import store
-from knotwork.session import shuffle_width
+from knotwork.session import shuffle_width, side_by_side
 from knotwork.sinks.folders import as_records
 
 PAGE_FIELDS = ("wid", "title", "weight")
 
+# The entities whose fields an output can hold.
+_HOLDS = {"properties": "route = 'property'", "items": "route = 'item' AND has_link"}
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -36,69 +40,71 @@ class Edition:
 class GraphRecords:
     """The records of one or more editions, from the lines of the two dumps.
 
-    However many outputs and editions are asked for, each dump is parsed once, when it is first needed, and
-    the weights of all tolerances come from one loop. Only items need `page_lines`.
+    However many editions there are, each dump is parsed once and stored with just what `outputs` need, and the
+    weights of all tolerances come from one loop. Only items need `page_lines`.
     """
 
-    def __init__(self, page_lines: DataFrame | None, entity_lines: DataFrame, editions: Sequence[Edition]):
-        self._page_lines = page_lines
-        self._entity_lines = entity_lines
+    def __init__(
+        self,
+        page_lines: DataFrame | None,
+        entity_lines: DataFrame,
+        editions: Sequence[Edition],
+        outputs: Sequence[str] = OUTPUTS,
+    ):
         self._tolerances = {edition.tolerance for edition in editions}
         choices = sorted({edition.languages for edition in editions})
         self._sections = {languages: f"sections_{number}" for number, languages in enumerate(choices)}
-
-    @cached_property
-    def _parsed_pages(self) -> DataFrame:
-        parsed = parse_page_lines(self._page_lines)
-        return store(parsed.select("line_no", "wid", "title", "targets", _rejected_line("pages")))
-
-    @cached_property
-    def _parsed_entities(self) -> DataFrame:
-        # Printing is the dearest step, and is skipped for entities that no output can hold.
-        is_exported = F.expr("route = 'property' OR route = 'item' AND has_link")
-        texts = {"others": other_fields()} | {name: trimmed_sections(codes) for codes, name in self._sections.items()}
-        parsed = parse_entity_lines(self._entity_lines).select("*", has_link())
-        return store(
-            parsed.select(
-                "id",
-                "route",
-                "has_link",
-                title_key(),
-                facts(),
-                F.array_intersect(keys_at(""), F.lit(list(PAGE_FIELDS))).alias("own_fields"),
-                *(F.when(is_exported, text).alias(name) for name, text in texts.items()),
-                _rejected_line("entities"),
-            )
+        self._pages, self._entities = side_by_side(
+            entity_lines.sparkSession,
+            lambda: None if page_lines is None else self._parse_pages(page_lines),
+            lambda: self._parse_entities(entity_lines, outputs),
         )
 
+    @staticmethod
+    def _parse_pages(lines: DataFrame) -> DataFrame:
+        return store(parse_page_lines(lines).select("line_no", "wid", "title", "targets", _rejected_line("pages")))
+
+    def _parse_entities(self, lines: DataFrame, outputs: Sequence[str]) -> DataFrame:
+        columns = ["id", "route", _rejected_line("entities")]
+        if "relationships" in outputs:
+            columns.append(facts())
+        if "items" in outputs:
+            own_fields = F.array_intersect(keys_at(""), F.lit(list(PAGE_FIELDS))).alias("own_fields")
+            columns += ["has_link", title_key(), own_fields]
+        # Printing is the dearest step, and is skipped for entities that no output will hold.
+        if holders := [_HOLDS[output] for output in outputs if output in _HOLDS]:
+            texts = {name: trimmed_sections(codes) for codes, name in self._sections.items()}
+            texts["others"] = other_fields()
+            columns += [F.when(F.expr(" OR ".join(holders)), text).alias(name) for name, text in texts.items()]
+        return store(parse_entity_lines(lines).select("*", has_link()).select(*columns))
+
     @cached_property
     def _weighted_pages(self) -> dict[float, DataFrame]:
-        graph = PageGraph(self._parsed_pages.where("rejected IS NULL"))
+        graph = PageGraph(self._pages.where("rejected IS NULL"))
         if len(self._tolerances) == 1:
             weights = {tolerance: vertex_weights(graph, tolerance) for tolerance in self._tolerances}
         else:
-            lanes = pagerank_by_tolerance(graph.edges, self._tolerances).withColumnRenamed("id", "wid")
+            lanes = store(pagerank_by_tolerance(graph.edges, self._tolerances).withColumnRenamed("id", "wid"))
             weights = {tolerance: lanes.where(F.col("tolerance") == tolerance) for tolerance in self._tolerances}
         return {key: attach_weights(graph.pages, table).select(*PAGE_FIELDS) for key, table in weights.items()}
 
     def rejected_lines(self) -> DataFrame:
         """`dump`, `line_no`, `problem` and the unchanged `line` of all lines that the build leaves out."""
-        rejected = self._parsed_entities.select("rejected")
-        if self._page_lines is not None:
-            rejected = rejected.union(self._parsed_pages.select("rejected"))
+        rejected = self._entities.select("rejected")
+        if self._pages is not None:
+            rejected = rejected.union(self._pages.select("rejected"))
         return rejected.where("rejected IS NOT NULL").select("rejected.*")
 
     def of(self, output: str, edition: Edition) -> DataFrame:
         """The column `record` of "properties", "relationships" or "items"."""
-        entities = self._parsed_entities.withColumnRenamed(self._sections[edition.languages], "sections")
+        entities = self._entities.withColumnRenamed(self._sections[edition.languages], "sections")
         if output == "relationships":
             return as_records(relationships(entities))
-        trimmed = entities.withColumn("record", join_objects("sections", "others"))
         if output == "properties":
-            return trimmed.where("route = 'property'").select("record")
+            return entities.where("route = 'property'").select(object_of("sections", "others").alias("record"))
         # Trimming comes before the match, so that an edition without English has no English links.
         is_linked = F.col("has_link") & F.lit("en" in edition.languages)
-        items = trimmed.where("route = 'item'").withColumn("has_link", is_linked)
+        items = entities.where("route = 'item'").withColumn("has_link", is_linked)
         return merge_pages_into_items(items, self._weighted_pages[edition.tolerance])
 
 
@@ -117,10 +123,10 @@ def merge_pages_into_items(items: DataFrame, pages: DataFrame) -> DataFrame:
     keyed = items.selectExpr(
         "if(has_link, title_key, '') AS title",
         f"if(has_link, 0, pmod(hash(id), {n_salts})) AS salt",
-        "if(has_link, record, '{}') AS item",
+        *(f"if(has_link, {part}, NULL) AS {part}" for part in ("sections", "others")),
         "if(has_link, own_fields, array()) AS own_fields",
     )
     copies = pages.selectExpr("*", f"explode(sequence(0, if(title = '', {n_salts - 1}, 0))) AS salt")
     page = json_object(*(F.when(~F.array_contains("own_fields", key), F.col(key)).alias(key) for key in PAGE_FIELDS))
-    matched = lookup(keyed, copies, ["title", "salt"], "inner").withColumn("page", page)
-    return matched.select(join_objects("page", "item").alias("record"))
+    matched = lookup(keyed, copies, ["title", "salt"], "inner")
+    return matched.select(object_of(members_of(page), "sections", "others").alias("record"))

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.files import Files
-from knotwork.functions.documents import join_objects, json_object, text_at, value_at, with_document
+from knotwork.functions.documents import json_object, members_of, object_of, text_at, value_at, with_document
 from knotwork.operators.claims import facts, relationships
 from knotwork.operators.entities import label, parse_entities, parse_entity_lines, title_key
 from knotwork.operators.keyed import lookup
-from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, other_fields, trimmed_sections
+from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, other_fields, trimmed_record, trimmed_sections
 from knotwork.operators.links import PageGraph
 from knotwork.operators.weights import weighted_titles
 from knotwork.plans.manifest import PUBLISHED
-from knotwork.plans.outputs import record_fields, stack_outputs
+from knotwork.plans.outputs import record_fields
 from knotwork.plans.records import PAGE_FIELDS
 from knotwork.scratch import new_folder, store
 from knotwork.session import side_by_side
@@ -53,17 +53,15 @@ class DumpRouting(StreamExport):
     """Entity dump lines to the outputs "properties" and "relationships"; rejected lines go to "rejected"."""
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        is_property = F.col("route") == "property"
         return parse_entity_lines(lines).select(
             "id",
             facts(),
-            F.when(is_property, trimmed_sections(self.languages)).alias("sections"),
-            F.when(is_property, other_fields()).alias("others"),
+            F.when(F.col("route") == "property", trimmed_record(self.languages)).alias("record"),
             F.expr("if(rejection IS NULL, NULL, struct(file, rejection AS problem, line)) AS rejected"),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        properties = rows.where("sections IS NOT NULL").select(join_objects("sections", "others").alias("record"))
+        properties = rows.where("record IS NOT NULL")
         rejected = as_records(rows.where("rejected IS NOT NULL").select("rejected.*"))
         side_by_side(
             self.spark,
@@ -73,7 +71,7 @@ class DumpRouting(StreamExport):
         )
 
     def result(self) -> DataFrame:
-        records = stack_outputs({output: self.written(output) for output in ("properties", "relationships")})
+        records = {output: self.written(output) for output in ("properties", "relationships")}
         return record_fields(records, "output", "id", "dest", "property", "label_en", "record")
 
 
@@ -95,9 +93,8 @@ class WeightedItemEdits(StreamExport):
         return named.select(*EDIT_FIELDS, "title", *texts).dropDuplicates(["rev_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        parts = {"added": json_object(*EDIT_FIELDS, *PAGE_FIELDS), "item": join_objects("sections", "others")}
-        matched = lookup(rows, self.titles, "title", "inner").withColumns(parts)
-        self.emit("items", matched.select(join_objects("added", "item").alias("record")), batch)
+        record = object_of(members_of(json_object(*EDIT_FIELDS, *PAGE_FIELDS)), "sections", "others")
+        self.emit("items", lookup(rows, self.titles, "title", "inner").select(record.alias("record")), batch)
 
     def result(self) -> DataFrame:
         return with_document(self.written("items"), "record").select(
