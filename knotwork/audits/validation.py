@@ -77,7 +77,7 @@ def validate(page_lines: DataFrame, entity_lines: DataFrame, quarantine: str, st
     return problems.drop("line")
 
 
-def dump_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def dump_validation(spark: SparkSession, data_dir: str, strict: bool = False, folder: str | None = None) -> DataFrame:
     """One row per dump line and problem; rejected lines are quarantined."""
     dumps = read_lines(spark, data_dir, "page_dump"), read_lines(spark, data_dir, "entity_dump")
-    return validate(*dumps, new_folder(spark, "quarantine"), strict)
+    return validate(*dumps, folder or new_folder(spark, "quarantine"), strict)

@@ -10,7 +10,7 @@ Edges are rows of `src` and `dst`, and a repeated row counts each time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from math import ceil, log
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from knotwork.graph.network import STEPS_PER_JOB, Network, Step
 from knotwork.operators.keyed import lookup
 from knotwork.scratch import store, store_measured
+from knotwork.session import side_by_side
 
 FIRST_INCREMENT = 0.15
 DAMPING = 0.85
@@ -30,9 +31,10 @@ DEFAULT_TOLERANCE = 0.01
 # An increment must beat the tolerance by this much, so that the order of a sum cannot decide a tie.
 MARGIN = 1e-12
 
-# The vertices that are still active are a remnant once they and their edges are no more rows than this, and
-# no more than this share of all edges. The limits shift work between two ways and never change the result.
-REMNANT_ROWS = 200_000
+# The most that a remnant, the vertices that are still active, may hold: vertices, their edges, and those edges
+# as a share of all. The limits shift work between two ways of taking steps and never change the result.
+REMNANT_VERTICES = 15_000
+REMNANT_EDGES = 2_000_000
 REMNANT_SHARE = 0.5
 
 _SHARE = f"{DAMPING}d / n_leaving"
@@ -49,7 +51,7 @@ def checked_tolerance(value: float) -> float:
     return float(value)
 
 
-def _advance_remnant(network: Network, remnant: DataFrame, threshold: str, lanes: Sequence[str]) -> DataFrame:
+def _advance_remnant(network: Network, remnant: DataFrame, tolerance: float, lanes: Sequence[str]) -> DataFrame:
     """Take steps from a remnant's own edges, until it is quiet or a vertex outside it has something to send.
 
     Weight circles among a few hubs and loops for many times as long as the rest of the graph needs to settle.
@@ -62,7 +64,7 @@ def _advance_remnant(network: Network, remnant: DataFrame, threshold: str, lanes
     def take_steps(rows: pa.Table) -> pa.Table:
         ids = pc.unique(rows["dst"])
         src, dst = (pc.index_in(rows[end], ids).to_numpy() for end in ("id", "dst"))
-        share, tolerance = rows["share"].to_numpy(), rows["threshold"][0].as_py()
+        share = rows["share"].to_numpy()
         increment, total, last_step = np.zeros(len(ids)), np.zeros(len(ids)), np.zeros(len(ids), np.int32)
         increment[src] = rows["increment"].to_numpy()
         is_inside = np.bincount(src, minlength=len(ids)) > 0
@@ -76,21 +78,21 @@ def _advance_remnant(network: Network, remnant: DataFrame, threshold: str, lanes
         state = pa.table({"id": ids, "increment": increment, "total": total, "last_step": last_step} | constants)
         return state.filter(last_step > 0)
 
-    columns = [f"{threshold} AS threshold", *groups, "id", "dst", "increment", "last_step"]
-    edges = network.messages(remnant, sends="true").selectExpr(*columns, f"if(stays, 0, {_SHARE}) AS share")
-    return edges.groupBy("threshold", *groups).applyInArrow(take_steps, remnant.schema.toNullable())
+    columns = [*groups, "id", "dst", "increment", "last_step", f"if(stays, 0, {_SHARE}) AS share"]
+    edges = network.messages(remnant, sends="true").selectExpr(*columns)
+    return edges.groupBy(*groups).applyInArrow(take_steps, remnant.schema.toNullable())
 
 
 def spread(
-    network: Network, start: DataFrame, tolerance: float | str, lanes: Sequence[str] = (), leftover: float = 0.0
+    network: Network, start: DataFrame, tolerance: float, lanes: Sequence[str] = (), leftover: float = 0.0
 ) -> DataFrame:
     """Pass on the `increment`s of `start`, which may be negative, until those to be sent sum to `leftover`.
 
-    `tolerance` is a number or the name of a lane column. The result has each vertex's `total`, and in
-    `last_step` the last step that brought it anything. Each job begins with the active vertices alone, those
-    above half the tolerance, so that the state shrinks as the weights settle.
+    The result has each vertex's `total`, and in `last_step` the last step that brought it anything. Each job
+    begins with the active vertices alone, those above half the tolerance, so that the state shrinks as the
+    weights settle.
     """
-    threshold = tolerance if isinstance(tolerance, str) else f"double('{tolerance}')"
+    threshold = f"double('{tolerance}')"
     is_active = f"abs(increment) > {threshold} / 2"
     step = Step(
         sends=f"abs(increment) - {threshold} > {MARGIN}",
@@ -103,10 +105,10 @@ def spread(
     )
     measures = {
         "unsent": F.expr(f"coalesce(sum(if({step.sends} AND n_leaving > 0, abs(increment), 0)), 0)"),
-        "floor": F.expr(f"min({threshold})"),
-        "active_rows": F.expr(f"sum(if({is_active}, 1 + coalesce(n_leaving, 0), 0))"),
+        "n_active": F.expr(f"count_if({is_active})"),
+        "n_active_edges": F.expr(f"sum(if({is_active}, n_leaving, 0))"),
     }
-    parts = []
+    parts, remnant_edges = [], min(REMNANT_EDGES, REMNANT_SHARE * network.n_edges)
     moved = network.advance(start.selectExpr("*", "increment AS total", "0 AS last_step"), step, STEPS_PER_JOB)
     while True:
         part, measured = store_measured(network.with_out_degree(moved), **measures)
@@ -114,35 +116,40 @@ def spread(
         if measured["unsent"] <= leftover:
             break
         active = part.where(is_active).selectExpr("* EXCEPT (total, n_leaving)", "0d AS total")
-        if measured["active_rows"] <= min(REMNANT_ROWS, REMNANT_SHARE * network.n_edges):
-            moved = _advance_remnant(network, active, threshold, lanes)
+        if measured["n_active"] <= REMNANT_VERTICES and measured["n_active_edges"] <= remnant_edges:
+            moved = _advance_remnant(network, active, tolerance, lanes)
         else:
-            most_needed = log(max(measured["floor"], leftover, MARGIN) / measured["unsent"], DAMPING)
+            most_needed = log(max(tolerance, leftover, MARGIN) / measured["unsent"], DAMPING)
             moved = network.advance(active, step, min(STEPS_PER_JOB, max(1, ceil(most_needed))))
     sums = F.expr("sum(total) AS total"), F.expr("max(last_step) AS last_step")
     return reduce(DataFrame.unionByName, parts).groupBy("id", *network.layers, *lanes).agg(*sums)
 
 
 def _with_mean_one(totals: DataFrame) -> DataFrame:
-    """Store `id` and `total`, and add `weight`: the total, scaled so that the weights average 1."""
-    table, measured = store_measured(totals.select("id", "total"), mean=F.avg("total"))
+    """Store the rows, and add `weight`: their `total`, scaled so that the weights average 1."""
+    table, measured = store_measured(totals, mean=F.avg("total"))
     return table.withColumn("weight", F.col("total") / F.lit(measured["mean"]).cast("double"))
 
 
-def _with_mean_one_per(totals: DataFrame, group: str) -> DataFrame:
-    summary = totals.groupBy(group).agg(F.expr("avg(total) AS mean"), F.expr("max(last_step) AS n_steps"))
-    return lookup(totals, summary, group).selectExpr(group, "id", "total / mean AS weight", "n_steps")
-
-
 def _started(vertices: DataFrame) -> DataFrame:
     return vertices.withColumn("increment", F.lit(FIRST_INCREMENT))
 
 
+def pagerank_by_tolerance(edges: DataFrame, tolerances: Iterable[float]) -> dict[float, DataFrame]:
+    """Per tolerance: `id`, `weight`, the unscaled `total` and `last_step`. The edges are prepared once for all."""
+    tolerances = sorted({checked_tolerance(value) for value in tolerances})
+
+    def weigh(network: Network, tolerance: float) -> DataFrame:
+        return _with_mean_one(spread(network, _started(network.vertices), tolerance))
+
+    with Network(edges) as network:
+        weights = side_by_side(edges.sparkSession, *(partial(weigh, network, value) for value in tolerances))
+    return dict(zip(tolerances, weights, strict=True))
+
+
 def first_totals(edges: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """`pagerank` with the unscaled `total`, from which `refined_totals` can go on."""
-    tolerance = checked_tolerance(tolerance)
-    with Network(edges) as network:
-        return _with_mean_one(spread(network, _started(network.vertices), tolerance))
+    return pagerank_by_tolerance(edges, [tolerance])[tolerance].drop("last_step")
 
 
 def pagerank(edges: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
@@ -170,19 +177,13 @@ def refined_totals(edges: DataFrame, earlier: DataFrame, max_error: float) -> Da
         return _with_mean_one(parts.groupBy("id").agg(F.expr(f"greatest(sum(total), {FIRST_INCREMENT}d) AS total")))
 
 
-def pagerank_by_tolerance(edges: DataFrame, tolerances: Iterable[float]) -> DataFrame:
-    """`pagerank` at several tolerances in one loop: `tolerance`, `id`, `weight` and the `n_steps` taken."""
-    lanes = F.lit(sorted({checked_tolerance(value) for value in tolerances}))
-    with Network(edges) as network:
-        start = _started(network.vertices).withColumn("tolerance", F.explode(lanes))
-        return _with_mean_one_per(store(spread(network, start, "tolerance", ["tolerance"])), "tolerance")
-
-
 def pagerank_by_graph(edges: DataFrame, graph: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """`pagerank` in one loop for several graphs, which the column `graph` of the edges tells apart."""
     tolerance = checked_tolerance(tolerance)
     with Network(edges, [graph]) as network:
-        return _with_mean_one_per(store(spread(network, _started(network.vertices), tolerance)), graph)
+        totals = store(spread(network, _started(network.vertices), tolerance))
+    means = totals.groupBy(graph).agg(F.expr("avg(total) AS mean"))
+    return lookup(totals, means, graph).selectExpr(graph, "id", "total / mean AS weight")
 
 
 def personalised_pagerank(edges: DataFrame, homes: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:

@@ -65,16 +65,18 @@ def spells(dump_lines: DataFrame, edits: DataFrame) -> DataFrame:
     return changing.unionByName(unedited, allowMissingColumns=True)
 
 
-def relationship_delta(spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS) -> DataFrame:
+def relationship_delta(
+    spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS, folder: str | None = None
+) -> DataFrame:
     """Write and publish only the relationships added or removed since the dump, in place of a full export."""
-    folder = new_folder(spark, "delta")
+    folder = folder or new_folder(spark, "delta")
     inputs = read_lines(spark, data_dir, "entity_dump"), read_lines(spark, data_dir, "entity_edits")
     written = write_json(net_changes(*inputs), folder)
     topics.publish("relationship_changes", read_records(spark, folder))
     return written
 
 
-def relationship_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationship_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write every relationship's spells of validity, so that the graph can be read as of any time."""
     inputs = read_lines(spark, data_dir, "entity_dump"), read_lines(spark, data_dir, "entity_edits")
-    return write_table(spells(*inputs), new_folder(spark, "history"))
+    return write_table(spells(*inputs), folder or new_folder(spark, "history"))

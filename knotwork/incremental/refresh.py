@@ -78,11 +78,11 @@ def compare_items(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def item_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the dump's weighted items, bring the table up to date with both feeds, and report what changed."""
     inputs = (read_lines(spark, data_dir, name) for name in ("page_dump", "entity_dump", "page_edits", "entity_edits"))
     old, new = weigh_before_and_after(*inputs)
-    table = KeyedTable(spark, new_folder(spark, "weighted-items"), ["id"])
+    table = KeyedTable(spark, folder or new_folder(spark, "weighted-items"), ["id"])
     table.commit(0, old)
     synchronise(table, new)
     return compare_items(table.read(before=1), table.read())

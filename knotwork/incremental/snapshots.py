@@ -100,9 +100,9 @@ class PageSnapshot(Snapshot):
         return page_revisions(edits)
 
 
-def entity_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_snapshot_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of current entities after the edit feed has been merged into the dump."""
-    snapshot = EntitySnapshot(spark, new_folder(spark, "entities"))
+    snapshot = EntitySnapshot(spark, folder or new_folder(spark, "entities"))
     snapshot.load(read_lines(spark, data_dir, "entity_dump"))
     snapshot.catch_up(read_lines(spark, data_dir, "entity_edits"))
     return snapshot.table.read().selectExpr(
@@ -110,9 +110,9 @@ def entity_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_snapshot_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of current pages after creations, edits, moves and deletes, beside each page's first title."""
-    snapshot = PageSnapshot(spark, new_folder(spark, "pages"))
+    snapshot = PageSnapshot(spark, folder or new_folder(spark, "pages"))
     snapshot.load(read_lines(spark, data_dir, "page_dump"))
     snapshot.catch_up(read_lines(spark, data_dir, "page_edits"))
     first_titles = snapshot.table.read(before=DUMP_BATCH + 1).selectExpr("wid", "title AS dump_title")

@@ -16,6 +16,7 @@ from knotwork.scratch import new_folder, store
 from knotwork.sources.tables import read_lines
 
 N_CLASSES = 10
+N_TOKENS = 1 << 16
 
 
 def _stated_properties() -> Column:
@@ -39,7 +40,7 @@ def _assign_roles(items: ItemGraph) -> DataFrame:
 def _describe(items: ItemGraph, roles: DataFrame, labels: list[str]) -> DataFrame:
     """`id`, `role`, `truth` and `tokens`. Class statements show only as the labels of training neighbours.
 
-    Tokens for incoming relationships name no source, so even a hub has at most a few for each property.
+    Tokens are hashed to `N_TOKENS` numbers before they are gathered, which bounds the set of even a hub.
     """
     labelled = roles.select("id", "role", as_label("class_id", labels).alias("truth"))
     known = labelled.where("role = 'training'").drop("role")
@@ -54,7 +55,7 @@ def _describe(items: ItemGraph, roles: DataFrame, labels: list[str]) -> DataFram
                     dest, concat_ws(' ', 'from class', property, src_class)) AS (id, token)"""
     )
     own = items.item_lines.selectExpr("id", "explode(stated)")
-    tokens = around.union(own).groupBy("id").agg(F.expr("collect_set(token) AS tokens"))
+    tokens = around.union(own).groupBy("id").agg(F.expr(f"collect_set(pmod(hash(token), {N_TOKENS})) AS tokens"))
     return labelled.join(tokens, "id", "left").withColumn("tokens", F.coalesce("tokens", F.array()))
 
 
@@ -75,6 +76,6 @@ def score_classes(entity_lines: DataFrame, folder: str) -> DataFrame:
     return classify(model, unclassed).selectExpr("id", "predicted AS predicted_class", "confidence")
 
 
-def item_class_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_class_prediction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The likely class of items that have none, and of held-out items as a check."""
-    return predict_classes(read_lines(spark, data_dir, "entity_dump"), new_folder(spark, "class-model"))
+    return predict_classes(read_lines(spark, data_dir, "entity_dump"), folder or new_folder(spark, "class-model"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.audits.links import links_between_items, placed_items
+from knotwork.audits.links import links_between_items, page_owners, placed_items
 from knotwork.learning.evaluation import write_report
 from knotwork.operators.claims import TRIPLE, facts
 from knotwork.operators.items import ItemGraph, read_graphs
@@ -98,7 +98,7 @@ def complete_relationships(pages: PageGraph, items: ItemGraph, folder: str) -> D
     is_held_out = F.expr("right(src, 1) = right(dest, 1)")
     held_out, known = triples.where(is_held_out), triples.where(~is_held_out)
     targets = rank_targets(known)
-    links = links_between_items(pages, placed_items(pages, items))
+    links = links_between_items(pages, page_owners(placed_items(pages, items)))
     proposals = store(propose_targets(held_out, known, links, targets))
     scored = held_out
     for name, proposed in (("hits", proposals), ("baseline_hits", propose_commonest(held_out, known, targets))):
@@ -108,6 +108,6 @@ def complete_relationships(pages: PageGraph, items: ItemGraph, folder: str) -> D
     return proposals
 
 
-def relationship_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationship_completion(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ranked proposals for the targets of held-out relationships, from the others and the page links."""
-    return complete_relationships(*read_graphs(spark, data_dir, facts()), new_folder(spark, "completion"))
+    return complete_relationships(*read_graphs(spark, data_dir, facts()), folder or new_folder(spark, "completion"))

@@ -76,6 +76,6 @@ def score_link_properties(pages: PageGraph, items: ItemGraph, folder: str) -> Da
     return predictions.selectExpr("src", "dest", "predicted AS predicted_property", "confidence")
 
 
-def link_property_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_property_prediction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The likely property behind each page link that no relationship explains, and behind held-out links."""
-    return predict_link_properties(*read_graphs(spark, data_dir, facts()), new_folder(spark, "link-model"))
+    return predict_link_properties(*read_graphs(spark, data_dir, facts()), folder or new_folder(spark, "link-model"))

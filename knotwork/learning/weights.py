@@ -86,7 +86,7 @@ def score_weights(items: ItemGraph, folder: str) -> DataFrame:
     return _estimate(PipelineModel.load(f"{folder}/model"), _describe(items)).select("id", "estimated_weight")
 
 
-def item_weight_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_weight_estimate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An estimated weight for items without an English page, and for held-out items as a check."""
     pages, items = read_graphs(spark, data_dir, facts(), *section_sizes())
-    return estimate_weights(items, weighted_items(pages, items), new_folder(spark, "weight-model"))
+    return estimate_weights(items, weighted_items(pages, items), folder or new_folder(spark, "weight-model"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,13 @@ def weighted_items(pages: PageGraph, items: ItemGraph, tolerance: float = DEFAUL
 def compare_tolerances(edges: DataFrame, tolerances: Sequence[float] = COMPARED_TOLERANCES) -> DataFrame:
     """Each vertex's weight at each tolerance, beside the steps taken and its ratio to the finest result."""
     weights = pagerank_by_tolerance(edges, tolerances)
-    finest = "min_by(weight, tolerance) OVER (PARTITION BY id)"
-    ratio = f"weight / {finest} AS ratio_to_finest"
-    return weights.selectExpr("tolerance", "id AS wid", "weight", "n_steps AS n_rounds", ratio)
+    runs = [
+        table.withColumns({"tolerance": F.lit(tolerance), "n_steps": F.lit(table.agg(F.max("last_step")).first()[0])})
+        for tolerance, table in weights.items()
+    ]
+    ratio = "weight / min_by(weight, tolerance) OVER (PARTITION BY id) AS ratio_to_finest"
+    stacked = reduce(DataFrame.union, runs)
+    return stacked.selectExpr("tolerance", "id AS wid", "weight", "int(n_steps) AS n_rounds", ratio)
 
 
 def weigh_by_relationships(items: ItemGraph, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:

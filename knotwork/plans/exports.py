@@ -19,10 +19,12 @@ from knotwork.sources.tables import read_lines, read_table
 from knotwork.sources.text import write_dump
 
 
-def unpack_dumps(spark: SparkSession, data_dir: str, outputs: Sequence[str] = OUTPUTS, **options) -> BuildSettings:
+def unpack_dumps(
+    spark: SparkSession, data_dir: str, outputs: Sequence[str] = OUTPUTS, folder: str | None = None, **options
+) -> BuildSettings:
     """Turn the archived dumps that `outputs` need back into text files, and return settings that read them.
 
-    The outputs go to fresh folders. `options` are further fields of `BuildSettings`.
+    The outputs go below `folder`, or below a fresh one. `options` are further fields of `BuildSettings`.
     """
     root = new_folder(spark, "build")
     # Only the order of the pages, which settles who owns a shared title, has any bearing on a build.
@@ -31,7 +33,8 @@ def unpack_dumps(spark: SparkSession, data_dir: str, outputs: Sequence[str] = OU
     if "items" in outputs:
         dumps["page_dump"] = lambda: write_dump(read_table(spark, data_dir, "page_dump"), f"{root}/page_dump")
     side_by_side(spark, *dumps.values())
-    return BuildSettings(**{name: f"{root}/{name}" for name in (*dumps, *outputs)} | options)
+    paths = {name: f"{root}/{name}" for name in dumps} | {name: f"{folder or root}/{name}" for name in outputs}
+    return BuildSettings(**paths | options)
 
 
 def written_records(
@@ -41,39 +44,41 @@ def written_records(
     return {name: read_records(spark, settings.folder(name)) for name in outputs}
 
 
-def _export(spark: SparkSession, data_dir: str, outputs: Sequence[str], options: dict) -> dict[str, DataFrame]:
-    settings = unpack_dumps(spark, data_dir, outputs, **options)
+def _export(
+    spark: SparkSession, data_dir: str, outputs: Sequence[str], folder: str | None, options: dict
+) -> dict[str, DataFrame]:
+    settings = unpack_dumps(spark, data_dir, outputs, folder, **options)
     build(spark, settings, outputs)
     return written_records(spark, settings, outputs)
 
 
-def knowledge_graph_build(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def knowledge_graph_build(spark: SparkSession, data_dir: str, folder: str | None = None, **options) -> DataFrame:
     """Run the whole build; one row per line of its three outputs."""
-    records = _export(spark, data_dir, OUTPUTS, options)
+    records = _export(spark, data_dir, OUTPUTS, folder, options)
     return record_fields(records, "output", "id", "dest", "property", "label_en", "wid", "title", "weight", "record")
 
 
-def property_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def property_export(spark: SparkSession, data_dir: str, folder: str | None = None, **options) -> DataFrame:
     """Export the properties, trimmed to the wanted languages."""
-    records = _export(spark, data_dir, ["properties"], options)
+    records = _export(spark, data_dir, ["properties"], folder, options)
     return record_fields(records, "id", "label_en", "label_zh", "description_en", "label_keys", "top_keys", "record")
 
 
-def relationship_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def relationship_export(spark: SparkSession, data_dir: str, folder: str | None = None, **options) -> DataFrame:
     """Export every item-to-item relationship of the claims, repeats included."""
-    records = _export(spark, data_dir, ["relationships"], options)
+    records = _export(spark, data_dir, ["relationships"], folder, options)
     return record_fields(records, "id", "dest", "property").withColumnRenamed("id", "src")
 
 
-def item_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def item_export(spark: SparkSession, data_dir: str, folder: str | None = None, **options) -> DataFrame:
     """Export each item together with the number, title and weight of each page that has its English title."""
-    records = _export(spark, data_dir, ["items"], options)
+    records = _export(spark, data_dir, ["items"], folder, options)
     return record_fields(records, "wid", "title", "weight", "id", "label_en", "label_zh", "top_keys", "record")
 
 
-def knowledge_graph_restart(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def knowledge_graph_restart(spark: SparkSession, data_dir: str, folder: str | None = None, **options) -> DataFrame:
     """Stop a build before its items and resume it; per output, the run that finished it and what it holds."""
-    settings = unpack_dumps(spark, data_dir, **options)
+    settings = unpack_dumps(spark, data_dir, OUTPUTS, folder, **options)
     build(spark, settings, outputs=("properties", "relationships"))
     finished = build(spark, settings, resume=True)
     contents = (

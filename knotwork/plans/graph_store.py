@@ -55,10 +55,10 @@ def require_closed(nodes: DataFrame, edges: DataFrame) -> None:
         raise ValueError(f"an edge ends at {loose.number}, which is not among the written nodes")
 
 
-def graph_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_store_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export and check the graph; one row per written edge, and per node that no edge leaves."""
     pages, items = read_graphs(spark, data_dir, facts())
-    root = new_folder(spark, "graph")
+    root = folder or new_folder(spark, "graph")
     write_graph(weighted_items(pages, items), items.relationships, root)
     nodes, edges = read_graph(spark, root)
     require_closed(nodes, edges)

@@ -41,7 +41,7 @@ def profile_folder(root: str, profile: str, output: str) -> str:
 
 
 def build_editions(page_lines: DataFrame, entity_lines: DataFrame, editions: Mapping[str, Edition], root: str) -> None:
-    """Write three JSON-lines folders per profile, from one parse of the dumps and one weight loop."""
+    """Write three JSON-lines folders per profile, from one parse of the dumps."""
     graph = GraphRecords(page_lines, entity_lines, list(editions.values()))
     writes = [
         partial(write_records, graph.of(output, edition), profile_folder(root, profile, output))
@@ -72,10 +72,10 @@ def summarise_editions(spark: SparkSession, profiles: list[str], root: str) -> D
     )
 
 
-def profile_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_builds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build every stored profile, and summarise what each wrote."""
     editions = read_editions(read_table(spark, data_dir, "build_profiles"))
-    root = new_folder(spark, "profiles")
+    root = folder or new_folder(spark, "profiles")
     dumps = read_lines(spark, data_dir, "page_dump"), read_lines(spark, data_dir, "entity_dump")
     build_editions(*dumps, editions, root)
     return summarise_editions(spark, list(editions), root)

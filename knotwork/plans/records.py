@@ -17,7 +17,7 @@ from knotwork.operators.keyed import lookup
 from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, other_fields, trimmed_sections
 from knotwork.operators.links import PageGraph
 from knotwork.operators.pages import parse_page_lines
-from knotwork.operators.weights import attach_weights, vertex_weights
+from knotwork.operators.weights import attach_weights
 from knotwork.plans.settings import OUTPUTS
 from knotwork.scratch import store
 from knotwork.session import shuffle_width, side_by_side
@@ -41,7 +41,7 @@ class GraphRecords:
     """The records of one or more editions, from the lines of the two dumps.
 
     However many editions there are, each dump is parsed once and stored with just what `outputs` need, and the
-    weights of all tolerances come from one loop. Only items need `page_lines`.
+    links are resolved once. Only items need `page_lines`.
     """
 
     def __init__(
@@ -81,12 +81,10 @@ class GraphRecords:
     @cached_property
     def _weighted_pages(self) -> dict[float, DataFrame]:
         graph = PageGraph(self._pages.where("rejected IS NULL"))
-        if len(self._tolerances) == 1:
-            weights = {tolerance: vertex_weights(graph, tolerance) for tolerance in self._tolerances}
-        else:
-            lanes = store(pagerank_by_tolerance(graph.edges, self._tolerances).withColumnRenamed("id", "wid"))
-            weights = {tolerance: lanes.where(F.col("tolerance") == tolerance) for tolerance in self._tolerances}
-        return {key: attach_weights(graph.pages, table).select(*PAGE_FIELDS) for key, table in weights.items()}
+        return {
+            tolerance: attach_weights(graph.pages, weights.selectExpr("id AS wid", "weight")).select(*PAGE_FIELDS)
+            for tolerance, weights in pagerank_by_tolerance(graph.edges, self._tolerances).items()
+        }
 
     def rejected_lines(self) -> DataFrame:
         """`dump`, `line_no`, `problem` and the unchanged `line` of all lines that the build leaves out."""

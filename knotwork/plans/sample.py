@@ -43,9 +43,11 @@ def write_sample(sample: DataFrame, root: str) -> None:
         write_array_dump(sample.where("dump = 'entities'"), f"{draft}/entities")
 
 
-def dump_sample(spark: SparkSession, data_dir: str, rate: float = DEFAULT_RATE, seed: int = 0) -> DataFrame:
+def dump_sample(
+    spark: SparkSession, data_dir: str, rate: float = DEFAULT_RATE, seed: int = 0, folder: str | None = None
+) -> DataFrame:
     """Write a sample of both dumps for trial builds; one row per chosen line."""
     dumps = read_lines(spark, data_dir, "page_dump"), read_lines(spark, data_dir, "entity_dump")
     sample = store(draw_sample(*dumps, rate, seed))
-    write_sample(sample, new_folder(spark, "sample"))
+    write_sample(sample, folder or new_folder(spark, "sample"))
     return sample.drop("line")

@@ -93,18 +93,18 @@ def display_names(languages: Languages = DEFAULT_LANGUAGES) -> Column:
     return F.array(*(_display_name(language, languages) for language in languages)).alias("display_names")
 
 
-def entity_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_terms(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The labels, descriptions, aliases and page titles of items and properties, written by language."""
     entities = read_entities(spark, data_dir).where("route != 'dropped'").select("line_no", "id", term_lists())
     terms = flatten_terms(entities).select("line_no", "kind", "language", "term_no", "id", "term")
-    return write_table(terms, new_folder(spark, "terms"), split_by=["language"])
+    return write_table(terms, folder or new_folder(spark, "terms"), split_by=["language"])
 
 
-def name_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The lookup from a label or alias to its most prominent item, written by language."""
     pages, items = read_graphs(spark, data_dir, term_lists(kinds=("label", "alias")))
     index = index_names(flatten_terms(items.latest_items("term_lists")), weighted_items(pages, items))
-    return write_table(index, new_folder(spark, "names"), split_by=["language"])
+    return write_table(index, folder or new_folder(spark, "names"), split_by=["language"])
 
 
 def label_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:

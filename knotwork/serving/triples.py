@@ -57,7 +57,7 @@ def labelled_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_relationships(ItemGraph.read(spark, data_dir, facts(), first_label()))
 
 
-def best_rank_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_rank_relationships(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the relationships that hold: never deprecated ones, and preferred ones where there are any."""
     items = ItemGraph.read(spark, data_dir, best_rank_facts())
-    return write_json(current_relationships(items), new_folder(spark, "best-rank"))
+    return write_json(current_relationships(items), folder or new_folder(spark, "best-rank"))

@@ -39,8 +39,8 @@ class Topics:
     def publish(self, output: str, records: DataFrame) -> None:
         """Send the records, and return once all are acknowledged. A task that is retried sends again."""
         if self.brokers:
-            writer = self.messages(output, records).write.format("kafka").mode("append")
-            writer.options(**PRODUCER_OPTIONS).option("kafka.bootstrap.servers", self.brokers).save()
+            options = PRODUCER_OPTIONS | {"kafka.bootstrap.servers": self.brokers}
+            self.messages(output, records).write.save(format="kafka", mode="append", **options)
 
 
 NO_BROKERS = Topics()

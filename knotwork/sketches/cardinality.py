@@ -34,7 +34,7 @@ def estimate_cardinality(summaries: DataFrame) -> DataFrame:
     return per_property.union(summaries.agg(*merged).selectExpr("'all'", "NULL", "*"))
 
 
-def approx_property_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_property_cardinality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimated distinct sources and targets of each property, from stored summaries."""
-    summaries = write_table(sketch_properties(read_relationships(spark, data_dir)), new_folder(spark, "sketches"))
+    summaries = write_table(sketch_properties(read_relationships(spark, data_dir)), folder or new_folder(spark, "sketches"))
     return estimate_cardinality(summaries)

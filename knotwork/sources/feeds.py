@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from knotwork.files import Files
 from knotwork.scratch import new_folder
 from knotwork.session import configure
-from knotwork.sources.tables import SCHEMAS, read_lines
+from knotwork.sources.tables import DUMPS, SCHEMAS, read_lines
 from knotwork.sources.text import LINE
 
 DEFAULT_BATCHES = 3
 
 
-def stream_edits(spark: SparkSession, folder: str, feed: str, **options) -> DataFrame:
-    """The Parquet files that arrive below a folder, as a stream of "page_edits" or "entity_edits"."""
-    return configure(spark).readStream.schema(SCHEMAS[feed]).options(**options).parquet(folder, recursiveFileLookup=True)
+def read_stream(spark: SparkSession, name: str, folder: str, **options) -> DataFrame:
+    """The files that arrive below a folder, as a stream. `options` go to Spark's file source.
 
-
-def stream_dump(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The text files that arrive below a folder, as a stream of `file` and `line`."""
-    text = configure(spark).readStream.options(**options).text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS file", LINE)
+    "page_edits" and "entity_edits" are Parquet files. A dump is text, and gives `file` and `line`.
+    """
+    reader = configure(spark).readStream.options(recursiveFileLookup=True, **options)
+    if name in DUMPS:
+        return reader.text(folder, lineSep="\n").selectExpr("_metadata.file_path AS file", LINE)
+    return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
 def batch_number(rows: DataFrame, order: str, n_batches: int) -> Column:
@@ -43,14 +43,13 @@ class Replay:
         self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
         self._files.make_folder(self._inbox)
         rows = read_lines(spark, data_dir, name)
-        is_dump = "line_no" in rows.columns
-        number = batch_number(rows, "line_no" if is_dump else "sent_at", n_batches)
-        file_format = "text" if is_dump else "parquet"
-        rows.withColumn("delivery", number).drop("line_no").write.save(self._waiting, file_format, partitionBy="delivery")
+        order, file_format = ("line_no", "text") if name in DUMPS else ("sent_at", "parquet")
+        numbered = rows.withColumn("delivery", batch_number(rows, order, n_batches))
+        numbered.drop("line_no").write.save(self._waiting, file_format, partitionBy="delivery")
         if not self._files.names(self._waiting):
             # An empty table is one empty file, so that a job still runs a batch and starts its outputs.
             rows.drop("line_no").write.save(f"{self._waiting}/delivery=0", file_format)
-        self.stream = stream_dump(spark, self._inbox) if is_dump else stream_edits(spark, self._inbox, name)
+        self.stream = read_stream(spark, name, self._inbox)
 
     def deliver(self, number: int) -> None:
         """Let the files of one delivery, if it has any, appear in `stream`."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.files import Files
 from knotwork.session import configure
 
+DUMPS = ("page_dump", "entity_dump")
+
 _EDIT = "rev_id bigint, edited_at timestamp, sent_at timestamp"
 SCHEMAS = {
     "page_dump": "line_no bigint, line string",
@@ -29,9 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark).size(table_path(data_dir, name)) <= SMALL_TABLE_BYTES
+
+
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose lines are about to be parsed. Only a small one is shuffled, to reach all cores."""
     table = read_table(spark, data_dir, name)
-    if Files(spark).size(table_path(data_dir, name)) > SMALL_TABLE_BYTES:
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    if is_small(spark, data_dir, name):
+        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+    return table

@@ -100,9 +100,9 @@ class EditBursts(StreamJob):
 
 def stream_edit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity feed by hour: its volume, reach, unusable rows and lateness."""
-    return HourlyActivity(spark, new_folder(spark, "hours")).replay(data_dir, "entity_edits")
+    return HourlyActivity(spark, new_folder(spark, "hours")).replay(data_dir)
 
 
 def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each burst of edits to an entity as one update, so that only its last revision needs publishing."""
-    return EditBursts(spark, new_folder(spark, "bursts")).replay(data_dir, "entity_edits")
+    return EditBursts(spark, new_folder(spark, "bursts")).replay(data_dir)

@@ -52,6 +52,8 @@ class StreamExport(StreamJob):
 class DumpRouting(StreamExport):
     """Entity dump lines to the outputs "properties" and "relationships"; rejected lines go to "rejected"."""
 
+    inputs = ("entity_dump",)
+
     def transform(self, lines: DataFrame) -> DataFrame:
         return parse_entity_lines(lines).select(
             "id",
@@ -110,11 +112,11 @@ class WeightedItemEdits(StreamExport):
 
 def stream_dump_routing(spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS) -> DataFrame:
     """Route entity dump files to properties and relationships as they arrive; one row per written record."""
-    return DumpRouting(spark, new_folder(spark, "routing"), topics=topics).replay(data_dir, "entity_dump")
+    return DumpRouting(spark, new_folder(spark, "routing"), topics=topics).replay(data_dir)
 
 
 def stream_weighted_items(spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS) -> DataFrame:
     """Emit each item edit once, trimmed and with the page weight from the dump; one row per written record."""
     titles = store(weighted_titles(PageGraph.read(spark, data_dir)))
     job = WeightedItemEdits(spark, new_folder(spark, "item-edits"), titles, topics=topics)
-    return job.replay(data_dir, "entity_edits")
+    return job.replay(data_dir)

@@ -6,11 +6,20 @@ from abc import ABC, abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.scratch import scratch_scope, store
-from knotwork.session import side_by_side
+from knotwork.session import overridden, side_by_side
 from knotwork.sources.feeds import DEFAULT_BATCHES, Replay
+from knotwork.sources.tables import is_small
+
+# No watermark ever clears the state, so it is kept on disk, and a batch uploads only its own changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -21,6 +30,8 @@ class StreamJob(ABC):
     watermark, since edits may come days late and none may be dropped.
     """
 
+    # The dumps or feeds that `transform` takes, in order.
+    inputs: tuple[str, ...] = ("entity_edits",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,17 +55,23 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             self.apply(store(rows, reader=self.spark), batch_id + 1)
 
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The query, ready to be given a trigger and started."""
-        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._take)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        """Start or resume the query. `trigger` is as for a stream writer, such as `availableNow=True`."""
+        return self._start(self.transform(*streams), trigger or {"processingTime": "0 seconds"}, STATE_ON_DISK)
+
+    def _start(self, rows: DataFrame, trigger: dict, settings: dict) -> StreamingQuery:
+        writer = rows.writeStream.foreachBatch(self._take).trigger(**trigger)
+        with overridden(self.spark, settings):
+            return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint")
 
-    def replay(self, data_dir: str, *tables: str, n_batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Stream archived tables in several deliveries, stopping and resuming after each; returns `result`."""
-        feeds = side_by_side(self.spark, *(partial(Replay, self.spark, data_dir, name, n_batches) for name in tables))
-        writer = self.writer(*(feed.stream for feed in feeds)).trigger(availableNow=True)
+    def replay(self, data_dir: str, n_batches: int = DEFAULT_BATCHES) -> DataFrame:
+        """Stream the archived inputs in several deliveries, stopping and resuming after each; returns `result`."""
+        cuts = [partial(Replay, self.spark, data_dir, name, n_batches) for name in self.inputs]
+        feeds = side_by_side(self.spark, *cuts)
+        rows = self.transform(*(feed.stream for feed in feeds))
+        settings = {} if all(is_small(self.spark, data_dir, name) for name in self.inputs) else STATE_ON_DISK
         for number in range(n_batches):
             for feed in feeds:
                 feed.deliver(number)
-            writer.start().awaitTermination()
+            self._start(rows, {"availableNow": True}, settings).awaitTermination()
         return self.result()

@@ -23,6 +23,7 @@ DEFAULT_MAX_ERROR = 0.02
 class PageFollower(StreamJob):
     """A job that keeps the current pages, and one table that is derived from them."""
 
+    inputs = ("page_edits",)
     key: str
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -108,10 +109,10 @@ class PageWeights(PageFollower):
 def stream_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of links to every title as pages are edited, a cheap signal between weight runs."""
     job = LinkCounts(spark, new_folder(spark, "link-counts"))
-    return job.start_from(read_lines(spark, data_dir, "page_dump")).replay(data_dir, "page_edits")
+    return job.start_from(read_lines(spark, data_dir, "page_dump")).replay(data_dir)
 
 
 def stream_page_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page weights that stay close to those of a full rebuild while page edits stream in."""
     job = PageWeights(spark, new_folder(spark, "page-weights"))
-    return job.start_from(read_lines(spark, data_dir, "page_dump")).replay(data_dir, "page_edits")
+    return job.start_from(read_lines(spark, data_dir, "page_dump")).replay(data_dir)

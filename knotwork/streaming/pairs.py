@@ -44,6 +44,8 @@ class PageItemPairs(StreamJob):
     are stored instead, and each batch matches anew the page edits that it comes close to.
     """
 
+    inputs = ("page_edits", "entity_edits")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.edits = KeyedTable(spark, f"{folder}/edits", ["rev_id", "is_page"])
@@ -74,4 +76,4 @@ class PageItemPairs(StreamJob):
 
 def stream_page_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and moved pages with the item edits that link to them, and the pages whose item did not follow."""
-    return PageItemPairs(spark, new_folder(spark, "pairs")).replay(data_dir, "page_edits", "entity_edits")
+    return PageItemPairs(spark, new_folder(spark, "pairs")).replay(data_dir)

@@ -45,4 +45,4 @@ class RelationshipTable(StreamJob):
 
 def stream_relationship_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relationships of all edited items, less those that a newer revision or a delete has retracted."""
-    return RelationshipTable(spark, new_folder(spark, "relationships")).replay(data_dir, "entity_edits")
+    return RelationshipTable(spark, new_folder(spark, "relationships")).replay(data_dir)

@@ -44,3 +44,12 @@ def assert_rows(frame, expected, json_column=None):
     for got, wanted in zip(actual, expected, strict=False):
         assert _same(got, wanted), f"{len(actual)} rows for {len(expected)}; first difference:\n{got}\n{wanted}"
     assert len(actual) == len(expected)
+
+
+def lines_in(folder):
+    """The lines of the part files in and below a local folder, in the order of their names."""
+    return [line for file in sorted(folder.rglob("part-*")) for line in file.read_bytes().decode().split("\n")[:-1]]
+
+
+def records_in(folder):
+    return [json.loads(line) for line in lines_in(folder)]

@@ -7,10 +7,11 @@ from functools import cache
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from knotwork.session import configure
 from tests import samples
+from tests.compare import rows_of
 from tests.model import World
 
 # "built" and "empty" are made by the tests; any other name is a folder under TEST_DATA_DIR.
@@ -56,3 +57,18 @@ def world(request, open_world):
 @pytest.fixture
 def built(open_world):
     return open_world("built")
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """Stands in for the Kafka connector: the options and the (topic, key, value) rows of each write, in order."""
+    writes, save = [], DataFrameWriter.save
+
+    def record(writer, *arguments, **options):
+        if options.get("format") == "kafka":
+            writes.append((options, rows_of(writer._df)))
+        else:
+            save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    return writes

@@ -149,6 +149,9 @@ ODD_ENTITIES = [
     '{"type":"item","id":"Q903"}, ',
     "{},",
     '{"type":"lexeme","type":"item","id":"Q1","id":"Q904","ID":"Q2","labels":{"en":{"value":"a"},"en":null}}',
+    '{"type":"item","id":"Q926","claims":{"P5":[1]},"claims":{ "P6" : [{"a":1,"a":"\\n\\u00e9"}] }}',
+    '{"type":"property","id":"P78","claims":{"P5":[1]},"claims":"{none"}',
+    item("P79", type="property", claims={"P5": [{"n": 10**19 + 1, "x": -1e-7, "none": None, "text": AWKWARD_TITLE}]}),
     item("Q905", "T1", [("P1", 1)], type="Item"),
     item("Q1", "T9", [("P1", 2)], type="lexeme"),
     item("Q906", type=None),
@@ -165,7 +168,7 @@ ODD_ENTITIES = [
     item("Q914", "T5", title="Own title", wid=77, weight=2.25),
     item("Q915", "T5", title=[], wid="78", weight="heavy"),
     item("Q916", "T6", title=None, wid=1.5, weight=3, rev_id="own", edited_at=0),
-    item("Q917", AWKWARD_TITLE, [("", 918), ("P5", 917)], extra={"n": 10**19 + 1, "list": [1, "2", None, {}], "": 1e-3}),
+    item("Q917", AWKWARD_TITLE, [("", 918), ("P5", 917)], more={"n": 10**19 + 1, "all": [1, "2", None, {}], "": 1e-3}),
     item("Q918", "No wid", [("P5", 1), ("P4", 1)], {"en-gb": "colour", "en-ca": "", "zh-hant": "繁", "zh-hans": "简"}),
     item("Q919", "Nowhere", [("P5", 999)], {"EN": "loud", "zh": "只有", " de": "spaced", "JA": "upper", "ja": "lower"}),
     item("Q920", names={"en": " MILL (building)"}),

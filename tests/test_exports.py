@@ -1,10 +1,11 @@
 """What the build and its relatives write."""
 
+import json
 import math
 
 from knotwork.plans import exports, graph_store, profiles, sample
-from tests.compare import assert_rows, rows_of
-from tests.model import grouped, section, text
+from tests.compare import assert_rows, lines_in, rows_of
+from tests.model import grouped, read_page, section, text
 
 
 def listed(keys):
@@ -47,10 +48,10 @@ def test_knowledge_graph_build(spark, world):
 
 
 def test_property_export(spark, world):
-    expected = [
-        (text(r, "id"), label(r), label(r, "zh"), text(r["descriptions"], "en", "value"), listed(r["labels"]), listed(r), r)
-        for r in expected_records(world)["properties"]
-    ]
+    expected = []
+    for record in expected_records(world)["properties"]:
+        terms = label(record), label(record, "zh"), text(record, "descriptions", "en", "value")
+        expected.append((text(record, "id"), *terms, listed(record["labels"]), listed(record), record))
     assert_rows(exports.property_export(spark, world.folder), expected, json_column="record")
 
 
@@ -113,3 +114,12 @@ def test_dump_sample(spark, world):
     properties = [("entities", entity.line_no, "property", None) for entity in world.properties]
     assert_rows(sample.dump_sample(spark, world.folder), properties + [line for lines in drawn for line in lines])
     assert abs(len(drawn) - len(units) / 10) <= 1.5 * math.sqrt(len(units))
+
+
+def test_a_sample_is_written_in_the_shapes_of_the_dumps(spark, built, tmp_path):
+    chosen = {row[:2] for row in rows_of(sample.dump_sample(spark, built.folder, 0.5, 7, f"{tmp_path}/sample"))}
+    entities = [entity.record for entity in built.entities if ("entities", entity.line_no) in chosen]
+    lines = lines_in(tmp_path / "sample/entities")
+    assert json.loads("".join(lines)) == entities and len(lines) == len(entities) + 2
+    pages = [(page.wid, page.title, page.targets) for page in built.pages if ("pages", page.line_no) in chosen]
+    assert [(p.wid, p.title, p.targets) for p in map(read_page, lines_in(tmp_path / "sample/pages"))] == pages

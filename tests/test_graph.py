@@ -1,9 +1,13 @@
 """Components, distances, neighbourhoods, the class hierarchy and redirects."""
 
 from collections import Counter
-from itertools import permutations
+from itertools import pairwise, permutations
+from random import Random
 
-from knotwork.graph import cocitation, communities, components, distances, hierarchy, redirects, triangles
+import pytest
+
+from knotwork.graph import cocitation, communities, components, distances, hierarchy, network, redirects, triangles
+from knotwork.session import small_table
 from tests.compare import assert_rows, rows_of
 from tests.model import distances_from, grouped
 
@@ -143,3 +147,29 @@ def test_link_communities(spark, world):
         assert groups[wid] is groups[community]
     if rows:
         assert modularity(around, {row[0]: row[2] for row in rows}) >= 0.3
+
+
+def edge_table(spark, edges):
+    return small_table(spark, sorted(edges), "src bigint, dst bigint")
+
+
+@pytest.mark.parametrize("narrow_links", [1, 6])
+def test_wide_sources_count_in_full(spark, narrow_links):
+    random = Random(narrow_links)
+    widths = [70, 60, 60, 25, 12, 9, 7] + [random.randint(1, 6) for _ in range(40)]
+    edges = {(100 + src, dst) for src, width in enumerate(widths) for dst in random.sample(range(80), width)}
+    assert_rows(cocitation.most_cocited(edge_table(spark, edges), narrow_links=narrow_links), most_cocited_rows(edges))
+
+
+def test_a_long_chain_and_a_split_hub_are_one_component(spark, monkeypatch):
+    monkeypatch.setattr(network, "MAX_LIST", 50)
+    edges = [*pairwise(range(1, 2001)), *((2000, leaf) for leaf in range(2001, 3001))]
+    found = components.weak_components(spark.range(1, 3002), edge_table(spark, edges))
+    assert_rows(found, [(wid, 1, 3000) for wid in range(1, 3001)] + [(3001, 3001, 1)])
+
+
+def test_cliques_in_a_ring_are_found_as_communities(spark):
+    edges = {(a, b) for a, b in permutations(range(48), 2) if a < b and a // 8 == b // 8}
+    edges |= {(last, last + 1) for last in range(7, 47, 8)} | {(0, 47)}
+    found = communities.find_communities(edge_table(spark, edges))
+    assert_rows(found.select("id", "community"), [(vertex, vertex // 8 * 8) for vertex in range(48)])

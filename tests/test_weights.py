@@ -1,9 +1,15 @@
 """PageRank weights of pages, items and topics."""
 
 from collections import Counter
+from unittest.mock import patch
 
+import pytest
+
+from knotwork.graph import network
+from knotwork.graph import pagerank as graph_pagerank
 from knotwork.operators import weights
-from tests.compare import assert_rows
+from knotwork.session import small_table
+from tests.compare import assert_rows, rows_of
 from tests.model import grouped, increments, pagerank
 
 
@@ -41,3 +47,42 @@ def test_topic_page_weights(spark, world):
         mass, homes = sum(totals.values()), set(homes)
         expected += [(topic, wid, total / mass, wid in homes) for wid, total in totals.items()]
     assert_rows(weights.topic_page_weights(spark, world.folder), expected)
+
+
+def edge_table(spark, edges):
+    return small_table(spark, edges, "src bigint, dst bigint")
+
+
+@pytest.mark.parametrize(
+    ("edges", "tolerance", "expected"),
+    [
+        ([(1, 2), (1, 2), (1, 3), (3, 3), (3, 1), (2, 0)], 0.01, [1.129513969, 0.869224152, 0.890729352, 1.110532528]),
+        ([(1, 2), (2, 3)], 0.01, [0.553250346, 1.023513140, 1.423236515]),
+        ([(1, 2), (2, 3)] * 2, 0.01, [0.553250346, 1.023513140, 1.423236515]),
+        ([(1, 2), (2, 3)], 0.15, [1, 1, 1]),
+    ],
+    ids=["repeats and loops", "chain", "doubled edges", "nothing sent"],
+)
+def test_known_weights(spark, edges, tolerance, expected):
+    found = sorted(rows_of(graph_pagerank.pagerank(edge_table(spark, edges), tolerance)))
+    assert [weight for _, weight in found] == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize(("remnant_vertices", "max_list"), [(0, 1000), (1000, 1000), (1000, 4)])
+def test_remnants_and_split_hubs_leave_the_weights_alone(spark, monkeypatch, remnant_vertices, max_list):
+    # A crowd feeds a long chain, whose far end has gone quiet before the wave arrives there.
+    edges = [(crowd, 0) for crowd in range(100, 300)] + [(n, n + 1) for n in range(22)]
+    edges += [(22, 21)] * 9 + [(22, 400 + n) for n in range(9)]
+    monkeypatch.setattr(graph_pagerank, "REMNANT_VERTICES", remnant_vertices)
+    monkeypatch.setattr(network, "MAX_LIST", max_list)
+    with patch.object(graph_pagerank, "_advance_remnant", wraps=graph_pagerank._advance_remnant) as remnant_jobs:
+        found = graph_pagerank.pagerank_by_tolerance(edge_table(spark, edges), [0.1])[0.1]
+    assert (remnant_jobs.call_count > 1) == (remnant_vertices > 0)
+    assert_rows(found.select("id", "weight"), pagerank(Counter(edges), 0.1).items())
+    assert_rows(found.selectExpr("max(last_step)"), [(increments(Counter(edges), 0.1)[1],)])
+
+
+@pytest.mark.parametrize("tolerance", [0, -1, float("nan"), None, True, "0.01"])
+def test_a_tolerance_must_be_a_positive_number(spark, tolerance):
+    with pytest.raises(ValueError, match="positive number"):
+        graph_pagerank.pagerank(edge_table(spark, [(1, 2)]), tolerance)
