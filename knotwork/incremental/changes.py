@@ -65,6 +65,19 @@ def spells(dump_lines: DataFrame, edits: DataFrame) -> DataFrame:
     return changing.unionByName(unedited, allowMissingColumns=True)
 
 
+def daily_churn(history: DataFrame) -> DataFrame:
+    """Per property and UTC day with a change: the `spells` that began and ended, and those open at its end."""
+    events = history.selectExpr("property", "valid_to", "stack(2, valid_from, true, valid_to, false) AS (at, is_added)")
+    # The dump's spells begin on no day, which sorts first and so starts the running count.
+    return (
+        events.where("is_added OR valid_to IS NOT NULL")
+        .groupBy("property", F.expr("date_from_unix_date(int(floor(unix_seconds(at) / 86400))) AS day"))
+        .agg(F.expr("count_if(is_added) AS n_added"), F.expr("count_if(NOT is_added) AS n_removed"))
+        .withColumn("n_holding", F.expr("sum(n_added - n_removed) OVER (PARTITION BY property ORDER BY day)"))
+        .where("day IS NOT NULL")
+    )
+
+
 def relationship_delta(
     spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS, folder: str | None = None
 ) -> DataFrame:
@@ -80,3 +93,8 @@ def relationship_history(spark: SparkSession, data_dir: str, folder: str | None
     """Write every relationship's spells of validity, so that the graph can be read as of any time."""
     inputs = read_lines(spark, data_dir, "entity_dump"), read_lines(spark, data_dir, "entity_edits")
     return write_table(spells(*inputs), folder or new_folder(spark, "history"))
+
+
+def relationship_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relationships added and removed per day and property, to tell how fast an export goes stale."""
+    return daily_churn(spells(read_lines(spark, data_dir, "entity_dump"), read_lines(spark, data_dir, "entity_edits")))

@@ -60,7 +60,8 @@ def weigh_before_and_after(
 def synchronise(table: KeyedTable, wanted: DataFrame) -> None:
     """Commit, as one batch, just the inserts, updates and deletes that make the table equal to `wanted`."""
     stored, wanted = table.read(), store(wanted)
-    table.commit(table.next_batch(), wanted.join(stored, wanted.columns, "anti"), stored.join(wanted, table.keys, "anti"))
+    changed, removed = wanted.join(stored, wanted.columns, "anti"), stored.join(wanted, table.keys, "anti")
+    table.commit(table.next_batch(), changed, removed)
 
 
 def compare_items(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def _gather_candidates(questions: DataFrame, known: DataFrame, links: DataFrame,
 def _with_known_counts(asked: DataFrame, known: DataFrame) -> DataFrame:
     """Every asked or known source and property, with `n_known` and `is_asked`."""
     both = asked.selectExpr(*QUESTION, "true AS is_asked").union(known.selectExpr(*QUESTION, "false"))
-    counted = both.groupBy(*QUESTION).agg(F.expr("count_if(NOT is_asked) AS n_known"), F.expr("any(is_asked) AS is_asked"))
-    return counted.repartition(shuffle_width(known.sparkSession), *QUESTION)
+    counts = F.expr("count_if(NOT is_asked) AS n_known"), F.expr("any(is_asked) AS is_asked")
+    return both.groupBy(*QUESTION).agg(*counts).repartition(shuffle_width(known.sparkSession), *QUESTION)
 
 
 def propose_targets(asked: DataFrame, known: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def propose_targets(asked: DataFrame, known: DataFrame, links: DataFrame, target
     candidates = store(_gather_candidates(questions, known, links, targets))
     rates = candidates.groupBy(*EVIDENCE).agg(F.expr(f"count_if(is_known) / (count(*) + {PRIOR_MISSES}) AS score"))
     fresh = lookup(candidates.where("NOT is_known"), asked.select(*QUESTION).distinct(), QUESTION, "semi")
-    best = top_per_key(lookup(fresh, rates, EVIDENCE), QUESTION, [F.desc("score"), F.desc("n_uses"), "dest"], N_PROPOSALS)
+    order = [F.desc("score"), F.desc("n_uses"), "dest"]
+    best = top_per_key(lookup(fresh, rates, EVIDENCE), QUESTION, order, N_PROPOSALS)
     return best.select(*QUESTION, "place", "dest", "score")
 
 
@@ -103,8 +104,8 @@ def complete_relationships(pages: PageGraph, items: ItemGraph, folder: str) -> D
     scored = held_out
     for name, proposed in (("hits", proposals), ("baseline_hits", propose_commonest(held_out, known, targets))):
         scored = scored.join(proposed.selectExpr(*TRIPLE, f"place AS {name}"), list(TRIPLE), "left")
-    figures = scored.selectExpr("count(*) AS n_held_out", "count(hits) AS hits", "count(baseline_hits) AS baseline_hits")
-    write_report(proposals.sparkSession, folder, figures.first().asDict())
+    figures = ("count(*) AS n_held_out", "count(hits) AS hits", "count(baseline_hits) AS baseline_hits")
+    write_report(proposals.sparkSession, folder, scored.selectExpr(*figures).first().asDict())
     return proposals
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.operators.claims import IS_A, NO_DEST, NO_SRC, facts, read_relationships
+from knotwork.operators.claims import IS_A, NO_DEST, NO_SRC, TRIPLE, facts, read_relationships
 from knotwork.operators.entities import label
 from knotwork.operators.items import ItemGraph
-from knotwork.operators.keyed import lookup
+from knotwork.operators.keyed import lookup, top_per_key
 from knotwork.scratch import store
 
+# A property is taken to have an inverse if that mirrors at least this share of its relationships.
+MIN_MIRRORED_SHARE = 0.5
+
 
 def measure_usage(items: ItemGraph) -> DataFrame:
     """Per described or used property: its relationships, their distinct ends, and its commonest dest."""
@@ -75,15 +78,24 @@ def count_mirrors(steps: DataFrame) -> DataFrame:
     return mirrored.groupBy("property", "inverse").agg(F.expr("count(*) AS n_mirrored"))
 
 
-def find_inverses(relationships: DataFrame) -> DataFrame:
-    """Each property with each that mirrors it, and how many of its relationships are and are not mirrored."""
-    steps = distinct_steps(relationships)
+def find_inverses(steps: DataFrame) -> DataFrame:
+    """Each property with each that mirrors it, and how many of its distinct steps are and are not mirrored."""
     totals = steps.groupBy("property").agg(F.expr("count(*) AS n_all"))
     return lookup(count_mirrors(steps), totals, "property").selectExpr(
         "property", "inverse", "n_mirrored", "n_all - n_mirrored AS n_unmirrored", "n_mirrored / n_all AS share"
     )
 
 
+def find_missing_mirrors(steps: DataFrame, min_share: float = MIN_MIRRORED_SHARE) -> DataFrame:
+    """The step back under a property's best inverse, for each of its distinct steps that lacks one."""
+    inverses = find_inverses(steps).where(F.col("share") >= min_share)
+    best = top_per_key(inverses, "property", [F.desc("share"), "inverse"], 1)
+    expected = lookup(steps, best, "property", "inner").selectExpr(
+        "dest AS src", "src AS dest", "inverse AS property", "property AS mirrored_property", "share"
+    )
+    return expected.join(steps, list(TRIPLE), "anti")
+
+
 def property_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How relationships use each property, including those that are never used or never described."""
     return measure_usage(ItemGraph.read(spark, data_dir, facts(), label("en")))
@@ -96,4 +108,9 @@ def class_relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_property_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which properties mirror each other, and how many mirror relationships are missing."""
-    return find_inverses(read_relationships(spark, data_dir))
+    return find_inverses(distinct_steps(read_relationships(spark, data_dir)))
+
+
+def missing_mirror_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relationships to add so that mostly mirrored properties can be followed from either end."""
+    return find_missing_mirrors(distinct_steps(read_relationships(spark, data_dir)))

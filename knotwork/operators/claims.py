@@ -75,18 +75,10 @@ def read_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships(read_entities(spark, data_dir).select("id", facts()))
 
 
-def explain_statements(entities: DataFrame) -> DataFrame:
-    """One row per statement, with the first reason why it is no relationship, or else "relationship"."""
+def flatten_statements(entities: DataFrame) -> DataFrame:
+    """One row per element of each list under the claims: its place, its main fields, and the `statement` itself."""
     claims = value_at("claims", f"map<string,array<{_ANY_STATEMENT}>>")
     lists = entities.select("line_no", "id", "route", F.explode(claims).alias("claim_key", "statements"))
-    value = F.col("statement.mainsnak.datavalue.value")
-    outcome = (
-        F.when(F.col("route") != "item", "not_on_item")
-        .when(F.isnull("statement.mainsnak"), "no_mainsnak")
-        .when(~is_given(value), "no_value")
-        .when(F.try_variant_get(value, "$.entity-type", "string") == "item", "relationship")
-        .otherwise("other_value")
-    )
     return lists.selectExpr("*", "posexplode(statements) AS (statement_no, statement)").select(
         "line_no",
         "claim_key",
@@ -95,8 +87,22 @@ def explain_statements(entities: DataFrame) -> DataFrame:
         text_in("statement.mainsnak.property").alias("property"),
         text_in("statement.rank").alias("statement_rank"),
         text_in("statement.mainsnak.datavalue.type").alias("value_type"),
-        outcome.alias("outcome"),
+        "route",
+        "statement",
+    )
+
+
+def explain_statements(entities: DataFrame) -> DataFrame:
+    """One row per statement, with the first reason why it is no relationship, or else "relationship"."""
+    value = F.col("statement.mainsnak.datavalue.value")
+    outcome = (
+        F.when(F.col("route") != "item", "not_on_item")
+        .when(F.isnull("statement.mainsnak"), "no_mainsnak")
+        .when(~is_given(value), "no_value")
+        .when(F.try_variant_get(value, "$.entity-type", "string") == "item", "relationship")
+        .otherwise("other_value")
     )
+    return flatten_statements(entities).withColumn("outcome", outcome).drop("route", "statement")
 
 
 def claim_statements(spark: SparkSession, data_dir: str) -> DataFrame:

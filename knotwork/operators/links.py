@@ -51,8 +51,7 @@ class PageGraph:
     @cached_property
     def edges(self) -> DataFrame:
         """`src` and `dst` of each link, repeats included. Links to unknown titles lead to vertex 0."""
-        resolved = lookup(self.links, self.titles.withColumnRenamed("title", "target"), "target")
-        return resolved.selectExpr("src", f"coalesce(wid, {NO_WID}) AS dst")
+        return resolve_links(self.links, self.titles)
 
     @cached_property
     def counted_edges(self) -> DataFrame:
@@ -84,6 +83,12 @@ class PageGraph:
         return self.pages.select("wid").where(f"wid != {NO_WID}").distinct()
 
 
+def resolve_links(links: DataFrame, titles: DataFrame) -> DataFrame:
+    """`src` of each link, and as `dst` the `wid` that `titles` gives for its `target`, or else 0."""
+    resolved = lookup(links, titles.withColumnRenamed("title", "target"), "target")
+    return resolved.selectExpr("src", f"coalesce(wid, {NO_WID}) AS dst")
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """Each pair of ends once, the lower one as `src`."""
     return edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()

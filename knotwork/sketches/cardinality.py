@@ -36,5 +36,5 @@ def estimate_cardinality(summaries: DataFrame) -> DataFrame:
 
 def approx_property_cardinality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimated distinct sources and targets of each property, from stored summaries."""
-    summaries = write_table(sketch_properties(read_relationships(spark, data_dir)), folder or new_folder(spark, "sketches"))
-    return estimate_cardinality(summaries)
+    summaries = sketch_properties(read_relationships(spark, data_dir))
+    return estimate_cardinality(write_table(summaries, folder or new_folder(spark, "sketches")))

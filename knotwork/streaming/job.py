@@ -69,7 +69,10 @@ class StreamJob(ABC):
         cuts = [partial(Replay, self.spark, data_dir, name, n_batches) for name in self.inputs]
         feeds = side_by_side(self.spark, *cuts)
         rows = self.transform(*(feed.stream for feed in feeds))
-        settings = {} if all(is_small(self.spark, data_dir, name) for name in self.inputs) else STATE_ON_DISK
+        settings = STATE_ON_DISK
+        if all(is_small(self.spark, data_dir, name) for name in self.inputs):
+            # The state of a small archive fits in memory, and needs no more partitions than there are cores.
+            settings = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         for number in range(n_batches):
             for feed in feeds:
                 feed.deliver(number)

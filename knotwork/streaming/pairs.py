@@ -33,8 +33,8 @@ def match_edits(pages: DataFrame, items: DataFrame) -> DataFrame:
         .where(f"abs(micros - page_micros) <= {MAX_LAG_MICROS}")
         .selectExpr(*columns, "(micros - page_micros) DIV 1000000 AS lag_seconds")
     )
-    alone = pages.select("page_rev_id", "wid", "title").join(pairs.select("page_rev_id").distinct(), "page_rev_id", "anti")
-    return pairs.unionByName(alone, allowMissingColumns=True)
+    alone = pages.join(pairs.select("page_rev_id").distinct(), "page_rev_id", "anti")
+    return pairs.unionByName(alone.select("page_rev_id", "wid", "title"), allowMissingColumns=True)
 
 
 class PageItemPairs(StreamJob):

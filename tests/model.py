@@ -47,6 +47,10 @@ def elements(value, *path):
     return value if isinstance(value, list) else []
 
 
+def search_name(term):
+    return re.sub(" +", " ", term).strip(" ").lower()
+
+
 def grouped(pairs):
     groups = defaultdict(list)
     for key, value in pairs:
@@ -61,6 +65,7 @@ class Page:
     title: str
     targets: list
     redirect: str | None
+    labels: list
 
 
 def read_wid(record):
@@ -80,7 +85,8 @@ def read_page(line, line_no=None):
         return None
     targets = [text(link, "id", default="x") for link in elements(record, "links")]
     title = text(record, "title", default="xxx")
-    return Page(line_no, read_wid(record), title, targets, text(record, "redirect") or None)
+    labels = [text(link, "label", default="") for link in elements(record, "links")]
+    return Page(line_no, read_wid(record), title, targets, text(record, "redirect") or None, labels)
 
 
 @dataclass

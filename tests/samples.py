@@ -45,6 +45,10 @@ def statement(prop, number, rank="normal"):
     return {"mainsnak": {"property": prop, "datavalue": {"value": value, "type": "entityid"}}, "rank": rank}
 
 
+def plain_statement(value_type, value, **fields):
+    return {"mainsnak": {"property": "P18", "datavalue": {"value": value, "type": value_type}}} | fields
+
+
 def item(id_, english_title=None, facts=(), names=None, **fields):
     """`facts` are arguments of `statement`, and `names` are labels by language."""
     record = {"type": "item", "id": id_, "claims": {}}
@@ -89,6 +93,8 @@ ODD_PAGES = [
     page(107, "", "T1", ""),
     page(108, "x", "T2"),
     page(109, "Odd links", links=[None, 5, "T1", [], {}, {"id": None}, {"id": {}}, {"ID": "T1"}, {"id": "T1"}]),
+    page(150, "Labels", links=[{"id": "T1", "label": " A  b"}, {"id": "T2", "label": "a B"}, {"label": 7}, {"id": 5}]),
+    page(151, "More labels", links=[{"id": "T2", "label": " "}, {"id": "Nowhere", "label": "a b"}, {"label": {}}]),
     page(110, "Object links", links={"id": "T1"}),
     page(111, "Text links", links=""),
     page(112, "Null links", links=None),
@@ -135,6 +141,17 @@ _ODD_STATEMENTS = [
     statement("P5", {"n": 1}),
 ]
 
+_PLAIN_STATEMENTS = [
+    plain_statement("time", {"time": "+1968-10-04T00:00:00Z", "precision": 11}, references=[{}], qualifiers={"P1": []}),
+    plain_statement("time", {"time": "-13798000000-00-00T00:00:00Z", "precision": 3}, references=[], qualifiers=[1]),
+    plain_statement("time", {"time": "soon", "precision": "high"}),
+    plain_statement("quantity", {"amount": "-1.5", "unit": "1"}),
+    plain_statement("quantity", {"amount": "many"}),
+    plain_statement("coordinate", {"latitude": 45, "longitude": -86.754}),
+    plain_statement("monolingualtext", {"text": "世界", "language": "zh"}),
+    plain_statement("string", {"text": "nested"}),
+]
+
 ODD_ENTITIES = [
     "",
     "  ",
@@ -179,6 +196,8 @@ ODD_ENTITIES = [
     item("Q924", "T8", [("P1", 2), ("P6", 3, "deprecated"), ("P7", 4, "preferred"), ("P7", 5)], {"en": "Newer"}),
     item("Q925", claims={"P6": [statement("P6", 1), {"rank": "preferred"}], "P7": [statement("P7", 1, "odd")]}),
     *(item(f"Q{930 + n}", facts=[("P2", 931 + n)]) for n in range(9)),
+    item("Q927", "T5", names={"en": " HILL"}, descriptions={"en": {"value": "A  rise"}}),
+    item("Q928", claims={"P18": _PLAIN_STATEMENTS}),
     item("Q939", facts=[("P2", 936), ("P2", 1)]),
     item("Q940", "Largest", [("P2", 940), ("P1", 940), ("P1", 930), ("P1", 933), ("P4", 999)]),
     item("Q941", "Mill (river)", [("P4", 998)], type="lexeme"),

@@ -3,10 +3,12 @@
 import re
 import unicodedata
 from collections import Counter
+from itertools import pairwise
 
-from knotwork.audits import census, links, matching, validation
+from knotwork.audits import census, duplicates, evidence, links, matching, validation
 from tests.compare import assert_rows
-from tests.model import INVALID, Entity, at, elements, grouped, load_json, read_wid, section, text
+from tests.model import INVALID, Entity, at, elements, grouped, load_json, read_wid, search_name, section, text
+from tests.test_graph import weak_groups
 
 JSON_KINDS = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
 
@@ -154,3 +156,33 @@ def test_links_versus_relationships(spark, world):
         status = "both" if n_links and n_properties else "link_only" if n_links else "relationship_only"
         expected.append((*pair, n_links, n_properties, status))
     assert_rows(links.links_versus_relationships(spark, world.folder), expected)
+
+
+def test_duplicate_item_groups(spark, world):
+    def marks(item, language):
+        terms = (text(item.record, part, language, "value", default="") for part in ("labels", "descriptions"))
+        title = text(item.record, "sitelinks", language + "wiki", "title")
+        return [mark for mark in ((language, title), (language, *map(search_name, terms))) if all(mark)]
+
+    items = world.latest_items.values()
+    bearers = grouped((mark, item.id) for item in items for code in ("en", "zh") for mark in marks(item, code))
+    ties = [pair for ids in bearers.values() for pair in pairwise(ids)]
+    groups = weak_groups({id_ for pair in ties for id_ in pair}, ties)
+    expected = [(id_, members[0], len(members)) for id_, members in groups.items()]
+    assert_rows(duplicates.duplicate_item_groups(spark, world.folder), expected)
+
+
+def test_statement_evidence(spark, world):
+    flags = grouped(
+        (
+            text(each, "mainsnak", "property", default=""),
+            (bool(elements(each, "references")), bool(section(each, "qualifiers")), at(each, "rank") == "deprecated"),
+        )
+        for item in world.latest_items.values()
+        for statements in item.claims.values()
+        for each in statements
+        if isinstance(each, dict)
+    )
+    counts = {prop: (len(rows), *map(sum, zip(*rows, strict=True))) for prop, rows in flags.items()}
+    expected = [(prop, *row, row[1] / row[0]) for prop, row in counts.items()]
+    assert_rows(evidence.statement_evidence(spark, world.folder), expected)

@@ -9,7 +9,7 @@ import pytest
 from knotwork.graph import cocitation, communities, components, distances, hierarchy, network, redirects, triangles
 from knotwork.session import small_table
 from tests.compare import assert_rows, rows_of
-from tests.model import distances_from, grouped
+from tests.model import distances_from, grouped, pagerank
 
 
 def neighbours_of(edges):
@@ -120,9 +120,9 @@ def test_class_weight_rollup(spark, world):
     assert_rows(hierarchy.class_weight_rollup(spark, world.folder), expected)
 
 
-def test_redirect_resolution(spark, world):
+def redirect_ends(world):
+    """title -> (wid, status, final title, final wid, hops) of each redirect."""
     pages = {page.title: page for page in world.pages}
-    n_links = Counter(target for page in world.pages for target in page.targets)
 
     def follow(title):
         seen = set()
@@ -133,10 +133,23 @@ def test_redirect_resolution(spark, world):
             title = pages[title].redirect
         return ("resolved", title, pages[title].wid, len(seen)) if title in pages else ("broken", None, None, None)
 
-    expected = [(title, page.wid, *follow(title), n_links[title]) for title, page in pages.items() if page.redirect]
+    return {title: (page.wid, *follow(title)) for title, page in pages.items() if page.redirect}
+
+
+def test_redirect_resolution(spark, world):
+    n_links = Counter(target for page in world.pages for target in page.targets)
+    expected = [(title, *end, n_links[title]) for title, end in redirect_ends(world).items()]
     assert_rows(redirects.redirect_resolution(spark, world.folder), expected)
 
 
+def test_redirect_credited_weights(spark, world):
+    finals = {title: end[3] for title, end in redirect_ends(world).items() if end[1] == "resolved"}
+    titles, plain = world.graph.dictionary | finals, world.graph.weights
+    credited = pagerank(Counter((page.wid, titles.get(target, 0)) for page in world.pages for target in page.targets))
+    expected = [(wid, credited.get(wid, 0.15), plain.get(wid, 0.15)) for wid in {*credited, *plain}]
+    assert_rows(redirects.redirect_credited_weights(spark, world.folder), expected)
+
+
 def test_link_communities(spark, world):
     around, rows = neighbours_of(world.graph.simple_edges), rows_of(communities.link_communities(spark, world.folder))
     assert sorted(row[:2] for row in rows) == sorted((wid, len(others)) for wid, others in around.items())

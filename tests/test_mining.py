@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import product
 
 from knotwork.mining import paths, properties, suggestions
+from knotwork.session import small_table
 from tests.compare import assert_rows
 from tests.model import grouped
 
@@ -66,3 +67,18 @@ def test_property_suggestions(spark, world):
         best = sorted((-score, prop) for prop, score in scores.items() if score)[:3]
         expected += [(id_, place, prop, -score) for place, (score, prop) in enumerate(best, 1)]
     assert_rows(suggestions.property_suggestions(spark, world.folder), expected)
+
+
+def test_missing_mirror_relationships(spark, world):
+    steps = steps_of(world)
+    between, totals = grouped(((src, dest), prop) for src, dest, prop in steps), Counter(step[2] for step in steps)
+    mirrors = grouped((prop, inverse) for src, dest, prop in steps for inverse in between[dest, src])
+    best = {prop: Counter(sorted(found)).most_common(1)[0] for prop, found in mirrors.items()}
+    missing = [
+        (dest, src, best[prop][0], prop, best[prop][1] / totals[prop])
+        for src, dest, prop in steps
+        if prop in best and (dest, src, best[prop][0]) not in steps
+    ]
+    assert_rows(properties.missing_mirror_relationships(spark, world.folder), [row for row in missing if row[4] >= 0.5])
+    table = small_table(spark, sorted(steps), "src string, dest string, property string")
+    assert_rows(properties.find_missing_mirrors(table, min_share=0), missing)

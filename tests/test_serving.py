@@ -4,9 +4,9 @@ import re
 from collections import Counter
 from itertools import accumulate
 
-from knotwork.serving import rankings, terms, triples
+from knotwork.serving import link_labels, rankings, terms, triples, values
 from tests.compare import assert_rows
-from tests.model import at, elements, fact, grouped, section, text
+from tests.model import at, elements, fact, grouped, search_name, section, text
 
 
 def weight_of(world, id_):
@@ -68,7 +68,7 @@ def test_entity_terms(spark, world):
 
 def test_name_index(spark, world):
     bearers = grouped(
-        ((language, re.sub(" +", " ", term).strip(" ").lower()), id_)
+        ((language, search_name(term)), id_)
         for id_, item in world.latest_items.items()
         for kind, language, _, term in terms_of(item)
         if kind in ("label", "alias") and term.strip(" ")
@@ -115,3 +115,54 @@ def test_best_rank_relationships(spark, world):
             kept += [((id_, *fact(statement)), bool(preferred)) for statement in best if fact(statement)]
     expected = [(*triple, len(flags), any(flags)) for triple, flags in grouped(kept).items()]
     assert_rows(triples.best_rank_relationships(spark, world.folder), expected)
+
+
+def typed_parts(value_type, value):
+    def part(wanted_type, *path):
+        return text(value, *path) if value_type == wanted_type else None
+
+    def found(pattern, within, convert):
+        match = re.search(pattern, within or "")
+        return match and convert(match[0])
+
+    def number(*address):
+        return found(r"^[+-]?[\d.]+(e[+-]?\d+)?$", part(*address), float)
+
+    time, names_a_day = part("time", "time"), (number("time", "precision") or 0) >= 11
+    return (
+        part("string") if value_type == "string" else part("monolingualtext", "text"),
+        part("monolingualtext", "language"),
+        number("quantity", "amount"),
+        part("quantity", "unit"),
+        found(r"^[+-]?\d+(?=-)", time, int),
+        found(r"\d\d-\d\d(?=T)", time, str) if names_a_day else None,
+        number("coordinate", "latitude"),
+        number("coordinate", "longitude"),
+    )
+
+
+def test_statement_values(spark, world):
+    expected = []
+    for item in world.items:
+        for key, statements in item.claims.items():
+            for number, statement in enumerate(statements):
+                value = section(statement, "mainsnak", "datavalue")
+                if text(value, "type") in values.VALUE_TYPES:
+                    fields = item.id, text(statement, "mainsnak", "property"), text(statement, "rank"), value["type"]
+                    parts = typed_parts(value["type"], value.get("value"))
+                    expected.append((item.line_no, key, number, *fields, *parts))
+    assert_rows(values.statement_values(spark, world.folder), expected)
+
+
+def test_link_label_index(spark, world):
+    meanings = grouped(
+        (search_name(label), world.graph.dictionary[target])
+        for page in world.pages
+        for target, label in zip(page.targets, page.labels, strict=True)
+        if search_name(label) and world.graph.dictionary.get(target)
+    )
+    expected = []
+    for name, wids in meanings.items():
+        best, n = Counter(sorted(wids)).most_common(1)[0]
+        expected.append((name, len(wids), len(set(wids)), best, n / len(wids)))
+    assert_rows(link_labels.link_label_index(spark, world.folder), expected)

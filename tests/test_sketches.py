@@ -23,7 +23,8 @@ def test_approx_weight_quantiles(spark, world):
     weighted = world.weighted_items
     members = grouped((class_id, weighted[id_][2]) for id_, class_id in world.related_by("P1") if id_ in weighted)
     rows = sorted(rows_of(quantiles.approx_weight_quantiles(spark, world.folder)))
-    assert [row[:3] for row in rows] == [(c, q, len(members[c])) for c in sorted(members) for q in (0.25, 0.5, 0.9, 0.99)]
+    levels = (0.25, 0.5, 0.9, 0.99)
+    assert [row[:3] for row in rows] == [(key, level, len(members[key])) for key in sorted(members) for level in levels]
     for class_id, quantile, n, weight in rows:
         lighter = sum(other < weight * (1 - 1e-9) for other in members[class_id])
         no_heavier = sum(other <= weight * (1 + 1e-9) for other in members[class_id])
