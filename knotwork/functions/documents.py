@@ -99,7 +99,8 @@ def kind_of(value: Column) -> Column:
 
 def json_object(*fields: Column | str) -> Column:
     """The text of one JSON object with a key per field. Fields that are SQL null are left out."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+    options = {"ignoreNullFields": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+    return F.to_json(F.struct(*fields), options)
 
 
 def members_of(json_text: Column) -> Column:

@@ -36,33 +36,34 @@ def rank_targets(known: DataFrame) -> DataFrame:
 
 def _commonest_targets(questions: DataFrame, targets: DataFrame) -> DataFrame:
     """Enough of each property's commonest targets to fill all places once the `n_known` are taken out."""
-    ranks = questions.selectExpr(*QUESTION, f"explode(sequence(1L, n_known + {N_PROPOSALS})) AS rank")
+    ranks = questions.selectExpr(*QUESTION, "n_known", f"explode(sequence(1L, n_known + {N_PROPOSALS})) AS rank")
     return lookup(ranks, targets, ["property", "rank"], "inner")
 
 
 def _gather_candidates(questions: DataFrame, known: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each candidate triple with its `EVIDENCE`, and whether it `is_known`."""
+    """Each candidate triple with its `EVIDENCE`, whether it `is_known`, and `n_known` of its question."""
     ends = known.selectExpr("explode(array(src, dest)) AS dest").distinct()
     nearby = lookup(links, ends, "dest", "semi").selectExpr("src", "dest", "'link' AS reason")
     nearby = nearby.union(known.selectExpr("dest", "src", "'answer'"))
     reasons = (
         lookup(nearby, questions, "src", "inner")
-        .select(*TRIPLE, "reason")
-        .union(_commonest_targets(questions, targets).selectExpr(*TRIPLE, "'common'"))
-        .union(known.selectExpr(*TRIPLE, "'known'"))
+        .select(*TRIPLE, "reason", "n_known")
+        .union(_commonest_targets(questions, targets).selectExpr(*TRIPLE, "'common'", "n_known"))
+        .union(known.selectExpr(*TRIPLE, "'known'", "NULL"))
     )
     candidates = reasons.groupBy(*TRIPLE).agg(
         F.expr("any(reason = 'link') AS is_linked"),
         F.expr("any(reason = 'answer') AS is_answered"),
         F.expr("any(reason = 'known') AS is_known"),
         F.expr("any(reason != 'known') AS is_candidate"),
+        F.expr("max(n_known) AS n_known"),
     )
     # A known relationship must not vouch for its own target.
     return (
         lookup(candidates.where("is_candidate"), targets, ["property", "dest"])
         .withColumn("n_uses", F.expr("coalesce(n_uses, 0) - int(is_known)"))
         .withColumn("popularity", F.expr("floor(log2(n_uses + 1))"))
-        .select("src", "dest", *EVIDENCE, "n_uses", "is_known")
+        .select("src", "dest", *EVIDENCE, "n_uses", "is_known", "n_known")
     )
 
 
@@ -77,10 +78,11 @@ def propose_targets(asked: DataFrame, known: DataFrame, links: DataFrame, target
     """Up to ten new dests for each `src` and `property` of `asked`, from distinct triples and item links."""
     questions = _with_known_counts(asked, known)
     candidates = store(_gather_candidates(questions, known, links, targets))
-    rates = candidates.groupBy(*EVIDENCE).agg(F.expr(f"count_if(is_known) / (count(*) + {PRIOR_MISSES}) AS score"))
+    rate = F.expr(f"count_if(is_known) / (count(*) + {PRIOR_MISSES}) AS score")
+    rates = candidates.where("n_known > 0").groupBy(*EVIDENCE).agg(rate)
     fresh = lookup(candidates.where("NOT is_known"), asked.select(*QUESTION).distinct(), QUESTION, "semi")
     order = [F.desc("score"), F.desc("n_uses"), "dest"]
-    best = top_per_key(lookup(fresh, rates, EVIDENCE), QUESTION, order, N_PROPOSALS)
+    best = top_per_key(lookup(fresh, rates, EVIDENCE).fillna({"score": 0.0}), QUESTION, order, N_PROPOSALS)
     return best.select(*QUESTION, "place", "dest", "score")
 
 

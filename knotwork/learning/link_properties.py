@@ -39,13 +39,14 @@ def _linked_pairs(pages: PageGraph, items: ItemGraph) -> DataFrame:
 def _describe(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """Add `tokens` from the distinct relationships `known`: classes, uses of both ends, and answers back.
 
-    A pair's own relationship is taken out of its description, so that it looks as it would if unexplained.
+    A training pair's own relationship is taken out of its description, so that it looks as it would if
+    unexplained. That of a held-out pair is not among `known`, and its property is never looked at.
     """
-    described = pairs
+    described = pairs.withColumn("own_property", F.expr("if(role = 'training', property, NULL)"))
     for end in ("src", "dest"):
         uses = known.groupBy(end, "property").agg(F.expr("count(*) AS n"))
         uses = uses.groupBy(end).agg(F.expr("collect_list(struct(n, property)) AS uses"))
-        less_own = "transform(uses, use -> struct(use.n - int(use.property <=> property) AS n, use.property))"
+        less_own = "transform(uses, use -> struct(use.n - int(use.property <=> own_property) AS n, use.property))"
         others = F.expr(f"coalesce(filter({less_own}, use -> use.n > 0), array())")
         described = lookup(described, uses, end).withColumn(f"{end}_uses", others).drop("uses")
     classes = known.where(F.col("property") == IS_A).groupBy("src").agg(F.min("dest"), F.max("dest"))

@@ -137,6 +137,7 @@ _ODD_STATEMENTS = [
     statement(None, 2),
     statement(["P5"], 3),
     statement(9, "4"),
+    statement("[]", "{}"),
     statement("P9", 2**63 - 1),
     statement("P5", {"n": 1}),
 ]
@@ -253,6 +254,7 @@ ODD_ENTITY_EDITS = [
     *2 * [edit(9013, 36_000 + 3600, item("Q952", "Shared"), entity_id="Q952")],
     edit(9014, 36_000 + 3601, item("Q952", "Shared"), entity_id="Q952"),
     edit(9015, 50_000, item("Q953", ""), entity_id="Q953"),
+    edit(9018, 35_999.000_001, item("Q954", "Shared"), entity_id="Q954"),
     edit(9017, 53_600, item("Q953"), entity_id="Q953"),
     edit(9016, 51_800, None, "delete", "Q953", delay=2 * DAY),
 ]

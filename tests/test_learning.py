@@ -1,16 +1,25 @@
 """The models: which rows they give, and how they do on held-out data."""
 
+import json
 import math
 from collections import Counter
+from copy import deepcopy
+from random import Random
 from statistics import fmean
 
 import numpy as np
 import pytest
 
 from knotwork.learning import classes, completion, embeddings, link_properties, weights
-from tests.compare import rows_of
+from knotwork.learning.evaluation import read_report
+from knotwork.operators.claims import facts
+from knotwork.operators.items import ItemGraph, read_graphs
+from knotwork.session import small_table
+from knotwork.sources.tables import read_lines
+from tests.compare import assert_rows, rows_of
 from tests.conftest import WORLDS
-from tests.model import grouped
+from tests.model import fact, grouped
+from tests.samples import write_world
 
 
 @pytest.fixture(params=sorted({*WORLDS, "sf0.01"}))
@@ -102,3 +111,94 @@ def test_item_embeddings(spark, world):
     rows = sorted(rows_of(embeddings.item_embeddings(spark, world.folder)))
     assert [id_ for id_, _, _ in rows] == sorted(world.latest_items)
     assert all(len(vector) == 64 and np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for *_, vector in rows)
+
+
+def test_held_out_neighbours_lie_closer_than_strangers(spark, open_world):
+    world, random = open_world("sf0.01"), Random(0)
+    pairs = sorted({tuple(sorted(pair)) for pair in world.item_links})
+    random.shuffle(pairs)
+    held_out, known = pairs[:500], pairs[500:]
+    ids = small_table(spark, [(id_,) for id_ in world.placed_items], "id string")
+    embedded = embeddings.embed(ids, small_table(spark, known, "src string, dst string"))
+    vectors = {id_: np.array(vector) for id_, _, vector in rows_of(embedded)}
+    # Strangers are ends of other held-out pairs, so that being close to every hub earns nothing.
+    wins = [vectors[a] @ vectors[b] > vectors[a] @ vectors[random.choice(held_out)[1]] for a, b in held_out]
+    assert fmean(wins) > 0.65
+
+
+def accuracy_of(rows):
+    return fmean(truth == predicted for *_, truth, predicted, _ in rows if truth is not None)
+
+
+def test_a_saved_class_model_repeats_its_predictions(spark, built, tmp_path):
+    rows = rows_of(classes.item_class_prediction(spark, built.folder, str(tmp_path)))
+    assert read_report(spark, str(tmp_path))["accuracy"] == pytest.approx(accuracy_of(rows))
+    scored = classes.score_classes(read_lines(spark, built.folder, "entity_dump"), str(tmp_path))
+    assert_rows(scored, [(row[0], *row[3:]) for row in rows if row[1] == "unclassed"])
+
+
+def test_a_saved_weight_model_repeats_its_estimates(spark, built, tmp_path):
+    rows = rows_of(weights.item_weight_estimate(spark, built.folder, str(tmp_path)))
+    error = math.sqrt(fmean(math.log(estimate / truth) ** 2 for _, _, truth, estimate in rows if truth))
+    assert read_report(spark, str(tmp_path))["log_error"] == pytest.approx(error)
+    items = ItemGraph.read(spark, built.folder, facts(), *weights.section_sizes())
+    scored = dict(rows_of(weights.score_weights(items, str(tmp_path))))
+    assert [scored[row[0]] for row in rows] == pytest.approx([row[3] for row in rows])
+
+
+def test_a_saved_link_model_scores_the_unexplained_links(spark, built, tmp_path):
+    rows = rows_of(link_properties.link_property_prediction(spark, built.folder, str(tmp_path)))
+    assert read_report(spark, str(tmp_path))["accuracy"] == pytest.approx(accuracy_of(rows))
+    scored = link_properties.score_link_properties(*read_graphs(spark, built.folder, facts()), str(tmp_path))
+    assert_rows(scored.dropna().select("src", "dest"), [row[:2] for row in rows if row[2] == "unexplained"])
+
+
+def with_changed_statements(world, folder, change):
+    """The same tables after `change(id, dest, property, mainsnak)` has seen every relationship."""
+    entities = deepcopy(world.entities)
+    for entity in entities:
+        for statement in (each for statements in entity.claims.values() for each in statements if fact(each)):
+            change(entity.id or "00", *fact(statement), statement["mainsnak"])
+    dumps = {"page_dump": [line for _, line in world.lines("page_dump")]}
+    return write_world(folder, **dumps, entity_dump=[json.dumps(entity.record) for entity in entities])
+
+
+def assert_same_predictions(first, second):
+    first, second = (sorted(rows_of(frame), key=lambda row: row[:-4]) for frame in (first, second))
+    assert [row[-3] for row in first] != [row[-3] for row in second]
+    assert [row[-2] for row in first] == [row[-2] for row in second]
+    assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second])
+
+
+def test_held_out_classes_affect_no_prediction(spark, open_world, tmp_path):
+    def reclass(id_, dest, prop, snak):
+        if prop == "P1" and is_held_out(id_):
+            snak["datavalue"]["value"]["numeric-id"] = int(dest[1:]) + 1
+
+    world = open_world("sf0.001")
+    changed = with_changed_statements(world, tmp_path, reclass)
+    assert_same_predictions(*(classes.item_class_prediction(spark, each.folder) for each in (world, changed)))
+
+
+def test_held_out_properties_affect_no_prediction(spark, open_world, tmp_path):
+    def rename(id_, dest, _, snak):
+        if is_held_out(id_) and (id_, dest) in world.item_links and len(world.pair_properties[id_, dest]) == 1:
+            snak["property"] = "P1"
+
+    world = open_world("sf0.001")
+    changed = with_changed_statements(world, tmp_path, rename)
+    assert_same_predictions(*(link_properties.link_property_prediction(spark, w.folder) for w in (world, changed)))
+
+
+def test_other_held_out_relationships_affect_no_proposal(spark, open_world, tmp_path):
+    def withdraw(id_, dest, _, snak):
+        if id_[-1:] == dest[-1] and dest[-1] in "01234":
+            del snak["datavalue"]
+
+    world = open_world("sf0.001")
+    changed = with_changed_statements(world, tmp_path, withdraw)
+    proposals = rows_of(completion.relationship_completion(spark, world.folder, f"{tmp_path}/report"))
+    remaining = [row for row in proposals if row[0][-1] not in "01234"]
+    assert_rows(completion.relationship_completion(spark, changed.folder), remaining)
+    hits = {(src, dest, prop) for src, prop, _, dest, _ in proposals} & set(world.relationships)
+    assert read_report(spark, f"{tmp_path}/report")["hits"] == len(hits)
