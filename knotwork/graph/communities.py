@@ -17,7 +17,7 @@ from knotwork.graph.network import Network, Step
 from knotwork.graph.triangles import count_neighbours
 from knotwork.operators.keyed import lookup
 from knotwork.operators.links import PageGraph, both_ways
-from knotwork.scratch import store, store_measured
+from knotwork.scratch import store
 
 # A level ends after this many sweeps in a row that add less than this to the modularity.
 PATIENCE = 2
@@ -65,7 +65,7 @@ def _sweep(network: Network, state: DataFrame, n_ends: int, sweep: int) -> tuple
     has_turn = f"{sweep} > 0 AND pmod(xxhash64(id, {sweep}), 2) = 0"
     label = f"if(best.gain > own.gain AND ({is_larger} OR {has_turn}), best.label, own.label) AS label"
     # Whole numbers keep the modularity, and with it the course of the search, the same from run to run.
-    moved, measured = store_measured(
+    moved, measured = network.store_measured(
         choices.selectExpr("id", "degree", label, "inside", "own.volume AS old_volume"),
         inside=F.sum("inside"),
         squares=F.expr("sum(cast(degree AS decimal(18)) * old_volume)"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from knotwork.graph.network import STEPS_PER_JOB, Network, Step
 from knotwork.operators.keyed import lookup
 from knotwork.operators.links import PageGraph, both_ways, undirected
-from knotwork.scratch import store, store_measured
+from knotwork.scratch import store
 
 
 def _label_step(level: int) -> Step:
@@ -59,7 +59,7 @@ def weak_labels(pairs: DataFrame) -> DataFrame:
     for level in count():
         with Network(both_ways(pairs).drop("reversed")) as network:
             moved = network.advance(_own_labels(network), _label_step(level), STEPS_PER_JOB)
-            labels, measured = store_measured(moved, unsettled=F.count_if("is_new"))
+            labels, measured = network.store_measured(moved, unsettled=F.count_if("is_new"))
         levels.append(labels.drop("is_new"))
         if not measured["unsettled"]:
             break

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators.claims import KIND_OF, facts, read_relationships, related_by
-from knotwork.operators.items import ItemGraph, read_graphs
+from knotwork.operators.items import ItemGraph
 from knotwork.operators.keyed import lookup
-from knotwork.operators.weights import weighted_items
+from knotwork.operators.weights import read_weighted_items
 from knotwork.scratch import store, store_measured
 
 
@@ -78,5 +78,5 @@ def class_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weight_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and their weight under every class, through all its narrower classes."""
-    pages, items = read_graphs(spark, data_dir, facts())
-    return roll_up(items, weighted_items(pages, items))
+    weighted, items = read_weighted_items(spark, data_dir, facts())
+    return roll_up(items, weighted)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from math import ceil
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.scratch import store_measured
-from knotwork.session import overridden
+from knotwork.scratch import store, store_measured
+from knotwork.session import in_session, sibling_session
 
 # Steps that run as one Spark job, between two writes of the state.
 STEPS_PER_JOB = 8
@@ -25,6 +25,16 @@ MANY_EDGES = 4_000_000
 MAX_LIST = 200_000
 MAX_HUBS = 1_000_000
 
+_LOOP_SETTINGS = {
+    # Coalescing would undo the match between the partitions of the state and of the lists.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Lets all steps of all loops share their compiled classes and Python workers.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Step:
@@ -46,7 +56,7 @@ class Network:
     The edges are shuffled once. A step opens only the lists of the vertices that send, and shuffles only
     partly aggregated messages. The cache is backed by a stored table, from which a lost partition is rebuilt.
     `layers` name columns that both the edges and the state have, and that must agree; they put several graphs
-    into one network.
+    into one network. Steps are run by `store`, in a session of their own that is set up for loops.
     """
 
     def __init__(self, edges: DataFrame, layers: Sequence[str] = ()):
@@ -58,7 +68,6 @@ class Network:
         self._hubs = self._find_hubs()
         self._keys = self._source if self._hubs is None else [*self._source, "part"]
         self._payload = [name for name in edges.columns if name not in ("src", "dst", *layers)]
-        self._cleanup = ExitStack()
 
     def _find_hubs(self) -> DataFrame | None:
         """Each hub with its `n_hub_edges` and the `n_parts` of its list; None if there is no hub."""
@@ -90,24 +99,21 @@ class Network:
     def __enter__(self) -> Network:
         spark = self.edges.sparkSession
         n_busy_cores = min(spark.sparkContext.defaultParallelism, ceil(self.n_edges / FEW_EDGES))
-        settings = {
-            # Coalescing would undo the match between the partitions of the state and of the lists.
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": str(max(2, n_busy_cores, ceil(self.n_edges / MANY_EDGES))),
-            # Lets all steps share one compiled class.
-            "spark.sql.codegen.useIdInClassName": "false",
-            "spark.sql.constraintPropagation.enabled": "false",
-        }
-        with ExitStack() as cleanup:
-            cleanup.enter_context(overridden(spark, settings))
-            self._lists = self._gather_lists().persist()
-            cleanup.callback(self._lists.unpersist)
-            self._cleanup = cleanup.pop_all()
+        n_partitions = max(2, n_busy_cores, ceil(self.n_edges / MANY_EDGES))
+        self._session = sibling_session(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(n_partitions)})
+        self._lists = in_session(self._session, self._gather_lists()).persist()
         return self
 
     def __exit__(self, *failure) -> None:
-        self._cleanup.close()
+        self._lists.unpersist()
+
+    def store(self, state: DataFrame) -> DataFrame:
+        """Run the steps behind `state`, and keep the outcome as an intermediate table."""
+        return store(in_session(self._session, state), state.sparkSession)
+
+    def store_measured(self, state: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `store`, and also return aggregates of the outcome."""
+        return store_measured(in_session(self._session, state), state.sparkSession, **aggregates)
 
     def with_out_degree(self, state: DataFrame) -> DataFrame:
         """Add `n_leaving`: the edges that leave each row's vertex, null if there are none."""
@@ -139,6 +145,6 @@ class Network:
         """Take steps until no row sends any more, however many that needs."""
         while True:
             moved = self.advance(state, step, STEPS_PER_JOB)
-            state, measured = store_measured(moved, senders=F.count_if(F.expr(step.sends)))
+            state, measured = self.store_measured(moved, senders=F.count_if(F.expr(step.sends)))
             if not measured["senders"]:
                 return state

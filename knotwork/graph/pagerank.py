@@ -111,7 +111,7 @@ def spread(
     parts, remnant_edges = [], min(REMNANT_EDGES, REMNANT_SHARE * network.n_edges)
     moved = network.advance(start.selectExpr("*", "increment AS total", "0 AS last_step"), step, STEPS_PER_JOB)
     while True:
-        part, measured = store_measured(network.with_out_degree(moved), **measures)
+        part, measured = network.store_measured(network.with_out_degree(moved), **measures)
         parts.append(part)
         if measured["unsent"] <= leftover:
             break
@@ -169,7 +169,7 @@ def refined_totals(edges: DataFrame, earlier: DataFrame, max_error: float) -> Da
     with Network(edges) as network:
         guess = network.vertices.join(earlier.select("id", "total"), "id", "left").fillna({"total": 0.0})
         least_mass = F.expr(f"sum(total + if(increment < 0, increment / {1 - DAMPING}, increment))")
-        checked, measured = store_measured(network.advance(guess, check, 1), n=F.count("*"), mass=least_mass)
+        checked, measured = network.store_measured(network.advance(guess, check, 1), n=F.count("*"), mass=least_mass)
         mass = max(measured["mass"] or 0, FIRST_INCREMENT * measured["n"])
         leftover = max_error / 2 * mass * (1 - DAMPING) / DAMPING
         corrections = spread(network, checked.drop("total"), tolerance=0.0, leftover=leftover)

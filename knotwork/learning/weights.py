@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from knotwork.functions.documents import keys_at
 from knotwork.learning.evaluation import is_held_out, write_report
 from knotwork.operators.claims import facts
-from knotwork.operators.items import ItemGraph, read_graphs
+from knotwork.operators.items import ItemGraph
 from knotwork.operators.languages import SECTIONS, site_of
-from knotwork.operators.weights import OUTSIDE_WEIGHT, weighted_items
+from knotwork.operators.weights import OUTSIDE_WEIGHT, read_weighted_items
 from knotwork.scratch import new_folder, store_measured
 
 FEATURES = [*SECTIONS, "dests", "sources", "many_sources"]
@@ -88,5 +88,5 @@ def score_weights(items: ItemGraph, folder: str) -> DataFrame:
 
 def item_weight_estimate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An estimated weight for items without an English page, and for held-out items as a check."""
-    pages, items = read_graphs(spark, data_dir, facts(), *section_sizes())
-    return estimate_weights(items, weighted_items(pages, items), folder or new_folder(spark, "weight-model"))
+    weighted, items = read_weighted_items(spark, data_dir, facts(), *section_sizes())
+    return estimate_weights(items, weighted, folder or new_folder(spark, "weight-model"))

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.graph.pagerank import DEFAULT_TOLERANCE, pagerank, pagerank_by_tolerance, personalised_pagerank
 from knotwork.operators.claims import REALM, facts, related_by
+from knotwork.operators.entities import title_key
 from knotwork.operators.items import ItemGraph, read_graphs
 from knotwork.operators.keyed import lookup
 from knotwork.operators.links import PageGraph
 from knotwork.operators.pages import NO_WID
 from knotwork.scratch import store
+from knotwork.session import side_by_side
 
 # The weight of whatever is at no end of an edge. It is not scaled like the others.
 OUTSIDE_WEIGHT = 0.15
@@ -38,9 +40,17 @@ def weighted_titles(pages: PageGraph, tolerance: float = DEFAULT_TOLERANCE) -> D
     return attach_weights(pages.titles, vertex_weights(pages, tolerance)).drop("in_graph")
 
 
-def weighted_items(pages: PageGraph, items: ItemGraph, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """`id`, `title`, `wid` and `weight` of each latest item whose English title names a page."""
-    return items.with_pages(weighted_titles(pages, tolerance)).select("id", "title", "wid", "weight")
+def read_weighted_items(spark: SparkSession, data_dir: str, *fields: Column) -> tuple[DataFrame, ItemGraph]:
+    """`id`, `title`, `wid` and `weight` of each latest item whose English title names a page, and the item graph.
+
+    The archived pages are weighed while the entities are parsed. Items keep their title key and `fields`.
+    """
+    titles, items = side_by_side(
+        spark,
+        lambda: weighted_titles(PageGraph.read(spark, data_dir)),
+        lambda: ItemGraph.read(spark, data_dir, title_key(), *fields),
+    )
+    return items.with_pages(titles).select("id", "title", "wid", "weight"), items
 
 
 def compare_tolerances(edges: DataFrame, tolerances: Sequence[float] = COMPARED_TOLERANCES) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from knotwork.files import Files
 from knotwork.operators.claims import facts
-from knotwork.operators.items import read_graphs
 from knotwork.operators.keyed import lookup, running_totals
-from knotwork.operators.weights import weighted_items
+from knotwork.operators.weights import read_weighted_items
 from knotwork.scratch import new_folder, store
 
 SCHEMAS = {
@@ -57,9 +56,9 @@ def require_closed(nodes: DataFrame, edges: DataFrame) -> None:
 
 def graph_store_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export and check the graph; one row per written edge, and per node that no edge leaves."""
-    pages, items = read_graphs(spark, data_dir, facts())
+    weighted, items = read_weighted_items(spark, data_dir, facts())
     root = folder or new_folder(spark, "graph")
-    write_graph(weighted_items(pages, items), items.relationships, root)
+    write_graph(weighted, items.relationships, root)
     nodes, edges = read_graph(spark, root)
     require_closed(nodes, edges)
     arriving = lookup(edges, nodes.selectExpr("number AS dest_no", "id AS dest"), "dest_no")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +40,7 @@ class GraphRecords:
     """The records of one or more editions, from the lines of the two dumps.
 
     However many editions there are, each dump is parsed once and stored with just what `outputs` need, and the
-    links are resolved once. Only items need `page_lines`.
+    links are resolved once. Pages are weighed while entities are parsed. Only items need `page_lines`.
     """
 
     def __init__(
@@ -51,18 +50,25 @@ class GraphRecords:
         editions: Sequence[Edition],
         outputs: Sequence[str] = OUTPUTS,
     ):
-        self._tolerances = {edition.tolerance for edition in editions}
+        tolerances = {edition.tolerance for edition in editions} if "items" in outputs else set()
         choices = sorted({edition.languages for edition in editions})
         self._sections = {languages: f"sections_{number}" for number, languages in enumerate(choices)}
-        self._pages, self._entities = side_by_side(
+        (self._pages, self._weighted_pages), self._entities = side_by_side(
             entity_lines.sparkSession,
-            lambda: None if page_lines is None else self._parse_pages(page_lines),
+            lambda: (None, {}) if page_lines is None else self._weigh_pages(page_lines, tolerances),
             lambda: self._parse_entities(entity_lines, outputs),
         )
 
     @staticmethod
-    def _parse_pages(lines: DataFrame) -> DataFrame:
-        return store(parse_page_lines(lines).select("line_no", "wid", "title", "targets", _rejected_line("pages")))
+    def _weigh_pages(lines: DataFrame, tolerances: set[float]) -> tuple[DataFrame, dict[float, DataFrame]]:
+        """The parsed lines, and per tolerance the `PAGE_FIELDS` of each page."""
+        parsed = store(parse_page_lines(lines).select("line_no", "wid", "title", "targets", _rejected_line("pages")))
+        graph = PageGraph(parsed.where("rejected IS NULL"))
+        runs = pagerank_by_tolerance(graph.edges, tolerances) if tolerances else {}
+        return parsed, {
+            tolerance: attach_weights(graph.pages, weights.selectExpr("id AS wid", "weight")).select(*PAGE_FIELDS)
+            for tolerance, weights in runs.items()
+        }
 
     def _parse_entities(self, lines: DataFrame, outputs: Sequence[str]) -> DataFrame:
         columns = ["id", "route", _rejected_line("entities")]
@@ -78,14 +84,6 @@ class GraphRecords:
             columns += [F.when(F.expr(" OR ".join(holders)), text).alias(name) for name, text in texts.items()]
         return store(parse_entity_lines(lines).select("*", has_link()).select(*columns))
 
-    @cached_property
-    def _weighted_pages(self) -> dict[float, DataFrame]:
-        graph = PageGraph(self._pages.where("rejected IS NULL"))
-        return {
-            tolerance: attach_weights(graph.pages, weights.selectExpr("id AS wid", "weight")).select(*PAGE_FIELDS)
-            for tolerance, weights in pagerank_by_tolerance(graph.edges, self._tolerances).items()
-        }
-
     def rejected_lines(self) -> DataFrame:
         """`dump`, `line_no`, `problem` and the unchanged `line` of all lines that the build leaves out."""
         rejected = self._entities.select("rejected")

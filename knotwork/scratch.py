@@ -62,8 +62,10 @@ def store(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def store_measured(
+    rows: DataFrame, reader: SparkSession | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `store`, and also return aggregates that are taken while the rows are written."""
     observation = Observation()
-    table = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    table = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), reader)
     return table, observation.get

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from knotwork.operators.claims import facts
 from knotwork.operators.entities import label
-from knotwork.operators.items import ItemGraph, read_graphs
+from knotwork.operators.items import ItemGraph
 from knotwork.operators.keyed import lookup, running_totals, top_per_key
-from knotwork.operators.weights import weighted_items
+from knotwork.operators.weights import read_weighted_items
 from knotwork.scratch import store, store_measured
 
 # Weights that agree to this many decimals tie, so that the order of a sum cannot decide a place.
@@ -59,16 +59,17 @@ def heaviest_neighbours(weighted: DataFrame, items: ItemGraph, limit: int = 10)
 
 def item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items that have a page, ranked by its weight, and how concentrated the weight is."""
-    return rank_items(weighted_items(*read_graphs(spark, data_dir)))
+    weighted, _ = read_weighted_items(spark, data_dir)
+    return rank_items(weighted)
 
 
 def top_items_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest items of every class."""
-    pages, items = read_graphs(spark, data_dir, facts(), label("en"))
-    return heaviest_per_class(weighted_items(pages, items), items)
+    weighted, items = read_weighted_items(spark, data_dir, facts(), label("en"))
+    return heaviest_per_class(weighted, items)
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest related items of every item, for its summary card."""
-    pages, items = read_graphs(spark, data_dir, facts())
-    return heaviest_neighbours(weighted_items(pages, items), items)
+    weighted, items = read_weighted_items(spark, data_dir, facts())
+    return heaviest_neighbours(weighted, items)

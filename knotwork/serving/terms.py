@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from knotwork.functions.documents import text_at, text_in, value_at
 from knotwork.functions.names import search_name
 from knotwork.operators.entities import label, read_entities
-from knotwork.operators.items import ItemGraph, read_graphs
+from knotwork.operators.items import ItemGraph
 from knotwork.operators.keyed import lookup
 from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, site_of
-from knotwork.operators.weights import weighted_items
+from knotwork.operators.weights import read_weighted_items
 from knotwork.scratch import new_folder
 from knotwork.serving.rankings import heaviest_first
 from knotwork.sinks.folders import write_table
@@ -102,8 +102,8 @@ def entity_terms(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 def name_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The lookup from a label or alias to its most prominent item, written by language."""
-    pages, items = read_graphs(spark, data_dir, term_lists(kinds=("label", "alias")))
-    index = index_names(flatten_terms(items.latest_items("term_lists")), weighted_items(pages, items))
+    weighted, items = read_weighted_items(spark, data_dir, term_lists(kinds=("label", "alias")))
+    index = index_names(flatten_terms(items.latest_items("term_lists")), weighted)
     return write_table(index, folder or new_folder(spark, "names"), split_by=["language"])
 
 

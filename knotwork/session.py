@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,6 +50,24 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of `spark` but for `settings`. The two share executors and caches."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            # A session can list options of the whole application, which no session may set.
+            with suppress(AnalysisException):
+                sibling.conf.set(name, value)
+    return sibling
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in another session, whose settings then decide how they are computed."""
+    # A union belongs to the session of its first part, and the optimiser drops a part that is empty.
+    return spark.range(1).where("false").drop("id").unionByName(rows, allowMissingColumns=True)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle that must not be coalesced, because the work after it outweighs its bytes."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators.claims import facts
-from knotwork.operators.items import read_graphs
 from knotwork.operators.keyed import lookup
-from knotwork.operators.weights import weighted_items
+from knotwork.operators.weights import read_weighted_items
 
 QUANTILES = (0.25, 0.5, 0.9, 0.99)
 
@@ -31,5 +30,5 @@ def weight_quantiles(members: DataFrame, quantiles: Sequence[float] = QUANTILES)
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that separate ordinary from prominent items in each class."""
-    pages, items = read_graphs(spark, data_dir, facts())
-    return weight_quantiles(lookup(items.memberships, weighted_items(pages, items), "id", "inner"))
+    weighted, items = read_weighted_items(spark, data_dir, facts())
+    return weight_quantiles(lookup(items.memberships, weighted, "id", "inner"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from knotwork.graph.network import Network, Step
 from knotwork.operators.links import PageGraph
-from knotwork.scratch import store
 
 # 2^9 registers give a standard error of 4.6%, in about half a kilobyte per page.
 SKETCH_BITS = 9
@@ -31,7 +30,7 @@ def estimate_reach(edges: DataFrame, max_hops: int = 3) -> DataFrame:
         own = network.vertices.groupBy("id").agg(F.expr(f"hll_sketch_agg(id, {SKETCH_BITS}) AS sketch"))
         widened = network.advance(own.selectExpr("*", "array(1L) AS reach"), _WIDEN, max_hops)
         rising = [f"array_max(slice(reach, 1, {hops + 1})) AS reach_{hops}" for hops in range(1, max_hops + 1)]
-        return store(widened.selectExpr("id", *rising))
+        return network.store(widened.selectExpr("id", *rising))
 
 
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:

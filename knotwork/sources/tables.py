@@ -38,6 +38,8 @@ def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose lines are about to be parsed. Only a small one is shuffled, to reach all cores."""
     table = read_table(spark, data_dir, name)
-    if is_small(spark, data_dir, name):
-        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
-    return table
+    if not is_small(spark, data_dir, name):
+        return table
+    # Dealing rows out in turn needs a sort first, which a unique key spares.
+    unique_key = ["line_no"] if name in DUMPS else []
+    return table.repartition(spark.sparkContext.defaultParallelism, *unique_key)

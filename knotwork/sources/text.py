@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.operators.keyed import running_totals
+from knotwork.scratch import store
 from knotwork.session import configure, shuffle_width
 
 # Spark numbers part files with five digits; more files would not sort by name.
@@ -34,6 +36,15 @@ def read_dump(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the `line_no` of `read_dump` by the count from 1. Only the sizes of the splits are added up."""
+    split = ["input", "file", "split"]
+    placed = store(lines.select("line_no.*", "line"))
+    sizes = store(placed.groupBy(*split).agg(F.expr("count(*) AS n_lines"), F.expr("max(sequence) AS last_sequence")))
+    ends = running_totals(sizes, [], split, last_line_no=F.col("n_lines"))
+    return placed.join(ends, split).selectExpr("last_line_no - (last_sequence - sequence) AS line_no", "line")
+
+
 def write_dump(lines: DataFrame, folder: str, n_files: int | None = None) -> None:
     """Write `line` as text files that, taken in name order, follow `line_no`."""
     n_files = min(n_files or shuffle_width(lines.sparkSession), MAX_PART_FILES)

@@ -1,8 +1,9 @@
 """What the jobs rely on in a large cluster: split hot keys, single parses and shared intermediate tables."""
 
+import re
 from collections import Counter
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from knotwork.operators.keyed import lookup, running_totals, top_per_key
 from knotwork.operators.languages import entity_language_trim
 from knotwork.operators.pages import page_records
 from knotwork.scratch import scratch_scope, shared_folder, store
-from knotwork.session import overridden
+from knotwork.session import overridden, sibling_session
 from knotwork.sources import tables
 from tests.compare import assert_rows, rows_of
 
@@ -57,11 +58,21 @@ def test_running_totals_carry_over_the_blocks_of_a_hot_key(skewed):
 
 def test_copies_of_one_edge_are_spread_over_several_lists(spark, skewed, monkeypatch):
     monkeypatch.setattr(network, "MAX_LIST", 500)
-    before = spark.conf.getAll
     with network.Network(skewed.selectExpr("key AS src", "-1L AS dst")) as graph:
-        sizes = Counter(rows_of(graph.messages(graph.vertices, "id = 0").where("NOT stays").select("part")))
+        sent = graph.store(graph.messages(graph.vertices, "id = 0").where("NOT stays").select("part"))
+    sizes = Counter(rows_of(sent))
     assert sizes.total() == N_ROWS / 3 and max(sizes.values()) < 600
-    assert spark.conf.getAll == before
+
+
+def test_a_loop_shuffles_only_its_messages_and_leaves_the_session_alone(spark, skewed):
+    before, step = spark.conf.getAll, network.Step(sends="true", merge=["sum(n) AS n"])
+    with network.Network(skewed.toDF("src", "dst")) as graph, patch.object(network, "store") as write:
+        graph.store(graph.advance(graph.vertices.selectExpr("id", "1 AS n"), step, 3))
+        assert spark.conf.getAll == before
+        plan = write.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    # One shuffle makes the lists, one the vertices, and each step has its own.
+    assert len(set(re.findall(r"plan_id=\d+", plan))) == 2 + 3
+    assert plan.count("InMemoryTableScan") == 3
 
 
 @pytest.mark.parametrize(
@@ -81,6 +92,14 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_sibling_session_inherits_what_can_be_set(spark):
+    parent = spark.newSession()
+    parent.conf.set("fs.example.option", "kept")
+    parent._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    sibling = sibling_session(parent, {"spark.sql.shuffle.partitions": "3"})
+    assert [sibling.conf.get(name) for name in ("fs.example.option", "spark.sql.shuffle.partitions")] == ["kept", "3"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.sparkContext.master = "yarn"
