@@ -68,6 +68,22 @@ def weak_labels(pairs: DataFrame) -> DataFrame:
     return reduce(lambda coarser, finer: relabel(finer, coarser), reversed(levels))
 
 
+def _settle_labels(network: Network, level: int) -> DataFrame:
+    """For each vertex and layer, the best `label` among the vertices that reach it.
+
+    Between jobs every vertex takes its label's own label, which carries a label down a long chain in leaps.
+    """
+    state = _own_labels(network)
+    while True:
+        moved = network.advance(state, _label_step(level), STEPS_PER_JOB)
+        state, measured = network.store_measured(moved, unsettled=F.count_if("is_new"))
+        if not measured["unsettled"]:
+            return state
+        onward = state.selectExpr("id AS label", "label AS onward", *network.layers)
+        leapt = lookup(state, onward, ["label", *network.layers])
+        state = store(leapt.selectExpr("id", *network.layers, "onward AS label", "is_new OR onward != label AS is_new"))
+
+
 def strong_labels(edges: DataFrame) -> DataFrame:
     """`id` and `label`, shared by ids that reach each other. An id that is alone may have no row.
 
@@ -80,7 +96,7 @@ def strong_labels(edges: DataFrame) -> DataFrame:
         with Network(both_ways(edges), layers=["reversed"]) as network:
             if found and not network.n_edges:
                 break
-            settled = network.settle(_own_labels(network), _label_step(level))
+            settled = _settle_labels(network, level)
         sides = "struct(max(if(reversed, NULL, label)) AS above, max(if(reversed, label, NULL)) AS below) AS label"
         labels = store(settled.groupBy("id").agg(F.expr(sides)))
         found.append(labels.where("label.above = label.below").selectExpr("id", "label.above AS label"))

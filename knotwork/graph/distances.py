@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.graph.network import Network, Step
+from knotwork.graph.network import STEPS_PER_JOB, Network, Step
+from knotwork.operators.keyed import lookup
 from knotwork.operators.links import PageGraph
 
 # A vertex keeps what it has. All that reach it first do so in one step, and the lowest of them is noted.
@@ -20,12 +23,34 @@ _BREADTH_FIRST = Step(
 )
 
 
+def _search_remainder(edges: DataFrame, near: DataFrame) -> DataFrame:
+    """The vertices beyond those `near` each landmark, found over just the edges that lead to such a vertex."""
+    frontier = near.where("is_new")
+    open_landmarks = F.lit([row.landmark for row in frontier.select("landmark").distinct().collect()])
+    copies = edges.withColumn("landmark", F.explode(open_landmarks))
+    leading_on = lookup(copies, near.selectExpr("id AS dst", "landmark"), ["dst", "landmark"], "anti")
+    step, state = replace(_BREADTH_FIRST, lanes=()), frontier
+    with Network(leading_on, layers=["landmark"]) as network:
+        while True:
+            moved = network.advance(state, step, STEPS_PER_JOB)
+            state, measured = network.store_measured(moved, n_new=F.count_if("is_new"))
+            if not measured["n_new"]:
+                return state.where(f"hops > {STEPS_PER_JOB}")
+
+
 def landmark_distances(edges: DataFrame, n_landmarks: int = 3) -> DataFrame:
-    """For the vertices that most edges reach: every `id` they lead to, its `hops`, and the vertex before it."""
+    """For the vertices that most edges reach: every `id` they lead to, its `hops`, and the vertex before it.
+
+    The first few steps reach nearly all of a link graph. The long ways that remain no longer carry it along.
+    """
     with Network(edges) as network:
         landmarks = network.edges.groupBy("dst").count().orderBy(F.desc("count"), "dst").limit(n_landmarks)
         start = landmarks.selectExpr("dst AS landmark", "dst AS id", "0 AS hops", "NULL AS previous", "true AS is_new")
-        return network.settle(start, _BREADTH_FIRST).select("landmark", "id", "hops", "previous")
+        moved = network.advance(start, _BREADTH_FIRST, STEPS_PER_JOB)
+        found, measured = network.store_measured(moved, n_new=F.count_if("is_new"))
+    if measured["n_new"]:
+        found = found.unionByName(_search_remainder(network.edges, found))
+    return found.select("landmark", "id", "hops", "previous")
 
 
 def link_distances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,11 +140,3 @@ class Network:
         for _ in range(n_steps):
             state = self.messages(state, step.sends).groupBy(*arrival).agg(*merge)
         return state
-
-    def settle(self, state: DataFrame, step: Step) -> DataFrame:
-        """Take steps until no row sends any more, however many that needs."""
-        while True:
-            moved = self.advance(state, step, STEPS_PER_JOB)
-            state, measured = self.store_measured(moved, senders=F.count_if(F.expr(step.sends)))
-            if not measured["senders"]:
-                return state

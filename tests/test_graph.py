@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import pairwise, permutations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -77,14 +78,17 @@ def test_link_strong_components(spark, world):
     assert_rows(components.link_strong_components(spark, world.folder), expected)
 
 
-def test_link_distances(spark, world):
-    edges, expected = world.graph.simple_edges, []
-    leaving, arriving = grouped(edges), grouped((b, a) for a, b in edges)
+def distance_rows(edges):
+    leaving, arriving, rows = grouped(edges), grouped((b, a) for a, b in edges), []
     for landmark in sorted(arriving, key=lambda wid: (-len(arriving[wid]), wid))[:3]:
         hops = distances_from(landmark, leaving)
         for wid, n in hops.items():
-            expected.append((landmark, wid, n, min((v for v in arriving[wid] if hops.get(v) == n - 1), default=None)))
-    assert_rows(distances.link_distances(spark, world.folder), expected)
+            rows.append((landmark, wid, n, min((v for v in arriving[wid] if hops.get(v) == n - 1), default=None)))
+    return rows
+
+
+def test_link_distances(spark, world):
+    assert_rows(distances.link_distances(spark, world.folder), distance_rows(world.graph.simple_edges))
 
 
 def test_link_triangles(spark, world):
@@ -181,6 +185,19 @@ def test_a_long_chain_and_a_split_hub_are_one_component(spark, monkeypatch):
     assert_rows(found, [(wid, 1, 3000) for wid in range(1, 3001)] + [(3001, 3001, 1)])
 
 
+def test_a_long_ring_with_tails_settles_in_few_jobs(spark):
+    edges = [*pairwise(range(1, 1031)), (1020, 10)]
+    with patch.object(components, "_label_step", wraps=components._label_step) as jobs:
+        found = components.strong_components(spark.range(1, 1031), edge_table(spark, edges))
+    assert_rows(found, strong_rows(range(1, 1031), edges))
+    assert jobs.call_count < 30
+
+
+def test_distances_follow_a_long_ring_with_shortcuts(spark):
+    edges = [*pairwise([*range(1, 31), 2**40, 1]), (3, 9), (12, 14), (13, 15), (20, 2**40)]
+    assert_rows(distances.landmark_distances(edge_table(spark, edges)), distance_rows(edges))
+
+
 def test_cliques_in_a_ring_are_found_as_communities(spark):
     edges = {(a, b) for a, b in permutations(range(48), 2) if a < b and a // 8 == b // 8}
     edges |= {(last, last + 1) for last in range(7, 47, 8)} | {(0, 47)}
