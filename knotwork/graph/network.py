@@ -22,7 +22,7 @@ MANY_EDGES = 4_000_000
 
 # A source with more edges than this is a hub, and its list is cut into parts. In a graph so large that there
 # could be more than `MAX_HUBS` of them the limit rises, so that the table of hubs can always be broadcast.
-MAX_LIST = 200_000
+MAX_LIST = 500_000
 MAX_HUBS = 1_000_000
 
 _LOOP_SETTINGS = {

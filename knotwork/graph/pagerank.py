@@ -68,15 +68,15 @@ def _advance_remnant(network: Network, remnant: DataFrame, tolerance: float, lan
         increment, total, last_step = np.zeros(len(ids)), np.zeros(len(ids)), np.zeros(len(ids), np.int32)
         increment[src] = rows["increment"].to_numpy()
         is_inside = np.bincount(src, minlength=len(ids)) > 0
-        step = pc.max(rows["last_step"]).as_py()
+        step, recent = pc.max(rows["last_step"]).as_py(), np.abs(increment)
         while (sends := np.abs(increment) - tolerance > MARGIN).any() and is_inside[sends].all():
             step += 1
             increment = np.bincount(dst, (increment * sends)[src] * share, len(ids))
             total += increment
             last_step[increment != 0] = step
-        constants = {name: pa.repeat(rows[name][0], len(ids)) for name in groups}
-        state = pa.table({"id": ids, "increment": increment, "total": total, "last_step": last_step} | constants)
-        return state.filter(last_step > 0)
+            recent = np.maximum(recent, np.abs(increment))
+        state = {"id": ids, "increment": increment, "total": total, "last_step": last_step, "recent": recent}
+        return pa.table(state | {name: pa.repeat(rows[name][0], len(ids)) for name in groups}).filter(recent > 0)
 
     columns = [*groups, "id", "dst", "increment", "last_step", f"if(stays, 0, {_SHARE}) AS share"]
     edges = network.messages(remnant, sends="true").selectExpr(*columns)
@@ -89,17 +89,18 @@ def spread(
     """Pass on the `increment`s of `start`, which may be negative, until those to be sent sum to `leftover`.
 
     The result has each vertex's `total`, and in `last_step` the last step that brought it anything. Each job
-    begins with the active vertices alone, those above half the tolerance, so that the state shrinks as the
-    weights settle.
+    begins with the active vertices alone, so that the state shrinks as the weights settle. Those are the ones
+    above half the tolerance, or whose `recent` increment was sent and may come back around a loop.
     """
     threshold = f"double('{tolerance}')"
-    is_active = f"abs(increment) > {threshold} / 2"
+    is_active = f"greatest(2 * abs(increment), recent) > {threshold}"
     step = Step(
         sends=f"abs(increment) - {threshold} > {MARGIN}",
         merge=(
             f"sum(if(stays, 0, increment * ({_SHARE}))) AS increment",
             f"sum(if(stays, total, increment * ({_SHARE}))) AS total",
             "max(if(stays, last_step, last_step + 1)) AS last_step",
+            "max(if(stays, abs(increment), 0)) AS recent",
         ),
         lanes=lanes,
     )
@@ -140,7 +141,10 @@ def pagerank_by_tolerance(edges: DataFrame, tolerances: Iterable[float]) -> dict
     tolerances = sorted({checked_tolerance(value) for value in tolerances})
 
     def weigh(network: Network, tolerance: float) -> DataFrame:
-        return _with_mean_one(spread(network, _started(network.vertices), tolerance))
+        start = _started(network.vertices)
+        if tolerance >= FIRST_INCREMENT:
+            return _with_mean_one(start.selectExpr("id", "increment AS total", "0 AS last_step"))
+        return _with_mean_one(spread(network, start, tolerance))
 
     with Network(edges) as network:
         weights = side_by_side(edges.sparkSession, *(partial(weigh, network, value) for value in tolerances))
