@@ -26,6 +26,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that only save time, and that can only be given when an application starts.
+STARTUP_SETTINGS = {
+    # A job compiles more classes than the default cache of 100 holds, and its loops and batches need them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session. Every reader in `knotwork.sources` calls this."""

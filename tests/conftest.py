@@ -9,12 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from knotwork.session import configure
+from knotwork.session import STARTUP_SETTINGS, configure
 from tests import samples
 from tests.compare import rows_of
 from tests.model import World
 
-# "built" and "empty" are made by the tests; any other name is a folder under TEST_DATA_DIR.
+# The tables that the tests make themselves; any other name is a folder under TEST_DATA_DIR.
+MADE_UP = {"built": samples.odd_tables, "scrambled": samples.scrambled_tables, "empty": dict}
 WORLDS = os.environ.get("TEST_WORLDS", "built,empty,sf0.001").split(",")
 
 
@@ -26,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         # A zone whose hours do not begin with those of UTC, so that nothing can rely on the session's.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -41,10 +42,9 @@ def spark(tmp_path_factory):
 def open_world(tmp_path_factory):
     @cache
     def open_by_name(name):
-        if name not in ("built", "empty"):
-            return World(Path(os.environ["TEST_DATA_DIR"]) / name)
-        tables = samples.odd_tables() if name == "built" else {}
-        return samples.write_world(tmp_path_factory.mktemp(name), **tables)
+        if name in MADE_UP:
+            return samples.write_world(tmp_path_factory.mktemp(name), **MADE_UP[name]())
+        return World(Path(os.environ["TEST_DATA_DIR"]) / name)
 
     return open_by_name
 

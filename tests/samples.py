@@ -296,3 +296,32 @@ def odd_tables(size=40, seed=1):
         ],
         "build_profiles": PROFILES,
     }
+
+
+_STRAYS = [None, True, 0, -7, 2.5, 2**63, 10**25, "", "item", "{}", "[1", "5", AWKWARD_TITLE, "\0\u2028", [], {}, [{}]]
+
+
+def scrambled_tables(size=1500, seed=2):
+    """Sound lines in which values, at any depth, are replaced, keys repeated or left out, and ends cut off."""
+    random = Random(seed)
+
+    def scrambled(value):
+        if random.random() < 0.06:
+            return json.dumps(random.choice(_STRAYS), ensure_ascii=random.random() < 0.5)
+        if isinstance(value, list):
+            return f"[{','.join(map(scrambled, value))}]"
+        if isinstance(value, dict):
+            keys = [key for key in value for _ in range(random.choice([0, 2, *10 * [1]]))]
+            return "{" + " , ".join(f"{json.dumps(key)}: {scrambled(value[key])}" for key in keys) + "}"
+        return json.dumps(value)
+
+    def lines(make_line):
+        for number in range(size):
+            line = scrambled(json.loads(make_line(number)))
+            yield line[: random.randrange(len(line))] if random.random() < 0.05 else line
+
+    facts, names = [("P1", 1), ("P1", 2), ("P5", 3)], {"en": "a", "zh": "b", "de": "c"}
+    return {
+        "page_dump": lines(lambda number: page(number, f"T{number}", "T1", f"T{number // 2}", "5")),
+        "entity_dump": lines(lambda number: item(f"Q{number // 2}", f"T{number}", facts, names, title="Own", wid=1)),
+    }

@@ -5,6 +5,7 @@ import math
 
 from knotwork.plans import exports, graph_store, profiles, sample
 from tests.compare import assert_rows, lines_in, rows_of
+from tests.conftest import WORLDS
 from tests.model import grouped, read_page, section, text
 
 
@@ -18,8 +19,8 @@ def label(record, language="en"):
 
 def page_fields(record):
     wid, weight = record["wid"], record["weight"]
-    is_number = type(weight) in (int, float)
-    return wid if type(wid) is int else None, text(record, "title"), float(weight) if is_number else None
+    is_wid, is_number = type(wid) is int and -(2**63) <= wid < 2**63, type(weight) in (int, float)
+    return wid if is_wid else None, text(record, "title"), float(weight) if is_number else None
 
 
 def expected_records(world, languages=("en", "zh"), tolerance=0.01):
@@ -59,6 +60,7 @@ def test_relationship_export(spark, world):
     assert_rows(exports.relationship_export(spark, world.folder), world.relationships)
 
 
+@pytest.mark.parametrize("world", sorted({*WORLDS, "scrambled"}), indirect=True)
 def test_item_export(spark, world):
     expected = [(*page_fields(r), text(r, "id"), label(r), label(r, "zh"), listed(r), r) for r in world.item_records()]
     assert_rows(exports.item_export(spark, world.folder), expected, json_column="record")

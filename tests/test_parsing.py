@@ -2,11 +2,20 @@
 
 from collections import Counter
 
+import pytest
+
 from knotwork.operators import claims, entities, languages, links, pages
 from tests.compare import assert_rows
+from tests.conftest import WORLDS
 from tests.model import at, fact, section, text
 
 
+@pytest.fixture(params=sorted({*WORLDS, "scrambled"}))
+def world(request, open_world):
+    """Also lines that are damaged at random."""
+    return open_world(request.param)
+
+
 def listed(keys):
     return ",".join(sorted(keys))
 
