@@ -3,6 +3,8 @@
 import json
 import math
 
+import pytest
+
 from knotwork.plans import exports, graph_store, profiles, sample
 from tests.compare import assert_rows, lines_in, rows_of
 from tests.conftest import WORLDS
