@@ -39,23 +39,34 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
-    def read_text(self, path: str) -> str:
+    def address(self, path: str) -> str:
+        """The absolute URI of a path, which means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._locate(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         system, location = self._locate(path)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
     def require_absent(self, path: str) -> None:
         if self.exists(path):
             raise FileExistsError(f"{path} already exists")
