@@ -13,18 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from knotwork.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    eight_bytes,
-    excerpts,
-    flatten,
-    mix,
-    owners,
-    run_starts,
-    spread,
-    true_runs,
-)
+from knotwork.llm.arrays import GOLDEN, bounds_of, eight_bytes, excerpts, flatten, mix, owners, run_starts, spread
 
 
 @dataclass(frozen=True)
@@ -151,17 +140,20 @@ class SortedPieces:
         unfinished = _in_company(is_first) | _may_repeat_themselves(data, firsts, n_windows, depth)
         suffixes = spread(firsts[unfinished], n_windows[unfinished])
         groups = np.repeat(np.cumsum(is_first)[unfinished], n_windows[unfinished])
-        self._is_repeat = np.zeros(len(data), bool)
-        self._is_repeat[later_equal_suffixes(data, suffixes, groups, depth)] = True
+        self._repeated = later_equal_suffixes(data, suffixes, groups, depth)
+
+    def _ranges(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted windows as ranges, each within one piece."""
+        is_first = run_starts(windows + owners(self._bounds, windows) - np.arange(len(windows)))
+        return windows[is_first], windows[np.roll(is_first, -1)] + 1
 
     def repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, start and end of the byte spans that repeated windows cover. The spans may overlap."""
-        firsts, ends = map(np.concatenate, zip(self._copies, true_runs(self._is_repeat), strict=True))
+        firsts, ends = map(np.concatenate, zip(self._copies, self._ranges(np.sort(self._repeated)), strict=True))
         rows = owners(self._bounds, firsts)
         shift = self._pieces.starts[rows] - self._bounds[rows]
         return self._pieces.doc_ids[rows], firsts + shift, ends + shift + self._depth - 1
 
     def first_windows(self) -> Pieces:
-        is_first = np.zeros_like(self._is_repeat)
-        is_first[spread(*self._originals)] = True
-        return self._pieces.cut(*true_runs(is_first & ~self._is_repeat), self._depth)
+        windows = spread(*self._originals)
+        return self._pieces.cut(*self._ranges(windows[~np.isin(windows, self._repeated)]), self._depth)
