@@ -12,6 +12,7 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from operator import neg
 
 import numpy as np
 
@@ -73,19 +74,19 @@ def is_dominated(filling: Bin, slack: int, counts: Sequence[int]) -> bool:
 
 
 def fillings(counts: Sequence[int], room: int) -> Iterator[Bin]:
-    """Every choice of items that fits into `room`: the fullest first, and among those the largest items first."""
-    lengths = [length for length in range(1, room + 1) if counts[length]]
-    # Entry i holds the sums that the i smallest lengths can make, so no choice below leads to a dead end.
+    """Every choice of items that fits into `room`: the fullest first, and of those the ones that spare small items."""
+    lengths = [length for length in range(room, 0, -1) if counts[length]]
+    # Entry i holds the sums that the i largest lengths can make, so no choice below leads to a dead end.
     sums = list(accumulate(lengths, lambda made, length: _with_items(made, length, counts[length], room), initial=1))
 
     def summing_to(total: int, n_lengths: int) -> Iterator[Bin]:
         if not total:
             yield ()
-        for place in reversed(range(min(n_lengths, bisect_left(lengths, total + 1)))):
-            length = lengths[place]
-            for times in range(min(counts[length], total // length), 0, -1):
-                if sums[place] >> total - times * length & 1:
-                    yield from ((length,) * times + rest for rest in summing_to(total - times * length, place))
+        for place in range(bisect_left(lengths, -total, key=neg), n_lengths):
+            smallest = lengths[place]
+            for times in range(1, min(counts[smallest], total // smallest) + 1):
+                if sums[place] >> total - times * smallest & 1:
+                    yield from (rest + (smallest,) * times for rest in summing_to(total - times * smallest, place))
 
     for total in range(room, -1, -1):
         if sums[-1] >> total & 1:
