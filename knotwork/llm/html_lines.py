@@ -87,7 +87,7 @@ class Page(HTMLParser):
         self._open, self._open_tags = [self._block], Counter()
         self._parts: list[str] = []
         self._n_tags = self._link_chars = 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         self.close()
         while self._open:
             self._close_last()
@@ -127,13 +127,19 @@ class Page(HTMLParser):
         elif tag == "meta" and (attributes.get("http-equiv") or "").lower() == "content-language":
             self.language = self.language or attributes.get("content")
 
+    def _is_furniture(self, tag: str, name_words: set[str]) -> bool:
+        """A header inside the article carries its title, whereas an article inside it is a reader's comment."""
+        if tag in ("html", "body", "main"):
+            return False
+        in_article = self._open_tags["article"] > 0
+        is_site_header = "header" in name_words | {tag} and not (in_article or self._open_tags["main"])
+        is_declared = (tag in _FURNITURE_TAGS and tag != "header") or not _FURNITURE_WORDS.isdisjoint(name_words)
+        return is_site_header or is_declared or (tag == "article" and in_article)
+
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
-        holder, words = self._open[-1], _name_words(attributes) if attributes else set()
+        holder = self._open[-1]
         element = Element(tag, attributes.get("class") or "", self._block, len(self.lines))
-        # A header inside the article carries its title; any other is that of the site.
-        is_site_header = "header" in words | {tag} and not (self._open_tags["article"] or self._open_tags["main"])
-        is_named = not _FURNITURE_WORDS.isdisjoint(words) and tag not in ("html", "body", "main")
-        element.is_furniture = is_site_header or is_named or (tag in _FURNITURE_TAGS and tag != "header")
+        element.is_furniture = self._is_furniture(tag, _name_words(attributes) if attributes else set())
         element.is_link = holder.is_link or (tag == "a" and "href" in attributes)
         element.is_hidden = (
             holder.is_hidden

@@ -26,7 +26,7 @@ END_ID = 2
 _REMEMBERED, _REMEMBERED_BYTES = 600_000, 40
 # The library needs several hundred bytes of memory for each byte that it is given at once.
 _ENCODED_AT_ONCE = 16 << 10
-_PROBE_PARTS = ["a", "The", "é", "é", "'s", "7", ".", ",", "!", "×", " ", "\n", "\t", " ", "　", "字"]
+_PROBE_PARTS = ["a", "The", "é", "e\u0301", "'s", "7", ".", ",", "!", "×", " ", "\n", "\t", "\u00a0", "\u3000", "字"]
 
 
 def tokenizer_file(name: str) -> str:
