@@ -3,23 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from io import BytesIO
 from itertools import chain
-from pathlib import Path
-from uuid import uuid4
-from zipfile import ZipFile
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from knotwork.files import Files
 from knotwork.llm.arrays import portions
-from knotwork.scratch import shared_folder
+from knotwork.workers import ship_library
 
 # Small enough for the arrays made from one block to stay in the processor's caches.
 BLOCK_BYTES = 512 << 10
@@ -29,20 +22,8 @@ BATCH_BYTES = 4 << 20
 Step = Callable[[pa.RecordBatch], Iterable[Sequence]]
 
 
-@cache
-def _ship_library(context: SparkContext, folder: str) -> None:
-    """Let Python workers import this package, which need not be installed where they run."""
-    package, archive = Path(__file__).parents[1], BytesIO()
-    with ZipFile(archive, "w") as modules:
-        for module in package.rglob("*.py"):
-            modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{folder}/{package.name}-{uuid4().hex}.zip"
-    Files(SparkSession.active()).write_bytes(path, archive.getvalue())
-    context.addPyFile(path)
-
-
 def prepare_workers(spark: SparkSession) -> None:
-    _ship_library(spark.sparkContext, shared_folder(spark))
+    ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
