@@ -7,8 +7,11 @@ at places that no token crosses, and each Python worker asks the library about a
 from __future__ import annotations
 
 import os
+import re
+import struct
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, pairwise, product
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from knotwork.llm.arrays import binaries, bounds_of, flatten, portions
+from knotwork.llm.arrays import binaries, flatten
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 2
 
 # A worker remembers at most this many fragments, none of them longer than this.
 _REMEMBERED, _REMEMBERED_BYTES = 600_000, 40
-# The library needs several hundred bytes of memory for each byte that it is given at once.
-_ENCODED_AT_ONCE = 16 << 10
+_LETTERS = "".join(letter for letter in map(chr, (*range(128), *range(192, 256))) if letter.isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _PROBE_PARTS = ["a", "The", "é", "e\u0301", "'s", "7", ".", ",", "!", "×", " ", "\n", "\t", "\u00a0", "\u3000", "字"]
 
 
@@ -51,21 +54,36 @@ def _fragment_starts(data: np.ndarray) -> np.ndarray:
     )
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's normaliser and pre-tokenizer make of each Latin letter, and of a space before a word."""
+
+    def spelled(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer is not None else [(text, 0)]
+        return "".join(piece for piece, _ in pieces)
+
+    space = spelled(" a").removesuffix(spelled("a"))
+    return str.maketrans({" ": space} | {letter: spelled(letter) for letter in _LETTERS})
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens, truncation or padding.
 
-    A tokenizer whose tokens do cross the cuts is found out by a probe, and is given its texts whole.
+    A tokenizer for which fragments would give other ids is found out by a probe, and is given its texts whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model, self._spelling = self._tokenizer.model, _spelling(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        probe = ["".join(parts).encode() for parts in product(_PROBE_PARTS, repeat=3)]
+
+        added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = [*map("".join, product(_PROBE_PARTS, repeat=3)), _LETTERS, *added]
         self.cuts_texts = True
-        self.cuts_texts = binaries(*self.encode(pa.array(probe))).to_pylist() == self._ask_library(probe)
+        self.cuts_texts = binaries(*self.encode(pa.array(probe))).to_pylist() == list(map(self._encode_whole, probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
@@ -74,7 +92,7 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binaries(data, cuts).dictionary_encode()
-        encoded = self._recall(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._recall(fragments.dictionary.to_numpy(zero_copy_only=False))
         id_bytes, bounds = flatten(pa.array(encoded, pa.large_binary()).take(fragments.indices))
         return id_bytes.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
@@ -83,27 +101,32 @@ class Encoder:
         ids, bounds = self.encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _recall(self, fragments: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._ask_library([fragments[place] for place in missing]), strict=True):
-            encoded[place] = ids
-            if len(fragments[place]) <= _REMEMBERED_BYTES:
-                self._known[fragments[place]] = ids
+    def _recall(self, fragments: Iterable[bytes]) -> list[bytes]:
+        known = self._known.get
+        encoded = [known(fragment) or self._learn(fragment) for fragment in fragments]
         if len(self._known) > _REMEMBERED:
             # Common fragments come early, so it is the latest that make room.
             for _ in range(len(self._known) - _REMEMBERED * 7 // 8):
                 self._known.popitem()
         return encoded
 
-    def _ask_library(self, texts: list[bytes]) -> list[bytes]:
-        id_lists = []
-        for first, end in portions(np.fromiter(map(len, texts), np.int64), _ENCODED_AT_ONCE):
-            decoded = [text.decode(errors="replace") for text in texts[first:end]]
-            id_lists += [found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(id_lists), ID_TYPE).tobytes()
-        bounds = bounds_of(np.fromiter(map(len, id_lists), np.int64)) * ID_TYPE.itemsize
-        return [flat[first:end] for first, end in pairwise(bounds.tolist())]
+    def _learn(self, fragment: bytes) -> bytes:
+        """A plain word goes straight to the tokenizer's model, which takes a quarter of the time of all its steps."""
+        text = fragment.decode(errors="replace")
+        if self.cuts_texts and _PLAIN_WORD.fullmatch(text):
+            ids = _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
+        else:
+            ids = self._encode_whole(text)
+        if len(fragment) <= _REMEMBERED_BYTES:
+            self._known[fragment] = ids
+        return ids
+
+    def _encode_whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
