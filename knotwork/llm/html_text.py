@@ -141,5 +141,5 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
         texts, languages = zip(*((main_text(page, sigma), page.language) for page in parsed), strict=True)
         yield [block["page_id"], block["url"], list(texts), list(languages)]
 
-    rows = pages.selectExpr("CAST(page_id AS long)", "CAST(url AS string)", "CAST(coalesce(html, '') AS binary) AS html")
+    rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(html, '')) AS html")
     return map_blocks(rows, extract, "page_id long, url string, text string, declared_language string", "html")

@@ -76,8 +76,8 @@ def _with_chances(rows: DataFrame, log_weights: Column, name: str) -> DataFrame:
 
 def _own_evidence(texts: DataFrame, model: TrigramModel) -> DataFrame:
     """`scores`, the log-likelihoods of text, declaration and suffix together, and `own`, the same as probabilities."""
-    pairs = [F.lit(part) for name, suffixes in _SUFFIXES.items() for suffix in suffixes.split() for part in (suffix, name)]
-    by_suffix = F.try_element_at(F.create_map(*pairs), F.regexp_extract("host", r"\.([a-z]+)$", 1))
+    pairs = [part for language, suffixes in _SUFFIXES.items() for each in suffixes.split() for part in (each, language)]
+    by_suffix = F.try_element_at(F.create_map(*map(F.lit, pairs)), F.regexp_extract("host", r"\.([a-z]+)$", 1))
 
     def fused(score: Column, language: Column) -> Column:
         declared = F.when(F.col("declared") == language, _DECLARED_ODDS).otherwise(1.0)

@@ -45,7 +45,8 @@ def place_members(members: DataFrame, similar: Similarity) -> DataFrame:
     Returns a stored table of `group`, `id`, `content`, `pivot` and `in_core`.
     """
     central = F.expr("max_by(struct(id AS pivot, content AS pivot_content), struct(centrality, ~id)) AS central")
-    paired = lookup(members.drop("centrality"), members.groupBy("group").agg(central).select("group", "central.*"), "group")
+    pivots = members.groupBy("group").agg(central).select("group", "central.*")
+    paired = lookup(members.drop("centrality"), pivots, "group")
     schema = "group long, id long, content binary, pivot long, in_core boolean"
     return settle(map_blocks(paired, partial(_against_pivots, similar), schema, "content"))
 
@@ -63,7 +64,7 @@ def _spanning_forest(similar: Similarity, tile: pa.RecordBatch) -> Iterator[list
 
 
 def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a group's outsiders into the first blocks and its core into the rest, and pair each of the first with all."""
+    """Deal a group's outsiders into the first blocks and its core into the rest; the first ones meet every block."""
 
     def n_blocks(side: str) -> str:
         by_rows, by_bytes = f"count_if({side}) / {tile_rows}", f"sum(if({side}, length(content), 0)) / {_TILE_BYTES}"

@@ -51,7 +51,8 @@ def _pack_shard(capacity: int, steps: int, shard: pa.RecordBatch) -> Iterator[li
     sequences, filled = np.repeat(np.arange(len(bins)), counts), bounds_of(slots)
     offsets = filled[:-1] - filled[bounds_of(counts)[sequences]]
     by_length = np.argsort(slots, kind="stable")
-    yield [shard["doc_id"], shard["piece"], (shard["shard"][0].as_py() << 32) + sequences[by_length], offsets[by_length]]
+    first_id = shard["shard"][0].as_py() << 32
+    yield [shard["doc_id"], shard["piece"], first_id + sequences[by_length], offsets[by_length]]
 
 
 def pack_pieces(

@@ -42,7 +42,9 @@ FROM docs LEFT JOIN hits USING (doc_id)
 """
 
 DOCUMENTS_WITHOUT_BOILERPLATE = """
-WITH pages AS (SELECT *, string_split(text, chr(10)) AS parts, count(*) OVER (PARTITION BY source) AS total FROM documents),
+WITH pages AS (
+    SELECT *, string_split(text, chr(10)) AS parts, count(*) OVER (PARTITION BY source) AS total FROM documents
+),
 lines AS (SELECT doc_id, source, total, unnest(parts) AS line, unnest(range(len(parts))) AS place FROM pages),
 counted AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, trimmed) AS n_pages

@@ -12,7 +12,7 @@ COLUMNS = "conv_id long, turn long, role string, text string"
 
 
 def logged(spark, conversations):
-    rows = [(key, 3 * place + key % 2, *turn) for key, turns in conversations.items() for place, turn in enumerate(turns)]
+    rows = [(key, 3 * n + key % 2, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)]
     random.Random(0).shuffle(rows)
     return small_table(spark, rows, COLUMNS)
 

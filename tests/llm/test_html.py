@@ -17,7 +17,8 @@ from tests.llm.samples import by_id, prose
 
 BLOCKS = ["A title", prose(1, 70), "Short.", "A subheading", prose(2, 50), "one", "two", prose(3, 60), "The end."]
 TITLE = f"<h1>{BLOCKS[0]}</h1>"
-BODY = "<p>{1}</p><p>{2}<h2>{3}</h2><p>{4}</p><ul><li>{5}<li>{6}</ul><blockquote><p>{7}</blockquote><p>{8}</p>".format(*BLOCKS)
+_MARKUP = "<p>{1}</p><p>{2}<h2>{3}</h2><p>{4}</p><ul><li>{5}<li>{6}</ul><blockquote><p>{7}</blockquote><p>{8}</p>"
+BODY = _MARKUP.format(*BLOCKS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(7)) + "</ul>"
 NOTE, REMARK = prose("note", 25), prose("remark", 45)
 REMARKS = f'<div><div><a href="/u">someone</a></div><p>{REMARK}</p></div>' * 8
@@ -28,15 +29,16 @@ LAYOUTS = {
     "named": f'<body class="has-sidebar"><div class="cookieNotice">{NOTE}</div><div id="menu">{LINKS}</div>'
     f'<div class="post">{TITLE}<div class="ad-slot">{NOTE}</div>{BODY}<form><p>{NOTE}</p><input></form></div>'
     f'<div class="sidebar"><p>{NOTE * 20}</p></div><div class="user_comments">{REMARKS}</div>',
-    "nameless": f"<div>{LINKS}</div><div><p>{NOTE}</p></div><div><div>{TITLE}{BODY}</div><div>{LINKS}<p>{NOTE}</p></div>"
-    f"</div><div><h3>Readers</h3>{REMARKS}</div><div>{NOTE}</div>",
+    "nameless": f"<div>{LINKS}</div><div><p>{NOTE}</p></div><div><div>{TITLE}{BODY}</div>"
+    f"<div>{LINKS}<p>{NOTE}</p></div></div><div><h3>Readers</h3>{REMARKS}</div><div>{NOTE}</div>",
     "title above the body": f'<div class="a">{LINKS}</div><div class="b">{TITLE}<div class="c">{BODY}</div></div>'
     f'<div class="d">{NOTE}</div>',
     "table": f"<table><tr><td colspan=2>{NOTE}<tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>{NOTE}</table>",
     "all in a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div><footer>{NOTE}</footer></form>",
-    "comments as articles": f"<article>{TITLE}{BODY}<section>{f'<article><p>{REMARK}</p></article>' * 3}</section></article>",
+    "comments as articles": f"<article>{TITLE}{BODY}<section>{f'<article><p>{REMARK}</article>' * 3}</section>",
     "hidden parts": f"<title>T</title><style>p {{}}</style><article>{TITLE}<script>a = '</p>' < b</script><!-- x -->"
-    f'<div hidden><p>{NOTE}</p></div><p style="display: none">x<p aria-hidden=true>y</p><noscript><p>z</noscript>{BODY}',
+    f'<div hidden><p>{NOTE}</p></div><p style="display: none">x<p aria-hidden=true>y</p>'
+    f"<noscript><p>z</noscript>{BODY}",
 }
 
 
@@ -46,13 +48,13 @@ def test_the_article_is_found_whole(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> Caf&eacute;\n\t&amp; <b>t</b>e<a href=x>a</a>&#33; &lt;p&gt; </p><p>one<br>two</p><p> </p></article>"
+    page = "<article><p> Caf&eacute;\n\t&amp; <b>t</b>e<a href=x>a</a>&#33; &lt;p&gt; </p><p>one<br>two</p><p> </p>"
     assert main_text(Page(page)) == "Café & tea! <p>\none\ntwo"
 
 
 def test_smoothing_and_the_threshold():
     assert smooth(np.full(2, 5.0), 1.0) == pytest.approx([5, 5])
-    assert smooth(np.array([0.0, 0, 0, 0, 0, 0, 9, 0, 0, 0, 0, 0, 0]), 1.0)[5:8] == pytest.approx([2.18, 3.59, 2.18], 0.01)
+    assert smooth(np.pad([9.0], 6), 1.0)[5:8] == pytest.approx([2.18, 3.59, 2.18], 0.01)
     assert cluster_threshold(np.array([1.0, 90, 3, 2, 70, 4])) == 70
 
 
@@ -60,7 +62,7 @@ _TAGS = "p div a li td tr article main nav script svg h1 br form table html body
 _SCRAPS = ["<", ">", "<![x[", "<!--", "&#x", "&", " hidden>", " class=ad>", "text ", "\x00", "<a href=x>", "<p", "<b"]
 
 
-@given(st.lists(st.sampled_from([*(f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")), *_SCRAPS * 3]), max_size=60))
+@given(st.lists(st.sampled_from([*map("<{}>".format, _TAGS), *map("</{}>".format, _TAGS), *_SCRAPS * 3]), max_size=60))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text(Page("".join(parts)))
     assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))

@@ -24,7 +24,8 @@ def fewest_bins(lengths, capacity):
         options = []
         for item in (item for item in range(len(lengths)) if placed >> item & 1):
             bins, load = best(placed ^ 1 << item)
-            options.append((bins, load + lengths[item]) if load + lengths[item] <= capacity else (bins + 1, lengths[item]))
+            load += lengths[item]
+            options.append((bins, load) if load <= capacity else (bins + 1, lengths[item]))
         return min(options, default=(0, capacity))
 
     return best((1 << len(lengths)) - 1)[0]
@@ -95,7 +96,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_job_packs_every_piece_at_least_as_well_as_best_fit(spark, corpus_dir, corpus):
     rows, expected = packing_plan(spark, corpus_dir).toArrow().to_pylist(), plain_pieces(corpus)
-    assert sorted((row["doc_id"], row["piece"], row["start"], row["length"], row["ids_crc32"]) for row in rows) == sorted(
-        (*key, start, length, zlib.crc32(ids)) for key, (start, length, ids) in expected.items()
-    )
+    found = sorted((row["doc_id"], row["piece"], row["start"], row["length"], row["ids_crc32"]) for row in rows)
+    assert found == sorted((*key, start, length, zlib.crc32(ids)) for key, (start, length, ids) in expected.items())
     assert len(checked_sequences(rows)) <= len(best_fit_decreasing([row["length"] for row in rows], 1024))

@@ -11,7 +11,8 @@ ITEM = prose("item", 20)
 
 def write_corpus(folder, docs):
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_table(docs.sparkSession, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(docs.sparkSession, [(1, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -44,7 +44,7 @@ def test_the_sort_finds_exactly_the_repeated_windows(data, depth):
 
     expected = plain_removal(dict(enumerate(texts)), depth)
     removed = {(key, at) for key, start, end in zip(*ordered.repeats(), strict=True) for at in range(start, end)}
-    assert removed == {(key, at) for key, (_, spans, _) in expected.items() for span in spans for at in range(*span.values())}
+    assert removed == {(key, at) for key in expected for span in expected[key][1] for at in range(*span.values())}
 
     def windows(pieces):
         return [piece[start : start + depth] for piece in pieces for start in range(len(piece) - depth + 1)]

@@ -76,7 +76,8 @@ def test_odd_documents_come_back_from_the_files(spark, tmp_path):
     write_token_files(odd_documents(spark), folder, tokenizer_file(WORD_TOKENIZER))
     expected = plain_files(ODD_TEXTS)
     assert by_id(read_token_files(spark, folder), "start", "n_tokens", "ids") == expected
-    assert by_id(read_token_files(spark, folder, "doc_id IN (2, 4)"), "ids") == {key: expected[key][2] for key in (2, 4)}
+    chosen = read_token_files(spark, folder, "doc_id IN (2, 4)")
+    assert by_id(chosen, "ids") == {key: expected[key][2] for key in (2, 4)}
 
     with pytest.raises(FileExistsError):
         write_token_files(odd_documents(spark), folder, tokenizer_file(WORD_TOKENIZER))
