@@ -12,6 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.functions.literals import (
+    MAX_NUMBER,
+    bound,
+    is_too_deep,
+    may_be_rounded,
+    respelled,
+    with_stand_ins,
+    without_stand_ins,
+)
+
 DOCUMENT = "document"
 
 
@@ -20,25 +30,56 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _parsed(json_text: Column | str, text: str, *marks: str) -> Column:
+    """An array of the value of `json_text`, the hash of the column `text`, and any `marks`."""
+    rest = "".join(f",{mark}" for mark in marks)
+    return F.try_parse_json(F.concat(F.lit("["), json_text, F.lit(","), F.xxhash64(text), F.lit(f"{rest}]")))
+
+
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Parse the column `text`, and add `is_json`: whether it holds exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first
-    element of an array, and is sound only if its own hash comes out as the second.
+    element of an array, and is sound only if its own hash comes out as the second. A long text that the parser
+    refuses is tried again without its oversized literals, and a third element then says so.
+    """
+    second_try = F.when(F.octet_length(text) > MAX_NUMBER, _parsed(with_stand_ins(text), text, "true"))
+    parsed = rows.select("*", evaluated_once(F.coalesce(_parsed(text, text), second_try)).alias(DOCUMENT))
+    return parsed.withColumn("is_json", F.try_variant_get(DOCUMENT, "$[1]", "bigint").eqNullSafe(F.xxhash64(text)))
+
+
+def parse_failure(text: str) -> Column:
+    """Why the column `text` has no document: "too_deep" for the parser, or "invalid_json"."""
+    return F.when(is_too_deep(text), "too_deep").otherwise("invalid_json")
+
+
+def _is_inexact(text: str) -> Column:
+    return F.try_variant_get(DOCUMENT, "$[2]", "boolean").isNotNull() | may_be_rounded(text)
+
+
+def printed_exactly(text: str, printer: Callable[[Column], Column]) -> Column:
+    """The JSON text that `printer` makes of the document of the column `text`, with every literal's true value."""
+    careful = without_stand_ins(bound(_parsed(with_stand_ins(text, for_rounded=True), text), printer), text)
+    return F.when(_is_inexact(text), careful).otherwise(printer(F.col(DOCUMENT)))
+
+
+def value_digest(text: str, *ignored: str) -> Column:
+    """A digest of the object in the column `text`, apart from its `ignored` keys, that no spelling changes.
+
+    Key order, white space, escapes and the form of a number do not count; list order, nulls and every digit do.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.select("*", evaluated_once(F.try_parse_json(sealed)).alias(DOCUMENT))
-    return parsed.withColumn("is_json", F.try_variant_get(DOCUMENT, "$[1]", "bigint").eqNullSafe(seal))
+    document = F.when(_is_inexact(text), _parsed(respelled(text), text)).otherwise(F.col(DOCUMENT))
+    fields = F.map_filter(value_at("", "map<string,variant>", document), lambda key, _: ~key.isin(list(ignored)))
+    return F.sha2(F.to_json(fields), 256)
 
 
 def _address(path: str) -> str:
     return f"$[0].{path}" if path else "$[0]"
 
 
-def value_at(path: str, data_type: str = "variant") -> Column:
+def value_at(path: str, data_type: str = "variant", document: Column | str = DOCUMENT) -> Column:
     """The value under a dotted path, "" for the root. Parts that do not fit `data_type` become null."""
-    return F.try_variant_get(DOCUMENT, _address(path), data_type)
+    return F.try_variant_get(document, _address(path), data_type)
 
 
 def text_in(value: Column | str, address: str = "$") -> Column:

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.functions.documents import evaluated_once, is_blank, is_object_at, text_at, value_at, with_document
+from knotwork.functions.documents import (
+    evaluated_once,
+    is_blank,
+    is_object_at,
+    parse_failure,
+    text_at,
+    value_at,
+    with_document,
+)
 from knotwork.scratch import store
 from knotwork.sources.tables import read_lines
 
@@ -21,15 +29,15 @@ def parse_entity_lines(lines: DataFrame) -> DataFrame:
     """Add `is_entity`, `rejection`, `id`, `type` and `route` to rows with a `line`.
 
     A JSON object is an entity, routed to "item", "property" or "dropped" by its type. Brackets and blank
-    lines are neither entities nor rejected. For the rest, `rejection` is "no_line", "invalid_json" or
-    "not_object". Fields mean nothing where `is_entity` is false, but `route` is null there.
+    lines are neither entities nor rejected. For the rest, `rejection` is "no_line", "invalid_json", "too_deep"
+    or "not_object". Fields mean nothing where `is_entity` is false, but `route` is null there.
     """
     elements = lines.select("*", evaluated_once(F.expr(_ELEMENT)).alias("element"))
     fields = {"is_entity": F.col("is_json") & is_object_at(""), "id": text_at("id"), "type": text_at("type")}
     rejection = (
         F.when(F.isnull("line"), "no_line")
         .when(F.expr("is_json AND NOT is_entity"), "not_object")
-        .when(~F.col("is_json") & ~is_blank("element"), "invalid_json")
+        .when(~F.col("is_json") & ~is_blank("element"), parse_failure("element"))
     )
     route = F.expr("CASE WHEN is_entity THEN if(type IN ('item', 'property'), type, 'dropped') END")
     return with_document(elements, "element").withColumns(fields).withColumns({"rejection": rejection, "route": route})

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.functions.documents import is_object_at, keys_at, members_of, object_of, object_type, value_at
+from knotwork.functions.documents import keys_at, members_of, object_of, object_type, printed_exactly, value_at
 from knotwork.functions.names import listed
 from knotwork.operators.entities import read_entities
 
@@ -35,26 +35,22 @@ def wanted_keys(section: str, languages: Languages) -> list[str]:
 
 def trimmed_sections(languages: Languages) -> Column:
     """JSON members: the entity's four sections with the wanted keys alone. A missing section becomes {}."""
-    parts = []
-    for section in SECTIONS:
-        kept = value_at(section, object_type(wanted_keys(section, languages)))
-        text = F.coalesce(F.to_json(kept, {"ignoreNullFields": "true"}), F.lit("{}"))
-        parts.append(F.concat(F.lit(f'"{section}":'), text))
-    return F.concat_ws(",", *parts)
 
+    def printed(section: str, document: Column) -> Column:
+        kept = value_at(section, object_type(wanted_keys(section, languages)), document)
+        return F.concat(F.lit(f'"{section}":'), F.coalesce(F.to_json(kept, {"ignoreNullFields": "true"}), F.lit("{}")))
+
+    return printed_exactly("element", lambda document: F.concat_ws(",", *(printed(s, document) for s in SECTIONS)))
 
-def other_fields(*left_out: str) -> Column:
-    """JSON members: all of the entity but its four sections and the keys `left_out`; null if that is nothing.
 
-    The claims are the bulk of an entity. They are copied from its text, which is far cheaper than printing them.
-    """
-    fields = value_at("", "map<string,variant>")
+def other_fields(*left_out: str) -> Column:
+    """JSON members: all of the entity but its four sections and the keys `left_out`; null if that is nothing."""
 
-    def printed(*skipped: str) -> Column:
-        return members_of(F.to_json(F.map_filter(fields, lambda key, _: ~key.isin(*SECTIONS, *left_out, *skipped))))
+    def printed(document: Column) -> Column:
+        fields = value_at("", "map<string,variant>", document)
+        return members_of(F.to_json(F.map_filter(fields, lambda key, _: ~key.isin(*SECTIONS, *left_out))))
 
-    claims = F.concat(F.lit('"claims":'), F.from_json("element", "claims string")["claims"])
-    return F.when(is_object_at("claims"), F.concat_ws(",", printed("claims"), claims)).otherwise(printed())
+    return printed_exactly("element", printed)
 
 
 def trimmed_record(languages: Languages = DEFAULT_LANGUAGES) -> Column:

@@ -9,6 +9,7 @@ from knotwork.functions.documents import (
     integer_at,
     is_blank,
     is_given,
+    parse_failure,
     text_at,
     text_in,
     value_at,
@@ -40,7 +41,7 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     """Add `wid`, `title`, `targets` and `rejection` to rows with a `line`.
 
     A blank line, or JSON that is no object, is a page without fields. `rejection` says why a line is no
-    page at all ("no_line", "invalid_json" or "bad_wid") and is null for the others.
+    page at all ("no_line", "invalid_json", "too_deep" or "bad_wid") and is null for the others.
     """
     targets = F.transform(link_list(), lambda link: F.coalesce(text_in(link["id"]), F.lit(NO_TARGET)))
     fields = {
@@ -50,7 +51,7 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     }
     rejection = (
         F.when(F.isnull("line"), "no_line")
-        .when(~F.col("is_json") & ~is_blank("line"), "invalid_json")
+        .when(~F.col("is_json") & ~is_blank("line"), parse_failure("line"))
         .when(F.isnull("wid"), "bad_wid")
     )
     return with_document(lines, "line").withColumns(fields).withColumn("rejection", rejection)
