@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.documents import evaluated_once
-from knotwork.scratch import store
+from knotwork.scratch import store, store_measured
 
 Keys = str | Sequence[str]
 
+SLICE_ROWS = 100
+
 
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -29,6 +31,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return rows.withColumn(key, fresh_key).join(table.withColumn(key, fresh_key), _names(on), how)
 
 
+def fan_out(table: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """An inner join to the stored `table`, in which one key may have very many rows.
+
+    Adaptive execution splits a join by the bytes that go in, not by the rows that come out. The rows of a wide
+    key are therefore dealt into slices, and each row that meets the key is copied to all of them.
+    """
+    wide, measured = store_measured(
+        table.groupBy(key).agg(F.expr(f"ceil(count(*) / {SLICE_ROWS}) AS n_slices")).where("n_slices > 1"),
+        n_wide=F.count("*"),
+    )
+    if not measured["n_wide"]:
+        return lambda rows: lookup(rows, table, key, "inner")
+
+    def sliced(rows: DataFrame, slices: str) -> DataFrame:
+        return lookup(rows, wide, key).fillna({"n_slices": 1}).withColumn("slice", F.expr(slices)).drop("n_slices")
+
+    dealt = sliced(table, f"pmod(xxhash64({', '.join(table.columns)}), n_slices)")
+    to_all = "explode(sequence(0L, n_slices - 1))"
+    return lambda rows: lookup(sliced(rows, to_all), dealt.hint("merge"), [key, "slice"], "inner").drop("slice")
+
+
 def last_per_key(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
     """The row with the highest `order` for each key, chosen within each partition before the shuffle."""
     others = [name for name in rows.columns if name not in _names(keys)]
