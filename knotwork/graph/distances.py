@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.graph.network import STEPS_PER_JOB, Network, Step
+from knotwork.graph.pointers import follow_pointers
 from knotwork.operators.keyed import lookup
 from knotwork.operators.links import PageGraph
+from knotwork.scratch import store
 
 # A vertex keeps what it has. All that reach it first do so in one step, and the lowest of them is noted.
 _BREADTH_FIRST = Step(
@@ -22,20 +22,63 @@ _BREADTH_FIRST = Step(
     lanes=["landmark"],
 )
 
+# Along shortcuts of different lengths a vertex can be reached again by a shorter way, and then sends again.
+_ARRIVAL = "if(stays, hops, hops + length)"
+_RELAX = Step(
+    sends="is_new",
+    merge=(
+        f"min({_ARRIVAL}) AS hops",
+        f"min(struct({_ARRIVAL}, if(stays, previous, via) AS previous)).previous AS previous",
+        f"NOT min({_ARRIVAL}) <=> min(if(stays, hops, NULL)) AS is_new",
+    ),
+)
+
+
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Lengthen each edge backwards for as long as there is just one way into it: `length` edges, the last from `via`.
+
+    No shortest way turns back along the edge it came by, so chains that are linked both ways count as unbranched
+    too. Pointer doubling takes a number of passes that grows with the logarithm of the longest chain.
+    """
+    entries = edges.groupBy("landmark", F.expr("dst AS src")).agg(
+        F.expr("min(src) AS low"), F.expr("max(src) AS high"), F.expr("count(*) AS n")
+    )
+    pointers = (
+        lookup(edges, entries.where("n <= 2"), ["src", "landmark"], "inner")
+        .withColumn("before", F.expr("array_except(array(low, high), array(dst))"))
+        .where("size(before) = 1")
+        .selectExpr("struct(landmark, src, dst) AS start", "struct(landmark, before[0] AS src, src AS dst) AS reached")
+    )
+    ways = follow_pointers(store(pointers)).select("start.*", "reached", "hops", "has_ended")
+    return (
+        edges.join(ways, ["landmark", "src", "dst"], "left")
+        .where("has_ended IS NOT FALSE")
+        .selectExpr("landmark", "coalesce(reached.src, src)", "dst", "src", "int(coalesce(hops, 0) + 1)")
+        .toDF("landmark", "src", "dst", "via", "length")
+    )
+
 
 def _search_remainder(edges: DataFrame, near: DataFrame) -> DataFrame:
-    """The vertices beyond those `near` each landmark, found over just the edges that lead to such a vertex."""
-    frontier = near.where("is_new")
-    open_landmarks = F.lit([row.landmark for row in frontier.select("landmark").distinct().collect()])
-    copies = edges.withColumn("landmark", F.explode(open_landmarks))
-    leading_on = lookup(copies, near.selectExpr("id AS dst", "landmark"), ["dst", "landmark"], "anti")
-    step, state = replace(_BREADTH_FIRST, lanes=()), frontier
-    with Network(leading_on, layers=["landmark"]) as network:
+    """The vertices beyond those `near` each landmark, found over just the edges that lead to such a vertex.
+
+    Each job moves only the frontier, and is held against what was found before when it ends.
+    """
+    found = near.where("is_new")
+    open_landmarks = F.lit([row.landmark for row in found.select("landmark").distinct().collect()])
+    copies = edges.withColumn("landmark", F.explode(open_landmarks.cast("array<bigint>")))
+    leading_on = store(lookup(copies, near.selectExpr("id AS dst", "landmark"), ["dst", "landmark"], "anti"))
+    with Network(_shortcuts(leading_on), layers=["landmark"]) as network:
         while True:
-            moved = network.advance(state, step, STEPS_PER_JOB)
-            state, measured = network.store_measured(moved, n_new=F.count_if("is_new"))
+            moved = network.advance(found.where("is_new"), _RELAX, STEPS_PER_JOB)
+            both = moved.unionByName(found.withColumn("is_new", F.lit(False)))
+            best = both.groupBy("id", "landmark").agg(
+                F.expr("min(hops) AS hops"),
+                F.expr("min(struct(hops, previous)).previous AS previous"),
+                F.expr("min(struct(hops, is_new)).is_new AS is_new"),
+            )
+            found, measured = network.store_measured(best, n_new=F.count_if("is_new"))
             if not measured["n_new"]:
-                return state.where(f"hops > {STEPS_PER_JOB}")
+                return found.where(f"hops > {STEPS_PER_JOB}")
 
 
 def landmark_distances(edges: DataFrame, n_landmarks: int = 3) -> DataFrame:

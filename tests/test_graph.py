@@ -1,5 +1,6 @@
 """Components, distances, neighbourhoods, the class hierarchy and redirects."""
 
+import math
 from collections import Counter
 from itertools import pairwise, permutations
 from random import Random
@@ -7,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from knotwork import scratch
 from knotwork.graph import cocitation, communities, components, distances, hierarchy, network, redirects, triangles
 from knotwork.session import small_table
 from tests.compare import assert_rows, rows_of
@@ -198,6 +200,15 @@ def test_distances_follow_a_long_ring_with_shortcuts(spark):
     assert_rows(distances.landmark_distances(edge_table(spark, edges)), distance_rows(edges))
 
 
+def test_distances_along_long_chains_take_few_jobs(spark):
+    one_way, both_ways = [*pairwise(range(1, 5001))], [*pairwise(range(5000, 8001))]
+    edges = [*one_way, *both_ways, *((b, a) for a, b in both_ways), (40, 900), (2000, 7000), (2500, 6500), (30, 9000)]
+    edges += [(fan, landmark) for fan in range(10_000, 10_005) for landmark in (1, 2, 8000)]
+    with patch.object(scratch, "new_folder", wraps=scratch.new_folder) as stored:
+        assert_rows(distances.landmark_distances(edge_table(spark, edges)), distance_rows(edges))
+    assert stored.call_count < 10 + math.log2(len(edges))
+
+
 def test_cliques_in_a_ring_are_found_as_communities(spark):
     edges = {(a, b) for a, b in permutations(range(48), 2) if a < b and a // 8 == b // 8}
     edges |= {(last, last + 1) for last in range(7, 47, 8)} | {(0, 47)}
