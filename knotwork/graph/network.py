@@ -107,6 +107,11 @@ class Network:
     def __exit__(self, *failure) -> None:
         self._lists.unpersist()
 
+    def leaving(self, state: DataFrame) -> Network:
+        """The network of just the edges that leave the vertices of `state`."""
+        sources = state.selectExpr("id AS src", *self.layers)
+        return Network(self.edges.join(sources, sources.columns, "semi"), self.layers)
+
     def store(self, state: DataFrame) -> DataFrame:
         """Run the steps behind `state`, and keep the outcome as an intermediate table."""
         return store(in_session(self._session, state), state.sparkSession)

@@ -10,12 +10,10 @@ Edges are rows of `src` and `dst`, and a repeated row counts each time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 from math import ceil, log
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +29,10 @@ DEFAULT_TOLERANCE = 0.01
 # An increment must beat the tolerance by this much, so that the order of a sum cannot decide a tie.
 MARGIN = 1e-12
 
-# The most that a remnant, the vertices that are still active, may hold: vertices, their edges, and those edges
-# as a share of all. The limits shift work between two ways of taking steps and never change the result.
-REMNANT_VERTICES = 15_000
-REMNANT_EDGES = 2_000_000
-REMNANT_SHARE = 0.5
+# A vertex counts as active while its last increments reach this share of the tolerance.
+ACTIVE_SHARE = 0.125
+# The loop turns to the edges of the active vertices alone once they are this share of the edges in use, or less.
+NARROWING_SHARE = 0.25
 
 _SHARE = f"{DAMPING}d / n_leaving"
 
@@ -51,36 +48,18 @@ def checked_tolerance(value: float) -> float:
     return float(value)
 
 
-def _advance_remnant(network: Network, remnant: DataFrame, tolerance: float, lanes: Sequence[str]) -> DataFrame:
-    """Take steps from a remnant's own edges, until it is quiet or a vertex outside it has something to send.
-
-    Weight circles among a few hubs and loops for many times as long as the rest of the graph needs to settle.
-    Those steps would each be a shuffle over the whole cluster, and here take one task per lane (Salihoglu and
-    Widom, "Optimizing graph algorithms on Pregel-like systems").
-    """
-    groups = [*network.layers, *lanes]
-
-    # Defined here, the function is shipped by value.
-    def take_steps(rows: pa.Table) -> pa.Table:
-        ids = pc.unique(rows["dst"])
-        src, dst = (pc.index_in(rows[end], ids).to_numpy() for end in ("id", "dst"))
-        share = rows["share"].to_numpy()
-        increment, total, last_step = np.zeros(len(ids)), np.zeros(len(ids)), np.zeros(len(ids), np.int32)
-        increment[src] = rows["increment"].to_numpy()
-        is_inside = np.bincount(src, minlength=len(ids)) > 0
-        step, recent = pc.max(rows["last_step"]).as_py(), np.abs(increment)
-        while (sends := np.abs(increment) - tolerance > MARGIN).any() and is_inside[sends].all():
-            step += 1
-            increment = np.bincount(dst, (increment * sends)[src] * share, len(ids))
-            total += increment
-            last_step[increment != 0] = step
-            recent = np.maximum(recent, np.abs(increment))
-        state = {"id": ids, "increment": increment, "total": total, "last_step": last_step, "recent": recent}
-        return pa.table(state | {name: pa.repeat(rows[name][0], len(ids)) for name in groups}).filter(recent > 0)
-
-    columns = [*groups, "id", "dst", "increment", "last_step", f"if(stays, 0, {_SHARE}) AS share"]
-    edges = network.messages(remnant, sends="true").selectExpr(*columns)
-    return edges.groupBy(*groups).applyInArrow(take_steps, remnant.schema.toNullable())
+def _passing_step(tolerance: float, lanes: Sequence[str]) -> Step:
+    """One step of the rule above. `is_inside` marks the rows that a job began with."""
+    sends = f"abs(increment) - double('{tolerance}') > {MARGIN}"
+    merge = (
+        f"sum(if(stays, 0, increment * ({_SHARE}))) AS increment",
+        f"sum(if(stays, total, increment * ({_SHARE}))) AS total",
+        f"sum(if(stays, sent + if({sends}, increment, 0), 0)) AS sent",
+        "max(if(stays, last_step, last_step + 1)) AS last_step",
+        "max(if(stays, abs(increment), 0)) AS recent",
+        "any(stays AND is_inside) AS is_inside",
+    )
+    return Step(sends, merge, lanes)
 
 
 def spread(
@@ -88,45 +67,44 @@ def spread(
 ) -> DataFrame:
     """Pass on the `increment`s of `start`, which may be negative, until those to be sent sum to `leftover`.
 
-    The result has each vertex's `total`, and in `last_step` the last step that brought it anything. Each job
-    begins with the active vertices alone, so that the state shrinks as the weights settle. Those are the ones
-    above half the tolerance, or whose `recent` increment was sent and may come back around a loop.
+    The result has each vertex's `total`, the part of it that was `sent`, and in `last_step` the last step that
+    brought it anything.
+
+    Weight circles among hubs and loops long after the rest of a graph has settled. Each job therefore begins
+    with the active vertices alone, and late jobs scan only the edges that leave them. Should a vertex outside
+    that region come to send, the job is repeated on all edges, so every vertex sends in its own step.
     """
-    threshold = f"double('{tolerance}')"
-    is_active = f"greatest(2 * abs(increment), recent) > {threshold}"
-    step = Step(
-        sends=f"abs(increment) - {threshold} > {MARGIN}",
-        merge=(
-            f"sum(if(stays, 0, increment * ({_SHARE}))) AS increment",
-            f"sum(if(stays, total, increment * ({_SHARE}))) AS total",
-            "max(if(stays, last_step, last_step + 1)) AS last_step",
-            "max(if(stays, abs(increment), 0)) AS recent",
-        ),
-        lanes=lanes,
-    )
+    step = _passing_step(tolerance, lanes)
+    is_active = f"greatest(abs(increment), recent) > double('{ACTIVE_SHARE * tolerance}')"
     measures = {
         "unsent": F.expr(f"coalesce(sum(if({step.sends} AND n_leaving > 0, abs(increment), 0)), 0)"),
-        "n_active": F.expr(f"count_if({is_active})"),
         "n_active_edges": F.expr(f"sum(if({is_active}, n_leaving, 0))"),
+        "n_woken": F.expr(f"count_if(NOT is_inside AND (sent != 0 OR {step.sends}))"),
     }
-    parts, remnant_edges = [], min(REMNANT_EDGES, REMNANT_SHARE * network.n_edges)
-    moved = network.advance(start.selectExpr("*", "increment AS total", "0 AS last_step"), step, STEPS_PER_JOB)
-    while True:
-        part, measured = network.store_measured(network.with_out_degree(moved), **measures)
-        parts.append(part)
-        if measured["unsent"] <= leftover:
-            break
-        active = part.where(is_active).selectExpr("* EXCEPT (total, n_leaving)", "0d AS total")
-        if measured["n_active"] <= REMNANT_VERTICES and measured["n_active_edges"] <= remnant_edges:
-            moved = _advance_remnant(network, active, tolerance, lanes)
-        else:
+    parts, region, n_steps = [], network, STEPS_PER_JOB
+    state = start.selectExpr("*", "increment AS total", "0 AS last_step")
+    with ExitStack() as narrowed:
+        while True:
+            moved = region.advance(state.withColumns({"sent": F.lit(0.0), "is_inside": F.lit(True)}), step, n_steps)
+            part, measured = region.store_measured(region.with_out_degree(moved), **measures)
+            if region is not network and measured["n_woken"]:
+                region = network
+                continue
+            parts.append(part)
+            if measured["unsent"] <= leftover:
+                break
+            carried = is_active if region is network else "is_inside"
+            if measured["n_active_edges"] <= NARROWING_SHARE * region.n_edges:
+                narrowed.close()
+                region, carried = narrowed.enter_context(network.leaving(part.where(is_active))), is_active
+            state = part.where(carried).drop("n_leaving").withColumn("total", F.lit(0.0))
             most_needed = log(max(tolerance, leftover, MARGIN) / measured["unsent"], DAMPING)
-            moved = network.advance(active, step, min(STEPS_PER_JOB, max(1, ceil(most_needed))))
-    sums = F.expr("sum(total) AS total"), F.expr("max(last_step) AS last_step")
+            n_steps = min(STEPS_PER_JOB, max(1, ceil(most_needed)))
+    sums = F.expr("sum(total) AS total"), F.expr("sum(sent) AS sent"), F.expr("max(last_step) AS last_step")
     return reduce(DataFrame.unionByName, parts).groupBy("id", *network.layers, *lanes).agg(*sums)
 
 
-def _with_mean_one(totals: DataFrame) -> DataFrame:
+def with_mean_one(totals: DataFrame) -> DataFrame:
     """Store the rows, and add `weight`: their `total`, scaled so that the weights average 1."""
     table, measured = store_measured(totals, mean=F.avg("total"))
     return table.withColumn("weight", F.col("total") / F.lit(measured["mean"]).cast("double"))
@@ -137,14 +115,14 @@ def _started(vertices: DataFrame) -> DataFrame:
 
 
 def pagerank_by_tolerance(edges: DataFrame, tolerances: Iterable[float]) -> dict[float, DataFrame]:
-    """Per tolerance: `id`, `weight`, the unscaled `total` and `last_step`. The edges are prepared once for all."""
+    """Per tolerance: the result of `spread` with each `weight`. The edges are prepared once for all."""
     tolerances = sorted({checked_tolerance(value) for value in tolerances})
 
     def weigh(network: Network, tolerance: float) -> DataFrame:
         start = _started(network.vertices)
         if tolerance >= FIRST_INCREMENT:
-            return _with_mean_one(start.selectExpr("id", "increment AS total", "0 AS last_step"))
-        return _with_mean_one(spread(network, start, tolerance))
+            return with_mean_one(start.selectExpr("id", "increment AS total", "0d AS sent", "0 AS last_step"))
+        return with_mean_one(spread(network, start, tolerance))
 
     with Network(edges) as network:
         weights = side_by_side(edges.sparkSession, *(partial(weigh, network, value) for value in tolerances))
@@ -152,21 +130,29 @@ def pagerank_by_tolerance(edges: DataFrame, tolerances: Iterable[float]) -> dict
 
 
 def first_totals(edges: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    """`pagerank` with the unscaled `total`, from which `refined_totals` can go on."""
+    """`pagerank` with the unscaled `total`, from which `refined_totals` can go on, and the part that was `sent`."""
     return pagerank_by_tolerance(edges, [tolerance])[tolerance].drop("last_step")
 
 
 def pagerank(edges: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """`id` and `weight` of every end of the edges. The weights average 1."""
-    return first_totals(edges, tolerance).drop("total")
+    return first_totals(edges, tolerance).select("id", "weight")
+
+
+def allowed_unsent(mass: float, max_error: float) -> float:
+    """The unsent increments with which totals that sum to `mass` still give weights within `max_error` on average.
+
+    Increments of size u in all would move the totals by at most u * 0.85 / 0.15, and scaling the totals at
+    most doubles their relative error.
+    """
+    return max_error / 2 * mass * (1 - DAMPING) / DAMPING
 
 
 def refined_totals(edges: DataFrame, earlier: DataFrame, max_error: float) -> DataFrame:
-    """Correct the totals of an earlier graph until the weights are, on average, within `max_error` of the limit.
+    """Correct the `total`s of an earlier graph until their weights are, on average, within `max_error` of the limit.
 
     The first increments are what each total lacks, or has too much, under the new edges; earlier errors so
-    never add up. Unsent increments of size u in all would still move the totals by at most u * 0.85 / 0.15,
-    and scaling the totals at most doubles their relative error.
+    never add up.
     """
     gap = f"{FIRST_INCREMENT}d + sum(if(stays, -total, total * {_SHARE})) AS increment"
     check = Step(sends="total != 0", merge=(gap, "sum(if(stays, total, 0)) AS total"))
@@ -175,10 +161,9 @@ def refined_totals(edges: DataFrame, earlier: DataFrame, max_error: float) -> Da
         least_mass = F.expr(f"sum(total + if(increment < 0, increment / {1 - DAMPING}, increment))")
         checked, measured = network.store_measured(network.advance(guess, check, 1), n=F.count("*"), mass=least_mass)
         mass = max(measured["mass"] or 0, FIRST_INCREMENT * measured["n"])
-        leftover = max_error / 2 * mass * (1 - DAMPING) / DAMPING
-        corrections = spread(network, checked.drop("total"), tolerance=0.0, leftover=leftover)
-        parts = checked.select("id", "total").union(corrections.select("id", "total"))
-        return _with_mean_one(parts.groupBy("id").agg(F.expr(f"greatest(sum(total), {FIRST_INCREMENT}d) AS total")))
+        corrections = spread(network, checked.drop("total"), tolerance=0.0, leftover=allowed_unsent(mass, max_error))
+    parts = checked.select("id", "total").union(corrections.select("id", "total"))
+    return parts.groupBy("id").agg(F.expr("sum(total) AS total"))
 
 
 def pagerank_by_graph(edges: DataFrame, graph: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:

@@ -6,13 +6,16 @@ whenever it arrives. An edit that cannot be used has a `problem`, and keeps its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.incremental.table import KeyedTable
 from knotwork.operators.entities import parse_entities, parse_entity_lines
-from knotwork.operators.keyed import last_per_key
+from knotwork.operators.keyed import last_per_key, lookup
 from knotwork.operators.pages import parse_page_lines
+from knotwork.scratch import store
 from knotwork.sinks.folders import append_records, as_records
 
 _FROM_DUMP = ("bigint(NULL) AS rev_id", "timestamp(NULL) AS edited_at", "false AS deleted")
@@ -20,9 +23,14 @@ _UNUSABLE_LINE = "if(problem IS NULL, NULL, line) AS unusable_line"
 
 
 def starting_entities(lines: DataFrame, *fields: Column) -> DataFrame:
-    """`id` and `fields` from the last dump line of each id, whatever its type."""
-    named = parse_entities(lines).where("id IS NOT NULL").select("id", "line_no", *fields)
-    return last_per_key(named, "id", "line_no").selectExpr("* EXCEPT (line_no)", *_FROM_DUMP)
+    """`id` and `fields` from the last dump line of each id, whatever its type.
+
+    The superseded lines are found from ids and line numbers alone. While they are few, no entity is shuffled.
+    """
+    named = store(parse_entities(lines).where("id IS NOT NULL").select("id", "line_no", *fields))
+    repeated = named.groupBy("id").agg(F.expr("max(line_no) AS last"), F.expr("count(*) AS n")).where("n > 1")
+    superseded = store(lookup(named, repeated, "id", "inner").where("line_no < last").select("line_no"))
+    return named.join(superseded, "line_no", "anti").selectExpr("* EXCEPT (line_no)", *_FROM_DUMP)
 
 
 def entity_revisions(edits: DataFrame, *fields: Column) -> DataFrame:
@@ -75,13 +83,14 @@ def living_pages(versions: DataFrame) -> DataFrame:
     return versions.where("NOT deleted").selectExpr("wid", "title", "targets", "struct(rev_id, line_no) AS line_no")
 
 
-def newer_than_stored(table: KeyedTable, batch: int, revisions: DataFrame) -> DataFrame:
-    """The best usable version of each key, if it beats what the table held before this batch."""
+def newer_than_stored(table: KeyedTable, batch: int, revisions: DataFrame, lasting: Sequence[str] = ()) -> DataFrame:
+    """The best usable version of each key if it beats the stored one, whose `lasting` columns it inherits."""
     winners = last_per_key(usable(revisions), table.keys, "rev_id")
     if not table.exists(before=batch):
         return winners
     stored = table.read(before=batch, matching=revisions.select(*table.keys))
-    known = stored.groupBy(*table.keys).agg(F.expr("max(rev_id) AS stored_rev_id"))
+    inherited = [F.max(name).alias(name) for name in lasting]
+    known = stored.groupBy(*table.keys).agg(F.expr("max(rev_id) AS stored_rev_id"), *inherited)
     newer = winners.join(known, table.keys, "left").where("stored_rev_id IS NULL OR rev_id > stored_rev_id")
     return newer.drop("stored_rev_id")
 

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.functions.documents import value_digest, with_document
 from knotwork.incremental.revisions import (
     entity_revisions,
     newer_than_stored,
@@ -35,6 +36,8 @@ class Snapshot(ABC):
     """
 
     key: str
+    # Columns that keep what the dump gave them through all edits.
+    lasting: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/table", [self.key])
@@ -49,6 +52,10 @@ class Snapshot(ABC):
     def versions_of_edits(self, edits: DataFrame) -> DataFrame:
         """One row per edit, as `merge` takes them."""
 
+    @abstractmethod
+    def with_digest(self, versions: DataFrame) -> DataFrame:
+        """Add a `digest` that two versions share if their contents are equal."""
+
     def load(self, lines: DataFrame) -> None:
         """Start the table from a dump, unless it has been started."""
         if not self.table.has(DUMP_BATCH):
@@ -56,8 +63,8 @@ class Snapshot(ABC):
 
     def merge(self, batch: int, revisions: DataFrame) -> None:
         """Apply stored `versions_of_edits`. Repeating a batch, under any number, changes nothing."""
-        columns = self.table.read(before=DUMP_BATCH + 1).limit(0)
-        changes = columns.unionByName(newer_than_stored(self.table, batch, revisions), allowMissingColumns=True)
+        newer = newer_than_stored(self.table, batch, revisions, self.lasting)
+        changes = self.table.read().limit(0).unionByName(newer, allowMissingColumns=True)
         side_by_side(
             self._spark,
             lambda: self.table.commit(batch, changes),
@@ -87,18 +94,25 @@ class EntitySnapshot(Snapshot):
     def versions_of_edits(self, edits: DataFrame) -> DataFrame:
         return entity_revisions(edits, *self._fields())
 
+    def with_digest(self, versions: DataFrame) -> DataFrame:
+        return with_document(versions, "entity").withColumn("digest", value_digest("entity"))
+
 
 class PageSnapshot(Snapshot):
-    """Pages by `wid`, with their title and link targets."""
+    """Pages by `wid`, with their title and link targets, and the title that the dump gave them."""
 
     key = "wid"
+    lasting = ("dump_title",)
 
     def versions_of_dump(self, lines: DataFrame) -> DataFrame:
-        return starting_pages(parse_pages(lines))
+        return starting_pages(parse_pages(lines)).withColumn("dump_title", F.col("title"))
 
     def versions_of_edits(self, edits: DataFrame) -> DataFrame:
         return page_revisions(edits)
 
+    def with_digest(self, versions: DataFrame) -> DataFrame:
+        return versions.withColumn("digest", F.expr("sha2(to_json(struct(title, sort_array(targets))), 256)"))
+
 
 def entity_snapshot_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The table of current entities after the edit feed has been merged into the dump."""
@@ -115,6 +129,5 @@ def page_snapshot_upsert(spark: SparkSession, data_dir: str, folder: str | None
     snapshot = PageSnapshot(spark, folder or new_folder(spark, "pages"))
     snapshot.load(read_lines(spark, data_dir, "page_dump"))
     snapshot.catch_up(read_lines(spark, data_dir, "page_edits"))
-    first_titles = snapshot.table.read(before=DUMP_BATCH + 1).selectExpr("wid", "title AS dump_title")
-    pages = snapshot.table.read().join(first_titles, "wid", "left")
+    pages = snapshot.table.read()
     return pages.selectExpr("wid", "rev_id", "deleted", "title", "bigint(array_size(targets)) AS n_links", "dump_title")

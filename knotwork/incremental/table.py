@@ -2,88 +2,131 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from knotwork.files import Files
 from knotwork.operators.keyed import lookup
+from knotwork.scratch import store
 
 # A batch that would make more folders than this is written together with the rest of the table.
 MAX_LAYERS = 16
 
+# A layer is cut into as many buckets as keep each below this size: a power of two, up to `MAX_BUCKETS`.
+BUCKET_BYTES = 64 << 20
+MAX_BUCKETS = 1 << 18
+
+
+@dataclass(frozen=True)
+class _Layer:
+    path: str
+    schema: StructType
+    n_buckets: int
+
 
 class KeyedTable:
     """Each batch is one new folder, whose rows replace all earlier rows with the same key.
 
-    A batch so costs its own size to write, not the table's. Its folder appears whole or not at all, and a
-    batch number that is already there is skipped, which makes a job that repeats a batch safe. Batches come
-    from one writer in rising order. Folders before the newest "-all" folder are no longer read; they are
-    left to the owner's retention rules.
+    A batch so costs its own size to write, not the table's. Within a folder the rows lie in hash buckets of
+    `cluster`, an SQL expression of the keys that is the first key by default. A read for some keys opens only
+    their buckets; clustering by a span of time or of revisions keeps the keys of one batch in few of them.
+
+    A folder appears whole or not at all, and a batch number that is already there is skipped, which makes a
+    job that repeats a batch safe. Batches come from one writer in rising order. Once the batch of the newest
+    "-all" folder is finished, the folders before it are no longer read, and are left to the owner to remove.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], cluster: str | None = None):
         self.folder = folder
         self.keys = list(keys)
+        self._cluster = cluster or self.keys[0]
         self._spark = spark
         self._files = Files(spark)
-        self._schema = None
 
-    def _layers(self, before: int | None = None) -> dict[int, str]:
+    def _paths(self, before: int | None = None) -> dict[int, str]:
         """The folders that make up the table, by batch number, oldest first."""
-        layers = {}
+        paths = {}
         for name in self._files.names(self.folder):
             number, _, kind = name.partition("-")
             if before is None or int(number) < before:
-                layers = ({} if kind == "all" else layers) | {int(number): f"{self.folder}/{name}"}
-        return layers
+                paths = ({} if kind == "all" else paths) | {int(number): f"{self.folder}/{name}"}
+        return paths
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any batch lower than `before`, has been committed."""
-        return bool(self._layers(before))
+        return bool(self._paths(before))
 
     def next_batch(self) -> int:
-        return max(self._layers(), default=-1) + 1
+        return max(self._paths(), default=-1) + 1
 
     def has(self, batch: int) -> bool:
         return batch < self.next_batch()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows now or just before a batch; with `matching`, those that agree with it on some key columns."""
-        layers = {number: self._open(path) for number, path in self._layers(before).items()}
-        if not layers:
+        """The rows now or just before a batch. `matching` picks rows by some keys, among them those of `cluster`."""
+        if not (paths := self._paths(before)):
             raise FileNotFoundError(f"{self.folder} holds no batch yet")
-        return self._resolve(layers, matching).drop("_removed")
+        return self._resolve(self._open(paths, matching), matching).drop("_removed")
 
     def commit(self, batch: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Replace the rows of each key in `rows`, and delete those of the keys in `removed`."""
+        """Replace the rows of each key in `rows`, and delete those of the other keys in `removed`."""
         if self.has(batch):
             return
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = changes.unionByName(removed.selectExpr(*self.keys, "true AS _removed"), allowMissingColumns=True)
-        layers = self._layers()
-        if len(layers) < MAX_LAYERS:
+        paths = self._paths()
+        if len(paths) < MAX_LAYERS:
             self._write(batch, changes, "changes")
         else:
-            earlier = {number: self._open(path) for number, path in layers.items()}
-            self._write(batch, self._resolve(earlier | {batch: changes}), "all")
+            self._write(batch, self._resolve(self._open(paths) | {batch: changes}), "all")
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         if not self.has(batch):
             self._write(batch, rows.withColumn("_removed", F.lit(False)), "all")
 
-    def _write(self, batch: int, rows: DataFrame, kind: str) -> None:
-        with self._files.creating(f"{self.folder}/{batch:012}-{kind}") as draft:
-            rows.write.parquet(draft)
-        self._schema = self._schema or rows.schema
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.expr(f"pmod(xxhash64({self._cluster}), {n_buckets})")
 
-    def _open(self, path: str) -> DataFrame:
-        self._schema = self._schema or self._spark.read.parquet(path).schema
-        return self._spark.read.schema(self._schema).parquet(path)
+    def _write(self, batch: int, rows: DataFrame, kind: str) -> None:
+        """The rows are written as they come, which measures them, and dealt out only if they exceed one bucket."""
+        with (
+            self._files.creating(f"{self.folder}/{batch:012}-{kind}") as draft,
+            self._files.temporary_folder(draft, "undealt") as undealt,
+        ):
+            rows.write.parquet(undealt)
+            n_buckets = min(1 << (self._files.size(undealt) // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+            if n_buckets == 1:
+                self._files.move(undealt, f"{draft}/bucket=0")
+            else:
+                written = self._spark.read.schema(rows.schema).parquet(undealt)
+                dealt = written.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+                dealt.sortWithinPartitions("bucket", *self.keys).write.parquet(draft, "append", partitionBy="bucket")
+            layout = {"schema": rows.schema.jsonValue(), "n_buckets": n_buckets}
+            self._files.write_text(f"{draft}/_layout", json.dumps(layout))
+
+    def _describe(self, path: str) -> _Layer:
+        layout = json.loads(self._files.read_text(f"{path}/_layout"))
+        return _Layer(path, StructType.fromJson(layout["schema"]), layout["n_buckets"])
+
+    def _open(self, paths: dict[int, str], matching: DataFrame | None = None) -> dict[int, DataFrame]:
+        """Each layer's rows, from only the buckets that can hold those of `matching`."""
+        layers = {number: self._describe(path) for number, path in paths.items()}
+        wanted = range(finest := max(layer.n_buckets for layer in layers.values()))
+        if matching is not None and finest > 1:
+            wanted = matching.select(self._bucket(finest)).distinct().toArrow()[0].to_pylist()
+        opened = {}
+        for number, layer in layers.items():
+            names = {f"bucket={bucket % layer.n_buckets}" for bucket in wanted} & set(self._files.names(layer.path))
+            opened[number] = self._spark.read.schema(layer.schema).parquet(*(f"{layer.path}/{name}" for name in names))
+        return opened
 
     def _resolve(self, layers: dict[int, DataFrame], matching: DataFrame | None = None) -> DataFrame:
         base, *later = (rows.withColumn("_batch", F.lit(number)) for number, rows in layers.items())
@@ -95,3 +138,21 @@ class KeyedTable:
             newest = reduce(DataFrame.unionByName, later).groupBy(*self.keys).agg(F.expr("max(_batch) AS _newest"))
             rows = lookup(rows, newest, self.keys).where("_newest IS NULL OR _batch = _newest")
         return rows.where("NOT _removed").select(*base.columns).drop("_batch")
+
+
+def first_arrivals(seen: KeyedTable, batch: int, rows: DataFrame) -> DataFrame:
+    """One row for each key of `seen` that no earlier batch has brought, stored. The keys are noted in `seen`."""
+    fresh = rows.dropDuplicates(seen.keys)
+    if seen.exists(before=batch):
+        fresh = fresh.join(seen.read(before=batch, matching=rows.select(*seen.keys)), seen.keys, "anti")
+    fresh = store(fresh)
+    seen.commit(batch, fresh.select(*seen.keys))
+    return fresh
+
+
+def add_to_totals(table: KeyedTable, batch: int, amounts: DataFrame) -> None:
+    """Add each column of `amounts` that is no key to the stored total of its key."""
+    if table.exists(before=batch):
+        amounts = amounts.unionByName(table.read(before=batch, matching=amounts.select(*table.keys)))
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in table.keys]
+    table.commit(batch, amounts.groupBy(*table.keys).agg(*sums))

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from knotwork.files import Files
 from knotwork.session import configure
 
 DUMPS = ("page_dump", "entity_dump")
+LATER_DUMPS = ("page_dump_later", "entity_dump_later")
 
 _EDIT = "rev_id bigint, edited_at timestamp, sent_at timestamp"
 SCHEMAS = {
     "page_dump": "line_no bigint, line string",
     "entity_dump": "line_no bigint, line string",
+    "page_dump_later": "line_no bigint, line string",
+    "entity_dump_later": "line_no bigint, line string",
     "page_edits": f"{_EDIT}, op string, editor string, line string",
     "entity_edits": f"{_EDIT}, entity_id string, op string, editor string, line string",
     "build_profiles": "profile string, languages string, tolerance double",
 }
 
-# Compressed JSON of this size is much work to parse, yet may lie in a single row group.
-SMALL_TABLE_BYTES = 128 << 20
+# A session setting for archives with fewer row groups than there are cores. Unset, lines are parsed where they lie.
+PARSE_PARTITIONS = "spark.knotwork.parsePartitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,15 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Files(spark).size(table_path(data_dir, name)) <= SMALL_TABLE_BYTES
-
-
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose lines are about to be parsed. Only a small one is shuffled, to reach all cores."""
-    table = read_table(spark, data_dir, name)
-    if not is_small(spark, data_dir, name):
-        return table
+    """A table whose lines are about to be parsed, dealt over `PARSE_PARTITIONS` if the session sets that."""
+    table, n_partitions = read_table(spark, data_dir, name), int(spark.conf.get(PARSE_PARTITIONS, "0"))
     # Dealing rows out in turn needs a sort first, which a unique key spares.
-    unique_key = ["line_no"] if name in DUMPS else []
-    return table.repartition(spark.sparkContext.defaultParallelism, *unique_key)
+    unique_key = ["line_no"] if "line_no" in table.columns else []
+    return table.repartition(n_partitions, *unique_key) if n_partitions else table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from knotwork.incremental.revisions import entity_revisions
-from knotwork.incremental.table import KeyedTable
+from knotwork.incremental.table import KeyedTable, add_to_totals, first_arrivals
 from knotwork.scratch import new_folder
 from knotwork.streaming.job import StreamJob
 
@@ -16,39 +16,33 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 # The longest pause within a burst.
 BURST_GAP = "30 minutes"
 
-_COUNTS = ("n_edits", "n_deletes", "n_unusable", "n_late")
-
 
 class HourlyActivity(StreamJob):
     """Edits, distinct entities, deletes, unusable and late edits per hour of `edited_at`.
 
-    Streams cannot count distinct values, so the stream counts per hour and entity. Every hour that a batch
-    touches, however old, is then added up again from those stored counts.
+    A batch adds to every hour that it touches, however old. An entity counts when an hour first sees it.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.entity_hours = KeyedTable(spark, f"{folder}/entity-hours", ["hour_start", "id"])
         self.hours = KeyedTable(spark, f"{folder}/hours", ["hour_start"])
 
     def transform(self, edits: DataFrame) -> DataFrame:
-        return (
-            entity_revisions(edits, F.expr(f"sent_at > edited_at + {LATE_AFTER} AS is_late"))
-            .drop("unusable_line")
-            .dropDuplicates(["rev_id"])
-            .groupBy(F.window("edited_at", "1 hour"), "id")
-            .agg(F.count("*"), F.count_if("deleted"), F.count("problem"), F.count_if("is_late"))
-            .toDF("hour", "id", *_COUNTS)
-            .selectExpr("hour.start AS hour_start", "id", *_COUNTS)
-        )
+        revisions = entity_revisions(edits, F.expr(f"sent_at > edited_at + {LATE_AFTER} AS is_late"))
+        return revisions.withColumn("hour_start", F.window("edited_at", "1 hour")["start"]).drop("unusable_line")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.entity_hours.commit(batch, rows)
-        touched = self.entity_hours.read(before=batch + 1, matching=rows.select("hour_start"))
-        sums = [F.sum(name).alias(name) for name in _COUNTS]
-        self.hours.commit(batch, touched.groupBy("hour_start").agg(F.expr("count(*) AS n_entities"), *sums))
+        edits = self.new_revisions(rows, batch)
+        counts = edits.groupBy("hour_start").agg(
+            F.expr("count(*) AS n_edits"),
+            F.expr("count_if(deleted) AS n_deletes"),
+            F.expr("count(problem) AS n_unusable"),
+            F.expr("count_if(is_late) AS n_late"),
+        )
+        newcomers = first_arrivals(self.entity_hours, batch, edits.select("hour_start", "id"))
+        entities = newcomers.groupBy("hour_start").agg(F.expr("count(*) AS n_entities"))
+        add_to_totals(self.hours, batch, counts.join(entities, "hour_start", "left").fillna(0))
 
     def result(self) -> DataFrame:
         return self.hours.read().select("hour_start", "n_edits", "n_entities", "n_deletes", "n_unusable", "n_late")
@@ -85,11 +79,11 @@ class EditBursts(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/table", ["entity_id"])
 
     def transform(self, edits: DataFrame) -> DataFrame:
-        span = ("edited_at AS started_at", "edited_at AS ended_at", "1L AS n_edits")
-        spans = edits.selectExpr("entity_id", *span, "rev_id AS last_rev_id", "op AS last_op")
-        return spans.dropDuplicates(["last_rev_id"])
+        return edits.select("rev_id", "entity_id", "edited_at", "op")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        span = ("edited_at AS started_at", "edited_at AS ended_at", "1L AS n_edits")
+        rows = self.new_revisions(rows, batch).selectExpr("entity_id", *span, "rev_id AS last_rev_id", "op AS last_op")
         if self.table.exists(before=batch):
             rows = rows.unionByName(self.table.read(before=batch, matching=rows.select("entity_id")))
         self.table.commit(batch, join_spans(rows))
@@ -98,11 +92,11 @@ class EditBursts(StreamJob):
         return self.table.read()
 
 
-def stream_edit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The entity feed by hour: its volume, reach, unusable rows and lateness."""
-    return HourlyActivity(spark, new_folder(spark, "hours")).replay(data_dir)
+    return HourlyActivity(spark, folder or new_folder(spark, "hours")).replay(data_dir)
 
 
-def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_bursts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each burst of edits to an entity as one update, so that only its last revision needs publishing."""
-    return EditBursts(spark, new_folder(spark, "bursts")).replay(data_dir)
+    return EditBursts(spark, folder or new_folder(spark, "bursts")).replay(data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from knotwork.files import Files
 from knotwork.functions.documents import json_object, members_of, object_of, text_at, value_at, with_document
+from knotwork.incremental.table import KeyedTable
 from knotwork.operators.claims import facts, relationships
 from knotwork.operators.entities import label, parse_entities, parse_entity_lines, title_key
 from knotwork.operators.keyed import lookup
@@ -18,7 +19,7 @@ from knotwork.operators.weights import weighted_titles
 from knotwork.plans.manifest import PUBLISHED
 from knotwork.plans.outputs import record_fields
 from knotwork.plans.records import PAGE_FIELDS
-from knotwork.scratch import new_folder, store
+from knotwork.scratch import new_folder
 from knotwork.session import side_by_side
 from knotwork.sinks.folders import append_records, as_records, read_records
 from knotwork.sinks.topics import NO_BROKERS, Topics
@@ -84,7 +85,7 @@ class WeightedItemEdits(StreamExport):
     item has under the same keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, titles: DataFrame, **options):
+    def __init__(self, spark: SparkSession, folder: str, titles: KeyedTable, **options):
         super().__init__(spark, folder, **options)
         self.titles = titles
 
@@ -92,11 +93,13 @@ class WeightedItemEdits(StreamExport):
         items = parse_entities(edits.where("op != 'delete'")).withColumn("title", title_key())
         texts = {"sections": trimmed_sections(self.languages), "others": other_fields(*EDIT_FIELDS, *PAGE_FIELDS)}
         named = items.where("route = 'item' AND title != ''").withColumns(texts)
-        return named.select(*EDIT_FIELDS, "title", *texts).dropDuplicates(["rev_id"])
+        return named.select(*EDIT_FIELDS, "title", *texts)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         record = object_of(members_of(json_object(*EDIT_FIELDS, *PAGE_FIELDS)), "sections", "others")
-        self.emit("items", lookup(rows, self.titles, "title", "inner").select(record.alias("record")), batch)
+        edits = self.new_revisions(rows, batch)
+        titles = self.titles.read(matching=edits.select("title"))
+        self.emit("items", lookup(edits, titles, "title", "inner").select(record.alias("record")), batch)
 
     def result(self) -> DataFrame:
         return with_document(self.written("items"), "record").select(
@@ -110,13 +113,32 @@ class WeightedItemEdits(StreamExport):
         )
 
 
-def stream_dump_routing(spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS) -> DataFrame:
+def title_table(pages: PageGraph) -> KeyedTable:
+    """The weighted titles as an intermediate table in which a batch can look up its own."""
+    spark = pages.pages.sparkSession
+    table = KeyedTable(spark, new_folder(spark, "titles"), ["title"])
+    table.replace(0, weighted_titles(pages))
+    return table
+
+
+def stream_dump_routing(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Topics = NO_BROKERS,
+    folder: str | None = None,
+    languages: Languages = DEFAULT_LANGUAGES,
+) -> DataFrame:
     """Route entity dump files to properties and relationships as they arrive; one row per written record."""
-    return DumpRouting(spark, new_folder(spark, "routing"), topics=topics).replay(data_dir)
+    return DumpRouting(spark, folder or new_folder(spark, "routing"), languages, topics).replay(data_dir)
 
 
-def stream_weighted_items(spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS) -> DataFrame:
+def stream_weighted_items(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Topics = NO_BROKERS,
+    folder: str | None = None,
+    languages: Languages = DEFAULT_LANGUAGES,
+) -> DataFrame:
     """Emit each item edit once, trimmed and with the page weight from the dump; one row per written record."""
-    titles = store(weighted_titles(PageGraph.read(spark, data_dir)))
-    job = WeightedItemEdits(spark, new_folder(spark, "item-edits"), titles, topics=topics)
-    return job.replay(data_dir)
+    folder, titles = folder or new_folder(spark, "item-edits"), title_table(PageGraph.read(spark, data_dir))
+    return WeightedItemEdits(spark, folder, titles, languages=languages, topics=topics).replay(data_dir)

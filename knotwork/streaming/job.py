@@ -8,31 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from knotwork.incremental.table import KeyedTable, first_arrivals
 from knotwork.scratch import scratch_scope, store
-from knotwork.session import overridden, side_by_side
+from knotwork.session import side_by_side
 from knotwork.sources.feeds import DEFAULT_BATCHES, Replay
-from knotwork.sources.tables import is_small
-
-# No watermark ever clears the state, so it is kept on disk, and a batch uploads only its own changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 class StreamJob(ABC):
     """A streaming query that keeps its outputs and its checkpoint below `folder`.
 
     After a stop, Spark hands over the unfinished batch again under the same number. `apply` therefore reads
-    stored tables as they were before the batch, and writes each output once per number. No job sets a
-    watermark, since edits may come days late and none may be dropped.
+    stored tables as they were before the batch, and writes each output once per number.
+
+    Edits may come days late and none may be dropped, so no watermark could ever clear a state store. The streams
+    therefore have none: all they remember lies in tables, of which a batch reads only the buckets it touches.
     """
 
     # The dumps or feeds that `transform` takes, in order.
     inputs: tuple[str, ...] = ("entity_edits",)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -50,6 +43,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the outputs hold once at least one batch has been applied."""
 
+    def new_revisions(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The rows whose `rev_id` comes for the first time. Revisions arrive nearly in order, and cluster by it."""
+        return first_arrivals(KeyedTable(self.spark, f"{self.folder}/seen", ["rev_id"], "rev_id >> 20"), batch, rows)
+
     def _take(self, rows: DataFrame, batch_id: int) -> None:
         # Storing runs the stream's operators exactly once, and returns to the session with adaptive joins.
         with scratch_scope(self.spark):
@@ -57,24 +54,19 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query. `trigger` is as for a stream writer, such as `availableNow=True`."""
-        return self._start(self.transform(*streams), trigger or {"processingTime": "0 seconds"}, STATE_ON_DISK)
+        return self._start(self.transform(*streams), trigger or {"processingTime": "0 seconds"})
 
-    def _start(self, rows: DataFrame, trigger: dict, settings: dict) -> StreamingQuery:
+    def _start(self, rows: DataFrame, trigger: dict) -> StreamingQuery:
         writer = rows.writeStream.foreachBatch(self._take).trigger(**trigger)
-        with overridden(self.spark, settings):
-            return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def replay(self, data_dir: str, n_batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Stream the archived inputs in several deliveries, stopping and resuming after each; returns `result`."""
         cuts = [partial(Replay, self.spark, data_dir, name, n_batches) for name in self.inputs]
         feeds = side_by_side(self.spark, *cuts)
         rows = self.transform(*(feed.stream for feed in feeds))
-        settings = STATE_ON_DISK
-        if all(is_small(self.spark, data_dir, name) for name in self.inputs):
-            # The state of a small archive fits in memory, and needs no more partitions than there are cores.
-            settings = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         for number in range(n_batches):
             for feed in feeds:
                 feed.deliver(number)
-            self._start(rows, {"availableNow": True}, settings).awaitTermination()
+            self._start(rows, {"availableNow": True}).awaitTermination()
         return self.result()

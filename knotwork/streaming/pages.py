@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.graph.pagerank import first_totals, refined_totals
+from knotwork.graph.pagerank import (
+    DAMPING,
+    FIRST_INCREMENT,
+    allowed_unsent,
+    first_totals,
+    refined_totals,
+    with_mean_one,
+)
+from knotwork.incremental.links import StoredLinks
 from knotwork.incremental.revisions import living_pages
 from knotwork.incremental.snapshots import DUMP_BATCH, PageSnapshot
-from knotwork.incremental.table import KeyedTable
-from knotwork.operators.links import PageGraph
-from knotwork.scratch import new_folder, scratch_scope, store
+from knotwork.incremental.table import KeyedTable, add_to_totals
+from knotwork.operators.keyed import lookup
+from knotwork.scratch import new_folder, scratch_scope, store, store_measured
+from knotwork.session import small_table
 from knotwork.sources.tables import read_lines
 from knotwork.streaming.job import StreamJob
 
@@ -78,41 +88,95 @@ class LinkCounts(PageFollower):
         old = self.pages.table.read(before=batch, matching=wids).selectExpr("targets", "-1 AS sign")
         new = self.pages.table.read(before=batch + 1, matching=wids).selectExpr("targets", "1 AS sign")
         changes = store(self._count(old.union(new)).where("n_links != 0 OR n_sources != 0"))
-        stored = self.table.read(before=batch, matching=changes.select("target"))
-        sums = [F.sum(name).alias(name) for name in ("n_links", "n_sources", "n_links_before")]
-        self.table.commit(batch, stored.union(changes.selectExpr("*", "0")).groupBy("target").agg(*sums))
+        add_to_totals(self.table, batch, changes.selectExpr("*", "0L AS n_links_before"))
 
     def result(self) -> DataFrame:
         return self.table.read().where("n_links > 0 OR n_links_before > 0")
 
 
 class PageWeights(PageFollower):
-    """The weight of every vertex. A batch corrects the stored weights instead of starting afresh."""
+    """The weight of every vertex, from stored links and stored totals.
+
+    A batch moves what its changed links carry from their old ends to their new ones, and touches no other vertex.
+    That those ends pass the difference on is put off, and a ledger adds up how much is owed. Only when the debt
+    could break `max_error` are the totals corrected over all stored links, which halves it at least.
+    """
 
     key = "id"
 
     def __init__(self, spark: SparkSession, folder: str, max_error: float = DEFAULT_MAX_ERROR):
         super().__init__(spark, folder)
         self.max_error = max_error
+        self.links = StoredLinks(spark, f"{folder}/links")
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", ["mass"])
+
+    @staticmethod
+    def _with_ends(totals: DataFrame, edges: DataFrame) -> DataFrame:
+        """`id`, `total`, and `n_ends`: the links that begin or end there, without which it is no vertex."""
+        ends = edges.selectExpr("explode(array(src, dst)) AS id").groupBy("id").agg(F.expr("count(*) AS n_ends"))
+        return totals.select("id", "total").join(ends, "id")
 
     def first_rows(self, pages: DataFrame) -> DataFrame:
-        return first_totals(PageGraph(living_pages(pages)).edges)
+        self.links.load(DUMP_BATCH, living_pages(pages))
+        # What the dump's tolerance left unsent is not known, so the first batch settles it.
+        self._note(DUMP_BATCH, mass=0.0, owed=inf)
+        edges = self.links.edges(before=DUMP_BATCH + 1)
+        return self._with_ends(first_totals(edges), edges)
+
+    def _note(self, batch: int, mass: float, owed: float) -> None:
+        self.ledger.replace(batch, small_table(self.spark, [(mass, owed)], "mass double, owed double"))
+
+    def _moved(self, changes: DataFrame, batch: int) -> DataFrame:
+        """The ends of changed links, with their `total` and `n_ends` after the change, and their `gain`."""
+        ends = changes.selectExpr("explode(array(src, dst)) AS id")
+        stored = store(self.table.read(before=batch, matching=ends))
+        carried = f"sign * share * {DAMPING}d * coalesce(total, 0)"
+        gains = (
+            lookup(changes, stored.withColumnRenamed("id", "src"), "src")
+            .selectExpr(f"stack(2, src, 0d, dst, {carried}) AS (id, gain)", "sign * n_links AS n_more")
+            .groupBy("id")
+            .agg(F.expr("sum(gain) AS gain"), F.expr("sum(n_more) AS n_more"))
+        )
+        return (
+            gains.join(stored, "id", "left")
+            .withColumn("gain", F.expr(f"gain + if(total IS NULL, {FIRST_INCREMENT}d, 0)"))
+            .selectExpr("id", "coalesce(total, 0) + gain AS total", "coalesce(n_ends, 0) + n_more AS n_ends", "gain")
+        )
 
     def update(self, wids: DataFrame, batch: int) -> None:
-        graph = PageGraph(store(living_pages(self.pages.table.read(before=batch + 1))))
-        self.table.replace(batch, refined_totals(graph.edges, self.table.read(before=batch), self.max_error))
+        old, new = (store(living_pages(self.pages.table.read(end, wids))) for end in (batch, batch + 1))
+        moved, more = store_measured(
+            self._moved(self.links.update(batch, old, new), batch),
+            mass=F.expr("coalesce(sum(gain - if(n_ends = 0, total, 0)), 0)"),
+            owed=F.expr("coalesce(sum(if(n_ends = 0, 0, abs(gain))), 0)"),
+        )
+        mass, owed = (value + more[name] for name, value in self.ledger.read(before=batch).first().asDict().items())
+        if owed <= allowed_unsent(mass, self.max_error):
+            self._note(batch, mass, owed)
+            self.table.commit(batch, moved.where("n_ends > 0").drop("gain"), removed=moved.where("n_ends = 0"))
+        else:
+            self._correct(batch)
+
+    def _correct(self, batch: int) -> None:
+        edges, error = store(self.links.edges(before=batch + 1)), self.max_error / 2
+        refined = refined_totals(edges, self.table.read(before=batch), error)
+        totals, measured = store_measured(refined, mass=F.expr("coalesce(sum(total), 0)"))
+        self._note(batch, measured["mass"], allowed_unsent(measured["mass"], error))
+        self.table.replace(batch, self._with_ends(totals, edges))
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr("id AS wid", "weight")
+        # No true total lies below the first increment, so raising one to it only brings it closer.
+        totals = self.table.read().selectExpr("id AS wid", f"greatest(total, {FIRST_INCREMENT}d) AS total")
+        return with_mean_one(totals).drop("total")
 
 
-def stream_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The number of links to every title as pages are edited, a cheap signal between weight runs."""
-    job = LinkCounts(spark, new_folder(spark, "link-counts"))
+    job = LinkCounts(spark, folder or new_folder(spark, "link-counts"))
     return job.start_from(read_lines(spark, data_dir, "page_dump")).replay(data_dir)
 
 
-def stream_page_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_weights(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Page weights that stay close to those of a full rebuild while page edits stream in."""
-    job = PageWeights(spark, new_folder(spark, "page-weights"))
+    job = PageWeights(spark, folder or new_folder(spark, "page-weights"))
     return job.start_from(read_lines(spark, data_dir, "page_dump")).replay(data_dir)

@@ -9,7 +9,7 @@ from knotwork.incremental.table import KeyedTable
 from knotwork.operators.entities import parse_entities, title_key
 from knotwork.operators.keyed import lookup
 from knotwork.operators.pages import parse_pages
-from knotwork.scratch import new_folder
+from knotwork.scratch import new_folder, store
 from knotwork.streaming.job import StreamJob
 
 # The most that two matching edits lie apart, either way: one hour.
@@ -41,14 +41,14 @@ class PageItemPairs(StreamJob):
     """Pairs of edits from the two feeds, and the page edits that have no pair so far.
 
     An outer join of two streams would need a watermark and drop late rows. The few columns that a match needs
-    are stored instead, and each batch matches anew the page edits that it comes close to.
+    are stored by slot instead, and each batch matches anew the page edits that it comes close to.
     """
 
     inputs = ("page_edits", "entity_edits")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edits = KeyedTable(spark, f"{folder}/edits", ["rev_id", "is_page"])
+        self.edits = KeyedTable(spark, f"{folder}/edits", ["slot", "title", "rev_id", "is_page"])
         self.table = KeyedTable(spark, f"{folder}/table", ["page_rev_id"])
 
     def transform(self, page_edits: DataFrame, entity_edits: DataFrame) -> DataFrame:
@@ -65,15 +65,16 @@ class PageItemPairs(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.edits.commit(batch, rows.distinct())
-        known = self.edits.read(before=batch + 1)
-        touched = _with_nearby_slots(rows.select("title", "slot")).distinct()
-        pages = lookup(known.where("is_page"), touched, ["title", "slot"], "semi")
-        self.table.commit(batch, match_edits(pages, known.where("NOT is_page")))
+        pages = store(self._edits_near(rows, batch).where("is_page"))
+        self.table.commit(batch, match_edits(pages, self._edits_near(pages, batch).where("NOT is_page")))
+
+    def _edits_near(self, edits: DataFrame, batch: int) -> DataFrame:
+        return self.edits.read(before=batch + 1, matching=_with_nearby_slots(edits.select("title", "slot")))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-def stream_page_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_item_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """New and moved pages with the item edits that link to them, and the pages whose item did not follow."""
-    return PageItemPairs(spark, new_folder(spark, "pairs")).replay(data_dir)
+    return PageItemPairs(spark, folder or new_folder(spark, "pairs")).replay(data_dir)

@@ -43,6 +43,6 @@ class RelationshipTable(StreamJob):
         return self.table.read().where("dest IS NOT NULL").select(*TRIPLE, "n_statements", "rev_id")
 
 
-def stream_relationship_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_relationship_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The relationships of all edited items, less those that a newer revision or a delete has retracted."""
-    return RelationshipTable(spark, new_folder(spark, "relationships")).replay(data_dir)
+    return RelationshipTable(spark, folder or new_folder(spark, "relationships")).replay(data_dir)

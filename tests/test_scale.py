@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from knotwork.graph import network
 from knotwork.operators.claims import claim_statements, read_relationships
 from knotwork.operators.entities import item_title_keys
-from knotwork.operators.keyed import lookup, running_totals, top_per_key
+from knotwork.operators.keyed import fan_out, lookup, running_totals, top_per_key
 from knotwork.operators.languages import entity_language_trim
 from knotwork.operators.pages import page_records
 from knotwork.scratch import scratch_scope, shared_folder, store
@@ -78,13 +78,26 @@ def test_a_loop_shuffles_only_its_messages_and_leaves_the_session_alone(spark, s
 @pytest.mark.parametrize(
     "job", [page_records, item_title_keys, entity_language_trim, claim_statements, read_relationships]
 )
-def test_a_large_dump_is_parsed_once_without_a_shuffle(spark, built, job, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+def test_a_dump_is_parsed_once_without_a_shuffle(spark, built, job):
     plan = final_plan(job(spark, built.folder))
-    assert plan.count("parseJson") == 1
+    # Only a line with extreme literals takes a branch that parses a rewritten text.
+    n_rewritten = plan.count("parseJson(concat([, transform(")
+    assert plan.count("parseJson") + plan.count("from_json") - n_rewritten == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_setting_deals_the_lines_over_partitions(spark, built):
+    with overridden(spark, {tables.PARSE_PARTITIONS: "5"}):
+        assert page_records(spark, built.folder).select(F.spark_partition_id()).distinct().count() == 5
+
+
+def test_the_rows_of_a_wide_key_are_joined_in_many_tasks(spark, skewed):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = fan_out(store(skewed), "key")(spark.range(3).selectExpr("id DIV 2 AS key"))
+        sizes = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert sizes.total() == 2 * N_ROWS / 3 + 1 and max(sizes.values()) < sizes.total() / 3
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         files = [Path(file.removeprefix("file://")) for file in store(spark.range(3)).inputFiles()]
