@@ -7,31 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.graph.pagerank import DEFAULT_TOLERANCE
+from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages
 from knotwork.plans.build import build
 from knotwork.plans.outputs import record_fields
 from knotwork.plans.records import Edition, GraphRecords
 from knotwork.plans.settings import OUTPUTS, BuildSettings
-from knotwork.scratch import new_folder
+from knotwork.scratch import new_folder, store
 from knotwork.session import side_by_side, small_table
 from knotwork.sinks.folders import read_records
 from knotwork.sinks.topics import NO_BROKERS, Topics
-from knotwork.sources.tables import read_lines, read_table
-from knotwork.sources.text import write_dump
+from knotwork.sources.tables import DUMPS, read_lines, read_table
+from knotwork.sources.text import ON_ONE_LINE, write_dump
 
 
 def unpack_dumps(
-    spark: SparkSession, data_dir: str, outputs: Sequence[str] = OUTPUTS, folder: str | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    outputs: Sequence[str] = OUTPUTS,
+    folder: str | None = None,
+    tables: tuple[str, str] = DUMPS,
+    **options,
 ) -> BuildSettings:
     """Turn the archived dumps that `outputs` need back into text files, and return settings that read them.
 
-    The outputs go below `folder`, or below a fresh one. `options` are further fields of `BuildSettings`.
+    The outputs go below `folder`, or below a fresh one. `tables` name the archived pages and entities, and
+    `options` are further fields of `BuildSettings`.
     """
-    root = new_folder(spark, "build")
+    root, (pages, entities) = new_folder(spark, "build"), tables
     # Only the order of the pages, which settles who owns a shared title, has any bearing on a build.
-    entity_lines = read_lines(spark, data_dir, "entity_dump").select("line")
+    entity_lines = read_lines(spark, data_dir, entities).selectExpr(ON_ONE_LINE)
     dumps = {"entity_dump": lambda: entity_lines.write.text(f"{root}/entity_dump")}
     if "items" in outputs:
-        dumps["page_dump"] = lambda: write_dump(read_table(spark, data_dir, "page_dump"), f"{root}/page_dump")
+        dumps["page_dump"] = lambda: write_dump(read_table(spark, data_dir, pages), f"{root}/page_dump")
     side_by_side(spark, *dumps.values())
     paths = {name: f"{root}/{name}" for name in dumps} | {name: f"{folder or root}/{name}" for name in outputs}
     return BuildSettings(**paths | options)
@@ -94,15 +102,23 @@ def knowledge_graph_restart(spark: SparkSession, data_dir: str, folder: str | No
     )
 
 
-def topic_publish(spark: SparkSession, data_dir: str, topics: Topics = NO_BROKERS) -> DataFrame:
+def topic_publish(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Topics = NO_BROKERS,
+    languages: Languages = DEFAULT_LANGUAGES,
+    tolerance: float = DEFAULT_TOLERANCE,
+) -> DataFrame:
     """Publish properties, relationships and items in turn, without writing them; one row per message."""
-    edition = Edition()
+    edition = Edition(languages, tolerance)
     dumps = read_lines(spark, data_dir, "page_dump"), read_lines(spark, data_dir, "entity_dump")
     graph = GraphRecords(*dumps, [edition])
     sent = {}
     for output in OUTPUTS:
         records = graph.of(output, edition)
-        topics.publish(output, records)
+        if topics.brokers:
+            records = store(records)
+            topics.publish(output, records)
         sent[output] = topics.messages(output, records).withColumnRenamed("value", "record")
     fields = record_fields(sent, "topic", "key", "record", "id", "dest", "property")
     return fields.toDF("topic", "message_key", "message_value", "subject", "dest", "property")

@@ -62,7 +62,8 @@ class GraphRecords:
     @staticmethod
     def _weigh_pages(lines: DataFrame, tolerances: set[float]) -> tuple[DataFrame, dict[float, DataFrame]]:
         """The parsed lines, and per tolerance the `PAGE_FIELDS` of each page."""
-        parsed = store(parse_page_lines(lines).select("line_no", "wid", "title", "targets", _rejected_line("pages")))
+        columns = ["line_no", "wid", "title", "targets", _rejected_line("pages", lines)]
+        parsed = store(parse_page_lines(lines).select(*columns))
         graph = PageGraph(parsed.where("rejected IS NULL"))
         runs = pagerank_by_tolerance(graph.edges, tolerances) if tolerances else {}
         return parsed, {
@@ -71,12 +72,12 @@ class GraphRecords:
         }
 
     def _parse_entities(self, lines: DataFrame, outputs: Sequence[str]) -> DataFrame:
-        columns = ["id", "route", _rejected_line("entities")]
+        columns = ["id", "route", _rejected_line("entities", lines)]
         if "relationships" in outputs:
             columns.append(facts())
         if "items" in outputs:
             own_fields = F.array_intersect(keys_at(""), F.lit(list(PAGE_FIELDS))).alias("own_fields")
-            columns += ["has_link", title_key(), own_fields]
+            columns += ["line_no", "has_link", title_key(), own_fields]
         # Printing is the dearest step, and is skipped for entities that no output will hold.
         if holders := [_HOLDS[output] for output in outputs if output in _HOLDS]:
             texts = {name: trimmed_sections(codes) for codes, name in self._sections.items()}
@@ -104,8 +105,8 @@ class GraphRecords:
         return merge_pages_into_items(items, self._weighted_pages[edition.tolerance])
 
 
-def _rejected_line(dump: str) -> Column:
-    found = f"struct('{dump}' AS dump, line_no, rejection AS problem, line)"
+def _rejected_line(dump: str, lines: DataFrame) -> Column:
+    found = f"struct('{dump}' AS dump, rejection AS problem, {', '.join(lines.columns)})"
     return F.expr(f"if(rejection IS NULL, NULL, {found}) AS rejected")
 
 
@@ -118,7 +119,7 @@ def merge_pages_into_items(items: DataFrame, pages: DataFrame) -> DataFrame:
     n_salts = shuffle_width(items.sparkSession)
     keyed = items.selectExpr(
         "if(has_link, title_key, '') AS title",
-        f"if(has_link, 0, pmod(hash(id), {n_salts})) AS salt",
+        f"if(has_link AND title_key != '', 0, pmod(hash(line_no), {n_salts})) AS salt",
         *(f"if(has_link, {part}, NULL) AS {part}" for part in ("sections", "others")),
         "if(has_link, own_fields, array()) AS own_fields",
     )

@@ -9,7 +9,7 @@ from knotwork.files import Files
 from knotwork.scratch import new_folder
 from knotwork.session import configure
 from knotwork.sources.tables import DUMPS, SCHEMAS, read_lines
-from knotwork.sources.text import LINE
+from knotwork.sources.text import LINE, ON_ONE_LINE
 
 DEFAULT_BATCHES = 3
 
@@ -43,7 +43,9 @@ class Replay:
         self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
         self._files.make_folder(self._inbox)
         rows = read_lines(spark, data_dir, name)
-        order, file_format = ("line_no", "text") if name in DUMPS else ("sent_at", "parquet")
+        order, file_format = "sent_at", "parquet"
+        if name in DUMPS:
+            rows, order, file_format = rows.withColumn("line", F.expr(ON_ONE_LINE)), "line_no", "text"
         numbered = rows.withColumn("delivery", batch_number(rows, order, n_batches))
         numbered.drop("line_no").write.save(self._waiting, file_format, partitionBy="delivery")
         if not self._files.names(self._waiting):

@@ -2,54 +2,67 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators.keyed import running_totals
 from knotwork.scratch import store
-from knotwork.session import configure, shuffle_width
+from knotwork.session import configure, shuffle_width, small_table
 
 # Spark numbers part files with five digits; more files would not sort by name.
 MAX_PART_FILES = 99_999
 
 LINE = "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line"
 
+# A stored row as one line of text. To JSON a tab is like a line end: blank between values, invalid in a string.
+ON_ONE_LINE = "replace(replace(line, '\\n', '\\t'), '\\r', '\\t')"
+
+# The digits of a line's place hold its file, the byte at which its split starts, and its place in the split.
+_PER_SPLIT, _PER_FILE = 10**10, 10**25
+_SCHEME = "^[^/]*/+"
+
 
 def read_dump(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read files, folders or globs of plain or compressed text as `line_no` and `line`.
+    """Read files, folders or globs of plain or compressed text as `line_no`, `file` and `line`.
 
-    Counting lines across files would take a pass of its own. `line_no` is therefore a struct that sorts
-    like a line number: by the order of `paths`, the file name, the split and the place within the split.
+    Counting lines across files would take a pass of its own. `line_no` is therefore a wide number that only
+    sorts like a line number: by the order of `paths`, the file name, the split and the place within the split.
     """
-    reader = configure(spark).read.option("lineSep", "\n")
-    parts = [
-        reader.text(path).selectExpr(
-            f"struct({number} AS input, _metadata.file_path AS file, _metadata.file_block_start AS split,"
-            " monotonically_increasing_id() AS sequence) AS line_no",
+    reader, parts, numbers = configure(spark).read.option("lineSep", "\n"), [], count()
+    for path in [paths] if isinstance(paths, str) else paths:
+        lines = reader.text(path)
+        names = sorted({re.sub(_SCHEME, "", file) for file in lines.inputFiles()})
+        # The list of the files, which Spark holds in the same process anyway, is all that is broadcast.
+        files = F.broadcast(small_table(spark, list(zip(names, numbers)), "name string, file_no bigint"))
+        placed = lines.selectExpr(
+            f"regexp_replace(_metadata.file_path, '{_SCHEME}', '') AS name",
+            f"_metadata.file_block_start * {_PER_SPLIT}BD + monotonically_increasing_id() % {1 << 33} AS place",
+            "_metadata.file_path AS file",
             LINE,
         )
-        for number, path in enumerate([paths] if isinstance(paths, str) else paths)
-    ]
+        line_no = f"CAST(coalesce(file_no, raise_error('unlisted file ' || file)) * {_PER_FILE} + place AS decimal(38))"
+        parts.append(placed.join(files, "name", "left").selectExpr(f"{line_no} AS line_no", "file", "line"))
     return reduce(DataFrame.union, parts)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Replace the `line_no` of `read_dump` by the count from 1. Only the sizes of the splits are added up."""
-    split = ["input", "file", "split"]
-    placed = store(lines.select("line_no.*", "line"))
-    sizes = store(placed.groupBy(*split).agg(F.expr("count(*) AS n_lines"), F.expr("max(sequence) AS last_sequence")))
-    ends = running_totals(sizes, [], split, last_line_no=F.col("n_lines"))
-    return placed.join(ends, split).selectExpr("last_line_no - (last_sequence - sequence) AS line_no", "line")
+    placed = store(lines.selectExpr(f"line_no - line_no % {_PER_SPLIT} AS split", "line_no", "line"))
+    sizes = store(placed.groupBy("split").agg(F.expr("count(*) AS n_lines"), F.expr("max(line_no) AS last_place")))
+    ends = running_totals(sizes, [], ["split"], last_line_no=F.col("n_lines"))
+    return placed.join(ends, "split").selectExpr("last_line_no - bigint(last_place - line_no) AS line_no", "line")
 
 
 def write_dump(lines: DataFrame, folder: str, n_files: int | None = None) -> None:
     """Write `line` as text files that, taken in name order, follow `line_no`."""
     n_files = min(n_files or shuffle_width(lines.sparkSession), MAX_PART_FILES)
     ordered = lines.repartitionByRange(n_files, "line_no").sortWithinPartitions("line_no")
-    ordered.select("line").write.text(folder)
+    ordered.selectExpr(ON_ONE_LINE).write.text(folder)
 
 
 def write_array_dump(elements: DataFrame, folder: str) -> None:
