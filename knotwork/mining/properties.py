@@ -1,11 +1,11 @@
-"""How properties are used, which classes they join, and which of them mirror each other."""
+"""How properties are used, and which of them mirror each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.operators.claims import IS_A, NO_DEST, NO_SRC, TRIPLE, facts, read_relationships
+from knotwork.operators.claims import TRIPLE, facts, read_relationships
 from knotwork.operators.entities import label
 from knotwork.operators.items import ItemGraph
 from knotwork.operators.keyed import lookup, top_per_key
@@ -42,30 +42,6 @@ def measure_usage(items: ItemGraph) -> DataFrame:
     )
 
 
-def summarise_classes(relationships: DataFrame) -> DataFrame:
-    """The distinct relationships between each two classes under each property. No class reads as ""."""
-    triples = store(relationships.where(f"src != '{NO_SRC}' AND dest != '{NO_DEST}'").distinct())
-    memberships = triples.where(F.col("property") == IS_A).select("src", "dest")
-    others = triples.where(F.col("property") != IS_A)
-    # Counting per source first keeps the classes of the two ends from multiplying every relationship.
-    per_source = (
-        lookup(others, memberships.toDF("dest", "dest_class"), "dest")
-        .fillna({"dest_class": ""})
-        .groupBy("src", "property", "dest_class")
-        .agg(F.expr("count(*) AS n"))
-    )
-    summary = (
-        lookup(per_source, memberships.toDF("src", "src_class"), "src")
-        .fillna({"src_class": ""})
-        .groupBy("src_class", "property", "dest_class")
-        .agg(F.expr("sum(n) AS n_relationships"), F.expr("count(*) AS n_sources"))
-    )
-    totals = others.groupBy("property").agg(F.expr("count(*) AS n_all"))
-    return lookup(summary, totals, "property").selectExpr(
-        "src_class", "property", "dest_class", "n_relationships", "n_sources", "n_relationships / n_all AS share"
-    )
-
-
 def distinct_steps(relationships: DataFrame) -> DataFrame:
     """The distinct relationships between two different ends, stored."""
     return store(relationships.where("src != dest").distinct())
@@ -101,11 +77,6 @@ def property_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_usage(ItemGraph.read(spark, data_dir, facts(), label("en")))
 
 
-def class_relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph as a schema: which classes each property joins, and how often."""
-    return summarise_classes(read_relationships(spark, data_dir))
-
-
 def inverse_property_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which properties mirror each other, and how many mirror relationships are missing."""
     return find_inverses(distinct_steps(read_relationships(spark, data_dir)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from knotwork.operators.claims import IS_A, related_by, relationships
 from knotwork.operators.entities import parse_entities, title_key
@@ -31,12 +32,19 @@ class ItemGraph:
         """The graph of the archived dump."""
         return cls(read_lines(spark, data_dir, "entity_dump"), *fields)
 
+    def _named(self, route: str) -> DataFrame:
+        return self.lines.where(f"route = '{route}' AND id IS NOT NULL")
+
     def _latest(self, route: str, columns: tuple[str, ...]) -> DataFrame:
-        named = self.lines.where(f"route = '{route}' AND id IS NOT NULL")
+        named = self._named(route)
         if not columns:
             return named.select("id").distinct()
         return last_per_key(named.select("id", "line_no", *columns), "id", "line_no").drop("line_no")
 
+    def latest_lines(self, route: str) -> DataFrame:
+        """`id` and `line_no` of the last line of each "item" or "property", by which to fetch its bulky fields."""
+        return self._named(route).groupBy("id").agg(F.max("line_no").alias("line_no"))
+
     def latest_items(self, *columns: str) -> DataFrame:
         """`id` and `columns` from the last line of each item."""
         return self._latest("item", columns)

@@ -8,7 +8,15 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.documents import evaluated_once, integer_at, keys_at, number_at, text_at, with_document
+from knotwork.functions.documents import (
+    evaluated_once,
+    integer_at,
+    keys_at,
+    number_at,
+    text_at,
+    value_digest,
+    with_document,
+)
 from knotwork.functions.names import listed
 
 _ENTITY_FIELDS = {
@@ -20,11 +28,13 @@ _ENTITY_FIELDS = {
     "top_keys": lambda: listed(keys_at("")),
     "n_labels": lambda: F.size(keys_at("labels")),
     "n_sitelinks": lambda: F.size(keys_at("sitelinks")),
+    "digest": partial(value_digest, "record"),
 }
 _PAGE_FIELDS = {
     "wid": partial(integer_at, "wid"),
     "title": partial(text_at, "title"),
     "weight": partial(number_at, "weight"),
+    "digest": partial(value_digest, "record", "weight"),
 }
 _RELATIONSHIP_FIELDS = {
     "id": partial(F.col, "triple.src"),

@@ -47,6 +47,13 @@ def elements(value, *path):
     return value if isinstance(value, list) else []
 
 
+def frozen(value):
+    """A JSON value in a form that can be hashed, and in which true is not 1."""
+    if isinstance(value, dict):
+        return frozenset((key, frozen(part)) for key, part in value.items())
+    return tuple(map(frozen, value)) if isinstance(value, list) else (isinstance(value, bool), value)
+
+
 def search_name(term):
     return re.sub(" +", " ", term).strip(" ").lower()
 
@@ -149,8 +156,9 @@ def read_entity(line, line_no=None):
     return Entity(line_no, record) if isinstance(record, dict) else None
 
 
-def increments(edges, tolerance, start=None):
-    """Summed increments per vertex, and the number of steps, for a Counter of (src, dst)."""
+def increments(edges, tolerance, start=None, sent=None):
+    """Summed increments per vertex, and the number of steps, for a Counter of (src, dst). Adds up `sent`."""
+    sent = Counter() if sent is None else sent
     leaving = grouped((src, (dst, n)) for (src, dst), n in edges.items())
     current = dict.fromkeys({end for edge in edges for end in edge} if start is None else start, 0.15)
     totals, steps = Counter(), -1
@@ -160,6 +168,7 @@ def increments(edges, tolerance, start=None):
         received = Counter()
         for vertex, increment in current.items():
             if increment - tolerance > 1e-12:
+                sent[vertex] += increment
                 degree = sum(n for _, n in leaving[vertex])
                 for dst, n in leaving[vertex]:
                     received[dst] += 0.85 * increment * n / degree
@@ -202,14 +211,20 @@ class LinkGraph:
 class World:
     """One folder of input tables."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, dump_suffix=""):
         self.folder = str(folder)
+        self.dump_suffix = dump_suffix
+
+    @cached_property
+    def later(self):
+        """The same folder with the later dumps in place of the first."""
+        return World(self.folder, "_later")
 
     def rows(self, table):
         return pq.read_table(Path(self.folder) / f"{table}.parquet").to_pylist()
 
     def lines(self, table):
-        return sorted((row["line_no"], row["line"]) for row in self.rows(table))
+        return sorted((row["line_no"], row["line"]) for row in self.rows(table + self.dump_suffix))
 
     def edits(self, table):
         distinct = {row["rev_id"]: row for row in self.rows(table)}

@@ -20,6 +20,8 @@ _CONTENT = {"op": pa.string(), "editor": pa.string(), "line": pa.string()}
 SCHEMAS = {
     "page_dump": _DUMP,
     "entity_dump": _DUMP,
+    "page_dump_later": _DUMP,
+    "entity_dump_later": _DUMP,
     "page_edits": pa.schema(_EDIT | _CONTENT),
     "entity_edits": pa.schema(_EDIT | {"entity_id": pa.string()} | _CONTENT),
     "build_profiles": pa.schema({"profile": pa.string(), "languages": pa.string(), "tolerance": pa.float64()}),
@@ -27,10 +29,10 @@ SCHEMAS = {
 
 
 def write_world(folder, **tables):
-    """Write all five tables; those not given are empty. Dumps are lists of lines, stored out of order."""
+    """Write all tables; those not given are empty. Dumps are lists of lines, stored out of order."""
     for name, schema in SCHEMAS.items():
         rows = list(tables.get(name, []))
-        if name.endswith("dump"):
+        if schema is _DUMP:
             rows = [{"line_no": 3 * place + 1, "line": line} for place, line in enumerate(rows)][::-1]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return World(folder)
@@ -260,6 +262,14 @@ ODD_ENTITY_EDITS = [
 ]
 
 
+def respelled(line):
+    """The same value with its keys in another order, and other blanks and escapes."""
+    try:
+        return json.dumps(json.loads(line), sort_keys=True, separators=(" ,", " :"))
+    except ValueError:
+        return line
+
+
 def odd_tables(size=40, seed=1):
     """The odd rows above, among random pages, items and edits with a few hubs."""
     random = Random(seed)
@@ -295,6 +305,8 @@ def odd_tables(size=40, seed=1):
             *ODD_ENTITY_EDITS,
         ],
         "build_profiles": PROFILES,
+        "page_dump_later": [random_page(number, f"T{number}") for number in range(5, size + 5)] + ODD_PAGES,
+        "entity_dump_later": [*map(random_item, range(5, size + 5)), *map(respelled, ODD_ENTITIES)],
     }
 
 

@@ -3,7 +3,7 @@
 from collections import Counter
 from itertools import product
 
-from knotwork.mining import paths, properties, suggestions
+from knotwork.mining import paths, properties, schema, suggestions
 from knotwork.session import small_table
 from tests.compare import assert_rows
 from tests.model import grouped
@@ -36,7 +36,16 @@ def test_class_relationship_summary(spark, world):
         if prop != "P1"
     )
     expected = [(*key, len(found), len(set(found)), len(found) / totals[key[1]]) for key, found in sources.items()]
-    assert_rows(properties.class_relationship_summary(spark, world.folder), expected)
+    assert_rows(schema.class_relationship_summary(spark, world.folder), expected)
+
+
+def test_a_hot_dest_with_many_classes_does_not_multiply_its_sources(spark):
+    n = 100_000
+    own = "'s' || id, 'd' || id, 'P5', 'd' || id, 'c' || id, 'P1', 'd' || id, 'rare', 'P1'"
+    rows = f"stack(5, 's' || id, 'hot', 'P5', 'hot', 'c' || id, 'P1', {own}) AS (src, dest, property)"
+    summary = schema.summarise_classes(spark.range(n).selectExpr(rows))
+    kinds = summary.groupBy("src_class", "n_relationships", "n_sources").count()
+    assert_rows(kinds, [("", n + 1, n, n), ("", n, n, 1)])
 
 
 def test_inverse_property_pairs(spark, world):

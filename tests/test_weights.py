@@ -8,6 +8,7 @@ import pytest
 from knotwork.graph import network
 from knotwork.graph import pagerank as graph_pagerank
 from knotwork.operators import weights
+from knotwork.serving.contributions import weight_sources
 from knotwork.session import small_table
 from tests.compare import assert_rows, rows_of
 from tests.model import grouped, increments, pagerank
@@ -49,6 +50,19 @@ def test_topic_page_weights(spark, world):
     assert_rows(weights.topic_page_weights(spark, world.folder), expected)
 
 
+def test_weight_sources(spark, world):
+    edges, sent = world.graph.edges, Counter()
+    totals, _ = increments(edges, 0.01, sent=sent)
+    degrees, factor = Counter(src for src, _ in edges.elements()), len(totals) / (sum(totals.values()) or 1)
+    sources = grouped((dst, (0.85 * sent[src] * n / degrees[src] * factor, src)) for (src, dst), n in edges.items())
+    expected = []
+    for wid, flows in sources.items():
+        weight, ordered = world.graph.weights[wid], sorted(flows, key=lambda flow: (-round(flow[0], 6), flow[1]))
+        assert sum(flow for flow, _ in flows) + 0.15 * factor == pytest.approx(weight)
+        expected += [(wid, src, flow, flow / weight, place) for place, (flow, src) in enumerate(ordered, 1)]
+    assert_rows(weight_sources(spark, world.folder), expected)
+
+
 def edge_table(spark, edges):
     return small_table(spark, edges, "src bigint, dst bigint")
 
@@ -68,16 +82,16 @@ def test_known_weights(spark, edges, tolerance, expected):
     assert [weight for _, weight in found] == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize(("remnant_vertices", "max_list"), [(0, 1000), (1000, 1000), (1000, 4)])
-def test_remnants_and_split_hubs_leave_the_weights_alone(spark, monkeypatch, remnant_vertices, max_list):
+@pytest.mark.parametrize(("narrowing_share", "max_list"), [(0, 1000), (0.25, 1000), (0.25, 4)])
+def test_narrowing_and_split_hubs_leave_the_weights_alone(spark, monkeypatch, narrowing_share, max_list):
     # A crowd feeds a long chain, whose far end has gone quiet before the wave arrives there.
     edges = [(crowd, 0) for crowd in range(100, 300)] + [(n, n + 1) for n in range(22)]
     edges += [(22, 21)] * 9 + [(22, 400 + n) for n in range(9)]
-    monkeypatch.setattr(graph_pagerank, "REMNANT_VERTICES", remnant_vertices)
+    monkeypatch.setattr(graph_pagerank, "NARROWING_SHARE", narrowing_share)
     monkeypatch.setattr(network, "MAX_LIST", max_list)
-    with patch.object(graph_pagerank, "_advance_remnant", wraps=graph_pagerank._advance_remnant) as remnant_jobs:
+    with patch.object(network.Network, "leaving", autospec=True, side_effect=network.Network.leaving) as narrowings:
         found = graph_pagerank.pagerank_by_tolerance(edge_table(spark, edges), [0.1])[0.1]
-    assert (remnant_jobs.call_count > 1) == (remnant_vertices > 0)
+    assert (narrowings.call_count > 1) == (narrowing_share > 0)
     assert_rows(found.select("id", "weight"), pagerank(Counter(edges), 0.1).items())
     assert_rows(found.selectExpr("max(last_step)"), [(increments(Counter(edges), 0.1)[1],)])
 
