@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -38,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice overlay pager pagination popup promo recommended related replies reply respond share "
     "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_CONTENT_WORDS = frozenset("article entry post story".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe a page, not the element that carries them.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -56,8 +59,16 @@ class Element:
     is_furniture: bool = False
     is_hidden: bool = False
     is_link: bool = False
+    in_content: bool = False
     has_blocks: bool = False
 
+    def outwards(self) -> Iterator[Element]:
+        """This element and the blocks around it."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
 
 @dataclass(slots=True)
 class Line:
@@ -69,10 +80,16 @@ class Line:
     block: Element
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
+@lru_cache(maxsize=4096)
+def _name_words(*attribute_values: str | None) -> frozenset[str]:
+    names = " ".join(filter(None, attribute_values)).split()
     split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in split_names if _DESCRIBING_WORDS.isdisjoint(words) for word in words}
+    return frozenset(word for words in split_names if _DESCRIBING_WORDS.isdisjoint(words) for word in words)
+
+
+def _hides(attributes: dict[str, str | None]) -> bool:
+    is_styled_away = "style" in attributes and _HIDING_STYLE.search(attributes["style"] or "") is not None
+    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
 class Page(HTMLParser):
@@ -83,6 +100,7 @@ class Page(HTMLParser):
         self._block = Element("html", "", None, 0)
         self.lines: list[Line] = []
         self.blocks = [self._block]
+        self.title = ""
         self.language: str | None = None
         self._open, self._open_tags = [self._block], Counter()
         self._parts: list[str] = []
@@ -114,9 +132,12 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         holder = self._open[-1]
-        if not holder.is_hidden:
+        if holder.tag == "title":
+            self.title = self.title or " ".join(data.split())
+        elif not holder.is_hidden:
             self._parts.append(data)
-            self._link_chars += len(" ".join(data.split())) if holder.is_link else 0
+            if holder.is_link:
+                self._link_chars += len(" ".join(data.split()))
 
     def _in_invisible(self) -> bool:
         return self._open[-1].is_hidden and not self._block.is_hidden
@@ -127,28 +148,23 @@ class Page(HTMLParser):
         elif tag == "meta" and (attributes.get("http-equiv") or "").lower() == "content-language":
             self.language = self.language or attributes.get("content")
 
-    def _is_furniture(self, tag: str, name_words: set[str]) -> bool:
+    def _is_furniture(self, tag: str, name_words: frozenset[str], in_content: bool) -> bool:
         """A header inside the article carries its title, whereas an article inside it is a reader's comment."""
         if tag in ("html", "body", "main"):
             return False
-        in_article = self._open_tags["article"] > 0
-        is_site_header = "header" in name_words | {tag} and not (in_article or self._open_tags["main"])
+        is_site_header = (tag == "header" or "header" in name_words) and not in_content
         is_declared = (tag in _FURNITURE_TAGS and tag != "header") or not _FURNITURE_WORDS.isdisjoint(name_words)
-        return is_site_header or is_declared or (tag == "article" and in_article)
+        return is_site_header or is_declared or (tag == "article" and self._open_tags["article"] > 0)
 
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         holder = self._open[-1]
         element = Element(tag, attributes.get("class") or "", self._block, len(self.lines))
-        element.is_furniture = self._is_furniture(tag, _name_words(attributes) if attributes else set())
+        name_words = _name_words(element.classes, attributes.get("id"), attributes.get("role"))
+        element.in_content = holder.in_content or tag in ("article", "main") or bool(_CONTENT_WORDS & name_words)
+        element.is_furniture = self._is_furniture(tag, name_words, element.in_content)
         element.is_link = holder.is_link or (tag == "a" and "href" in attributes)
-        element.is_hidden = (
-            holder.is_hidden
-            or tag in _INVISIBLE
-            or "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            or (element.is_furniture and tag not in _BLOCKS)
-        )
+        is_inline_furniture = element.is_furniture and tag not in _BLOCKS
+        element.is_hidden = holder.is_hidden or tag in _INVISIBLE or is_inline_furniture or _hides(attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS and not holder.is_hidden:
@@ -165,7 +181,7 @@ class Page(HTMLParser):
         return element
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if self._parts and (text := " ".join("".join(self._parts).split())):
             self.lines.append(Line(text, self._n_tags, min(self._link_chars, len(text)), self._block))
             self._n_tags = 0
         self._parts, self._link_chars = [], 0

@@ -9,44 +9,23 @@ the article's headings and short paragraphs. Text in links and in declared page
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from knotwork.llm.html_lines import HEADINGS, PROSE_BLOCKS, Element, Page
+from knotwork.llm.html_layout import Layout
+from knotwork.llm.html_lines import Element, Page
 from knotwork.llm.tasks import map_blocks
 
 SIGMA = 1.0
-# What text outside the article or main element counts for, on a page that has one.
-_UNMARKED_WEIGHT = 0.05
-# The share of the densest container's content from which the one beside it continues the article.
+# What text counts for outside the article or main element, and outside the block of the title, where a page has them.
+_UNMARKED_WEIGHT, _UNTITLED_WEIGHT = 0.05, 0.15
+# The share of the densest container's content from which a nameless one beside it continues the article.
 _CONTINUING_SHARE = 0.5
 
 
-def _within(elements: Iterable[Element], n_lines: int) -> np.ndarray:
-    """Whether each line lies in any of the elements."""
-    steps = [0] * (n_lines + 1)
-    for element in elements:
-        steps[element.first] += 1
-        steps[element.end] -= 1
-    return np.cumsum(steps[:-1]) > 0
-
-
-def _furniture(page: Page, plain_chars: np.ndarray) -> np.ndarray:
-    """Whether each line lies in furniture. A wrapper of the title and most of the text is none, whatever its name."""
-    chars = np.cumsum([0, *plain_chars])
-    titles = np.cumsum([0, *(line.block.tag == "h1" for line in page.lines)])
-
-    def wraps_article(block: Element) -> bool:
-        has_title = titles[block.end] > titles[block.first]
-        has_most = 2 * (chars[block.end] - chars[block.first]) > chars[-1]
-        return block.tag in ("article", "div", "form", "section") and has_title and has_most
-
-    return _within((block for block in page.blocks if block.is_furniture and not wraps_article(block)), len(page.lines))
-
-
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian smoothing. Near either end the kernel is scaled to the lines that are there."""
     radius = int(np.ceil(3 * sigma))
@@ -64,67 +43,49 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(deviation**2 / (n_lower * n_lower[::-1]))]
 
 
-def _containers(page: Page) -> dict[Element, Element]:
-    """For each block, the nearest one that lays out text instead of being a paragraph, list or table of it."""
-    containers = {}
-    for block in page.blocks:
-        is_paragraph = not block.has_blocks and block.end - block.first == 1 and block.tag not in ("article", "main")
-        is_prose = block.parent is not None and (is_paragraph or block.tag in PROSE_BLOCKS)
-        containers[block] = containers[block.parent] if is_prose else block
-    return containers
+def _weighted_text(layout: Layout) -> np.ndarray:
+    """The characters that count as text in each line."""
+    text = layout.plain_chars * layout.usable.astype(float)
+    marked = [block for block in layout.page.blocks if block.tag in ("article", "main")]
+    for blocks, weight in ((marked, _UNMARKED_WEIGHT), (layout.titled_blocks(), _UNTITLED_WEIGHT)):
+        if text[inside := layout.within(blocks)].any():
+            text[~inside] *= weight
+    return text
 
 
-def _regions(page: Page, content_chars: np.ndarray) -> list[Element]:
-    """The elements that make up the article, given the characters that each content line has."""
-    containers, weights = _containers(page), Counter()
-    for line, chars in zip(page.lines, content_chars.tolist(), strict=True):
-        weights[containers[line.block]] += chars
+def _region(layout: Layout, content: np.ndarray) -> np.ndarray:
+    """The lines of the article, given the text of the content lines: the densest container and what continues it."""
+    containers, weights = layout.containers(), Counter()
+    for container, chars in zip(containers, content.tolist(), strict=True):
+        weights[container] += chars
     best = max(weights, key=weights.get)
-    around = [block for block in page.blocks if block.first <= best.first and best.end <= block.end]
-    for tag in ("article", "main"):
-        if marked := [block for block in around if block.tag == tag]:
-            return marked[-1:]
-    inner = [block for block in page.blocks if block.tag in ("article", "main") and block.parent is best]
-    if any(content_chars[block.first : block.end].any() for block in inner):
-        return inner
+    if articles := [block for block in best.outwards() if block.tag == "article"]:
+        return layout.usable & layout.within(articles[:1])
 
     def continues(block: Element) -> bool:
-        is_alike = (block.tag, block.classes) == (best.tag, best.classes)
-        is_section = block.classes or block.tag == "section" or weights[block] >= _CONTINUING_SHARE * weights[best]
-        return block.parent is best.parent and is_alike and bool(is_section)
-
-    return [block for block in page.blocks if continues(block)]
-
-
-def _menus(page: Page, is_link: np.ndarray) -> np.ndarray:
-    """Whether each line is one of several in a row that are mostly links, and no heading or paragraph."""
-    entries = is_link & [line.block.tag not in HEADINGS and line.block.tag != "p" for line in page.lines]
-    return entries & (np.convolve(entries, [1, 0, 1])[1:-1] > 0)
+        is_alike = (block.parent, block.tag, block.classes) == (best.parent, best.tag, best.classes)
+        is_named = bool(block.classes) or block.tag == "section"
+        return is_alike and (is_named or weights[block] >= _CONTINUING_SHARE * weights[best])
+
+    region = layout.usable & layout.within(filter(continues, layout.page.blocks))
+    if layout.title is not None:
+        opening = slice(layout.title, np.argmax(region))
+        region[opening] = (layout.usable & layout.is_prose)[opening]
+    # Where the text stands in paragraphs, loose lines before the first and after the last are notices.
+    if 2 * content[region & layout.is_prose & ~layout.is_heading].sum() > content[region].sum():
+        is_cell = [line.block.tag == "td" for line in layout.lines]
+        first, last = np.flatnonzero(region & (layout.is_prose | is_cell))[[0, -1]]
+        region[:first] = region[last + 1 :] = False
+    return region
 
 
 def main_text(page: Page, sigma: float = SIGMA) -> str:
     """The lines of the article, joined by line feeds."""
-    if not page.lines:
-        return ""
-    chars, link_chars, tags = np.array([(len(line.text), line.link_chars, line.n_tags) for line in page.lines]).T
-    is_link = link_chars > 0.8 * chars
-    usable = ~_furniture(page, chars - link_chars)
-    usable &= ~_menus(page, is_link & usable)
-    text = (chars - link_chars) * usable.astype(float)
-    marked = _within((block for block in page.blocks if block.tag in ("article", "main")), len(chars))
-    if text[marked].any():
-        text[~marked] *= _UNMARKED_WEIGHT
-    if not text.any():
+    if not page.lines or not (text := _weighted_text(layout := Layout(page))).any():
         return ""
-    ratios = smooth(text / np.maximum(tags, 1), sigma)
+    ratios = smooth(text / [max(line.n_tags, 1) for line in page.lines], sigma)
     is_content = ratios >= cluster_threshold(ratios[text > 0])
-    kept = usable & _within(_regions(page, text * is_content), len(chars))
-    # The title often stands just above the element that holds the paragraphs.
-    for above in np.flatnonzero(usable[: np.argmax(kept)])[::-1]:
-        if page.lines[above].block.tag not in HEADINGS or is_link[above]:
-            break
-        kept[above] = True
-    return "\n".join(line.text for line, keep in zip(page.lines, kept.tolist(), strict=True) if keep)
+    return "\n".join(page.lines[place].text for place in np.flatnonzero(_region(layout, text * is_content)))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:

@@ -33,6 +33,16 @@ LAYOUTS = {
     f"<div>{LINKS}<p>{NOTE}</p></div></div><div><h3>Readers</h3>{REMARKS}</div><div>{NOTE}</div>",
     "title above the body": f'<div class="a">{LINKS}</div><div class="b">{TITLE}<div class="c">{BODY}</div></div>'
     f'<div class="d">{NOTE}</div>',
+    "flat": f"<body><div>{NOTE}</div>{LINKS}{TITLE}{BODY}<div><a href=#>up</a></div><div>{NOTE}</div></body>",
+    "long remarks": f"<div>{TITLE}{BODY}</div><div><h3>Readers</h3>{f'<p>{REMARK}' * 8}</div>",
+    "remarks under a heading": f"<div>{TITLE}{BODY}<h3>3 Comments</h3>{f'<p>{REMARK}' * 3}</div>",
+    "remarks in the main element": f"<main>{TITLE}{BODY}<div>{REMARKS}</div></main>",
+    "site name as h1": f"<title>{BLOCKS[0]} - Site</title><div><h1>Site</h1><p>{NOTE}</div>"
+    f'<div class="post"><header><h2>{BLOCKS[0]}</h2></header><div>{BODY}</div></div>',
+    "sections": f"<div>{TITLE}<p>{BLOCKS[1]}<section>{'<p>'.join(['', *BLOCKS[2:5]])}</section>"
+    f"<section>{'<p>'.join(['', *BLOCKS[5:]])}</section></div><div>{NOTE}</div>",
+    "line breaks only": f"<div>{LINKS}</div><div>{TITLE}{'<br><br>'.join(BLOCKS[1:])}</div><div>{NOTE}</div>",
+    "divisions as paragraphs": f"<div>{''.join(map('<div>{}</div>'.format, BLOCKS))}</div><div>{LINKS}{NOTE}</div>",
     "table": f"<table><tr><td colspan=2>{NOTE}<tr><td>{LINKS}<td>{TITLE}{BODY}<tr><td>{NOTE}</table>",
     "all in a form": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}</div><footer>{NOTE}</footer></form>",
     "comments as articles": f"<article>{TITLE}{BODY}<section>{f'<article><p>{REMARK}</article>' * 3}</section>",
