@@ -2,47 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.corpus import one_per_id, settle, with_findings, with_text
+from knotwork.llm.corpus import one_per_id, settle, with_text
 from knotwork.operators.keyed import lookup
 
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 3
 
-# A line is known by 128 bits of hash, so its text is never shuffled.
-_HASH = ["hash_a", "hash_b"]
+_LINES_PER_SLOT = 4
+
+
+def _site(host: str) -> Column:
+    """The mark keeps pages without a host apart from those whose host is an empty string."""
+    return F.coalesce(F.concat(F.lit("/"), F.col(host).cast("string")), F.lit(""))
+
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
 
-def _lines(pages: DataFrame) -> DataFrame:
-    """`doc_id`, `host`, `place` and hash of every line that is not blank."""
-    lines = pages.select("doc_id", "host", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
-    return trimmed.select("doc_id", "host", "place", *(F.xxhash64(F.lit(name), "line").alias(name) for name in _HASH))
+
+def _key(line: Column) -> Column:
+    """A line is known by 128 bits of hash, so its text is never shuffled."""
+    return F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
 
 
 def find_boilerplate(
-    documents: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """`doc_id` and the sorted `places`, from 0, of the boilerplate lines of each document that has any.
+    """The boilerplate lines of each `site`: their hashes `high` and `low`, and their `share` of its pages.
 
-    A line is boilerplate on a host if it stands on more than `ratio` of the host's pages, and on at least
-    `min_pages`, which protects small sites. A page counts once however often it has the line.
+    A line is boilerplate if it stands on more than `ratio` of the host's pages, and on at least `min_pages`,
+    which protects small sites. A page counts once however often it has the line.
     """
-    # The mark keeps pages without a host apart from those whose host is an empty string.
-    site = F.coalesce(F.concat(F.lit("/"), F.col(host).cast("string")), F.lit(""))
-    pages = one_per_id(documents).select("doc_id", site.alias("host"), "text")
-    lines = settle(_lines(pages))
-    counts = lines.groupBy("host", *_HASH).agg(F.count_distinct("doc_id").alias("n_pages"))
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    boilerplate = settle(
-        lookup(counts.where(F.col("n_pages") >= min_pages), totals, "host")
-        .where(F.col("n_pages") / F.col("host_pages") > ratio)
-        .select("host", *_HASH)
+    lines = F.explode(F.array_distinct(F.transform(F.split("text", "\n"), _trimmed)))
+    counts = (
+        pages.select(_site(host).alias("site"), lines.alias("line"))
+        .where("line != ''")
+        .select("site", _key(F.col("line")).alias("key"))
+        .groupBy("site", "key.high", "key.low")
+        .agg(F.count("*").alias("n_pages"))
+    )
+    totals = pages.groupBy(_site(host).alias("site")).agg(F.count("*").alias("site_pages"))
+    return (
+        lookup(counts.where(F.col("n_pages") >= min_pages), totals, "site")
+        .selectExpr("site", "high", "low", "n_pages / site_pages AS share")
+        .where(F.col("share") > ratio)
+    )
+
+
+def _hash_tables(boilerplate: DataFrame) -> DataFrame:
+    """One row per site, whose `slots` hold its lines by their hashes, so that testing a line takes constant time.
+
+    However many pages a site has, it has no more such lines than its average page has, divided by the ratio.
+    """
+    sizes = boilerplate.groupBy("site").agg(F.expr(f"ceil(count(*) / {_LINES_PER_SLOT}) AS n_slots"))
+    filled = boilerplate.join(sizes, "site").selectExpr("site", "pmod(high, n_slots) AS slot", "(high, low) AS key")
+    return (
+        filled.union(sizes.selectExpr("site", "explode(sequence(0L, n_slots - 1))", "NULL"))
+        .groupBy("site", "slot")
+        .agg(F.collect_list("key").alias("keys"))
+        .groupBy("site")
+        .agg(F.expr("sort_array(collect_list((slot, keys))).keys AS slots"))
     )
-    marked = lines.join(boilerplate, ["host", *_HASH], "left_semi")
-    return marked.groupBy("doc_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
 def drop_boilerplate(
@@ -50,14 +75,22 @@ def drop_boilerplate(
 ) -> DataFrame:
     """The documents, with all their columns, without the lines that `find_boilerplate` finds.
 
+    What is joined to the documents grows with the hosts, not with their pages. While Spark finds it small enough
+    to broadcast, no text moves.
+
     Lines end at a line feed and are compared without the blanks around them. Blank lines stay, and so does a
     line whose share equals `ratio`. A document that loses all lines stays with an empty text; a null text
     stays null and counts as a page. Pages without a host form one site. `n_chars` follows the new text.
     Null and repeated ids are treated as `corpus.one_per_id` says, and an empty table gives no rows.
     """
-    marked, found = with_findings(documents, find_boilerplate(documents, host, ratio, min_pages))
-    kept_places = f"array_except(sequence(0, size(lines) - 1), {found}.places)"
-    # Binding the lines to a name has the text split once, not once per line.
-    kept_lines = f"transform(array(split(text, '\\n')), lines -> transform({kept_places}, place -> lines[place]))[0]"
-    text = F.expr(f"if({found} IS NULL, text, array_join({kept_lines}, '\\n'))")
-    return with_text(marked, text).drop(found)
+    pages, name = one_per_id(documents), f"boilerplate_{uuid4().hex}"
+    tables = settle(_hash_tables(settle(find_boilerplate(pages, host, ratio, min_pages))))
+    marked = pages.join(tables.select(F.struct("*").alias(name)), _site(host) == F.col(name)["site"], "left")
+    slots = F.col(name)["slots"]
+
+    def stays(line: Column) -> Column:
+        key = _key(_trimmed(line))
+        return ~F.array_contains(F.get(slots, F.pmod(key["high"], F.size(slots)).cast("int")), key)
+
+    cleaned = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
+    return with_text(marked, F.when(slots.isNull(), F.col("text")).otherwise(cleaned)).drop(name)
