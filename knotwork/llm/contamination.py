@@ -14,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.arrays import owners, spread, true_runs
-from knotwork.llm.corpus import document_texts, settle_measured, with_findings, with_text, without_documents
+from knotwork.llm.arrays import owners, portions, spread, true_runs
+from knotwork.llm.corpus import document_texts, one_per_id, settle, settle_measured, with_findings, with_text
 from knotwork.llm.spans import bytes_outside, covered, united
-from knotwork.llm.tasks import map_blocks
+from knotwork.llm.tasks import BLOCK_BYTES, map_blocks, prepare_workers
 from knotwork.llm.words import Words, window_hashes, word_rule
 from knotwork.operators.keyed import running_totals
 
@@ -73,14 +73,15 @@ def _window_sets(items: pa.Table, window: int) -> list[WindowSet]:
     ]
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The items, in one or more tables of at most `shard_bytes` besides their last item."""
+def _broadcast_shards(benchmark: DataFrame, window: int, shard_bytes: int) -> Iterator[Broadcast]:
+    """The window sets of one or more shards, whose items have at most `shard_bytes` besides the last of them."""
     items = benchmark.where("text != ''").selectExpr("CAST(item_id AS string)", "CAST(text AS binary)").distinct()
     sized = running_totals(items, [], ["item_id", "text"], bytes_through=F.length("text"))
     numbered = sized.withColumn("shard", F.expr(f"(bytes_through - length(text)) DIV {shard_bytes}"))
     numbered, measured = settle_measured(numbered, shards=F.collect_set("shard"))
     for shard in measured["shards"] or [0]:
-        yield numbered.where(F.col("shard") == shard).select("item_id", "text").toArrow()
+        chosen = numbered.where(F.col("shard") == shard).select("item_id", "text").toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast(_window_sets(chosen, window))
 
 
 def _hit_edges(words: Words, row: int, hit: np.ndarray) -> list[np.ndarray]:
@@ -122,11 +123,8 @@ def find_contamination(
     """
     texts = document_texts(documents).selectExpr("doc_id", "CAST(text AS binary)")
     schema = "doc_id long, n_words long, item_ids array<string>, " + ", ".join(f"{name} array<long>" for name in _EDGES)
-    broadcast = documents.sparkSession.sparkContext.broadcast
-    scans = [
-        map_blocks(texts, partial(_scan, broadcast(_window_sets(items, window))), schema)
-        for items in _shards(benchmark, shard_bytes)
-    ]
+    shards = _broadcast_shards(benchmark, window, shard_bytes)
+    scans = [map_blocks(texts, partial(_scan, window_sets), schema) for window_sets in shards]
     gathered = [F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ["item_ids", *_EDGES]]
     return (
         reduce(DataFrame.union, scans)
@@ -142,9 +140,31 @@ def find_contamination(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The documents, with all their columns, in which `find_contamination` finds nothing."""
-    return without_documents(documents, find_contamination(documents, benchmark, **options).where("n_hit > 0"))
+def _is_clean(window_sets: Broadcast) -> Column:
+    def test_block(texts: pa.Array) -> np.ndarray:
+        words, is_clean = Words(texts.to_pylist(), _RULE), np.ones(len(texts), bool)
+        for window_set in window_sets.value:
+            is_clean[owners(words.bounds, window_set.find(words)[0])] = False
+        return is_clean
+
+    def test(texts: pa.Array) -> pa.Array:
+        blocks = portions(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+        return pa.array(np.concatenate([test_block(texts[first:end]) for first, end in blocks]))
+
+    return F.arrow_udf(test, "boolean")(F.expr("binary(coalesce(text, ''))"))
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """The documents, with all their columns, in which `find_contamination` would find nothing. No text is shuffled."""
+    prepare_workers(documents.sparkSession)
+    shards = _broadcast_shards(benchmark, window, shard_bytes)
+    kept = one_per_id(documents).where(_is_clean(next(shards)))
+    for window_sets in shards:
+        # Storing what is left keeps a worker from holding two shards at once.
+        kept = settle(kept).where(_is_clean(window_sets))
+    return kept
 
 
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

@@ -49,7 +49,10 @@ def test_random_texts_agree_with_brute_force_in_one_shard_or_many(spark, shard_b
         return "".join(part + chance.choice([" ", ", ", "\n", "_", "-"]) for part in parts)
 
     texts, items = {key: text(40) for key in range(150)}, [(key % 11, text(7)) for key in range(14)]
-    assert hits_of(documents(spark, texts), items, window=4, shard_bytes=shard_bytes) == plain_hits(texts, items, 4)
+    table, expected = documents(spark, texts), plain_hits(texts, items, 4)
+    assert hits_of(table, items, window=4, shard_bytes=shard_bytes) == expected
+    clean = drop_contaminated(table, benchmark(spark, items), 4, shard_bytes)
+    assert by_id(clean, "text") == {key: texts[key] for key, (_, n_hit, _) in expected.items() if not n_hit}
 
 
 def test_odd_documents_and_odd_items(spark):
