@@ -62,16 +62,24 @@ def document_texts(documents: DataFrame) -> DataFrame:
     return one_per_id(documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text"))
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with the texts.
+
+    That side grows with the corpus, so each task hashes its own part of it, and the texts pass without a sort.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`. The ids are stored, so that Spark knows their size."""
-    documents, ids = one_per_id(documents), settle(unwanted.select("doc_id"))
+    """The documents whose `doc_id` is not in `unwanted`."""
+    documents, ids = one_per_id(documents), hashed(settle(unwanted.select("doc_id")))
     return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def with_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Add each document's row of `findings`, or null, as one struct. Also returns its name, which is a new one."""
     name = f"findings_{uuid4().hex}"
-    found = settle(findings).select(F.struct("*").alias(name))
+    found = hashed(settle(findings).select(F.struct("*").alias(name)))
     return one_per_id(documents).join(found, F.col("doc_id") == F.col(f"{name}.doc_id"), "left"), name
 
 
