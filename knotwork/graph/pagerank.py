@@ -30,7 +30,7 @@ DEFAULT_TOLERANCE = 0.01
 MARGIN = 1e-12
 
 # A vertex counts as active while its last increments reach this share of the tolerance.
-ACTIVE_SHARE = 0.125
+ACTIVE_SHARE = 0.5
 # The loop turns to the edges of the active vertices alone once they are this share of the edges in use, or less.
 NARROWING_SHARE = 0.25
 
