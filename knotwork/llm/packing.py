@@ -16,7 +16,7 @@ from knotwork.llm.arrays import binaries, bounds_of, spread
 from knotwork.llm.bin_completion import SEARCH_STEPS, complete_bins
 from knotwork.llm.corpus import document_texts, settle_counted
 from knotwork.llm.tasks import map_blocks, map_groups
-from knotwork.llm.tokens import END_ID, encoder_for, share_tokenizer
+from knotwork.llm.tokens import ENCODED_BLOCK_BYTES, END_ID, encoder_for, share_tokenizer
 from knotwork.session import shuffle_width
 
 CAPACITY = 1024
@@ -41,7 +41,8 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
         edges = np.append(0, bounds[rows + 1] - (counts[rows] - 1 - pieces) * capacity)
         yield [block["doc_id"].take(rows), pieces, edges[:-1] - bounds[rows], np.diff(edges), binaries(ids, edges)]
 
-    return map_blocks(document_texts(documents), cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_blocks(document_texts(documents), cut, schema, block_bytes=ENCODED_BLOCK_BYTES)
 
 
 def _pack_shard(capacity: int, steps: int, shard: pa.RecordBatch) -> Iterator[list]:

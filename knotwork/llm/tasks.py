@@ -33,26 +33,32 @@ def _batches(results: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.Reco
             yield pa.record_batch(list(columns), schema=schema)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], sized_by: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         content = batch[sized_by]
         sizes = content if pa.types.is_integer(content.type) else pc.binary_length(content)
-        for first, end in portions(sizes.fill_null(0).to_numpy(), BLOCK_BYTES):
+        for first, end in portions(sizes.fill_null(0).to_numpy(), block_bytes):
             yield batch[first:end]
 
 
 def map_partitions(
-    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str, sized_by: str = "text"
+    rows: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
+    schema: str,
+    sized_by: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Hand each partition to `step` in blocks of whole rows. The column `sized_by` is a row's content or its size."""
     prepare_workers(rows.sparkSession)
     output = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: _batches(step(_blocks(batches, sized_by)), output), schema)
+    return rows.mapInArrow(lambda batches: _batches(step(_blocks(batches, sized_by, block_bytes)), output), schema)
 
 
-def map_blocks(rows: DataFrame, step: Step, schema: str, sized_by: str = "text") -> DataFrame:
+def map_blocks(
+    rows: DataFrame, step: Step, schema: str, sized_by: str = "text", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Like `map_partitions`, for a step that takes each block on its own."""
-    return map_partitions(rows, lambda blocks: chain.from_iterable(map(step, blocks)), schema, sized_by)
+    return map_partitions(rows, lambda blocks: chain.from_iterable(map(step, blocks)), schema, sized_by, block_bytes)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) -> DataFrame:

@@ -32,7 +32,7 @@ from knotwork.files import Files
 from knotwork.llm.arrays import binaries, bounds_of, run_starts
 from knotwork.llm.corpus import document_texts, settle
 from knotwork.llm.tasks import map_blocks, map_partitions
-from knotwork.llm.tokens import END_ID, ID_TYPE, encoder_for, share_tokenizer
+from knotwork.llm.tokens import ENCODED_BLOCK_BYTES, END_ID, ID_TYPE, encoder_for, share_tokenizer
 from knotwork.operators.keyed import running_totals
 from knotwork.session import shuffle_width
 
@@ -110,7 +110,8 @@ def write_token_files(
     files.make_folder(f"{folder}/shards")
     ordered = texts.repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id")
     schema = "doc_id long, shard string, offset long, size long, n_tokens long"
-    index = settle(map_partitions(ordered, partial(_write_shard, files.address(folder), serialize, dictionary), schema))
+    write = partial(_write_shard, files.address(folder), serialize, dictionary)
+    index = settle(map_partitions(ordered, write, schema, block_bytes=ENCODED_BLOCK_BYTES))
     counted = running_totals(index, [], ["doc_id"], start=F.col("n_tokens"))
     counted.withColumn("start", F.expr("start - n_tokens")).write.parquet(f"{folder}/index")
 

@@ -24,11 +24,15 @@ from knotwork.llm.arrays import binaries, flatten
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 2
+# The larger a block, the more of its words are repeats that need no lookup.
+ENCODED_BLOCK_BYTES = 4 << 20
 
 # A worker remembers at most this many fragments, none of them longer than this.
 _REMEMBERED, _REMEMBERED_BYTES = 600_000, 40
 _LETTERS = "".join(letter for letter in map(chr, (*range(128), *range(192, 256))) if letter.isalpha())
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PUNCTUATION = '!"#$%&()*,.:;?@'
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
 _PROBE_PARTS = ["a", "The", "é", "e\u0301", "'s", "7", ".", ",", "!", "×", " ", "\n", "\t", "\u00a0", "\u3000", "字"]
 
 
@@ -42,16 +46,24 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - ord("a") < 26
+
+
+def _is_graphic(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
+
+
 def _fragment_starts(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows a visible character, or a full stop or comma follows a Latin letter."""
+    """Where a blank follows a visible character, a Latin word ends in punctuation, or a line starts with a letter."""
     padded = np.concatenate([np.zeros(3, np.uint8), data])
     last, second_last, third_last = padded[2:-1], padded[1:-2], padded[:-3]
     # All white space beyond ASCII has the leading byte C2, E1, E2 or E3.
-    after_visible = (last > 0x20) & ((last < 0x7F) | ((last > 0x7F) & (second_last != 0xC2) & (third_last - 0xE1 > 2)))
-    after_letter = ((last | 0x20) - ord("a") < 26) | ((second_last == 0xC3) & ((last | 0x20) != 0xB7))
-    return (after_visible & ((data == ord(" ")) | (data == ord("\n")))) | (
-        after_letter & ((data == ord(".")) | (data == ord(",")))
-    )
+    after_visible = _is_graphic(last) | ((last > 0x7F) & (second_last != 0xC2) & (third_last - 0xE1 > 2))
+    after_letter = _is_letter(last) | ((second_last == 0xC3) & ((last | 0x20) != 0xB7))
+    is_punctuation = np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool)
+    opens_line = _is_letter(data) & (last == ord("\n")) & _is_graphic(second_last)
+    return (after_visible & ((data == ord(" ")) | (data == ord("\n")))) | (after_letter & is_punctuation) | opens_line
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
@@ -81,7 +93,7 @@ class Encoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
         added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = [*map("".join, product(_PROBE_PARTS, repeat=3)), _LETTERS, *added]
+        probe = [*map("".join, product(_PROBE_PARTS, repeat=3)), _LETTERS, "a".join(_PUNCTUATION), *added]
         self.cuts_texts = True
         self.cuts_texts = binaries(*self.encode(pa.array(probe))).to_pylist() == list(map(self._encode_whole, probe))
 

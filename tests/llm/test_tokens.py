@@ -20,7 +20,7 @@ from knotwork.llm.token_files import read_token_files, write_token_files
 from knotwork.llm.tokens import Encoder, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, by_id, documents, odd_documents, prose
 
-_PARTS = [*"aZ7.,'é×÷Σİ字😀 \n\t\r\x1c\x85\xa0\u0301  \u3000\0", "  ", "'s", "'ll", "word", "<|endoftext|>"]
+_PARTS = [*"aZ7.,!(@'é×÷Σİ字😀 \n\t\r\x1c\x85\xa0\u0301  \u3000\0", "  ", "'s", "'ll", "word", "<|endoftext|>"]
 _TEXTS = st.lists(st.one_of(st.sampled_from(_PARTS), st.characters(codec="utf-8")), max_size=30).map("".join)
 
 
