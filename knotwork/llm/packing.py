@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.arrays import binaries, bounds_of, spread
 from knotwork.llm.bin_completion import SEARCH_STEPS, complete_bins
-from knotwork.llm.corpus import document_texts, settle_counted
+from knotwork.llm.corpus import document_texts, hashed, settle_counted
 from knotwork.llm.tasks import map_blocks, map_groups
 from knotwork.llm.tokens import ENCODED_BLOCK_BYTES, END_ID, encoder_for, share_tokenizer
 from knotwork.session import shuffle_width
@@ -74,7 +74,7 @@ def pack_pieces(
         partial(_pack_shard, capacity, steps),
         "doc_id long, piece int, sequence_id long, offset long",
     )
-    return pieces.join(places, ["doc_id", "piece"])
+    return pieces.join(hashed(places), ["doc_id", "piece"])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
