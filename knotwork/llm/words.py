@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from knotwork.llm.arrays import GOLDEN, bounds_of, eight_bytes, excerpts, mix, spread, true_runs
+from knotwork.llm.arrays import GOLDEN, binaries, bounds_of, eight_bytes, mix, spread, true_runs
 
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -41,10 +41,13 @@ class Words:
         totals = np.cumsum(mix(mix(lanes) + left.view(np.uint64)))
         return np.diff(totals[np.cumsum(n_lanes) - 1], prepend=np.uint64(0))
 
+    @cached_property
+    def _texts(self) -> pa.Array:
+        return binaries(self.data[self.data != _SPACE], bounds_of(self.lengths))
+
     def window_texts(self, firsts: np.ndarray, size: int) -> pa.Array:
         """The `size` words from each of `firsts` on, joined by single spaces."""
-        chosen = (firsts[:, None] + np.arange(size)).ravel()
-        words = excerpts(self.data, self.starts[chosen], self.lengths[chosen])
+        words = self._texts.take((firsts[:, None] + np.arange(size)).ravel())
         windows = pa.LargeListArray.from_arrays(np.arange(len(firsts) + 1) * size, words)
         return pc.binary_join(windows, pa.scalar(b" ", words.type))
 
