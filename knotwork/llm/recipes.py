@@ -36,7 +36,7 @@ def cut_chunks(texts: DataFrame, segments_per_chunk: int = SEGMENTS_PER_CHUNK) -
     """
     segments = evaluated_once(F.regexp_extract_all(fold_case("text"), F.lit(_SEGMENT), 0))
     is_bound = f"i IN (0, size(segments)) OR pmod(xxhash64(get(segments, i - 1)), {segments_per_chunk}) = 0"
-    chunk = "array_join(slice(segments, bounds[i - 1] + 1, bounds[i] - bounds[i - 1]), '')"
+    chunk = "array_join(transform(sequence(bounds[i - 1], bounds[i] - 1), j -> segments[j]), '')"
     return (
         texts.select("doc_id", segments.alias("segments"))
         .select("*", evaluated_once(F.expr(f"filter(sequence(0, size(segments)), i -> {is_bound})")).alias("bounds"))
