@@ -11,16 +11,21 @@ from knotwork.operators.keyed import lookup, top_per_key
 from knotwork.scratch import store, store_measured
 from knotwork.session import shuffle_width
 
+PORTION_KEYS = 256
+
 
 def confidences(shapes: DataFrame) -> DataFrame:
     """`score`: the share of the items with the property `given` that also have `property`.
 
-    `shapes` holds distinct sets of `claim_keys` with their `n_items`. The members of a set are dealt out
-    before they meet the rest of it, so that a very wide set is shared among tasks.
+    `shapes` holds distinct sets of `claim_keys` with their `n_items`. A very wide set is dealt out in
+    portions before its members meet the rest of it, so that it is shared among tasks.
     """
     members = shapes.withColumn("given", F.explode("claim_keys"))
+    firsts = F.explode(F.sequence(F.lit(1), F.size("claim_keys"), F.lit(PORTION_KEYS)))
     together = (
-        members.repartition(shuffle_width(shapes.sparkSession), "given", "claim_keys")
+        shapes.withColumn("first", firsts)
+        .repartition(shuffle_width(shapes.sparkSession), "first", "claim_keys")
+        .withColumn("given", F.explode(F.slice("claim_keys", "first", PORTION_KEYS)))
         .withColumn("property", F.explode("claim_keys"))
         .where("property != given")
         .groupBy("given", "property")
@@ -34,14 +39,17 @@ def suggest_properties(items: DataFrame, limit: int = 3) -> DataFrame:
     """The missing properties with the highest confidence from any that the item (`id`, `claim_keys`) has.
 
     Items with the same keys get the same advice, so the work is done once per distinct set. A set of n keys
-    can rule out fewer than n of a property's companions, so only its first n + `limit` can matter.
+    can rule out fewer than n of a property's companions, so only its first n + `limit` can matter. They are
+    joined in tiers that grow sixteenfold, so that narrow sets never meet the long lists that a wide one needs.
     """
     items, measured = store_measured(items.where("size(claim_keys) > 0"), widest=F.max(F.size("claim_keys")))
     shapes = store(items.groupBy("claim_keys").agg(F.expr("count(*) AS n_items"), F.expr("min(id) AS shape")))
     order = [F.desc("score"), "property"]
     companions = top_per_key(confidences(shapes), "given", order, (measured["widest"] or 0) + limit)
+    companions = companions.withColumn("tier", F.expr("length(hex(place))"))
+    tiers = shapes.withColumn("tier", F.expr(f"explode(sequence(1, length(hex(size(claim_keys) + {limit}))))"))
     scores = (
-        lookup(shapes.withColumn("given", F.explode("claim_keys")), companions, "given", "inner")
+        lookup(tiers.withColumn("given", F.explode("claim_keys")), companions, ["given", "tier"], "inner")
         .where(f"place < size(claim_keys) + {limit} AND NOT array_contains(claim_keys, property)")
         .groupBy("shape", "property")
         .agg(F.expr("max(score) AS score"))
