@@ -40,7 +40,6 @@ def _bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     bands = signatures.selectExpr("*", f"explode(sequence(0, {minhash.bands - 1})) AS band").selectExpr(
         "id", f"xxhash64(band, substring(content, band * {width} + 1, {width})) AS bucket"
     )
-    # Few buckets recur within a partition, so the hot ones are all that the partial aggregate has to shrink.
     buckets = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("group"))
     memberships = (
         bands.join(settle(buckets.where("size > 1")), "bucket")
@@ -67,7 +66,7 @@ def _thin_crowds(placed: DataFrame, texts: DataFrame, sizes: DataFrame, minhash:
         return placed
     crowd = placed.join(crowded, "group", "left_semi")
     signatures = settle(crowd.groupBy("id").agg(F.first("content").alias("content")))
-    crowd_texts = texts.join(signatures, "id", "left_semi")
+    crowd_texts = texts.join(settle(signatures.select("id")), "id", "left_semi")
     shingles = settle(map_blocks(crowd_texts, partial(_list_shingles, minhash), "id long, shingle long"))
     rare = (
         shingles.groupBy("shingle")
@@ -102,12 +101,9 @@ def find_near_copies(documents: DataFrame, minhash: MinHash = DEFAULT_MINHASH, t
     texts = document_texts(documents).selectExpr("doc_id AS id", "CAST(text AS binary)")
     sketches = settle(map_blocks(texts, minhash.sketch, "id long, n_shingles long, digest binary, content binary"))
     sizes, worded = sketches.select("id", "n_shingles"), sketches.where("n_shingles > 0")
-    originals = worded.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("size"))
-    copies = settle(
-        lookup(worded, originals.where("size > 1"), "digest", "inner").where("id != original").select("id", "original")
-    )
+    originals = settle(worded.groupBy("digest").agg(F.min("id").alias("original"), F.first("content").alias("content")))
 
-    members = _bucket_members(worded.join(copies, "id", "left_anti").select("id", "content"), minhash)
+    members = _bucket_members(originals.selectExpr("original AS id", "content"), minhash)
     in_buckets = members.withColumn("group", F.explode("groups")).drop("groups")
     placed = _thin_crowds(place_members(in_buckets, minhash.may_be_similar), texts, sizes, minhash, tile_rows)
     families = connected_components(link_members(placed, minhash.may_be_similar, tile_rows))
@@ -116,7 +112,8 @@ def find_near_copies(documents: DataFrame, minhash: MinHash = DEFAULT_MINHASH, t
     placed = place_members(settle(relatives.join(texts.toDF("id", "content"), "id")), minhash.are_similar)
     components = connected_components(link_members(placed, minhash.are_similar, tile_rows))
 
-    represented = sizes.join(copies, "id", "left").withColumn("original", F.coalesce("original", "id"))
+    represented = lookup(sketches.drop("content"), originals.drop("content"), "digest")
+    represented = represented.withColumn("original", F.coalesce("original", "id"))
     return (
         lookup(represented, components.toDF("original", "component"), "original")
         .selectExpr("id AS doc_id", "n_shingles", "coalesce(component, original) AS component_id")
