@@ -5,29 +5,23 @@
 3. Within buckets, signatures are verified. What they connect is a family of possible near copies.
 4. Within families, links are confirmed on the full shingle sets. Only the texts of family members are fetched.
 
-Steps 3 and 4 both link their groups as `linking` describes, and close the links with `stars`.
+Steps 3 and 4 both link their groups as `linking` and `crowds` describe, and close the links with `stars`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.corpus import document_texts, settle, settle_counted, without_documents
-from knotwork.llm.linking import TILE_ROWS, link_members, place_members
+from knotwork.llm.corpus import document_texts, settle, without_documents
+from knotwork.llm.crowds import thin_crowds
+from knotwork.llm.linking import TILE_ROWS, Similarity, link_members, place_members
 from knotwork.llm.shingles import MinHash
 from knotwork.llm.stars import connected_components
 from knotwork.llm.tasks import map_blocks
 from knotwork.operators.keyed import lookup
 
 DEFAULT_MINHASH = MinHash()
-# A shingle is rare if it is in at most this share of the documents that fit on one side of a tile.
-_RARE_SHARE = 1 / 8
 
 
 def _bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
@@ -49,43 +43,9 @@ def _bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     return settle(memberships.join(signatures, "id"))
 
 
-def _list_shingles(minhash: MinHash, block: pa.RecordBatch) -> Iterator[list]:
-    sets = minhash.hashed_shingles(block["text"].to_pylist())
-    yield [np.repeat(block["id"].to_numpy(), [len(shingles) for shingles in sets]), np.concatenate(sets).view(np.int64)]
-
-
-def _thin_crowds(placed: DataFrame, texts: DataFrame, sizes: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """Empty the buckets that a common passage has filled with documents that are not alike.
-
-    A document with more rare shingles than it may differ by can only be similar to one that shares a rare
-    shingle. It therefore leaves the crowded buckets, and each shared rare shingle becomes a small group.
-    """
-    outsiders = placed.where("NOT in_core").groupBy("group").count()
-    crowded, n_crowded = settle_counted(outsiders.where(F.col("count") > tile_rows).select("group"))
-    if not n_crowded:
-        return placed
-    crowd = placed.join(crowded, "group", "left_semi")
-    signatures = settle(crowd.groupBy("id").agg(F.first("content").alias("content")))
-    crowd_texts = texts.join(settle(signatures.select("id")), "id", "left_semi")
-    shingles = settle(map_blocks(crowd_texts, partial(_list_shingles, minhash), "id long, shingle long"))
-    rare = (
-        shingles.groupBy("shingle")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id", F.lit("rare"))).alias("group"))
-        .where(F.col("size") <= max(2, _RARE_SHARE * tile_rows))
-    )
-    profiles = settle(
-        lookup(shingles, rare, "shingle", "inner")
-        .groupBy("id")
-        .agg(F.count("*").alias("n_rare"), F.expr("collect_set(if(size > 1, group, NULL)) AS groups"))
-        .join(sizes, "id")
-    )
-    leaving = profiles.where(f"100 * n_rare > {100 - minhash.percent} * n_shingles")
-    regrouped = profiles.join(signatures, "id").selectExpr(
-        "explode(groups) AS group", "id", "content", "CAST(NULL AS long) AS pivot", "false AS in_core"
-    )
-    # The core stays, because the pivot has already connected it.
-    staying = crowd.where("NOT in_core").join(leaving, "id", "left_anti").unionByName(crowd.where("in_core"))
-    return settle(placed.join(crowded, "group", "left_anti").unionByName(staying).unionByName(regrouped))
+def _connect(members: DataFrame, similar: Similarity, texts: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
+    placed = thin_crowds(place_members(members, similar), texts, minhash, tile_rows)
+    return connected_components(link_members(placed, similar, tile_rows))
 
 
 def find_near_copies(documents: DataFrame, minhash: MinHash = DEFAULT_MINHASH, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -100,17 +60,16 @@ def find_near_copies(documents: DataFrame, minhash: MinHash = DEFAULT_MINHASH, t
     """
     texts = document_texts(documents).selectExpr("doc_id AS id", "CAST(text AS binary)")
     sketches = settle(map_blocks(texts, minhash.sketch, "id long, n_shingles long, digest binary, content binary"))
-    sizes, worded = sketches.select("id", "n_shingles"), sketches.where("n_shingles > 0")
+    worded = sketches.where("n_shingles > 0")
     originals = settle(worded.groupBy("digest").agg(F.min("id").alias("original"), F.first("content").alias("content")))
 
     members = _bucket_members(originals.selectExpr("original AS id", "content"), minhash)
     in_buckets = members.withColumn("group", F.explode("groups")).drop("groups")
-    placed = _thin_crowds(place_members(in_buckets, minhash.may_be_similar), texts, sizes, minhash, tile_rows)
-    families = connected_components(link_members(placed, minhash.may_be_similar, tile_rows))
+    families = _connect(in_buckets, minhash.may_be_similar, texts, minhash, tile_rows)
 
-    relatives = families.toDF("id", "group").join(members.select("id", "centrality"), "id")
-    placed = place_members(settle(relatives.join(texts.toDF("id", "content"), "id")), minhash.are_similar)
-    components = connected_components(link_members(placed, minhash.are_similar, tile_rows))
+    relatives = settle(families.toDF("id", "group").join(members.select("id", "centrality"), "id").join(texts, "id"))
+    in_families = relatives.withColumnRenamed("text", "content")
+    components = _connect(in_families, minhash.are_similar, relatives.select("id", "text"), minhash, tile_rows)
 
     represented = lookup(sketches.drop("content"), originals.drop("content"), "digest")
     represented = represented.withColumn("original", F.coalesce("original", "id"))

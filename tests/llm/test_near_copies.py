@@ -72,7 +72,9 @@ def test_hot_groups_are_linked_without_comparing_all_their_pairs(spark, monkeypa
     original, passage = words("hot", 150), prose("passage", 80)
     texts = [edited(original, seed, 1) for seed in range(400)] + [prose("copy", 30)] * 400
     texts += [f"{passage} {prose(seed, 45)}" for seed in range(700)]
-    texts = shuffled(texts + [f"{text} tail" for text in texts[-40:]])
+    # Pages of one template pass for near copies by their signatures, but share only two thirds.
+    texts += [f"{prose('template', 200)} {prose(-seed, 50)}" for seed in range(1, 200)]
+    texts = shuffled(texts + [f"{text} tail" for text in texts[800::20]])
     outsiders = []
 
     def watched(placed, similar, tile_rows):
@@ -84,6 +86,13 @@ def test_hot_groups_are_linked_without_comparing_all_their_pairs(spark, monkeypa
     assert max(outsiders) <= 16
 
 
+def test_a_crowd_keeps_every_link_that_its_common_passages_make(spark):
+    chance, passages = random.Random(6), [words(f"passage {number}", 30) for number in range(5)]
+    shared = ([word for passage in passages if chance.random() < 0.85 for word in passage] for _ in range(400))
+    texts = shuffled([" ".join(common + words(chance.randrange(600), chance.randint(8, 50))) for common in shared])
+    assert groups_of(find_near_copies(documents(spark, texts), tile_rows=24)) == plain_groups(texts)
+
+
 def test_odd_documents(spark):
     odd, expected = odd_documents(spark), plain_groups(ODD_TEXTS)
     assert groups_of(find_near_copies(odd)) == expected
