@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.corpus import settle, settle_counted
+from knotwork.llm.corpus import settle
+from knotwork.llm.linking import Groups
 from knotwork.llm.shingles import MinHash
 from knotwork.llm.tasks import map_blocks
 from knotwork.operators.keyed import lookup
 
+# Tiles copy each member once per block of outsiders. Beyond this many, shuffling its shingles moves fewer bytes.
+CROWDED_BLOCKS = 8
 # A shingle is rare if it is in at most this share of the documents that fit on one side of a tile.
 _RARE_SHARE = 1 / 8
 
@@ -52,16 +55,15 @@ def _profiles(texts: DataFrame, minhash: MinHash, most_holders: float) -> DataFr
     )
 
 
-def thin_crowds(placed: DataFrame, texts: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    """Regroup the members of `linking.place_members` in the groups with more outsiders than fit one tile."""
-    outsiders = placed.where("NOT in_core").groupBy("group").count()
-    crowded, n_crowded = settle_counted(outsiders.where(F.col("count") > tile_rows).select("group"))
-    if not n_crowded:
-        return placed
+def thin_crowds(groups: Groups, texts: DataFrame, minhash: MinHash) -> Groups:
+    """Regroup the members of the crowded groups, if there are any."""
+    if groups.most_outer_blocks <= CROWDED_BLOCKS:
+        return groups
+    placed, crowded = groups.members, groups.shapes.where(F.col("n_outer") > CROWDED_BLOCKS)
     # A pivot has already been compared with its whole group.
     crowd = placed.join(crowded, "group", "left_semi").where("id != pivot")
     crowd_texts = texts.join(settle(crowd.select("id").distinct()), "id", "left_semi")
-    crowd = settle(crowd.join(_profiles(crowd_texts, minhash, max(2, _RARE_SHARE * tile_rows)), "id"))
+    crowd = settle(crowd.join(_profiles(crowd_texts, minhash, max(2, _RARE_SHARE * groups.tile_rows)), "id"))
     limits = settle(crowd.groupBy("group").agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach")))
     smallest_partner = f"greatest(least_size, size * {minhash.percent} DIV 100)"
     hopeful = crowd.join(limits, "group").where(f"full_reach >= {smallest_partner}")
@@ -69,4 +71,5 @@ def thin_crowds(placed: DataFrame, texts: DataFrame, minhash: MinHash, tile_rows
     regrouped = hopeful.where("size(groups) > 0").dropDuplicates(["id"])
     regrouped = regrouped.selectExpr("explode(groups)", "id", "content", "NULL", "false")
     others = placed.where("NOT in_core").join(crowded, "group", "left_anti").select(*placed.columns)
-    return settle(placed.where("in_core").union(others).union(staying.select(*placed.columns)).union(regrouped))
+    members = placed.where("in_core").union(others).union(staying.select(*placed.columns)).union(regrouped)
+    return Groups(settle(members), groups.tile_rows)

@@ -14,11 +14,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.llm.arrays import run_starts
-from knotwork.llm.corpus import settle
+from knotwork.llm.corpus import settle, settle_measured
 from knotwork.llm.tasks import map_blocks, map_groups
 from knotwork.operators.keyed import lookup
 
@@ -52,41 +52,57 @@ def place_members(members: DataFrame, similar: Similarity) -> DataFrame:
 
 
 def _spanning_forest(similar: Similarity, tile: pa.RecordBatch) -> Iterator[list]:
+    tile = tile.sort_by("id")
     ids, contents, blocks = tile["id"].to_numpy(), tile["content"], tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left_block", "right_block"))
-    trees = np.arange(len(tile))
-    for row, matches in zip(left, similar(contents.take(left).to_pylist(), contents.take(right).to_pylist())):
+    if not (len(left) and len(right)):
+        return
+    roots, matrix = np.arange(len(tile)), similar(contents.take(left).to_pylist(), contents.take(right).to_pylist())
+    for row, matches in zip(left, matrix, strict=True):
         joined = np.zeros(len(tile), bool)
-        joined[trees[right[matches]]] = True
-        trees[joined[trees]] = trees[row]
-    linked = ids != ids[trees]
-    yield [ids[linked], ids[trees][linked]]
-
-
-def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a group's outsiders into the first blocks and its core into the rest; the first ones meet every block."""
-
-    def n_blocks(side: str) -> str:
-        by_rows, by_bytes = f"count_if({side}) / {tile_rows}", f"sum(if({side}, length(content), 0)) / {_TILE_BYTES}"
-        return f"least(ceil(greatest({by_rows}, {by_bytes})), count_if({side}))"
-
-    shapes = (
-        placed.groupBy("group")
-        .agg(F.expr(n_blocks("NOT in_core")).alias("n_outer"), F.expr(n_blocks("in_core")).alias("n_core"))
-        .where("n_outer > 0")
-    )
-    block = "if(in_core, n_outer + pmod(xxhash64(id), n_core), pmod(xxhash64(id), n_outer)) AS block"
-    partner = "explode(sequence(0L, n_outer + if(in_core, 0, n_core) - 1)) AS partner"
-    return (
-        placed.join(settle(shapes), "group")
-        .selectExpr("group", "id", "content", block, partner)
-        .selectExpr("*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
-    )
-
-
-def link_members(placed: DataFrame, similar: Similarity, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Pairs of ids that connect the members of `place_members` just as their similarities do."""
-    others = placed.where("NOT id <=> pivot")
-    tile = ["group", "left_block", "right_block"]
-    forests = map_groups(_tiles(others, tile_rows), tile, partial(_spanning_forest, similar), "id long, other long")
-    return others.where("in_core").select("id", "pivot").union(forests)
+        joined[roots[right[matches]]] = joined[roots[row]] = True
+        roots[joined[roots]] = joined.argmax()
+    linked = ids != ids[roots]
+    yield [ids[linked], ids[roots][linked]]
+
+
+class Groups:
+    """The `members` of `place_members`, and the `shapes` of their groups.
+
+    A group's outsiders fill `n_outer` blocks and its core `n_core`, each of about `tile_rows` members at most.
+    """
+
+    def __init__(self, members: DataFrame, tile_rows: int = TILE_ROWS):
+        self.members, self.tile_rows = members, tile_rows
+        shapes = members.groupBy("group").agg(
+            self._n_blocks("NOT in_core").alias("n_outer"),
+            self._n_blocks("in_core AND id != pivot").alias("n_core"),
+            F.expr("min(id) FILTER (WHERE in_core) AS first_in_core"),
+        )
+        self.shapes, measured = settle_measured(shapes, most=F.expr("coalesce(max(n_outer), 0)"))
+        self.most_outer_blocks = measured["most"]
+
+    def _n_blocks(self, side: str) -> Column:
+        by_rows = f"count_if({side}) / {self.tile_rows}"
+        by_bytes = f"sum(if({side}, length(content), 0)) / {_TILE_BYTES}"
+        return F.expr(f"least(ceil(greatest({by_rows}, {by_bytes})), count_if({side}))")
+
+    def _tiles(self) -> DataFrame:
+        """Every block of outsiders, which come first, paired with every block of its group."""
+        block = "if(in_core, n_outer + pmod(xxhash64(id), n_core), pmod(xxhash64(id), n_outer)) AS block"
+        partner = "explode(sequence(0L, n_outer + if(in_core, 0, n_core) - 1)) AS partner"
+        return (
+            self.members.where("NOT id <=> pivot")
+            .join(self.shapes.where("n_outer > 0"), "group")
+            .selectExpr("group", "id", "content", block, partner)
+            .selectExpr("*", "least(block, partner) AS left_block", "greatest(block, partner) AS right_block")
+        )
+
+    def links(self, similar: Similarity) -> DataFrame:
+        """Pairs of ids that connect the members just as their similarities do.
+
+        Each core and each tree is tied to its lowest id, which spares the star contraction a round.
+        """
+        cores = self.members.where("in_core").join(self.shapes, "group").select("id", "first_in_core")
+        tile = ["group", "left_block", "right_block"]
+        return cores.union(map_groups(self._tiles(), tile, partial(_spanning_forest, similar), "id long, root long"))

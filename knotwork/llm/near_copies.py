@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.corpus import document_texts, settle, without_documents
 from knotwork.llm.crowds import thin_crowds
-from knotwork.llm.linking import TILE_ROWS, Similarity, link_members, place_members
+from knotwork.llm.linking import TILE_ROWS, Groups, Similarity, place_members
 from knotwork.llm.shingles import MinHash
 from knotwork.llm.stars import connected_components
 from knotwork.llm.tasks import map_blocks
@@ -44,8 +44,8 @@ def _bucket_members(signatures: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _connect(members: DataFrame, similar: Similarity, texts: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
-    placed = thin_crowds(place_members(members, similar), texts, minhash, tile_rows)
-    return connected_components(link_members(placed, similar, tile_rows))
+    groups = thin_crowds(Groups(place_members(members, similar), tile_rows), texts, minhash)
+    return connected_components(groups.links(similar))
 
 
 def find_near_copies(documents: DataFrame, minhash: MinHash = DEFAULT_MINHASH, tile_rows: int = TILE_ROWS) -> DataFrame:

@@ -6,9 +6,9 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from knotwork.llm import near_copies
+from knotwork.llm import crowds, linking
 from knotwork.llm.jobs import near_copy_groups
-from knotwork.llm.linking import link_members
+from knotwork.llm.linking import Groups
 from knotwork.llm.near_copies import drop_near_copies, find_near_copies
 from knotwork.llm.shingles import MinHash
 from knotwork.llm.stars import connected_components
@@ -75,24 +75,33 @@ def test_hot_groups_are_linked_without_comparing_all_their_pairs(spark, monkeypa
     # Pages of one template pass for near copies by their signatures, but share only two thirds.
     texts += [f"{prose('template', 200)} {prose(-seed, 50)}" for seed in range(1, 200)]
     texts = shuffled(texts + [f"{text} tail" for text in texts[800::20]])
-    outsiders = []
+    outsiders, links = [], Groups.links
 
-    def watched(placed, similar, tile_rows):
-        outsiders.append(max(by_id(placed.where("NOT in_core").groupBy("group").count(), "count").values(), default=0))
-        return link_members(placed, similar, tile_rows)
+    def watched(groups, similar):
+        outsiders.extend(by_id(groups.members.where("NOT in_core").groupBy("group").count(), "count").values())
+        return links(groups, similar)
 
-    monkeypatch.setattr(near_copies, "link_members", watched)
+    monkeypatch.setattr(Groups, "links", watched)
+    monkeypatch.setattr(crowds, "CROWDED_BLOCKS", 1)
     assert groups_of(find_near_copies(documents(spark, texts), tile_rows=16)) == plain_groups(texts)
     assert max(outsiders) <= 16
 
 
-def test_a_crowd_keeps_every_link_that_its_common_passages_make(spark):
+def test_a_crowd_keeps_every_link_that_its_common_passages_make(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "CROWDED_BLOCKS", 1)
     chance, passages = random.Random(6), [words(f"passage {number}", 30) for number in range(5)]
     shared = ([word for passage in passages if chance.random() < 0.85 for word in passage] for _ in range(400))
     texts = shuffled([" ".join(common + words(chance.randrange(600), chance.randint(8, 50))) for common in shared])
     assert groups_of(find_near_copies(documents(spark, texts), tile_rows=24)) == plain_groups(texts)
 
 
+def test_a_chain_of_documents_that_each_fill_a_block(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_TILE_BYTES", 100)
+    stream = words("stream", 200)
+    texts = shuffled([" ".join(stream[start : start + 100]) for start in range(0, 90, 10)])
+    assert groups_of(find_near_copies(documents(spark, texts))) == plain_groups(texts)
+
+
 def test_odd_documents(spark):
     odd, expected = odd_documents(spark), plain_groups(ODD_TEXTS)
     assert groups_of(find_near_copies(odd)) == expected
