@@ -17,7 +17,6 @@ from knotwork.llm.bin_completion import SEARCH_STEPS, complete_bins
 from knotwork.llm.corpus import document_texts, hashed, settle_counted
 from knotwork.llm.tasks import map_blocks, map_groups
 from knotwork.llm.tokens import ENCODED_BLOCK_BYTES, END_ID, encoder_for, share_tokenizer
-from knotwork.session import shuffle_width
 
 CAPACITY = 1024
 SHARD_PIECES = 100_000
@@ -68,12 +67,8 @@ def pack_pieces(
     pieces, n_pieces = settle_counted(pieces.drop("sequence_id", "offset"))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), max(ceil(n_pieces / shard_pieces), 1))
     lengths = pieces.select("doc_id", "piece", "length", shard.alias("shard"))
-    places = map_groups(
-        lengths.repartition(shuffle_width(pieces.sparkSession), "shard"),
-        ["shard"],
-        partial(_pack_shard, capacity, steps),
-        "doc_id long, piece int, sequence_id long, offset long",
-    )
+    schema = "doc_id long, piece int, sequence_id long, offset long"
+    places = map_groups(lengths, ["shard"], partial(_pack_shard, capacity, steps), schema)
     return pieces.join(hashed(places), ["doc_id", "piece"])
 
 

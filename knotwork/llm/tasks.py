@@ -70,4 +70,5 @@ def map_groups(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) ->
         batch = pa.record_batch([column.combine_chunks() for column in group.columns], group.column_names)
         return pa.Table.from_batches(_batches(step(batch), output), output)
 
-    return rows.groupBy(*keys).applyInArrow(run, schema)
+    # Left alone, Spark would reuse a join's partitioning by the first key, and put all its groups in one task.
+    return rows.repartition(*keys).groupBy(*keys).applyInArrow(run, schema)
