@@ -20,6 +20,8 @@ _TOKEN = rf'(?s){_STRING}|{_NUMBER}|[^"0-9-]++|.++'
 # Numbers without an exponent and of up to this many characters are read exactly.
 _EXACT_LENGTH = 37
 _ROUNDED = rf"[0-9](?:[eE][+-]?[0-9]|[0-9.]{{{_EXACT_LENGTH}}})"
+# The same where a value can begin. Hashes and statement ids are full of runs like "3e4", which must not count.
+_ROUNDED_VALUE = rf"[:,\[]\s*+-?[0-9](?:[0-9.]{{{_EXACT_LENGTH}}}|[0-9.]*+[eE])"
 
 # Conditions on the token at place `i` of `tokens`. The parser counts some characters twice, so lengths are halved.
 _IS_KEY = r"(get(tokens, i + 1) RLIKE r'\A\s*:')"
@@ -50,8 +52,8 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def may_be_rounded(text: str) -> Column:
-    """False if the parser reads all numbers of the column `text` exactly."""
-    return F.col(text).rlike(_ROUNDED)
+    """False if the parser reads all numbers of the object or array in the column `text` exactly."""
+    return F.col(text).rlike(_ROUNDED_VALUE)
 
 
 def with_stand_ins(text: str, for_rounded: bool = False) -> Column:

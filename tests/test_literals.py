@@ -8,6 +8,7 @@ import pytest
 
 from knotwork.audits.validation import dump_validation
 from knotwork.functions.documents import value_digest, with_document
+from knotwork.functions.literals import may_be_rounded
 from knotwork.operators.entities import entity_records
 from knotwork.operators.languages import SECTIONS, entity_language_trim
 from knotwork.operators.pages import page_records
@@ -89,3 +90,10 @@ def test_digests_are_equal_just_where_the_values_are(spark):
     assert [pair for pair in combinations(lines, 2) if digests[pair[0]] == digests[pair[1]]] == [
         pair for pair in combinations(lines, 2) if exactly(pair[0]) == exactly(pair[1])
     ]
+
+
+def test_only_true_numbers_call_for_a_second_parse(spark):
+    numbers = ['{"a":1e4}', '{"a" :\t-0.5E-4}', "[1e4]", '{"a":[0,\n 1e4]}', '{"a":' + "7" * 38 + "}"]
+    harmless = ['{"hash":"3e4f"}', '{"id":"Q1$12E4-7"}', '{"a":[1,true]}', '{"a":"' + "7" * 50 + '"}']
+    table = small_table(spark, [(line,) for line in numbers + harmless], "line string")
+    assert_rows(table.where(may_be_rounded("line")), [(line,) for line in numbers])
