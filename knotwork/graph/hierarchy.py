@@ -30,6 +30,23 @@ def transitive_closure(steps: DataFrame) -> DataFrame:
             return closure
 
 
+def lineages(classes: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each of the distinct `class_id`s with itself and all its wider classes as `ancestor_id`.
+
+    The depth reached doubles in each pass, by `jumps` of just that many steps. A class that only lies on the way
+    has those jumps and no more, which in a tree is one row.
+    """
+    jumps = store(steps.toDF("ancestor_id", "further"))
+    reached, before = store_measured(classes.selectExpr("class_id", "class_id AS ancestor_id"), n=F.count("*"))
+    while True:
+        longer = lookup(reached, jumps, "ancestor_id", "inner").select("class_id", "further")
+        reached, after = store_measured(reached.union(longer).distinct(), n=F.count("*"))
+        if after == before:
+            return reached
+        doubled = lookup(jumps.toDF("start", "ancestor_id"), jumps, "ancestor_id", "inner")
+        jumps, before = store(doubled.selectExpr("start AS ancestor_id", "further").distinct()), after
+
+
 def flag_cycles(closure: DataFrame) -> DataFrame:
     """Add `in_cycle`: whether a way also leads back from the ancestor to the class."""
     back = closure.selectExpr("ancestor_id AS class_id", "class_id AS ancestor_id", "true AS in_cycle")
@@ -53,15 +70,12 @@ def roll_up(items: ItemGraph, weighted: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(weight), 0) AS weight"),
         )
     )
-    ancestors = transitive_closure(related_by(items.relationships, KIND_OF))
-    amounts = ["party", "n_items", "n_weighted", "weight"]
-    inherited = lookup(parties, ancestors, "class_id", "inner").selectExpr("ancestor_id", "false", *amounts)
+    ancestors = lineages(parties.select("class_id").distinct(), related_by(items.relationships, KIND_OF))
     return (
-        parties.selectExpr("class_id", "true AS is_direct", *amounts)
-        .union(inherited)
-        .groupBy("class_id", *amounts)
-        .agg(F.expr("any(is_direct) AS is_direct"))
-        .groupBy("class_id")
+        lookup(parties, ancestors, "class_id", "inner")
+        .groupBy("ancestor_id", "party", "n_items", "n_weighted", "weight")
+        .agg(F.expr("any(class_id = ancestor_id) AS is_direct"))
+        .groupBy(F.expr("ancestor_id AS class_id"))
         .agg(
             F.expr("sum(if(is_direct, n_items, 0)) AS n_direct"),
             F.expr("sum(n_items) AS n_members"),

@@ -126,6 +126,21 @@ def test_class_weight_rollup(spark, world):
     assert_rows(hierarchy.class_weight_rollup(spark, world.folder), expected)
 
 
+def test_classes_without_members_cost_no_pair_per_ancestor(spark):
+    depth, sizes = 3000, []
+    chain = spark.range(depth + 1).selectExpr("id", f"if(id < {depth}, id + 1, id - 2)")
+
+    def store_counted(rows):
+        table = scratch.store(rows)
+        sizes.append(table.count())
+        return table
+
+    with patch.object(hierarchy, "store", store_counted):
+        found = hierarchy.lineages(small_table(spark, [(0,), (depth,)], "class_id long"), chain)
+    assert_rows(found, [*((0, above) for above in range(depth + 1)), *((depth, depth - back) for back in range(3))])
+    assert max(sizes) == depth + 1
+
+
 def redirect_ends(world):
     """title -> (wid, status, final title, final wid, hops) of each redirect."""
     pages = {page.title: page for page in world.pages}
