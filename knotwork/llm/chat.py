@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from knotwork.llm.corpus import settle
+from knotwork.llm.corpus import hashed, settle
 from knotwork.operators.keyed import lookup, running_totals
 from knotwork.session import configure
 
 TURNS_PER_PART = 1000
 _ORDER = ["unnumbered", "turn", "precedence", "digest"]
 _HASH = ["hash_a", "hash_b"]
+_MODULUS = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -51,30 +52,64 @@ def _turns(conversations: DataFrame) -> DataFrame:
     return filled.selectExpr(
         "*",
         "CASE role WHEN 'system' THEN 0 WHEN 'user' THEN 1 ELSE 2 END AS precedence",
-        "sha2(concat(length(role), ':', role, text), 256) AS digest",
+        "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32)) AS digest",
     )
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with its `place` from 1 and a 128-bit hash of its conversation up to there.
+def _places_in_long(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The `place` from 1 and the `part` of each distinct turn of the conversations that may not fit one part."""
+    long = settle(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    keys = lookup(turns.select("conv_id", *_ORDER), long, "conv_id", "inner").distinct()
+    placed = running_totals(settle(keys), "conv_id", _ORDER, place=F.lit(1))
+    return settle(placed.selectExpr("*", f"CAST((place - 1) DIV {turns_per_part} AS int) AS part"))
 
-    The hash rolls by addition, so a conversation of any length can be spread over many tasks.
+
+def _parts(turns: DataFrame, places: DataFrame, *payload: str) -> DataFrame:
+    """`conv_id`, `part` and its distinct `turns` in order, which `places` keeps to a bounded number."""
+    return (
+        turns.select("conv_id", *_ORDER, *payload)
+        .join(places, ["conv_id", *_ORDER], "left")
+        .groupBy("conv_id", F.expr("coalesce(part, 0) AS part"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, *payload))).alias("turns"))
+    )
+
+
+def _prefixes(turns: DataFrame, places: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct turn's `place`, with 126-bit hashes of its conversation `before` and `through` it.
+
+    The hash rolls by addition, so each part can start from the sum of the parts before it, in a task of its own.
     """
-    placed = running_totals(turns.select("conv_id", *_ORDER).distinct(), "conv_id", _ORDER, place=F.lit(1))
     terms = {name: F.xxhash64(F.lit(name), "place", "digest").cast("decimal(20,0)") for name in _HASH}
-    return settle(running_totals(placed, "conv_id", ["place"], **terms))
+    handed_on = places.groupBy("conv_id", F.expr("part + 1 AS part")).agg(
+        *(F.sum(term).alias(f"{name}_of_part") for name, term in terms.items())
+    )
+    starts = running_totals(handed_on, "conv_id", ["part"], **{name: F.col(f"{name}_of_part") for name in _HASH})
+    placed = (
+        _parts(turns, places)
+        .join(starts, ["conv_id", "part"], "left")
+        .selectExpr("conv_id", "part", *_HASH, "posexplode(turns.digest) AS (index, digest)")
+        .selectExpr("*", f"bigint(part) * {turns_per_part} + index + 1 AS place")
+    )
+    so_far = Window.partitionBy("conv_id", "part").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+    rolled = placed.withColumns({name: F.sum(terms[name]).over(so_far) + F.zeroifnull(name) for name in _HASH})
+
+    def folded(sums: dict[str, Column]) -> Column:
+        return F.struct(*(F.pmod(total, F.lit(_MODULUS)).cast("long").alias(name) for name, total in sums.items()))
+
+    before, through = {name: F.col(name) - terms[name] for name in _HASH}, {name: F.col(name) for name in _HASH}
+    return rolled.select("conv_id", "place", folded(before).alias("before"), folded(through).alias("through"))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """`conv_id`, `n_turns` and `n_copies` of the first of each set of equal conversations that none continues."""
     whole = prefixes.groupBy("conv_id").agg(
-        F.max("place").alias("n_turns"), *(F.max_by(name, "place").alias(name) for name in _HASH)
+        F.max("place").alias("n_turns"), *(F.max_by(f"through.{name}", "place").alias(name) for name in _HASH)
     )
-    continued = lookup(prefixes, whole.select("conv_id", "n_turns"), "conv_id", "inner").where("place < n_turns")
+    continued = prefixes.where("place > 1").select("before.*").distinct()
     return (
         whole.groupBy("n_turns", *_HASH)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(continued.select(*_HASH).distinct(), _HASH, "left_anti")
+        .join(continued, _HASH, "left_anti")
         .select("conv_id", "n_turns", "n_copies")
     )
 
@@ -107,23 +142,14 @@ def format_chats(
     """
     configure(conversations.sparkSession)
     turns = _turns(conversations)
-    prefixes = _prefixes(turns)
-    # Only turns beyond the first part need their place, so this table is small or empty as a rule.
-    later_parts = settle(
-        prefixes.where(F.col("place") > turns_per_part).selectExpr(
-            "conv_id", *_ORDER, f"(place - 1) DIV {turns_per_part} AS part"
-        )
-    )
-    parts = (
-        turns.join(later_parts, ["conv_id", *_ORDER], "left")
-        .groupBy("conv_id", F.expr("CAST(coalesce(part, 0) AS int) AS part"))
-        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "role", "text"))).alias("turns"))
-    )
-    wanted = _maximal(prefixes).selectExpr(
+    places = _places_in_long(turns, turns_per_part)
+    # The choice is made on digests and settled first, so the texts are shuffled after its files are freed.
+    wanted = settle(_maximal(_prefixes(turns, places, turns_per_part))).selectExpr(
         "*", f"explode(sequence(0, CAST((n_turns - 1) DIV {turns_per_part} AS int))) AS part"
     )
     rendered = F.transform("turns", lambda turn: F.concat(template.head(turn), template.body(turn)))
-    return parts.join(wanted, ["conv_id", "part"]).select(
+    parts = _parts(turns, places, "role", "text")
+    return parts.join(hashed(wanted), ["conv_id", "part"]).select(
         "conv_id",
         "part",
         "n_turns",

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from knotwork.llm.chat import Template, format_chats
 from knotwork.llm.jobs import formatted_chats
 from knotwork.session import small_table
@@ -21,14 +23,22 @@ def rendered(turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-def test_only_the_first_of_each_maximal_conversation_stays(spark):
+@pytest.mark.parametrize("turns_per_part", [1, 2, 3, 1000])
+def test_only_the_first_of_each_maximal_conversation_stays(spark, turns_per_part):
     chance, turns = random.Random(1), [("user", "a"), ("user", "b"), ("assistant", "a"), ("use", "ra")]
     conversations = {key: tuple(chance.choices(turns, k=chance.randint(1, 4))) for key in range(300)}
     copies = Counter(conversations.values())
     continued = {turns[:end] for turns in copies for end in range(len(turns))}
     firsts = {turns: key for key, turns in reversed(conversations.items()) if turns not in continued}
-    expected = {key: (len(turns), copies[turns], rendered(turns)) for turns, key in firsts.items()}
-    assert by_id(format_chats(logged(spark, conversations)), "n_turns", "n_copies", "text") == expected
+    expected = [
+        (key, part, len(turns), copies[turns], rendered(turns[start : start + turns_per_part]))
+        for turns, key in firsts.items()
+        for part, start in enumerate(range(0, len(turns), turns_per_part))
+    ]
+    table = logged(spark, conversations)
+    # Repeated rows make some conversations look longer than their equals.
+    chats = format_chats(table.union(table.where("conv_id % 3 = 0")), turns_per_part=turns_per_part)
+    assert sorted(chats.drop("trained_spans").collect()) == sorted(expected)
 
 
 def test_a_long_conversation_comes_in_parts_and_swallows_its_snapshots(spark):
