@@ -69,14 +69,23 @@ def _train_dictionary(texts: DataFrame, serialize: _Serializer, sample_documents
         return b"".join(arrays)[-DICTIONARY_BYTES:]
 
 
+def _publish(system: FileSystem, draft: str, shard: str) -> None:
+    """Rename a draft. HDFS refuses that if an earlier attempt got as far, whose equal file then serves."""
+    try:
+        system.move(draft, shard)
+    except OSError:
+        if not system.get_file_info(shard).is_file:
+            raise
+
+
 def _write_shard(
-    address: str, serialize: _Serializer, dictionary: bytes, blocks: Iterator[pa.RecordBatch]
+    address: str, drafts: str, serialize: _Serializer, dictionary: bytes, blocks: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
     """Write one partition and yield its index. The file appears by a rename, and is the same on every attempt."""
     if (first := next(blocks, None)) is None:
         return
     system, folder = FileSystem.from_uri(f"{address}/shards")
-    name, draft = f"{TaskContext.get().partitionId():07}.bin", f"{folder}/_draft-{uuid4().hex}"
+    name, draft = f"{TaskContext.get().partitionId():07}.bin", f"{FileSystem.from_uri(drafts)[1]}/{uuid4().hex}"
     compressor = zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     with system.open_output_stream(draft) as file:
         for block in chain([first], blocks):
@@ -86,7 +95,7 @@ def _write_shard(
             n_tokens = np.array([len(array) for array in arrays]) // np.dtype(serialize.id_type).itemsize
             yield [block["doc_id"], [name] * len(block), file.tell() + bounds_of(sizes)[:-1], sizes, n_tokens]
             file.write(b"".join(frames))
-    system.move(draft, f"{folder}/{name}")
+    _publish(system, draft, f"{folder}/{name}")
 
 
 def write_token_files(
@@ -95,7 +104,7 @@ def write_token_files(
     """Encode every document with the `tokenizer.json` at `tokenizer`, add `end_id`, and write the new `folder`.
 
     The folder must be one that Arrow can reach from all executors, such as a shared mount or HDFS. Ids take 16
-    bits where they fit, else 32.
+    bits where they fit, else 32. A task that is lost or runs twice leaves no trace in the finished folder.
 
     A null or empty text is just the end id. Null and repeated ids are treated as `corpus.one_per_id` says, other
     columns are ignored, and an empty table gives a complete folder without shards.
@@ -110,8 +119,10 @@ def write_token_files(
     files.make_folder(f"{folder}/shards")
     ordered = texts.repartitionByRange(shuffle_width(spark), "doc_id").sortWithinPartitions("doc_id")
     schema = "doc_id long, shard string, offset long, size long, n_tokens long"
-    write = partial(_write_shard, files.address(folder), serialize, dictionary)
-    index = settle(map_partitions(ordered, write, schema, block_bytes=ENCODED_BLOCK_BYTES))
+    with files.temporary_folder(folder, "_drafts") as drafts:
+        files.make_folder(drafts)
+        write = partial(_write_shard, files.address(folder), files.address(drafts), serialize, dictionary)
+        index = settle(map_partitions(ordered, write, schema, block_bytes=ENCODED_BLOCK_BYTES))
     counted = running_totals(index, [], ["doc_id"], start=F.col("n_tokens"))
     counted.withColumn("start", F.expr("start - n_tokens")).write.parquet(f"{folder}/index")
 

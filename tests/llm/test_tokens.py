@@ -4,6 +4,7 @@ import json
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer, normalizers
 
-from knotwork.llm import tokens
+from knotwork.llm import token_files, tokens
 from knotwork.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, token_file_report
 from knotwork.llm.token_files import read_token_files, write_token_files
 from knotwork.llm.tokens import Encoder, tokenizer_file
@@ -87,6 +89,33 @@ def test_odd_documents_come_back_from_the_files(spark, tmp_path):
         read_token_files(spark, folder)
 
 
+def test_lost_and_repeated_attempts_leave_no_trace(spark, tmp_path, monkeypatch):
+    write_shard, texts = token_files._write_shard, {number: prose(number, 30) for number in range(40)}
+
+    def third_attempt(*arguments):
+        # Made-up failures: one attempt ends within its file, and one is lost after it has renamed it.
+        fixed, blocks = arguments[:-1], list(arguments[-1])
+        next(write_shard(*fixed, iter(blocks)), None)
+        list(write_shard(*fixed, iter(blocks)))
+        return write_shard(*fixed, iter(blocks))
+
+    monkeypatch.setattr(token_files, "_write_shard", third_attempt)
+    folder = tmp_path / "tokens"
+    write_token_files(documents(spark, texts), str(folder), tokenizer_file(WORD_TOKENIZER))
+    assert by_id(read_token_files(spark, str(folder)), "start", "n_tokens", "ids") == plain_files(texts)
+    assert {path.name for path in folder.iterdir() if path.is_dir()} == {"shards", "index"}
+    assert {path.suffix for path in (folder / "shards").iterdir()} == {".bin"}
+
+
+def test_a_refused_rename_is_an_error_only_if_the_shard_is_missing(tmp_path):
+    system = Mock(move=Mock(side_effect=OSError("refused")), get_file_info=LocalFileSystem().get_file_info)
+    shard = tmp_path / "0000000.bin"
+    with pytest.raises(OSError, match="refused"):
+        token_files._publish(system, "draft", str(shard))
+    shard.touch()
+    token_files._publish(system, "draft", str(shard))
+
+
 def test_an_empty_table_and_ids_of_over_sixteen_bits(spark, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/none", tokenizer_file(WORD_TOKENIZER))
     assert read_token_files(spark, f"{tmp_path}/none").count() == 0
