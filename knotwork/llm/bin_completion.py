@@ -156,4 +156,6 @@ class _Search:
 
 def complete_bins(lengths: Sequence[int], capacity: int, steps: int = SEARCH_STEPS) -> list[Bin]:
     """Pack items of 1 to `capacity` into bins: never more than best fit needs, and the fewest if `steps` suffice."""
+    if not all(length is not None and 0 < length <= capacity for length in lengths):
+        raise ValueError(f"every length must lie between 1 and the capacity of {capacity}")
     return _Search(lengths, capacity, steps).run()

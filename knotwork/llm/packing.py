@@ -62,7 +62,8 @@ def pack_pieces(
 
     The lengths are dealt by hash into shards of about `shard_pieces`, each a likeness of the whole, and every
     shard is packed by bin completion with a budget of `steps`. Pieces of one length take their places in the
-    order of their ids, so the result is the same on every run.
+    order of their ids, so the result is the same on every run. A piece whose length is null, 0 or over
+    `capacity`, as when it was cut for longer sequences, fails the job.
     """
     pieces, n_pieces = settle_counted(pieces.drop("sequence_id", "offset"))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), max(ceil(n_pieces / shard_pieces), 1))

@@ -6,6 +6,7 @@ from collections import defaultdict
 from functools import cache
 from itertools import accumulate, chain, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -69,6 +70,12 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert len(complete_bins(lengths, 1024)) < len(incumbent)
 
 
+@pytest.mark.parametrize("length", [65, 0, None])
+def test_an_item_that_fits_no_bin_is_refused(length):
+    with pytest.raises(ValueError, match="capacity of 64"):
+        complete_bins([length, 3], 64)
+
+
 def test_dominance():
     counts = [0, 0, 1, 1, 0, 1, 0, 0, 0]
     assert is_dominated((3, 2), 0, counts)
