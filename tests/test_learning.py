@@ -20,6 +20,7 @@ from tests.compare import assert_rows, rows_of
 from tests.conftest import WORLDS
 from tests.model import fact, grouped
 from tests.samples import write_world
+from tests.shuffles import with_shuffled_bytes
 
 
 @pytest.fixture(params=sorted({*WORLDS, "sf0.01"}))
@@ -202,3 +203,21 @@ def test_other_held_out_relationships_affect_no_proposal(spark, open_world, tmp_
     assert_rows(completion.relationship_completion(spark, changed.folder), remaining)
     hits = {(src, dest, prop) for src, prop, _, dest, _ in proposals} & set(world.relationships)
     assert read_report(spark, f"{tmp_path}/report")["hits"] == len(hits)
+
+
+def test_embeddings_are_exact_without_shuffling_a_vector_per_edge(spark):
+    n = 3000
+    pairs = [(a, a + 1) for a in range(1, n - 1)] + [(0, a) for a in range(1, n, 3)]
+    ids = small_table(spark, [(f"Q{a}",) for a in range(n + 1)], "id string")
+    named = small_table(spark, [(f"Q{a}", f"Q{b}") for a, b in pairs], "src string, dst string")
+    rows, n_bytes = with_shuffled_bytes(spark, lambda: rows_of(embeddings.embed(ids, named)))
+
+    joined = np.zeros((n + 1, n + 1))
+    joined[tuple(np.array(pairs).T)] = joined[tuple(np.array(pairs).T[::-1])] = 1
+    pulls = joined / np.log(2 + joined.sum(axis=0)) + 0.25 * np.eye(n + 1)
+    step = pulls / pulls.sum(axis=1, keepdims=True)
+    start = np.array(rows_of(ids.selectExpr(*(f"xxhash64(id, 0, {axis})" for axis in range(64)))), float)
+    means, order = step @ (step @ start), [int(id_[1:]) for id_, _, _ in rows]
+    assert sorted(order) == list(range(n + 1)) and [row[1] for row in rows] == list(joined.sum(axis=0)[order])
+    assert np.allclose([row[2] for row in rows], (means / np.linalg.norm(means, axis=1)[:, None])[order], atol=1e-7)
+    assert n_bytes < 2 * len(pairs) * 64 * 8
