@@ -20,6 +20,9 @@ from knotwork.sinks.topics import NO_BROKERS, Topics
 from knotwork.sources.tables import DUMPS, read_lines, read_table
 from knotwork.sources.text import ON_ONE_LINE, write_dump
 
+# A compressed file is read by one task, so an unpacked dump is cut into many.
+LINES_PER_FILE = 50_000
+
 
 def unpack_dumps(
     spark: SparkSession,
@@ -37,7 +40,8 @@ def unpack_dumps(
     root, (pages, entities) = new_folder(spark, "build"), tables
     # Only the order of the pages, which settles who owns a shared title, has any bearing on a build.
     entity_lines = read_lines(spark, data_dir, entities).selectExpr(ON_ONE_LINE)
-    dumps = {"entity_dump": lambda: entity_lines.write.text(f"{root}/entity_dump")}
+    writer = entity_lines.write.options(compression="lz4", maxRecordsPerFile=LINES_PER_FILE)
+    dumps = {"entity_dump": lambda: writer.text(f"{root}/entity_dump")}
     if "items" in outputs:
         dumps["page_dump"] = lambda: write_dump(read_table(spark, data_dir, pages), f"{root}/page_dump")
     side_by_side(spark, *dumps.values())

@@ -8,16 +8,21 @@ from unittest.mock import Mock, patch
 import pytest
 from pyspark.sql import functions as F
 
+from knotwork.files import Files
+from knotwork.functions.documents import json_object, members_of
 from knotwork.graph import network
 from knotwork.operators.claims import claim_statements, read_relationships
 from knotwork.operators.entities import item_title_keys
 from knotwork.operators.keyed import fan_out, lookup, running_totals, top_per_key
 from knotwork.operators.languages import entity_language_trim
 from knotwork.operators.pages import page_records
+from knotwork.plans.exports import unpack_dumps
 from knotwork.scratch import scratch_scope, shared_folder, store
 from knotwork.session import overridden, sibling_session
 from knotwork.sources import tables
+from knotwork.sources.text import read_dump
 from tests.compare import assert_rows, rows_of
+from tests.samples import item, write_world
 
 N_ROWS = 30_000
 
@@ -119,3 +124,17 @@ def test_a_cluster_must_name_its_shared_folder():
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_the_members_of_an_object_are_printed_once(spark):
+    fields = F.when(F.col("id") > 0, F.lit("é😀")).alias("text")
+    members = spark.range(3).select(F.when(F.col("id") < 2, members_of(json_object(fields))).alias("members"))
+    assert rows_of(members) == [(None,), ('"text":"é😀"',), (None,)]
+    assert final_plan(members).count("é😀") == 1
+
+
+def test_an_unpacked_entity_dump_is_compressed(spark, tmp_path):
+    lines = [item(f"Q{number}", "Title", [("P1", 1)]) for number in range(500)]
+    settings = unpack_dumps(spark, write_world(tmp_path, entity_dump=lines).folder, ["properties"])
+    assert Files(spark).size(settings.entity_dump) < sum(map(len, lines)) / 4
+    assert_rows(read_dump(spark, settings.entity_dump).select("line"), [(line,) for line in lines])
