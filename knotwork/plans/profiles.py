@@ -22,6 +22,9 @@ from knotwork.sources.tables import read_lines, read_table
 
 log = logging.getLogger(__name__)
 
+# Every edition repeats most of the entity dump, so that plain text would take several times its size.
+COMPRESSION = "gzip"
+
 
 def read_editions(profiles: DataFrame) -> dict[str, Edition]:
     """The edition of each row of a settings table. Profiles whose tolerance is not positive are left out."""
@@ -40,11 +43,17 @@ def profile_folder(root: str, profile: str, output: str) -> str:
     return f"{root}/profile-{quote(profile, safe='')}/{output}"
 
 
-def build_editions(page_lines: DataFrame, entity_lines: DataFrame, editions: Mapping[str, Edition], root: str) -> None:
-    """Write three JSON-lines folders per profile, from one parse of the dumps."""
+def build_editions(
+    page_lines: DataFrame,
+    entity_lines: DataFrame,
+    editions: Mapping[str, Edition],
+    root: str,
+    compression: str | None = COMPRESSION,
+) -> None:
+    """Write three JSON-lines folders per profile, from one parse of the dumps. No `compression` gives plain text."""
     graph = GraphRecords(page_lines, entity_lines, list(editions.values()))
     writes = [
-        partial(write_records, graph.of(output, edition), profile_folder(root, profile, output))
+        partial(write_records, graph.of(output, edition), profile_folder(root, profile, output), compression)
         for output in OUTPUTS
         for profile, edition in editions.items()
     ]
@@ -72,10 +81,12 @@ def summarise_editions(spark: SparkSession, profiles: list[str], root: str) -> D
     )
 
 
-def profile_builds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def profile_builds(
+    spark: SparkSession, data_dir: str, folder: str | None = None, compression: str | None = COMPRESSION
+) -> DataFrame:
     """Build every stored profile, and summarise what each wrote."""
     editions = read_editions(read_table(spark, data_dir, "build_profiles"))
     root = folder or new_folder(spark, "profiles")
     dumps = read_lines(spark, data_dir, "page_dump"), read_lines(spark, data_dir, "entity_dump")
-    build_editions(*dumps, editions, root)
+    build_editions(*dumps, editions, root, compression)
     return summarise_editions(spark, list(editions), root)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ class GraphRecords:
     """The records of one or more editions, from the lines of the two dumps.
 
     However many editions there are, each dump is parsed once and stored with just what `outputs` need, and the
-    links are resolved once. Pages are weighed while entities are parsed. Only items need `page_lines`.
+    links are resolved and the titles matched once. Pages are weighed while entities are parsed. Only items need
+    `page_lines`.
     """
 
     def __init__(
@@ -53,23 +55,25 @@ class GraphRecords:
         tolerances = {edition.tolerance for edition in editions} if "items" in outputs else set()
         choices = sorted({edition.languages for edition in editions})
         self._sections = {languages: f"sections_{number}" for number, languages in enumerate(choices)}
+        self._weights = {tolerance: f"weight_{number}" for number, tolerance in enumerate(sorted(tolerances))}
+        self._n_english = sum("en" in edition.languages for edition in editions)
         (self._pages, self._weighted_pages), self._entities = side_by_side(
             entity_lines.sparkSession,
-            lambda: (None, {}) if page_lines is None else self._weigh_pages(page_lines, tolerances),
+            lambda: (None, None) if page_lines is None else self._weigh_pages(page_lines),
             lambda: self._parse_entities(entity_lines, outputs),
         )
 
-    @staticmethod
-    def _weigh_pages(lines: DataFrame, tolerances: set[float]) -> tuple[DataFrame, dict[float, DataFrame]]:
-        """The parsed lines, and per tolerance the `PAGE_FIELDS` of each page."""
+    def _weigh_pages(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The parsed lines, and the `wid` and `title` of each page with a weight per tolerance."""
         columns = ["line_no", "wid", "title", "targets", _rejected_line("pages", lines)]
         parsed = store(parse_page_lines(lines).select(*columns))
         graph = PageGraph(parsed.where("rejected IS NULL"))
-        runs = pagerank_by_tolerance(graph.edges, tolerances) if tolerances else {}
-        return parsed, {
-            tolerance: attach_weights(graph.pages, weights.selectExpr("id AS wid", "weight")).select(*PAGE_FIELDS)
-            for tolerance, weights in runs.items()
-        }
+        runs = pagerank_by_tolerance(graph.edges, self._weights) if self._weights else {}
+        pages = graph.pages.select("wid", "title")
+        for tolerance, weights in runs.items():
+            weighted = attach_weights(pages, weights.selectExpr("id AS wid", "weight"))
+            pages = weighted.drop("in_graph").withColumnRenamed("weight", self._weights[tolerance])
+        return parsed, pages
 
     def _parse_entities(self, lines: DataFrame, outputs: Sequence[str]) -> DataFrame:
         columns = ["id", "route", _rejected_line("entities", lines)]
@@ -100,9 +104,18 @@ class GraphRecords:
         if output == "properties":
             return entities.where("route = 'property'").select(object_of("sections", "others").alias("record"))
         # Trimming comes before the match, so that an edition without English has no English links.
-        is_linked = F.col("has_link") & F.lit("en" in edition.languages)
-        items = entities.where("route = 'item'").withColumn("has_link", is_linked)
-        return merge_pages_into_items(items, self._weighted_pages[edition.tolerance])
+        matched = self._english_matches if "en" in edition.languages else self._matches(F.lit(False))
+        chosen = {self._sections[edition.languages]: "sections", self._weights[edition.tolerance]: "weight"}
+        return item_records(matched.withColumnsRenamed(chosen))
+
+    def _matches(self, is_linked: Column) -> DataFrame:
+        items = self._entities.where("route = 'item'").withColumn("has_link", is_linked)
+        return match_pages(items, self._weighted_pages, [*self._sections.values(), "others"])
+
+    @cached_property
+    def _english_matches(self) -> DataFrame:
+        matched = self._matches(F.col("has_link"))
+        return store(matched) if self._n_english > 1 else matched
 
 
 def _rejected_line(dump: str, lines: DataFrame) -> Column:
@@ -110,8 +123,8 @@ def _rejected_line(dump: str, lines: DataFrame) -> Column:
     return F.expr(f"if(rejection IS NULL, NULL, {found}) AS rejected")
 
 
-def merge_pages_into_items(items: DataFrame, pages: DataFrame) -> DataFrame:
-    """One `record` per item and page with the same title: the page's fields, unless the item has its own.
+def match_pages(items: DataFrame, pages: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """One row per item and page with the same title: the page's columns, and the item's `texts` and `own_fields`.
 
     An item without an English link has the title "" and brings no fields. That is a large share of all
     items, so they are salted over the partitions, and any page titled "" is copied to each.
@@ -120,10 +133,14 @@ def merge_pages_into_items(items: DataFrame, pages: DataFrame) -> DataFrame:
     keyed = items.selectExpr(
         "if(has_link, title_key, '') AS title",
         f"if(has_link AND title_key != '', 0, pmod(hash(line_no), {n_salts})) AS salt",
-        *(f"if(has_link, {part}, NULL) AS {part}" for part in ("sections", "others")),
+        *(f"if(has_link, {part}, NULL) AS {part}" for part in texts),
         "if(has_link, own_fields, array()) AS own_fields",
     )
     copies = pages.selectExpr("*", f"explode(sequence(0, if(title = '', {n_salts - 1}, 0))) AS salt")
+    return lookup(keyed, copies, ["title", "salt"], "inner")
+
+
+def item_records(matched: DataFrame) -> DataFrame:
+    """One `record` per row of `match_pages`: the item with the page's fields, unless it has its own."""
     page = json_object(*(F.when(~F.array_contains("own_fields", key), F.col(key)).alias(key) for key in PAGE_FIELDS))
-    matched = lookup(keyed, copies, ["title", "salt"], "inner")
     return matched.select(object_of(members_of(page), "sections", "others").alias("record"))

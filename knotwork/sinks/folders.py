@@ -15,10 +15,10 @@ def as_records(rows: DataFrame) -> DataFrame:
     return rows.select(json_object("*").alias("record"))
 
 
-def write_records(records: DataFrame, folder: str) -> None:
+def write_records(records: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write the column `record` as JSON lines. Raises `FileExistsError` if the folder exists."""
     with Files(records.sparkSession).creating(folder) as draft:
-        records.select("record").write.text(draft)
+        records.select("record").write.text(draft, compression)
 
 
 def append_records(records: DataFrame, folder: str, batch: int) -> str:

@@ -1,14 +1,18 @@
 """What the build and its relatives write."""
 
+import gzip
 import json
 import math
+from unittest.mock import patch
 
 import pytest
 
+from knotwork.operators.keyed import lookup
 from knotwork.plans import exports, graph_store, profiles, sample
 from tests.compare import assert_rows, lines_in, rows_of
 from tests.conftest import WORLDS
 from tests.model import grouped, read_page, section, text
+from tests.samples import item, page, write_world
 
 
 def listed(keys):
@@ -127,3 +131,14 @@ def test_a_sample_is_written_in_the_shapes_of_the_dumps(spark, built, tmp_path):
     assert json.loads("".join(lines)) == entities and len(lines) == len(entities) + 2
     pages = [(page.wid, page.title, page.targets) for page in built.pages if ("pages", page.line_no) in chosen]
     assert [(p.wid, p.title, p.targets) for p in map(read_page, lines_in(tmp_path / "sample/pages"))] == pages
+
+
+def test_editions_share_one_title_match_and_are_written_compressed(spark, tmp_path):
+    choices = [{"profile": codes, "languages": codes, "tolerance": 0.15} for codes in ("en", "de,en")]
+    dumps = {"page_dump": [page(1, "A", "A")], "entity_dump": [item("Q1", "A", names={"en": "a", "de": "b"})]}
+    world = write_world(tmp_path, build_profiles=choices, **dumps)
+    with patch("knotwork.plans.records.lookup", wraps=lookup) as match:
+        profiles.profile_builds(spark, world.folder, str(tmp_path))
+    assert match.call_count == 1
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("profile-en/items/part-*"))
+    assert list(map(json.loads, text.splitlines())) == expected_records(world, {"en"}, 0.15)["items"]
