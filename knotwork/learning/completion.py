@@ -7,6 +7,8 @@ evidence turned out right, for that property, among the known relationships.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,12 @@ from knotwork.operators.items import ItemGraph, read_graphs
 from knotwork.operators.keyed import lookup, running_totals, top_per_key
 from knotwork.operators.links import PageGraph
 from knotwork.scratch import new_folder, store
-from knotwork.session import shuffle_width
 
 N_PROPOSALS = 10
 
 QUESTION = ["src", "property"]
 EVIDENCE = ["property", "is_linked", "is_answered", "popularity"]
+_TIES = ("is_linked", "is_answered", "is_known")
 
 # A rate is shrunk as if this many wrong candidates had been seen as well.
 PRIOR_MISSES = 10
@@ -36,53 +38,87 @@ def rank_targets(known: DataFrame) -> DataFrame:
 
 def _commonest_targets(questions: DataFrame, targets: DataFrame) -> DataFrame:
     """Enough of each property's commonest targets to fill all places once the `n_known` are taken out."""
-    ranks = questions.selectExpr(*QUESTION, "n_known", f"explode(sequence(1L, n_known + {N_PROPOSALS})) AS rank")
-    return lookup(ranks, targets, ["property", "rank"], "inner")
+    ranks = questions.selectExpr("*", f"explode(sequence(1L, n_known + {N_PROPOSALS})) AS rank")
+    deepest = questions.groupBy("property").agg(F.expr(f"max(n_known) + {N_PROPOSALS} AS last_rank"))
+    needed = lookup(targets, store(deepest), "property", "inner").where("rank <= last_rank").drop("last_rank")
+    return lookup(ranks, store(needed), ["property", "rank"], "inner")
 
 
-def _gather_candidates(questions: DataFrame, known: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each candidate triple with its `EVIDENCE`, whether it `is_known`, and `n_known` of its question."""
+def _own_candidates(questions: DataFrame, known: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
+    """The candidates that their source links to, is answered by or is known to have, and whether each `is_common`."""
     ends = known.selectExpr("explode(array(src, dest)) AS dest").distinct()
-    nearby = lookup(links, ends, "dest", "semi").selectExpr("src", "dest", "'link' AS reason")
-    nearby = nearby.union(known.selectExpr("dest", "src", "'answer'"))
-    reasons = (
-        lookup(nearby, questions, "src", "inner")
-        .select(*TRIPLE, "reason", "n_known")
-        .union(_commonest_targets(questions, targets).selectExpr(*TRIPLE, "'common'", "n_known"))
-        .union(known.selectExpr(*TRIPLE, "'known'", "NULL"))
+    pairs = (
+        lookup(links, ends, "dest", "semi")
+        .selectExpr("src", "dest", "true AS by_link", "string(NULL) AS property")
+        .union(known.selectExpr("dest", "src", "false", "NULL"))
+        .union(known.selectExpr("src", "dest", "NULL", "property"))
+        .groupBy("src", "dest")
+        .agg(
+            F.expr("any(by_link <=> true) AS is_linked"),
+            F.expr("any(by_link <=> false) AS is_answered"),
+            F.expr("collect_list(property) AS held"),
+        )
     )
-    candidates = reasons.groupBy(*TRIPLE).agg(
-        F.expr("any(reason = 'link') AS is_linked"),
-        F.expr("any(reason = 'answer') AS is_answered"),
-        F.expr("any(reason = 'known') AS is_known"),
-        F.expr("any(reason != 'known') AS is_candidate"),
-        F.expr("max(n_known) AS n_known"),
+    triples = (
+        lookup(pairs, questions, "src", "inner")
+        .selectExpr("* EXCEPT (held)", "array_contains(held, property) AS is_known")
+        .where("is_linked OR is_answered OR is_known")
     )
-    # A known relationship must not vouch for its own target.
     return (
-        lookup(candidates.where("is_candidate"), targets, ["property", "dest"])
-        .withColumn("n_uses", F.expr("coalesce(n_uses, 0) - int(is_known)"))
-        .withColumn("popularity", F.expr("floor(log2(n_uses + 1))"))
-        .select("src", "dest", *EVIDENCE, "n_uses", "is_known", "n_known")
+        lookup(triples, targets, ["property", "dest"])
+        .selectExpr("* EXCEPT (rank)", f"coalesce(rank <= n_known + {N_PROPOSALS}, false) AS is_common")
+        .where("is_linked OR is_answered OR is_common")
+        .fillna({"n_uses": 0})
     )
 
 
+def _as_strangers(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumns(dict.fromkeys(_TIES, F.lit(False)))
+
+
+def _with_popularity(candidates: DataFrame) -> DataFrame:
+    # A known relationship must not vouch for its own target.
+    return candidates.withColumn("popularity", F.expr("floor(log2(n_uses - int(is_known) + 1))"))
+
+
+def _rates(questions: DataFrame, own: DataFrame, targets: DataFrame) -> DataFrame:
+    """The `score` of each kind of `EVIDENCE`, over all candidates of the questions that have known targets.
+
+    Questions with the same property and `n_known` share their common candidates, which are therefore counted
+    rather than listed. Those that are also among a source's `own` are taken off that count again.
+    """
+    alike = questions.where("n_known > 0").groupBy("property", "n_known").agg(F.expr("count(*) AS n"))
+    own = own.where("n_known > 0").withColumn("n", F.lit(1))
+    parts = (
+        own,
+        _as_strangers(_commonest_targets(alike, targets)),
+        _as_strangers(own.where("is_common").withColumn("n", F.lit(-1))),
+    )
+    counts = reduce(DataFrame.union, (_with_popularity(part).select(*EVIDENCE, "is_known", "n") for part in parts))
+    return counts.groupBy(*EVIDENCE).agg(F.expr(f"count_if(is_known) / (sum(n) + {PRIOR_MISSES}) AS score"))
+
+
 def _with_known_counts(asked: DataFrame, known: DataFrame) -> DataFrame:
     """Every asked or known source and property, with `n_known` and `is_asked`."""
     both = asked.selectExpr(*QUESTION, "true AS is_asked").union(known.selectExpr(*QUESTION, "false"))
     counts = F.expr("count_if(NOT is_asked) AS n_known"), F.expr("any(is_asked) AS is_asked")
-    return both.groupBy(*QUESTION).agg(*counts).repartition(shuffle_width(known.sparkSession), *QUESTION)
+    return store(both.groupBy(*QUESTION).agg(*counts))
 
 
 def propose_targets(asked: DataFrame, known: DataFrame, links: DataFrame, targets: DataFrame) -> DataFrame:
     """Up to ten new dests for each `src` and `property` of `asked`, from distinct triples and item links."""
     questions = _with_known_counts(asked, known)
-    candidates = store(_gather_candidates(questions, known, links, targets))
-    rate = F.expr(f"count_if(is_known) / (count(*) + {PRIOR_MISSES}) AS score")
-    rates = candidates.where("n_known > 0").groupBy(*EVIDENCE).agg(rate)
-    fresh = lookup(candidates.where("NOT is_known"), asked.select(*QUESTION).distinct(), QUESTION, "semi")
-    order = [F.desc("score"), F.desc("n_uses"), "dest"]
-    best = top_per_key(lookup(fresh, rates, EVIDENCE).fillna({"score": 0.0}), QUESTION, order, N_PROPOSALS)
+    own = store(_own_candidates(questions, known, links, targets))
+    common = _as_strangers(_commonest_targets(questions.where("is_asked"), targets))
+    fresh = (
+        own.where("is_asked")
+        .unionByName(common, allowMissingColumns=True)
+        .groupBy(*TRIPLE, "n_uses")
+        .agg(*(F.bool_or(name).alias(name) for name in _TIES))
+        .where("NOT is_known")
+    )
+    scored = lookup(_with_popularity(fresh), store(_rates(questions, own, targets)), EVIDENCE).fillna({"score": 0.0})
+    best = top_per_key(scored, QUESTION, [F.desc("score"), F.desc("n_uses"), "dest"], N_PROPOSALS)
     return best.select(*QUESTION, "place", "dest", "score")
 
 
