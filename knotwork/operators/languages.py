@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.documents import keys_at, members_of, object_of, object_type, printed_exactly, value_at
+from knotwork.functions.members import spelled_members
 from knotwork.functions.names import listed
 from knotwork.operators.entities import read_entities
 
@@ -53,6 +54,11 @@ def other_fields(*left_out: str) -> Column:
     return printed_exactly("element", printed)
 
 
+def other_fields_as_spelled(*left_out: str) -> Column:
+    """The values of `other_fields` in the key order and spelling of the entity's line, which spares printing them."""
+    return spelled_members("element", (*SECTIONS, *left_out), other_fields(*left_out))
+
+
 def trimmed_record(languages: Languages = DEFAULT_LANGUAGES) -> Column:
     """`record`: the entity as JSON text, with trimmed sections and all else as it was."""
     return object_of(trimmed_sections(languages), other_fields()).alias("record")

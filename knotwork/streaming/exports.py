@@ -13,7 +13,13 @@ from knotwork.incremental.table import KeyedTable
 from knotwork.operators.claims import facts, relationships
 from knotwork.operators.entities import label, parse_entities, parse_entity_lines, title_key
 from knotwork.operators.keyed import lookup
-from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, other_fields, trimmed_record, trimmed_sections
+from knotwork.operators.languages import (
+    DEFAULT_LANGUAGES,
+    Languages,
+    other_fields_as_spelled,
+    trimmed_record,
+    trimmed_sections,
+)
 from knotwork.operators.links import PageGraph
 from knotwork.operators.weights import weighted_titles
 from knotwork.plans.manifest import PUBLISHED
@@ -91,7 +97,8 @@ class WeightedItemEdits(StreamExport):
 
     def transform(self, edits: DataFrame) -> DataFrame:
         items = parse_entities(edits.where("op != 'delete'")).withColumn("title", title_key())
-        texts = {"sections": trimmed_sections(self.languages), "others": other_fields(*EDIT_FIELDS, *PAGE_FIELDS)}
+        others = other_fields_as_spelled(*EDIT_FIELDS, *PAGE_FIELDS)
+        texts = {"sections": trimmed_sections(self.languages), "others": others}
         named = items.where("route = 'item' AND title != ''").withColumns(texts)
         return named.select(*EDIT_FIELDS, "title", *texts)
 

@@ -9,8 +9,8 @@ import pytest
 from knotwork.audits.validation import dump_validation
 from knotwork.functions.documents import value_digest, with_document
 from knotwork.functions.literals import may_be_rounded
-from knotwork.operators.entities import entity_records
-from knotwork.operators.languages import SECTIONS, entity_language_trim
+from knotwork.operators.entities import entity_records, parse_entities
+from knotwork.operators.languages import SECTIONS, entity_language_trim, other_fields, other_fields_as_spelled
 from knotwork.operators.pages import page_records
 from knotwork.plans import exports
 from knotwork.session import small_table
@@ -97,3 +97,17 @@ def test_only_true_numbers_call_for_a_second_parse(spark):
     harmless = ['{"hash":"3e4f"}', '{"id":"Q1$12E4-7"}', '{"a":[1,true]}', '{"a":"' + "7" * 50 + '"}']
     table = small_table(spark, [(line,) for line in numbers + harmless], "line string")
     assert_rows(table.where(may_be_rounded("line")), [(line,) for line in numbers])
+
+
+def test_fields_keep_their_spelling_and_have_the_values_of_printed_ones(spark):
+    plain = r'"z":[1e400,{"b":"}\\\",","a":null}],"id":"Q"'
+    lines = [
+        f'{{"labels":{{}}, {plain},"wid":1}},',
+        *('{"a":1,"b":2,"a":3}', r'{"wid":1,"a":2}', '{"a":[1,\n2]}', ' {\t"a" : 1 } ', '{"a":1 ,"b":"é" }'),
+        *("{}", '{"wid":1}', '{"":0}', f'{{"b":1,"a":{"[" * 30}{"]" * 30},"c":2}}', json.dumps({"a": ["\\"] * 50_000})),
+    ]
+    entities = parse_entities(small_table(spark, [(line,) for line in lines], "line string"))
+    rows = rows_of(entities.select(other_fields_as_spelled("wid").alias("cut"), other_fields("wid").alias("printed")))
+    assert len(rows) == len(lines) and rows[0][0] == plain
+    for cut, printed in rows:
+        assert cut is printed is None or ("\n" not in cut and exactly(f"{{{cut}}}") == exactly(f"{{{printed}}}"))
