@@ -9,7 +9,7 @@ from knotwork.graph import network
 from knotwork.graph import pagerank as graph_pagerank
 from knotwork.operators import weights
 from knotwork.serving.contributions import weight_sources
-from knotwork.session import small_table
+from knotwork.session import overridden, small_table
 from tests.compare import assert_rows, rows_of
 from tests.model import grouped, increments, pagerank
 
@@ -100,3 +100,13 @@ def test_narrowing_and_split_hubs_leave_the_weights_alone(spark, monkeypatch, na
 def test_a_tolerance_must_be_a_positive_number(spark, tolerance):
     with pytest.raises(ValueError, match="positive number"):
         graph_pagerank.pagerank(edge_table(spark, [(1, 2)]), tolerance)
+
+
+def test_a_message_carries_its_amount_once(spark):
+    state = spark.range(3).selectExpr("id", "1d AS increment", "2d AS total", "0d AS sent", "0 AS last_step")
+    with network.Network(spark.range(3).selectExpr("id AS src", "0L AS dst")) as graph:
+        moved = graph.advance(state.selectExpr("*", "true AS is_inside"), graph_pagerank._passing_step(0.01, ()), 1)
+        with overridden(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+            plan = moved._jdf.queryExecution().sparkPlan().toString()
+        assert [line.count("0.85") for line in plan.splitlines() if "partial_sum" in line] == [1]
+        assert_rows(moved.select("id", "increment", "total"), [(0, 2.55, 4.55), (1, 0, 2), (2, 0, 2)])
