@@ -19,20 +19,28 @@ _REPAIR = "CASE WHEN stored IS NULL THEN 'insert' WHEN later IS NULL THEN 'delet
 class Reconciliation:
     """The `repairs` that make a snapshot equal to a later dump, which wins whatever its revisions say.
 
-    Records are compared by digests, and only those that differ are written.
+    Records are compared by digests of their text. Only those that are spelled differently on the two sides are
+    parsed and compared by value, and only those that still differ are written.
     """
 
     def __init__(self, snapshot: Snapshot, later_lines: DataFrame):
         self._snapshot, key = snapshot, snapshot.key
         self._later = store(snapshot.versions_of_dump(later_lines).drop(*snapshot.lasting))
         history = ["rev_id", "edited_at", *snapshot.lasting]
-        stored, later = snapshot.with_digest(snapshot.table.read()), snapshot.with_digest(self._later)
-        self.repairs = store(
-            stored.selectExpr(key, "if(deleted, NULL, digest) AS stored", *history)
-            .join(later.selectExpr(key, "digest AS later"), key, "full")
+        stored, text_digest = snapshot.table.read(), F.sha2(snapshot.spelling(), 256)
+        unlike = store(
+            stored.select(key, F.when(~F.col("deleted"), text_digest).alias("stored"), *history)
+            .join(self._later.select(key, text_digest.alias("later")), key, "full")
             .where("NOT stored <=> later")
             .selectExpr(key, _REPAIR, *history)
         )
+        doubtful = store(unlike.where("repair = 'update'").select(key))
+        old, new = (
+            snapshot.with_digest(side.join(doubtful, key, "semi")).select(key, "digest")
+            for side in (stored, self._later)
+        )
+        respelled = old.union(new).groupBy(key, "digest").count().where("count = 2")
+        self.repairs = store(unlike.join(respelled, key, "anti"))
 
     def report(self, dump: str) -> DataFrame:
         record_key = F.col(self._snapshot.key).cast("string").alias("record_key")

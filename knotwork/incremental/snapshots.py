@@ -56,6 +56,10 @@ class Snapshot(ABC):
     def with_digest(self, versions: DataFrame) -> DataFrame:
         """Add a `digest` that two versions share if their contents are equal."""
 
+    @abstractmethod
+    def spelling(self) -> Column:
+        """A version's content as text that is cheap to get. Equal texts mean equal contents."""
+
     def load(self, lines: DataFrame) -> None:
         """Start the table from a dump, unless it has been started."""
         if not self.table.has(DUMP_BATCH):
@@ -97,6 +101,9 @@ class EntitySnapshot(Snapshot):
     def with_digest(self, versions: DataFrame) -> DataFrame:
         return with_document(versions, "entity").withColumn("digest", value_digest("entity"))
 
+    def spelling(self) -> Column:
+        return F.col("entity")
+
 
 class PageSnapshot(Snapshot):
     """Pages by `wid`, with their title and link targets, and the title that the dump gave them."""
@@ -111,7 +118,10 @@ class PageSnapshot(Snapshot):
         return page_revisions(edits)
 
     def with_digest(self, versions: DataFrame) -> DataFrame:
-        return versions.withColumn("digest", F.expr("sha2(to_json(struct(title, sort_array(targets))), 256)"))
+        return versions.withColumn("digest", F.sha2(self.spelling(), 256))
+
+    def spelling(self) -> Column:
+        return F.expr("to_json(struct(title, sort_array(targets)))")
 
 
 def entity_snapshot_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
