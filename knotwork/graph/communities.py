@@ -25,14 +25,16 @@ MIN_GAIN = 0.005
 
 SALTS = 256
 
+# A vertex of a higher degree is a hub, whose offers are summed in many tasks.
+MAX_OFFERS = 500_000
+
 # Each vertex learns the weight of its edges into each community around it, and which of those is its own.
 _OFFERS = Step(
     sends="true",
     merge=(
-        "coalesce(sum(weight) FILTER (WHERE id != dst), 0) AS weight",
-        "coalesce(sum(weight) FILTER (WHERE id = dst), 0) AS inner_weight",
-        "max(if(stays, degree, dst_degree)) AS degree",
-        "any(stays) AS is_own",
+        "coalesce(sum(weight) FILTER (WHERE NOT is_inner), 0) AS weight",
+        "coalesce(sum(weight) FILTER (WHERE is_inner), 0) AS inner_weight",
+        "any(weight IS NULL) AS is_own",
     ),
     lanes=["label", "volume"],
 )
@@ -45,7 +47,23 @@ def _with_volumes(state: DataFrame) -> DataFrame:
     return salted.join(volumes, ["label", "part"]).drop("part")
 
 
-def _sweep(network: Network, state: DataFrame, n_ends: int, sweep: int) -> tuple[DataFrame, float]:
+def _offers(network: Network, state: DataFrame, has_hubs: bool) -> DataFrame:
+    """The step `_OFFERS`. Unless a vertex is a hub, all its rows end up in one partition, where it can choose."""
+    sent = network.messages(_with_volumes(state), _OFFERS.sends).selectExpr(
+        "dst AS id",
+        *_OFFERS.lanes,
+        "weight",
+        "id = dst AS is_inner",
+        "if(stays, degree, dst_degree) AS degree",
+    )
+    parts = [sent.where(f"degree <= {MAX_OFFERS}").repartition("id")]
+    if has_hubs:
+        parts.append(sent.where(f"degree > {MAX_OFFERS}"))
+    merged = (part.groupBy("id", "degree", *_OFFERS.lanes).agg(*map(F.expr, _OFFERS.merge)) for part in parts)
+    return reduce(DataFrame.union, merged)
+
+
+def _sweep(network: Network, state: DataFrame, n_ends: int, sweep: int, has_hubs: bool) -> tuple[DataFrame, float]:
     """The state after all vertices have chosen at once, and the modularity before they did.
 
     Neighbours that all move at once could swap for ever. A move into a larger community is always allowed,
@@ -53,7 +71,7 @@ def _sweep(network: Network, state: DataFrame, n_ends: int, sweep: int) -> tuple
     """
     gain = f"weight - degree * double(volume - if(is_own, degree, 0)) / {n_ends}"
     choices = (
-        network.advance(_with_volumes(state), _OFFERS, 1)
+        _offers(network, state, has_hubs)
         .groupBy("id", "degree")
         .agg(
             F.expr(f"max(struct({gain} AS gain, volume, label)) FILTER (WHERE NOT is_own) AS best"),
@@ -79,8 +97,9 @@ def _move_vertices(edges: DataFrame, n_ends: int) -> tuple[DataFrame, float]:
     state = degrees.selectExpr("dst AS id", "dst_degree AS degree", "dst AS label")
     best, best_modularity, n_idle = state, -1.0, 0
     with Network(lookup(edges, degrees, "dst")) as network:
+        has_hubs = not network.edges.where(f"dst_degree > {MAX_OFFERS}").isEmpty()
         for sweep in count():
-            moved, modularity = _sweep(network, state, n_ends, sweep)
+            moved, modularity = _sweep(network, state, n_ends, sweep, has_hubs)
             # Communities start slowly, so until the modularity is of some size a small gain counts too.
             is_gain = modularity - best_modularity > min(MIN_GAIN, abs(modularity) / 10)
             n_idle = 0 if is_gain else n_idle + 1

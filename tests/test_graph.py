@@ -229,3 +229,22 @@ def test_cliques_in_a_ring_are_found_as_communities(spark):
     edges |= {(last, last + 1) for last in range(7, 47, 8)} | {(0, 47)}
     found = communities.find_communities(edge_table(spark, edges))
     assert_rows(found.select("id", "community"), [(vertex, vertex // 8 * 8) for vertex in range(48)])
+
+
+def test_a_vertex_chooses_where_its_offers_arrive_and_a_hub_gets_the_same_offers(spark, monkeypatch):
+    degrees = {0: 5, 1: 1, 2: 1, 3: 1}
+    rows = [(0, 0, 2, 5)] + [(a, b, 1, degrees[b]) for leaf in (1, 2, 3) for a, b in ((0, leaf), (leaf, 0))]
+    state = small_table(spark, [(id_, n, id_ // 2) for id_, n in degrees.items()], "id long, degree long, label long")
+    expected = [(0, 0, 1, 2, True), (0, 1, 2, 0, False), (1, 0, 1, 0, True)]
+    expected += [row for leaf in (2, 3) for row in ((leaf, 0, 1, 0, False), (leaf, 1, 0, 0, True))]
+    columns = "id", "label", "weight", "inner_weight", "is_own"
+    with network.Network(small_table(spark, rows, "src long, dst long, weight long, dst_degree long")) as graph:
+        offers = communities._offers(graph, state, has_hubs=False)
+        frames = offers, offers.groupBy("id").sum()
+        assert len({frame._jdf.queryExecution().executedPlan().toString().count("Exchange") for frame in frames}) == 1
+        assert_rows(graph.store(offers).select(*columns), expected)
+        monkeypatch.setattr(communities, "MAX_OFFERS", 2)
+        assert_rows(graph.store(communities._offers(graph, state, has_hubs=True)).select(*columns), expected)
+        moved, modularity = communities._sweep(graph, state, 8, 0, has_hubs=True)
+        assert_rows(moved.select("id", "label"), [(id_, 0) for id_ in degrees])
+        assert modularity == 4 / 8 - (6**2 + 2**2) / 8**2
