@@ -13,7 +13,7 @@ from knotwork.graph.network import STEPS_PER_JOB, Network, Step
 from knotwork.operators.claims import IS_A, KIND_OF, REALM, TRIPLE, facts, related_by, relationships
 from knotwork.operators.items import ItemGraph
 from knotwork.operators.keyed import lookup
-from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, other_fields, trimmed_sections
+from knotwork.operators.languages import DEFAULT_LANGUAGES, Languages, other_fields_as_spelled, trimmed_sections
 from knotwork.operators.weights import read_weighted_items
 from knotwork.scratch import new_folder, store
 from knotwork.session import side_by_side
@@ -93,7 +93,7 @@ def realm_extracts(
 ) -> DataFrame:
     """Write an extract per realm: its items, what they point to, their classes, and the properties used."""
     # In an extract an item's `weight` is always that of its page.
-    others = F.when(F.col("route") == "item", other_fields("weight")).otherwise(other_fields())
+    others = F.when(F.col("route") == "item", other_fields_as_spelled("weight")).otherwise(other_fields_as_spelled())
     fields = F.concat_ws(",", trimmed_sections(languages), others).alias("fields")
     weighted, graph = read_weighted_items(spark, data_dir, facts(), fields)
     return write_extracts(graph, weighted, folder or new_folder(spark, "realms"))
